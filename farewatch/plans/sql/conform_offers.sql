@@ -1,0 +1 @@
+${operators/typed_offers_of staged_offers}
