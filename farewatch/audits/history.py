@@ -39,8 +39,8 @@ def flatten_losses(history: DataFrame) -> DataFrame:
     segment_lists = F.flatten(F.array_compact(leg_lists))["segments"]
     sizes = history.select(
         "fetch_date",
-        F.transform(leg_lists, lambda legs: entry_count(legs)).alias("leg_counts"),
-        F.transform(segment_lists, lambda segments: entry_count(segments)).alias("segment_counts"),
+        F.transform(leg_lists, entry_count).alias("leg_counts"),
+        F.transform(segment_lists, entry_count).alias("segment_counts"),
     )
     segments = F.aggregate("segment_counts", F.lit(0), lambda total, count: total + count)
     return sizes.groupBy("fetch_date").agg(

@@ -12,10 +12,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.functions.documents import itinerary_list, text_field
+from farewatch.functions.documents import ITINERARY_LIST, only_text
 from farewatch.functions.keys import has_snapshot_name, key_folder
 from farewatch.functions.times import date_of, parse_date
 from farewatch.operators.snapshots import inspect_objects, readable_snapshots
+from farewatch.schemas import ANY_JSON, record
 
 # Executors receive this module's code with their tasks and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -53,15 +54,15 @@ def unusable_objects(objects: DataFrame) -> DataFrame:
     Besides unreadable objects these are documents without a list of itineraries, ``no_result``,
     for which the service's ``message`` is given. An empty list is a result.
     """
-    no_result = F.when(itinerary_list("document").isNull(), "no_result")
+    no_result = F.when(F.col("data.itineraries").isNull(), "no_result")
     return (
-        inspect_objects(objects)
+        inspect_objects(objects, record(message=ANY_JSON, data=ITINERARY_LIST))
         .select(
             "object_key",
             F.coalesce("fault", no_result).alias("reason"),
             "fetch_date",
             F.octet_length("body").cast("bigint").alias("body_bytes"),
-            text_field("document", "$.message").alias("message"),
+            only_text("message").alias("message"),
             "body",
         )
         .dropna(subset="reason")

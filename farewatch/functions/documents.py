@@ -1,79 +1,84 @@
 """Search documents: JSON text from the service, whose fields come, go and change type.
 
-A body is parsed once into a ``variant``. Fields are then taken from it one by one, so a value of
-an unexpected type becomes null on its own and does not take its document with it.
+Spark's JSON parsers stop after the first value and overlook whatever follows it. So a body is
+parsed inside a list, followed by a seal, its own hash, and counts only if the seal comes second.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from farewatch.functions import ColumnOrName, column
-from farewatch.schemas import BIGINT, TEXT, record, search_result
+from farewatch.schemas import BIGINT, TEXT, record
 
 JSON_WHITESPACE = " \t\r\n"
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-ITINERARIES = "$.data.itineraries"
 
-_DECLARED_FIELDS = record(
-    message=TEXT,
-    servedBy=TEXT,
-    data=search_result(),
-    object_key=TEXT,
-    fetch_date=TEXT,
-    search_id=BIGINT,
-)
+# Enough of a schema to tell whether there are itineraries, and how many.
+ITINERARY_LIST = record(itineraries=ArrayType(record()))
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_json_object(body: ColumnOrName) -> Column:
+    """Whether ``body`` is exactly one JSON object. Its values are checked but not built."""
+    body = column(body)
+    frame = F.from_json(_framed(body), _frame_type(record()), _STRICT_JSON)
+    return _once(frame, lambda values: _unsealed(values, body).isNotNull())
 
 
-def parse_document(body: ColumnOrName) -> Column:
-    """``body`` as a variant if it is exactly one JSON object, else null.
+def parse_document(body: ColumnOrName, schema: StructType) -> Column:
+    """The fields of ``schema`` if ``body`` is exactly one JSON object, else null.
 
-    Spark's JSON parsers stop after the first value and overlook what follows it. So the body is
-    parsed inside a list, followed by its own hash, and counts only if the hash comes second.
-    A variant cannot hold a field name twice; such a document keeps only its declared fields.
+    A value of the wrong type becomes null on its own. The usual parser would drop the whole list
+    around it, so the rare document that has one is read again as a variant.
     """
     body = column(body)
-    seal = F.xxhash64(body)
-    framed = F.concat(F.lit("["), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]"))
-    declared = ArrayType(StructType([*_DECLARED_FIELDS, StructField("seal", BIGINT)]))
-    parsed = F.coalesce(
-        F.try_parse_json(framed),
-        F.try_parse_json(F.to_json(F.from_json(framed, declared, STRICT_JSON))),
+    parsed = F.from_json(
+        F.concat(F.lit('{"frame":'), _framed(body), F.lit("}")),
+        record(frame=_frame_type(schema), misfit=TEXT),
+        {**_STRICT_JSON, "columnNameOfCorruptRecord": "misfit"},
     )
+    value_by_value = F.try_variant_get(F.try_parse_json(body), "$", schema.simpleString())
 
-    def if_sealed(frame: Column) -> Column:
-        return F.when(field(frame, "$[1].seal", "bigint") == seal, field(frame, "$[0]"))
+    def document(result: Column) -> Column:
+        whole = _unsealed(result["frame"], body).dropFields("seal")
+        return F.when(result["misfit"].isNull(), whole).when(
+            is_json_object(body), F.coalesce(value_by_value, whole)
+        )
 
-    opens_object = F.ltrim(body, F.lit(JSON_WHITESPACE)).startswith("{")
-    return F.when(opens_object, F.transform(F.array(parsed), if_sealed)[0])
+    return _once(parsed, document)
 
 
-def is_good_reply(status: ColumnOrName, body: ColumnOrName) -> Column:
-    """Whether the service answered: status 200 and one JSON object. Never null."""
-    return F.when(column(status) == 200, parse_document(body).isNotNull()).otherwise(False)
+def _framed(body: Column) -> Column:
+    seal = F.xxhash64(body).cast("string")
+    return F.concat(F.lit("["), body, F.lit(',{"seal":'), seal, F.lit("}]"))
 
 
-def field(document: ColumnOrName, path: str, kind: DataType | str = "variant") -> Column:
-    """The value at a JSON path as the given type; null if it is absent or cannot be that type."""
-    return F.try_variant_get(document, path, kind if isinstance(kind, str) else kind.simpleString())
+def _frame_type(schema: StructType) -> ArrayType:
+    return ArrayType(StructType([*schema, StructField("seal", BIGINT)]))
 
 
-def text_field(document: ColumnOrName, path: str) -> Column:
-    """The value at a JSON path only if it is a JSON string."""
-    is_text = F.schema_of_variant(field(document, path)) == "STRING"
-    return F.when(is_text, field(document, path, "string"))
+def _unsealed(frame: Column, body: Column) -> Column:
+    return F.when(F.get(frame, 1)["seal"] == F.xxhash64(body), F.get(frame, 0))
 
 
-def search_data(document: ColumnOrName, *segment_fields: str) -> Column:
-    """The document's ``data`` as the nested struct that the flattening operators take."""
-    return field(document, "$.data", search_result(*segment_fields))
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
 
 
-def itinerary_list(document: ColumnOrName) -> Column:
-    """The itineraries as variants; null unless ``data.itineraries`` is a list."""
-    return field(document, ITINERARIES, "array<variant>")
+def is_good_reply(status: ColumnOrName, body: ColumnOrName) -> Column:
+    """Whether the service answered: status 200 and one JSON object. Never null."""
+    return F.when(column(status) == 200, is_json_object(body)).otherwise(False)
+
+
+def itinerary_list(body: ColumnOrName) -> Column:
+    """One empty entry per itinerary; null unless ``data.itineraries`` is a list."""
+    return parse_document(body, record(data=ITINERARY_LIST))["data"]["itineraries"]
 
 
 def entry_count(entries: ColumnOrName) -> Column:
@@ -81,18 +86,32 @@ def entry_count(entries: ColumnOrName) -> Column:
     return F.coalesce(F.array_size(entries), F.lit(0))
 
 
+def only_text(value: ColumnOrName) -> Column:
+    """A field that was read as a variant, if it is a JSON string and no number or object."""
+    return F.when(F.schema_of_variant(value) == "STRING", column(value).cast("string"))
+
+
+def compact_json(body: ColumnOrName, schema: StructType) -> Column:
+    """A JSON object cut down to the non-null fields of ``schema``, on one line; else null."""
+    return F.to_json(parse_document(body, schema), {"ignoreNullFields": "true"})
+
+
 def on_one_line(body: ColumnOrName) -> Column:
     """Valid JSON on a single line. It has line ends only between tokens, so no value changes."""
     return F.replace(F.replace(column(body), F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
 def with_fields(body: ColumnOrName, *fields: ColumnOrName) -> Column:
-    """A JSON object's text on one line, with non-null ``fields`` added at its top level.
+    """A JSON object's text on one line, with the non-null ``fields`` added at its end.
 
     The text is extended and not parsed, so fields that no schema declares are kept as written.
     """
-    text = F.trim(on_one_line(body), F.lit(JSON_WHITESPACE))
-    unclosed = F.rtrim(F.substring(text, 1, F.length(text) - 1), F.lit(JSON_WHITESPACE))
-    separator = F.when(unclosed == "{", "").otherwise(",")
-    added = F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
-    return F.concat(unclosed, separator, F.substr(added, F.lit(2)))
+    added = F.substr(F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}), F.lit(2))
+
+    def extended(text: Column) -> Column:
+        # As bytes, the closing brace comes off without counting characters.
+        unclosed = F.substr(text, F.lit(1), F.length(text) - 1).cast("string")
+        separator = F.when(F.rtrim(unclosed, F.lit(JSON_WHITESPACE)) == "{", "").otherwise(",")
+        return F.concat(unclosed, separator, added)
+
+    return _once(F.trim(on_one_line(body), F.lit(JSON_WHITESPACE)).cast("binary"), extended)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ CARRIER = "marketing_carrier"
 # Pulls the effects of rarely seen carriers towards 0, and makes the solution unique.
 PENALTY = 10.0
 # The largest error that any effect, a natural logarithm, may keep.
-TOLERANCE = 1e-8
+TOLERANCE = 1e-7
 # A line-up is named by a 128-bit hash of its sellers that does not depend on their order.
 _LINE_UP = ("line_up_high", "line_up_low")
 
@@ -58,45 +60,50 @@ def carrier_price_effects(prices: DataFrame) -> DataFrame:
 def _conjugate_gradients(carriers: DataFrame, seats: DataFrame) -> DataFrame:
     """Solve the normal equations for ``effect``, with one Spark job per step.
 
-    This is the Chronopoulos-Gear form with a diagonal preconditioner, which needs the two dot
+    This is the Chronopoulos-Gear form with a diagonal preconditioner, which needs its two dot
     products only once per step. They are taken while the step is written.
     """
-    state = carriers.withColumns(dict.fromkeys(["effect", "direction", "pull"], F.lit(0.0)))
-    guess = F.col("residual") / F.col("diagonal")
-    last_size, last_step = None, None
+    measures = {
+        "size": F.expr("sum(residual * guess)"),
+        "curvature": F.expr("sum(response * guess)"),
+        "worst": F.expr("max(abs(residual))"),
+    }
+    state = carriers.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pull")
+    last_size = last_step = math.inf
     while True:
-        state, sums = materialize_measured(
-            _with_response(state.withColumn("guess", guess), seats),
-            "carrier-effects",
-            size=F.sum(F.col("residual") * F.col("guess")),
-            curvature=F.sum(F.col("response") * F.col("guess")),
-            worst=F.max(F.abs("residual")),
-        )
+        state, sums = materialize_measured(_with_response(state, seats), "effects", **measures)
         if (sums.get("worst") or 0.0) <= TOLERANCE * PENALTY:
             return state
-        size, curvature = sums["size"], sums["curvature"]
-        carry_over = size / last_size if last_size else 0.0
-        step = size / (curvature - carry_over * size / last_step if last_size else curvature)
-        direction = F.col("guess") + carry_over * F.col("direction")
-        pull = F.col("response") + carry_over * F.col("pull")
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * direction,
-                "residual": F.col("residual") - step * pull,
-                "direction": direction,
-                "pull": pull,
-            }
-        ).drop("guess", "response")
+        size = sums["size"]
+        carry_over = size / last_size
+        step = size / (sums["curvature"] - carry_over * size / last_step)
         last_size, last_step = size, step
+        direction, pull = f"guess + {carry_over}D * direction", f"response + {carry_over}D * pull"
+        state = state.selectExpr(
+            CARRIER,
+            "observations",
+            "diagonal",
+            f"residual - {step}D * ({pull}) AS residual",
+            f"effect + {step}D * ({direction}) AS effect",
+            f"{direction} AS direction",
+            f"{pull} AS pull",
+        )
 
 
 def _with_response(state: DataFrame, seats: DataFrame) -> DataFrame:
-    """Add ``response``, the normal matrix times ``guess``, without forming the matrix."""
-    line_up_mean = F.avg("guess").over(Window.partitionBy(*_LINE_UP))
-    against_rivals = (
-        seats.join(state.select(CARRIER, "guess"), CARRIER)
-        .select(CARRIER, (F.col("searches") * (F.col("guess") - line_up_mean)).alias("response"))
-        .unionByName(state.withColumn("response", PENALTY * F.col("guess")), allowMissingColumns=True)
+    """Add a ``guess`` at what the effects lack, and its ``response``: the normal matrix times it.
+
+    The matrix, which has an entry for every two rivals, is never formed.
+    """
+    guesses = state.selectExpr("*", "residual / diagonal AS guess")
+    line_up_mean = f"avg(guess) OVER (PARTITION BY {', '.join(_LINE_UP)})"
+    against_rivals = seats.join(guesses, CARRIER).selectExpr(
+        CARRIER, f"searches * (guess - {line_up_mean}) AS response"
+    )
+    own = guesses.selectExpr("*", f"{PENALTY}D * guess AS response")
+    kept = [F.expr(f"max({name}) AS {name}") for name in guesses.columns if name != CARRIER]
+    return (
+        own.unionByName(against_rivals, allowMissingColumns=True)
+        .groupBy(CARRIER)
+        .agg(*kept, F.expr("sum(response) AS response"))
     )
-    kept = [F.max(name).alias(name) for name in state.columns if name != CARRIER]
-    return against_rivals.groupBy(CARRIER).agg(*kept, F.sum("response").alias("response"))

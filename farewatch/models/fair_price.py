@@ -2,21 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.models.features import clipped, latest_fetch_date, ramps
+from farewatch.models.features import CURVE_BENDS, clipped, latest_fetch_date
 from farewatch.operators.fares import ROUTE, priced
 from farewatch.operators.frames import join_on
 from farewatch.operators.medians import histogram, median_of_repeating
 from farewatch.session import materialize, no_rows
 
 TEST_DAYS = 14
-HASHED_FEATURES = 2**16
-# Each weight is pulled towards 0 as if by this many rows that contradict it.
-PRIOR_ROWS = 3.0
+# The groups that get an effect of their own, from the most general to the most particular.
+EFFECTS = (
+    ["booking_stage", "num_stops", "weekday"],
+    ["marketing_carrier"],
+    [*ROUTE, "num_stops"],
+    [*ROUTE, "marketing_carrier", "flight_number"],
+)
+# On a route that was never seen, the journey's length stands in for the distance.
+SIMILAR_JOURNEYS = ["length", "num_stops"]
+# Each effect is pulled towards 0 as if by this many rows without it.
+PRIOR_ROWS = 10
 # Mistake fares and inflated prices are held within this log distance of their route's median.
 LARGEST_LOG_DEVIATION = 1.0
 
@@ -26,60 +32,61 @@ _OUTPUT = "id bigint, price int, baseline_price double, predicted_price double"
 def predict_fares(prices: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     """Price the offers of the last days with a model of all earlier ones.
 
-    The model is a ridge regression of the log price on the route, seller, flight, stops, duration,
-    time of departure and days left. On an unseen route the duration stands in for the distance.
-    ``baseline_price`` is the route's earlier median, or the overall one, to compare with.
+    A log price is its route's median plus one effect per entry of ``EFFECTS``. Each effect is its
+    group's mean of what the ones before leave unexplained. The model is a set of tables, so it
+    grows with the routes and flights and is applied by joins. ``baseline_price`` is the route's
+    earlier median, or the overall one, to compare with.
     """
-    offers = priced(prices)
+    offers = _with_traits(priced(prices))
     is_earlier = F.col("fetch_date") <= F.date_sub(latest_fetch_date(offers), test_days)
     earlier = offers.where(is_earlier)
-    overall, row_count = (
-        histogram(earlier, [], "price")
-        .agg(F.percentile("price", 0.5, F.col("frequency")), F.sum("frequency"))
-        .first()
-    )
-    if not row_count:
+    overall = histogram(earlier, [], "price").agg(F.percentile("price", 0.5, F.col("frequency"))).first()[0]
+    if overall is None:
         return no_rows(prices.sparkSession, _OUTPUT)
     medians = materialize(median_of_repeating(earlier, ROUTE, "price", "route_median"), "medians")
-    baseline = F.coalesce("route_median", F.lit(overall))
 
-    features = _features()
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    deviation = clipped(F.log(F.col("price") / baseline), LARGEST_LOG_DEVIATION)
-    examples = join_on(earlier, medians, ROUTE).withColumns(
-        {**features, "label": F.log(baseline) + deviation}
+    # Offers with equal traits are averaged, so fitting does not return to the rows.
+    traits = dict.fromkeys(name for keys in (*EFFECTS, SIMILAR_JOURNEYS) for name in keys)
+    deviation = clipped(F.log(F.col("price") / F.col("route_median")), LARGEST_LOG_DEVIATION)
+    cells = materialize(
+        join_on(earlier, medians, ROUTE)
+        .groupBy(*traits, "route_median")
+        .agg(F.avg(deviation).alias("unexplained"), F.count("*").alias("weight")),
+        "cells",
+    )
+    levels = cells.groupBy(*SIMILAR_JOURNEYS).agg(_mean(F.log("route_median")).alias("usual_level"))
+    later = join_on(offers.where(~is_earlier), medians, ROUTE, "left")
+    later = join_on(later, levels, SIMILAR_JOURNEYS, "left").withColumn(
+        "estimate", F.coalesce(F.log("route_median"), "usual_level", F.log(F.lit(overall)))
+    )
+    for keys in EFFECTS:
+        effect = _mean(F.col("unexplained"), PRIOR_ROWS).alias("effect")
+        effects = materialize(cells.groupBy(*keys).agg(effect), "effects")
+        cells = _shifted(cells, effects, keys, "unexplained", sign=-1)
+        later = _shifted(later, effects, keys, "estimate", sign=1)
+    return later.select(
+        "id",
+        "price",
+        F.coalesce("route_median", F.lit(overall)).alias("baseline_price"),
+        F.exp("estimate").alias("predicted_price"),
     )
-    model = LinearRegression(
-        solver="l-bfgs", maxIter=30, regParam=PRIOR_ROWS / row_count, standardization=False
-    ).fit(hasher.transform(examples))
 
-    later = join_on(offers.where(~is_earlier), medians, ROUTE, "left").withColumns(features)
-    return model.transform(hasher.transform(later)).select(
-        "id", "price", baseline.alias("baseline_price"), F.exp("prediction").alias("predicted_price")
+
+def _with_traits(offers: DataFrame) -> DataFrame:
+    days_ahead = F.datediff("travel_date", "fetch_date")
+    return offers.withColumns(
+        {
+            "weekday": F.weekday("travel_date"),
+            "booking_stage": sum((days_ahead > bend).cast("int") for bend in CURVE_BENDS),
+            "length": F.floor(4 * F.log(F.when(F.col("duration") > 0, F.col("duration")))),
+        }
     )
 
 
-def _features() -> dict[str, Column]:
-    """Text columns are categories and the others numbers; a null one is simply absent."""
-    stops = F.col("num_stops").cast("string")
-    categories = {
-        "route": ROUTE,
-        "seller": ["marketing_carrier"],
-        "stops": [stops],
-        "route_stops": [*ROUTE, stops],
-        "route_seller": [*ROUTE, "marketing_carrier"],
-        "flight": [*ROUTE, "flight_number"],
-        "weekday": [F.weekday("travel_date").cast("string")],
-        "time_of_day": [F.floor(F.hour("departure_time") / 3).cast("string")],
-    }
-    # In units of a ten-hour journey, so that an unknown duration counts as a middling one.
-    log_hours = clipped(F.log(F.when(F.col("duration") > 0, F.col("duration") / 600)), 3.0)
-    numbers = [
-        *ramps(F.datediff("travel_date", "fetch_date")),
-        log_hours,
-        F.when(F.col("num_stops") == 0, log_hours),
-    ]
-    return {
-        **{f"is_{name}": F.concat_ws("|", *parts) for name, parts in categories.items()},
-        **{f"number_{index}": number for index, number in enumerate(numbers)},
-    }
+def _mean(value: Column, prior_rows: int = 0) -> Column:
+    return F.sum(value * F.col("weight")) / (F.sum("weight") + prior_rows)
+
+
+def _shifted(rows: DataFrame, effects: DataFrame, keys: list[str], value: str, sign: int) -> DataFrame:
+    shift = sign * F.coalesce("effect", F.lit(0.0))
+    return join_on(rows, effects, keys, "left").withColumn(value, F.col(value) + shift).drop("effect")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.stops import split_stops
@@ -13,6 +15,8 @@ DAMPING = 0.85
 # The largest relative error that any score may keep.
 TOLERANCE = 1e-9
 _STEPS_PER_PASS = 8
+# By how much the residual falls if one unit of each step is credited.
+_REDUCTIONS = [f"(step_{step} - step_{step + 1})" for step in range(_STEPS_PER_PASS)]
 
 
 def airport_hub_rank(prices: DataFrame) -> DataFrame:
@@ -68,67 +72,59 @@ def _page_rank(links: DataFrame) -> DataFrame:
     Passing it on step by step would take over a hundred steps. Instead each pass keeps a few
     steps and credits the mix of them that leaves the least (restarted GMRES).
     """
-    state = links.where(F.col("share").isNull()).select(
-        F.col("source").alias("airport"), F.lit(0.0).alias("score"), F.lit(1.0).alias("residual")
-    )
+    airports = links.where("share IS NULL")
+    state = airports.selectExpr("source AS airport", "0D AS score", "1D AS residual")
     while True:
         steps, mix = _run_pass(state, links)
         # The plain sum of the steps always makes progress, which the best mix may fail to do.
-        options = [_credit(mix), _credit(np.ones(_STEPS_PER_PASS))]
-        outcomes = steps.agg(
-            *[
-                F.struct(
-                    F.sum(F.abs(residual)).alias("left"),
-                    F.max(F.abs(residual)).alias("worst"),
-                    F.sum(score).alias("total"),
-                )
-                for score, residual in options
-            ]
-        ).first()
-        outcome, (score, residual) = min(
-            zip(outcomes, options, strict=True), key=lambda pair: pair[0].left or 0.0
-        )
-        if (outcome.worst or 0.0) <= TOLERANCE:
-            return steps.select("airport", (score / (outcome.total or 1.0)).alias("score"))
-        state = steps.select("airport", score.alias("score"), residual.alias("residual"))
+        for amounts in (mix, np.ones(_STEPS_PER_PASS)):
+            state = _credit(steps, amounts)
+            left, worst, total, plainly_left = state.selectExpr(
+                "sum(abs(residual))", "max(abs(residual))", "sum(score)", "sum(abs(last_step))"
+            ).first()
+            if total is None or worst <= TOLERANCE:
+                return state.select("airport", (F.col("score") / (total or 1.0)).alias("score"))
+            if left <= plainly_left:
+                break
 
 
 def _run_pass(state: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """Pass the residual along the hops several times, as ``step_0`` onwards, and find their mix."""
-    steps = state.withColumnRenamed("residual", "step_0")
-    for step in range(1, _STEPS_PER_PASS + 1):
+    steps = state.selectExpr("airport", "score", "residual AS step_0")
+    carried = []
+    for step in range(_STEPS_PER_PASS):
         # An airport's link to itself carries its earlier columns, so a step is a single join.
-        carried = [F.max(F.when(F.col("share").isNull(), F.col(name))).alias(name) for name in steps.columns[1:]]
-        inflow = F.coalesce(F.sum(F.col("share") * F.col(f"step_{step - 1}")), F.lit(0.0))
+        carried += [F.expr(f"max(if(share IS NULL, step_{step}, NULL)) AS step_{step}")]
         steps = (
-            links.join(steps, F.col("source") == F.col("airport"))
-            .groupBy(F.col("target").alias("airport"))
-            .agg(*carried, inflow.alias(f"step_{step}"))
+            links.join(steps, F.expr("source = airport"))
+            .groupBy(F.expr("target AS airport"))
+            .agg(
+                F.expr("max(if(share IS NULL, score, NULL)) AS score"),
+                *carried,
+                F.expr(f"coalesce(sum(share * step_{step}), 0) AS step_{step + 1}"),
+            )
         )
 
-    vectors = [*_reductions(), F.col("step_0")]
+    vectors = [*_REDUCTIONS, "step_0"]
     pairs = [(i, j) for i in range(_STEPS_PER_PASS) for j in range(i, len(vectors))]
-    stored, sums = materialize_measured(
-        steps, "hub-rank", **{f"dot_{i}_{j}": F.sum(vectors[i] * vectors[j]) for i, j in pairs}
-    )
+    products = ", ".join(f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in pairs)
+    stored, sums = materialize_measured(steps, "hub-rank", dots=F.expr(f"to_json(array({products}))"))
     dots = np.zeros((len(vectors), len(vectors)))
-    for i, j in pairs:
-        dots[i, j] = dots[j, i] = sums.get(f"dot_{i}_{j}") or 0.0
+    for (i, j), dot in zip(pairs, json.loads(sums.get("dots", "[]"))):
+        dots[i, j] = dots[j, i] = dot
     gram, target = dots[:-1, :-1], dots[:-1, -1]
     scale = np.sqrt(np.where(gram.diagonal() > 0, gram.diagonal(), 1.0))
     mix = np.linalg.lstsq(gram / np.outer(scale, scale), target / scale, rcond=1e-14)[0] / scale
     return stored, mix
 
 
-def _reductions() -> list[Column]:
-    """By how much the residual falls if one unit of each step is credited."""
-    return [F.col(f"step_{i}") - F.col(f"step_{i + 1}") for i in range(_STEPS_PER_PASS)]
-
-
-def _credit(mix: np.ndarray) -> tuple[Column, Column]:
-    """The score and the residual after crediting the steps in these amounts."""
-    score, residual = F.col("score"), F.col("step_0")
-    for step, (amount, reduction) in enumerate(zip(mix.tolist(), _reductions(), strict=True)):
-        score += amount * F.col(f"step_{step}")
-        residual -= amount * reduction
-    return score, residual
+def _credit(steps: DataFrame, amounts: np.ndarray) -> DataFrame:
+    """The scores and the residual after crediting the steps in these amounts."""
+    credits = [f"{amount}D * step_{step}" for step, amount in enumerate(amounts)]
+    savings = [f"{amount}D * {fall}" for amount, fall in zip(amounts, _REDUCTIONS, strict=True)]
+    return steps.selectExpr(
+        "airport",
+        f"score + {' + '.join(credits)} AS score",
+        f"step_0 - ({' + '.join(savings)}) AS residual",
+        f"step_{_STEPS_PER_PASS} AS last_step",
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +14,13 @@ from farewatch.session import materialize, materialize_measured
 
 SHORTEST_CHANGE = "INTERVAL 60 MINUTES"
 
+_STEPS_PER_PASS = 4
+_AFTER_MOVE = (
+    "destination AS airport",
+    "tickets + int(airport != destination) AS tickets",
+    "airport != destination AS is_new",
+)
+
 
 def busiest_origin(rows: DataFrame) -> str | None:
     """The origin of the most rows, the smallest code among equals; None without rows."""
@@ -28,29 +34,26 @@ def cheapest_ticket_chains(prices: DataFrame, home: str | None = None) -> DataFr
     Each route counts at its lowest fare of the day. Travel dates are ignored, so totals are lower
     bounds. ``single_price`` is the fare of the one direct ticket, if there is one.
     """
+    keys = ["fetch_date", "airport"]
     home = F.lit(busiest_origin(prices) if home is None else home).cast("string")
-    routes = materialize(
+    routes = (
         priced(prices)
-        .where(F.col("destination") != home)
+        .where((F.col("destination") != home) & (F.col("destination") != F.col("origin")))
         .groupBy("fetch_date", *ROUTE)
         .agg(F.min("price").alias("price"))
-        .withColumnRenamed("origin", "airport"),
-        "routes",
     )
-    singles = routes.where(F.col("airport") == home).select(
+    moves = materialize(_with_stays(routes, "fetch_date"), "routes")
+    singles = moves.where(F.col("airport") == home).select(
         "fetch_date", F.col("destination").alias("airport"), F.col("price").alias("single_price")
     )
 
-    def one_more_ticket(reached: DataFrame) -> DataFrame:
-        return reached.join(routes, ["fetch_date", "airport"]).select(
-            "fetch_date",
-            F.col("destination").alias("airport"),
-            (F.col("total_price") + F.col("price")).alias("total_price"),
+    def advance(reached: DataFrame) -> DataFrame:
+        return _next_moves(reached, moves, keys).selectExpr(
+            "fetch_date", "total_price + coalesce(price, 0) AS total_price", *_AFTER_MOVE
         )
 
-    keys = ["fetch_date", "airport"]
     start = singles.select(*keys, F.col("single_price").cast("bigint").alias("total_price"))
-    return _best_journeys(start, keys, "total_price", one_more_ticket).join(singles, keys, "left")
+    return _best_journeys(start, keys, "total_price", advance).join(singles, keys, "left")
 
 
 def earliest_arrivals(history: DataFrame, home: str | None = None) -> DataFrame:
@@ -66,26 +69,37 @@ def earliest_arrivals(history: DataFrame, home: str | None = None) -> DataFrame:
         .agg(F.min("arrival_time").alias("earliest_arrival"))
     )
     timetable = materialize(_timetable(away.where(F.col("origin") != home)), "timetable")
-    routes = timetable.select("airport", "destination").distinct()
+    moves = materialize(_with_stays(away.select(*ROUTE).distinct()), "routes")
+    ready = F.col("earliest_arrival") + F.expr(SHORTEST_CHANGE)
+    onward_arrival = _earliest_from_then_on()
 
-    def one_more_ticket(reached: DataFrame) -> DataFrame:
+    def advance(reached: DataFrame) -> DataFrame:
         # Each traveller is sorted in among a route's departures, and sees the best one after them.
-        ready = F.col("earliest_arrival") + F.expr(SHORTEST_CHANGE)
-        waiting = reached.join(routes, "airport").select(
-            "start_date", "airport", "destination", ready.alias("departure_time")
-        )
         return (
-            waiting.unionByName(timetable, allowMissingColumns=True)
-            .select(
+            _next_moves(reached, moves, ["airport"])
+            .withColumn("departure_time", ready)
+            .unionByName(timetable, allowMissingColumns=True)
+            .withColumn("onward_arrival", onward_arrival)
+            .selectExpr(
                 "start_date",
-                F.col("destination").alias("next_airport"),
-                _earliest_from_then_on().alias("earliest_arrival"),
+                "if(airport = destination, earliest_arrival, onward_arrival) AS earliest_arrival",
+                *_AFTER_MOVE,
             )
-            .withColumnRenamed("next_airport", "airport")
             .dropna()
         )
 
-    return _best_journeys(start, ["start_date", "airport"], "earliest_arrival", one_more_ticket)
+    return _best_journeys(start, ["start_date", "airport"], "earliest_arrival", advance)
+
+
+def _with_stays(routes: DataFrame, *keys: str) -> DataFrame:
+    """The moves from an ``airport`` to a ``destination``: the routes, and staying at their ends."""
+    stays = routes.select(*keys, F.col("destination").alias("origin"), "destination").distinct()
+    return routes.unionByName(stays, allowMissingColumns=True).withColumnRenamed("origin", "airport")
+
+
+def _next_moves(reached: DataFrame, moves: DataFrame, keys: list[str]) -> DataFrame:
+    """Every journey may stay; only one that is new has onward moves that were not tried before."""
+    return reached.join(moves, keys).where("is_new OR airport = destination")
 
 
 def _timetable(tickets: DataFrame) -> DataFrame:
@@ -105,22 +119,19 @@ def _earliest_from_then_on() -> Column:
 
 
 def _best_journeys(
-    start: DataFrame, keys: list[str], cost: str, extend: Callable[[DataFrame], DataFrame]
+    start: DataFrame, keys: list[str], cost: str, advance: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Each key's lowest ``cost`` and the fewest ``tickets`` with it, by the Bellman-Ford method.
 
-    Step n extends only the journeys that improved with their nth ticket, and the search ends when
-    none does. The work per step is one row per key, never one per journey.
+    ``advance`` gives what can be reached by staying or with one more ticket. Only each key's best
+    journey is kept, and the search ends once a further ticket improves none. As staying is a move
+    too, a step uses the one before it only once, and several steps fit in one job.
     """
-    best = materialize(start.withColumn("tickets", F.lit(1)), "journeys")
-    for tickets in count(2):
-        longer = extend(best.where(F.col("tickets") == tickets - 1))
-        best, found = materialize_measured(
-            best.unionByName(longer.withColumn("tickets", F.lit(tickets)))
-            .groupBy(*keys)
-            .agg(F.min(cost).alias(cost), F.min_by("tickets", F.struct(cost, "tickets")).alias("tickets")),
-            "journeys",
-            improved=F.count_if(F.col("tickets") == tickets),
-        )
+    best = start.selectExpr("*", "1 AS tickets", "true AS is_new")
+    cheapest = F.min(F.struct(cost, "tickets", "is_new")).alias("best")
+    while True:
+        for _ in range(_STEPS_PER_PASS):
+            best = advance(best).groupBy(*keys).agg(cheapest).select(*keys, "best.*")
+        best, found = materialize_measured(best, "journeys", improved=F.count_if("is_new"))
         if not found.get("improved"):
-            return best
+            return best.drop("is_new")

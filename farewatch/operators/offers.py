@@ -17,7 +17,7 @@ from farewatch.operators.flatten import (
     flatten_segments,
     flown_legs,
 )
-from farewatch.schemas import OFFER_SUMMARY
+from farewatch.schemas import OFFER_SUMMARY, record, search_result
 
 OFFER_KEY = ("fetch_date", "formattedPrice", "departure")
 SUMMARY_SEGMENT_FIELDS = (
@@ -27,6 +27,8 @@ SUMMARY_SEGMENT_FIELDS = (
     "origin",
     "destination",
 )
+# What to parse of a JSON document in order to summarize it.
+SUMMARY_FIELDS = record(data=search_result(*SUMMARY_SEGMENT_FIELDS))
 MAX_STOPS = 2
 
 _FROM_FIRST_SEGMENT = ("flightNumber", "origin", "marketingCarrier", "operatingCarrier", "duration")
@@ -79,12 +81,15 @@ def group_offers(visits: DataFrame, keys: Sequence[str] = OFFER_KEY) -> DataFram
         first_in_group("opening", "first_place").alias("opening"),
     )
     visit = F.struct("airport", "first_place", "last_place", "opening")
-    offers = per_airport.groupBy(*keys).agg(
+    # No task holds several airports of one offer yet, so there is nothing to combine beforehand.
+    by_offer = per_airport.repartition(*keys).groupBy(*keys)
+    offers = by_offer.agg(
         first_in_group("opening", "first_place").alias("opening"),
         last_in_group("airport", "last_place").alias("destination"),
-        collect_in_group(visit, "first_place").alias("visits"),
+        collect_in_group("airport", "first_place").alias("airports"),
+        F.collect_list(visit).alias("visits"),
     )
-    stops = intermediate_stops("visits.airport", "opening.origin", "destination")
+    stops = intermediate_stops("airports", "opening.origin", "destination")
     return offers.select(*keys, "opening.*", "destination", stops.alias("stops"), "visits")
 
 

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farewatch.functions.documents import compact_json, entry_count
 from farewatch.operators import connections, flatten, offers, searches, snapshots
-from farewatch.operators.offers import SUMMARY_SEGMENT_FIELDS
-from farewatch.sources.datasets import read_snapshot_history, read_table
+from farewatch.operators.frames import preview, union_by_name
+from farewatch.operators.offers import OFFER_KEY, SUMMARY_SEGMENT_FIELDS
+from farewatch.operators.ordering import surrogate_ids
+from farewatch.operators.validation import check_offers, typed_offers
+from farewatch.schemas import TEXT, record, search_result
+from farewatch.sources.datasets import read_prices, read_snapshot_history, read_table
 
 
 def search_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,11 +20,42 @@ def search_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.parameter_rows(read_table(spark, data_dir, "fare_searches"))
 
 
+def landing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetch date of every search and the key that its answer would land under, if valid."""
+    requests = searches.search_requests(read_table(spark, data_dir, "fare_searches"))
+    return requests.select("search_id", "fetch_date", "object_key")
+
+
+def tag_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed object with the fetch date of its folder. No body is read."""
+    return snapshots.tag_snapshots(read_table(spark, data_dir, "landed_files")).drop("body")
+
+
+def compact_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reply's body on one line, cut down to the message and the declared result fields."""
+    body = compact_json("body", record(message=TEXT, data=search_result()))
+    return read_table(spark, data_dir, "api_replies").withColumn("body", body)
+
+
 def union_drifted_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed itineraries in one table, although their fields differ between days."""
     return snapshots.union_drifted_snapshots(read_table(spark, data_dir, "landed_files"))
 
 
+def explode_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every itinerary with its price and its number of legs."""
+    itineraries = flatten.explode_itineraries(read_snapshot_history(spark, data_dir, "origin"))
+    return itineraries.select(
+        "snapshot_id", "itinerary_pos", "fetch_date", "formattedPrice", entry_count("legs").alias("legs")
+    )
+
+
+def explode_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every leg with its itinerary's price, its times and its number of segments."""
+    legs = flatten.explode_legs(read_snapshot_history(spark, data_dir, "origin"))
+    return legs.withColumn("segments", entry_count("segments")).drop("route", "depart_date", "message")
+
+
 def flatten_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every segment with its itinerary's price and its leg's times."""
     history = read_snapshot_history(spark, data_dir, *SUMMARY_SEGMENT_FIELDS)
@@ -38,6 +75,36 @@ def summarize_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return offers.summarize_legs(read_snapshot_history(spark, data_dir, *SUMMARY_SEGMENT_FIELDS))
 
 
+def offer_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stop of every offer as a row of its own, numbered in flying order."""
+    history = read_snapshot_history(spark, data_dir, *SUMMARY_SEGMENT_FIELDS)
+    stop = F.posexplode("stops").alias("stop_pos", "airport")
+    grouped = offers.group_offers(offers.airport_visits(history))
+    return grouped.select(*OFFER_KEY, "origin", "destination", stop)
+
+
+def preview_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 1,000 rows of the offer summary, by fetch date, price text and departure."""
+    history = read_snapshot_history(spark, data_dir, *SUMMARY_SEGMENT_FIELDS)
+    return preview(offers.summarize_offers(history), order=OFFER_KEY)
+
+
+def conform_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid staged offers in the price table's names and types, without loading them."""
+    return typed_offers(check_offers(read_table(spark, data_dir, "staged_offers")))
+
+
+def stack_known_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loaded and the waiting offers in one table; the first have an id, the others a row id."""
+    return union_by_name([read_prices(spark, data_dir), conform_offers(spark, data_dir)])
+
+
+def renumber_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new id for every loaded row, without gaps and in order of fetch date despite late loads."""
+    rows = read_prices(spark, data_dir).select(F.col("id").alias("old_id"), "fetch_date")
+    return surrogate_ids(rows, ["fetch_date", "old_id"])
+
+
 def filter_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The itineraries that really answer their one-way search."""
     history = read_snapshot_history(spark, data_dir, "origin", "destination")

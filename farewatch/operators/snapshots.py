@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from farewatch.functions.documents import (
-    ITINERARIES,
-    JSON_WHITESPACE,
-    field,
-    parse_document,
-    search_data,
-)
+from farewatch.functions.documents import JSON_WHITESPACE, is_json_object, parse_document
 from farewatch.functions.keys import has_snapshot_name, key_fetch_date
 from farewatch.operators.frames import with_parsed
+from farewatch.schemas import BOOLEAN, TEXT, record
+
+# The fields that only some days have. The service has sent seatsLeft as a number and as text.
+_DRIFTING_ITINERARY = record(price=record(formatted=TEXT, bagsIncluded=BOOLEAN), seatsLeft=TEXT)
+_DRIFTING_FIELDS = record(
+    cached=BOOLEAN, servedBy=TEXT, data=record(itineraries=ArrayType(_DRIFTING_ITINERARY))
+)
 
 
 def tag_snapshots(objects: DataFrame) -> DataFrame:
@@ -25,13 +27,14 @@ def tag_snapshots(objects: DataFrame) -> DataFrame:
     return objects.withColumn("fetch_date", key_fetch_date("object_key"))
 
 
-def inspect_objects(objects: DataFrame) -> DataFrame:
-    """Add ``fetch_date``, the parsed ``document`` and, unless it is a readable snapshot, a ``fault``.
+def inspect_objects(objects: DataFrame, fields: StructType | None = None) -> DataFrame:
+    """Add ``fetch_date``, a ``fault`` unless the object is a readable snapshot, and its ``fields``.
 
     The fault is the first of ``not_json_name``, ``bad_folder``, ``empty`` and ``malformed``.
     """
     is_named_well = has_snapshot_name("object_key")
     is_dated = F.col("fetch_date").isNotNull()
+    document = parse_document("body", fields) if fields else F.when(is_json_object("body"), True)
     fault = (
         F.when(~is_named_well, "not_json_name")
         .when(~is_dated, "bad_folder")
@@ -39,42 +42,34 @@ def inspect_objects(objects: DataFrame) -> DataFrame:
         .when(F.ltrim("body", F.lit(JSON_WHITESPACE)) == "", "empty")
         .otherwise("malformed")
     )
-    document = F.when(is_named_well & is_dated, parse_document("body"))
-    return with_parsed(tag_snapshots(objects), document=document).withColumn("fault", fault)
+    parsed = with_parsed(tag_snapshots(objects), document=F.when(is_named_well & is_dated, document))
+    spread = ["document.*"] if fields else []
+    return parsed.select("*", fault.alias("fault"), *spread).drop("document")
 
 
-def readable_snapshots(objects: DataFrame) -> DataFrame:
-    """The readable snapshots, with their ``fetch_date`` and ``document``."""
-    return inspect_objects(objects).where(F.col("fault").isNull()).drop("fault")
-
-
-def with_search_data(snapshots: DataFrame, *segment_fields: str) -> DataFrame:
-    """Replace ``document`` and ``body`` with the typed ``data`` that flattening starts from."""
-    typed = with_parsed(snapshots, data=search_data("document", *segment_fields))
-    return typed.drop("document", "body")
+def readable_snapshots(objects: DataFrame, fields: StructType | None = None) -> DataFrame:
+    """The readable snapshots, with their ``fetch_date`` and the given top-level ``fields``."""
+    return inspect_objects(objects, fields).where(F.col("fault").isNull()).drop("fault")
 
 
 def union_drifted_snapshots(objects: DataFrame) -> DataFrame:
     """The itineraries of all fetch dates in one table, with the fields that only some days have.
 
     Fields are looked up by name in each document, so one scan serves all dates and the plan does
-    not grow with their number. ``seats_left`` is text because the service changed its type.
+    not grow with their number.
     """
-    wanted = "array<struct<price:struct<formatted:string,bagsIncluded:boolean>,seatsLeft:string>>"
-    documents = with_parsed(
-        readable_snapshots(objects),
-        cached=field("document", "$.cached", "boolean"),
-        served_by=field("document", "$.servedBy", "string"),
-        itineraries=field("document", ITINERARIES, wanted),
-    )
-    itinerary = F.posexplode("itineraries").alias("itinerary_pos", "itinerary")
-    return documents.select("object_key", "fetch_date", "cached", "served_by", itinerary).select(
-        "object_key",
-        "itinerary_pos",
-        "fetch_date",
-        F.col("itinerary.price.formatted").alias("formatted_price"),
-        F.col("itinerary.price.bagsIncluded").alias("bags_included"),
-        F.col("itinerary.seatsLeft").alias("seats_left"),
-        "cached",
-        "served_by",
+    itinerary = F.posexplode("data.itineraries").alias("itinerary_pos", "itinerary")
+    return (
+        readable_snapshots(objects, _DRIFTING_FIELDS)
+        .select("*", itinerary)
+        .select(
+            "object_key",
+            "itinerary_pos",
+            "fetch_date",
+            F.col("itinerary.price.formatted").alias("formatted_price"),
+            F.col("itinerary.price.bagsIncluded").alias("bags_included"),
+            F.col("itinerary.seatsLeft").alias("seats_left"),
+            "cached",
+            F.col("servedBy").alias("served_by"),
+        )
     )

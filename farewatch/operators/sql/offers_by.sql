@@ -1,5 +1,5 @@
 -- Rolls the relation "segments" up to one row per key.
-SELECT * EXCLUDE (stops), len(stops)::INTEGER AS stop_count,
+SELECT *, len(stops)::INTEGER AS stop_count,
        (CASE WHEN layover = '' THEN 0 ELSE len(string_split(layover, ', ')) END)::INTEGER AS numStops
 FROM (
     SELECT *, coalesce(array_to_string(stops, ', '), '') AS layover

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,12 +33,12 @@ class Rule:
             return self.parse(self.source)
         return F.when(F.col(self.source) != "", F.col(self.source))
 
-    def fault(self, value: Column) -> Column:
-        """``missing``, ``too_long`` or ``unparsable``; null if the text is in order."""
+    def fault(self) -> Column:
+        """``missing``, ``too_long``, ``unparsable`` or null, for a row that has been ``typed``."""
         text = F.col(self.source)
         fault = F.when(text.isNull() | (text == ""), "missing" if self.required else None)
         if self.parse:
-            return fault.when(value.isNull(), "unparsable")
+            return fault.when(F.col(f"typed.{self.target}").isNull(), "unparsable")
         return fault.when(F.length(text) > self.max_length, "too_long")
 
 
@@ -68,27 +66,10 @@ def as_staged(summary: DataFrame, row_id: Column, *extras: str) -> DataFrame:
 
 
 def check_offers(staged: DataFrame) -> DataFrame:
-    """Add the price table's values as the struct ``typed``, ``is_valid`` and the ``faults``.
-
-    ``faults`` lists ``column_name``, ``reason`` and ``raw_value`` for every column at fault. A row
-    flagged ``malformed`` by the CSV reader has that as its only fault.
-    """
+    """Add the price table's values as the struct ``typed``, and whether the row ``is_valid``."""
     typed = F.struct(*[rule.value().alias(rule.target) for rule in RULES])
-    reasons = [rule.fault(F.col("typed")[rule.target]) for rule in RULES]
-    findings = [
-        _finding(F.lit(rule.source), reason, F.col(rule.source))
-        for rule, reason in zip(RULES, reasons, strict=True)
-    ]
-    faults = F.filter(F.array(*findings), lambda finding: finding["reason"].isNotNull())
-    if "malformed" in staged.columns:
-        whole_line = _finding(F.lit("line_text"), F.lit("malformed"), F.col("line_text"))
-        faults = F.when(F.col("malformed"), F.array(whole_line)).otherwise(faults)
-    is_valid = reduce(and_, [reason.isNull() for reason in reasons])
-    return with_parsed(staged, typed=typed).withColumns({"is_valid": is_valid, "faults": faults})
-
-
-def _finding(name: Column, reason: Column, raw_value: Column) -> Column:
-    return F.struct(name.alias("column_name"), reason.alias("reason"), raw_value.alias("raw_value"))
+    is_valid = F.coalesce(*[rule.fault() for rule in RULES]).isNull()
+    return with_parsed(staged, typed=typed).withColumn("is_valid", is_valid)
 
 
 def typed_offers(checked: DataFrame) -> DataFrame:
@@ -97,5 +78,20 @@ def typed_offers(checked: DataFrame) -> DataFrame:
 
 
 def rejected_offers(checked: DataFrame) -> DataFrame:
-    """The invalid rows as they came, with their ``faults``."""
-    return checked.where(~F.col("is_valid")).drop("typed", "is_valid")
+    """The invalid rows as they came, with their ``faults``.
+
+    These list ``column_name``, ``reason`` and ``raw_value`` for every column at fault. A line that
+    the CSV reader flagged as ``malformed`` has that as its only fault.
+    """
+    findings = F.array(*[_finding(rule.source, rule.fault()) for rule in RULES])
+    faults = F.filter(findings, lambda finding: finding["reason"].isNotNull())
+    if "malformed" in checked.columns:
+        whole_line = F.array(_finding("line_text", F.lit("malformed")))
+        faults = F.when(F.col("malformed"), whole_line).otherwise(faults)
+    return checked.where(~F.col("is_valid")).withColumn("faults", faults).drop("typed", "is_valid")
+
+
+def _finding(name: str, reason: Column) -> Column:
+    return F.struct(
+        F.lit(name).alias("column_name"), reason.alias("reason"), F.col(name).alias("raw_value")
+    )

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -85,7 +84,7 @@ def append_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> Da
 
 
 def append_missing_offers(
-    staged: DataFrame, table: PriceTable, rejects_path: str, repeats: bool = False, **notes: Any
+    staged: DataFrame, table: PriceTable, rejects_path: str, repeats: bool = False
 ) -> DataFrame:
     """Append the valid offers that the table lacks, so a second run appends nothing.
 
@@ -97,7 +96,7 @@ def append_missing_offers(
     if not repeats:
         rows = rows.groupBy(*PRICE_VALUES).agg(F.min("row_id").alias("row_id"))
     loaded = table.read(offers.fetch_dates).select(*PRICE_VALUES).distinct()
-    return _commit(table, offers, join_on(rows, loaded, PRICE_VALUES, "anti"), **notes)
+    return _commit(table, offers, join_on(rows, loaded, PRICE_VALUES, "anti"))
 
 
 def append_new_fetch_dates(staged: DataFrame, table: PriceTable, rejects_path: str) -> DataFrame:
@@ -162,8 +161,8 @@ def upsert_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> Da
     inserted, last_id = offers.with_ids(unmatched, table.last_id)
     inserted = inserted.withColumn("change_kind", F.lit("inserted")).select(*_with_change_kind("new"))
 
-    written = table.replace(corrected.unionByName(inserted), offers.fetch_dates, last_id=last_id)
-    return written.unionByName(untouched.withColumn("change_kind", F.lit("unchanged")))
+    table.replace(corrected.unionByName(inserted), offers.fetch_dates, last_id=last_id)
+    return table.read_last_write().unionByName(untouched.withColumn("change_kind", F.lit("unchanged")))
 
 
 def remove_copies(table: PriceTable) -> DataFrame:
@@ -171,7 +170,8 @@ def remove_copies(table: PriceTable) -> DataFrame:
 
     Return the rows that remain, with the number of ``copies`` that each stood for.
     """
-    return table.replace(without_copies(table.read()))
+    table.replace(without_copies(table.read()))
+    return table.read_last_write()
 
 
 def publish_offers(staged: DataFrame, database: Database, rejects_path: str) -> None:
@@ -184,10 +184,10 @@ def _commit(
     offers: ValidOffers,
     rows: DataFrame,
     replacing: Collection[str] | None = (),
-    **notes: Any,
 ) -> DataFrame:
     numbered, last_id = offers.with_ids(rows, table.last_id)
-    return table.replace(numbered.select("row_id", *PRICES.names), replacing, last_id=last_id, **notes)
+    table.replace(numbered.select("row_id", *PRICES.names), replacing, last_id=last_id)
+    return table.read_last_write()
 
 
 def _with_change_kind(values: str) -> list[str]:

@@ -8,22 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewatch.functions.documents import (
-    entry_count,
-    field,
-    itinerary_list,
-    parse_document,
-    search_data,
-)
-from farewatch.operators.frames import with_parsed
+from farewatch.functions.documents import entry_count, itinerary_list, only_text
 from farewatch.operators.offers import SUMMARY_SEGMENT_FIELDS
-from farewatch.operators.validation import check_offers, rejected_offers, typed_offers
+from farewatch.operators.validation import check_offers, rejected_offers
 from farewatch.plans import daily, extract, load, merge
 from farewatch.plans.summarize import export_offers
-from farewatch.schemas import PRICE_VALUES
+from farewatch.schemas import ANY_JSON, PRICE_VALUES, record, search_result
 from farewatch.session import materialize, new_folder, store
 from farewatch.sources.database import Database, embedded_database
 from farewatch.sources.datasets import read_snapshot_history, read_table, table_path
+from farewatch.sources.history import read_history
 from farewatch.sources.landing import LandingArea
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.service import RecordedService, SearchService
@@ -44,7 +38,7 @@ def extract_snapshots(
         landing,
         f"{folder}/failed_searches",
     )
-    itineraries = entry_count(itinerary_list(parse_document("body")))
+    itineraries = entry_count(itinerary_list("body"))
     stored = landing.objects().select("search_id", itineraries.alias("itineraries"))
     return outcomes.join(stored, "search_id", "left")
 
@@ -64,10 +58,11 @@ def resume_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document of the merged history, with how many itineraries, legs and segments it has."""
     folder = new_folder(spark, "merge")
-    history = merge.merge_snapshots(
+    merge.merge_snapshots(
         read_table(spark, data_dir, "landed_files"), f"{folder}/history", f"{folder}/skipped_objects"
     )
-    documents = with_parsed(history, data=search_data("document", "flightNumber"))
+    fields = record(servedBy=ANY_JSON, data=search_result("flightNumber"))
+    documents = read_history(spark, f"{folder}/history", fields)
     legs = F.flatten(F.array_compact("data.itineraries.legs"))
     segments = F.flatten(F.array_compact(legs["segments"]))
     return documents.select(
@@ -76,7 +71,7 @@ def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
         entry_count("data.itineraries").cast("bigint").alias("itineraries"),
         entry_count(legs).cast("bigint").alias("legs"),
         entry_count(segments).cast("bigint").alias("segments"),
-        field("document", "$.servedBy", "string").alias("served_by"),
+        only_text("servedBy").alias("served_by"),
     )
 
 
@@ -96,11 +91,6 @@ def reject_invalid_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select("row_id", F.inline("faults"))
 
 
-def conform_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid staged offers in the price table's names and types, without loading them."""
-    return typed_offers(check_offers(read_table(spark, data_dir, "staged_offers")))
-
-
 def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the CSV export adds to the price history, each with its line's id."""
     table, rejects = _price_table(spark, data_dir)
@@ -183,8 +173,7 @@ def rebuild_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price table built from nothing but the landed files."""
     folder = new_folder(spark, "rebuild")
     table = PriceTable(spark, f"{folder}/prices")
-    daily.rebuild_price_table(read_table(spark, data_dir, "landed_files"), table, folder)
-    return table.read()
+    return daily.rebuild_price_table(read_table(spark, data_dir, "landed_files"), table, folder)
 
 
 def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:

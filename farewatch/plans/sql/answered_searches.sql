@@ -1,15 +1,8 @@
-SELECT s.*, r.reply_id, r.body, r.reply_id IS NOT NULL AND object_key IS NOT NULL AND row_number() OVER (
-    PARTITION BY object_key, r.reply_id IS NULL ORDER BY requested_at DESC, s.search_id DESC
-) = 1 AS is_landed
-FROM (
-    SELECT search_id, requested_at, requested_at::DATE AS fetch_date,
-           CASE WHEN regexp_full_match(from_entity_id, '[A-Za-z0-9]+')
-                 AND regexp_full_match(to_entity_id, '[A-Za-z0-9]+')
-                 AND ${functions/real_date depart_date} IS NOT NULL
-                THEN 'flight_prices/' || from_entity_id || '-' || to_entity_id || '/'
-                     || fetch_date || '/' || depart_date || '.json' END AS object_key
-    FROM fare_searches
-) s
+SELECT s.*, r.reply_id, r.body,
+       r.reply_id IS NOT NULL AND row_number() OVER (
+           PARTITION BY object_key, r.reply_id IS NULL ORDER BY requested_at DESC, s.search_id DESC
+       ) = 1 AS is_landed
+FROM (FROM fare_searches JOIN (${operators/landing_keys}) USING (search_id)) s
 LEFT JOIN (
     SELECT * FROM api_replies
     WHERE http_status = 200 AND ${functions/json_object body} IS NOT NULL

@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    VariantType,
 )
 
 TEXT = StringType()
@@ -21,6 +22,7 @@ BIGINT = LongType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 CLOCK_TIME = TimestampNTZType()
+ANY_JSON = VariantType()
 
 
 def record(**fields: DataType) -> StructType:

@@ -34,7 +34,7 @@ class SnapshotStore:
 
         Each table takes a run's rows once, so an interrupted run can be repeated under its number.
         """
-        with cached(inspect_objects(objects).drop("document")) as inspected:
+        with cached(inspect_objects(objects)) as inspected:
             is_readable = F.col("fault").isNull()
             merged = inspected.where(is_readable).withColumn("run", F.lit(run).cast("bigint"))
             set_aside = inspected.where(~is_readable).withColumns(

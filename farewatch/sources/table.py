@@ -56,6 +56,7 @@ class Table:
         self.date_column = date_column
         self._by_month = period == "month"
         self._journal = Journal(spark, f"{self.root}/{JOURNAL_FOLDER}")
+        self._last_write: tuple[list[str], StructType] = ([], schema)
 
     @property
     def exists(self) -> bool:
@@ -92,17 +93,16 @@ class Table:
         folders = [folder for period in periods for folder in self.folders.get(period, [])]
         return self._scan(folders, self.schema)
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add ``rows``, and return them as read back."""
-        return self.replace(rows, periods=(), **notes)
+    def read_last_write(self) -> DataFrame:
+        """The rows last written through this object, with any columns beyond the table's own."""
+        return self._scan(*self._last_write)
 
-    def replace(
-        self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any
-    ) -> DataFrame:
-        """Drop the given periods, or all, and add ``rows``. Return those as read back.
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add ``rows``."""
+        self.replace(rows, periods=(), **notes)
 
-        Columns beyond the table's schema are stored and returned too, but ``read`` omits them.
-        """
+    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any) -> None:
+        """Drop the given periods, or all, and add ``rows``."""
         written = self._write(rows)
         folders = {
             period: list(names)
@@ -112,7 +112,7 @@ class Table:
         for period, folder in written.items():
             folders.setdefault(period, []).append(folder)
         self._journal.write({"folders": folders, "notes": {**self.notes, **notes}})
-        return self._scan(list(written.values()), rows.schema)
+        self._last_write = (list(written.values()), rows.schema)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         date = F.col(self.date_column)

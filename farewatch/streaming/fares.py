@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from farewatch.functions.documents import ITINERARIES, entry_count, field, parse_document
+from farewatch.functions.documents import entry_count, parse_document
 from farewatch.functions.numbers import parse_price
 from farewatch.functions.times import date_of
 from farewatch.operators.fares import (
@@ -24,6 +25,8 @@ from farewatch.streaming.job import FoldingJob, StreamJob
 
 ALERT_PERCENT = 10
 
+_QUOTES = record(data=record(itineraries=ArrayType(record(price=record(formatted=TEXT)))))
+
 
 class LatestFares(FoldingJob):
     """Each flight's latest and previous daily price, and its lowest ever, from loaded rows.
@@ -139,9 +142,9 @@ class HourlyLowestFares(StreamJob):
         self._searches = searches
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        answers = with_parsed(source.where(F.col("http_status") == 200), document=parse_document("body"))
-        quotes = field("document", ITINERARIES, "array<struct<price:struct<formatted:string>>>")
-        prices = F.transform(quotes["price"]["formatted"], lambda text: parse_price(text))
+        document = parse_document("body", _QUOTES)
+        answers = with_parsed(source.where(F.col("http_status") == 200), document=document)
+        prices = F.transform("document.data.itineraries.price.formatted", parse_price)
         routes = self._searches.select(
             "search_id",
             F.col("from_entity_id").alias("origin"),

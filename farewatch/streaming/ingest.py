@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewatch.functions.documents import entry_count, itinerary_list, parse_document
+from farewatch.functions.documents import entry_count, itinerary_list
 from farewatch.operators.offers import (
     OFFER_KEY,
     SUMMARY_SEGMENT_FIELDS,
@@ -33,7 +33,7 @@ class SnapshotMerge(StreamJob):
             "object_key",
             F.lit(True).alias("merged"),
             "fetch_date",
-            entry_count(itinerary_list(parse_document("body"))).alias("itineraries"),
+            entry_count(itinerary_list("body")).alias("itineraries"),
         )
         set_aside = store.quarantine.read().select("object_key", F.lit(False).alias("merged"))
         return merged.unionByName(set_aside, allowMissingColumns=True)

@@ -9,7 +9,11 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from farewatch.definitions import sql_definition
 from farewatch.schemas import TABLES
 
 
@@ -18,6 +22,39 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    """Rows of one of the input tables. Columns that a row omits are null."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name]))
+
+
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """:func:`arrow_table` as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Make ``folder`` a data folder with these tables."""
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of a table in a data folder."""
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The given columns, or all, as tuples in a repeatable order."""
+    return sorted(map(tuple, rows.select(*columns or ["*"]).collect()), key=repr)
+
+
+def assert_defined_by(result: DataFrame, definition: str, data_dir: str) -> None:
+    """Fail unless ``result`` is what the named SQL statement returns for the data folder."""
+    found = differences(result.toArrow(), run_sql(sql_definition(definition), data_dir))
+    assert not found, found
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as connection:
