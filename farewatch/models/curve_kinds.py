@@ -33,7 +33,8 @@ def cluster_booking_curves(prices: DataFrame, kinds: int = KINDS, seed: int = 0)
     if not found.get("routes"):
         return curves.withColumn("cluster_id", F.lit(0))
     points = curves.withColumn("features", array_to_vector(F.array(*STAGES)))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-5).fit(points)
+    # The block solver fails when there are fewer distinct curves than kinds.
+    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=1e-5, solver="row").fit(points)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(points).select(

@@ -12,6 +12,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    # Recording a Python call site for every expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
@@ -21,8 +27,7 @@ def build_session(
     builder = SparkSession.builder.appName("farewatch")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.adaptive.enabled": "true"}
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:
