@@ -78,8 +78,8 @@ def reconcile(staged: DataFrame, prices: DataFrame) -> DataFrame:
         departure_time=parse_time("departure"),
         price=parse_price("formatted_price"),
     )
-    has_text = (F.col("flight_number") != "") & (F.col("origin") != "") & (F.col("destination") != "")
-    staged_side = typed.where(has_text).dropna(subset=["fetch_date", "departure_time"])
+    staged_side = typed.where("flight_number != '' AND origin != '' AND destination != ''")
+    staged_side = staged_side.dropna(subset=["fetch_date", "departure_time"])
     staged_dates = distinct_dates(staged.select("fetch_date").distinct(), parse_date("fetch_date"))
     loaded_side = prices.where(on_dates("fetch_date", staged_dates))
 

@@ -76,7 +76,7 @@ def inconsistent_legs(history: DataFrame) -> DataFrame:
         ),
     )
     problems = {
-        "missing_airport": F.exists(F.concat("origins", "destinations"), lambda code: code.isNull()),
+        "missing_airport": F.exists(F.concat("origins", "destinations"), F.isnull),
         "broken_chain": F.array_contains(breaks, True),
         "revisit": F.array_size(F.array_distinct(visited)) < F.array_size(visited),
         "overlap": F.array_contains(overlaps, True),

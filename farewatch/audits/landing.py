@@ -16,7 +16,7 @@ from farewatch.functions.documents import ITINERARY_LIST, only_text
 from farewatch.functions.keys import has_snapshot_name, key_folder
 from farewatch.functions.times import date_of, parse_date
 from farewatch.operators.snapshots import inspect_objects, readable_snapshots
-from farewatch.schemas import ANY_JSON, record
+from farewatch.schemas import ANY_JSON, BIGINT, DATE, TEXT, record
 
 # Executors receive this module's code with their tasks and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +25,6 @@ _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
@@ -75,14 +74,11 @@ def infer_snapshot_schema(objects: DataFrame) -> DataFrame:
     A field that changed type has a row for each. The walk to unknown depth runs in Python, which
     hands back one count per path, type and fetch date for a whole batch of documents.
     """
-    counts = (
-        readable_snapshots(objects)
-        .select("fetch_date", "body")
-        .mapInPandas(
-            _count_fields,
-            "fetch_date date, field_path string, json_type string, occurrences long, documents long",
-        )
+    schema = record(
+        fetch_date=DATE, field_path=TEXT, json_type=TEXT, occurrences=BIGINT, documents=BIGINT
     )
+    bodies = readable_snapshots(objects).select("fetch_date", "body")
+    counts = bodies.mapInPandas(_count_fields, schema)
     return counts.groupBy("field_path", "json_type").agg(
         F.sum("occurrences").alias("occurrences"),
         F.sum("documents").alias("documents"),
@@ -92,10 +88,12 @@ def infer_snapshot_schema(objects: DataFrame) -> DataFrame:
 
 
 def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    # Only a number's type matters here, and Python refuses integers of thousands of digits.
+    decoder = json.JSONDecoder(parse_int=float)
     for batch in batches:
         occurrences, documents = Counter(), Counter()
         for fetch_date, body in zip(batch["fetch_date"], batch["body"], strict=True):
-            for (path, json_type), count in _values_by_path(json.loads(body)).items():
+            for (path, json_type), count in _values_by_path(decoder.decode(body)).items():
                 occurrences[fetch_date, path, json_type] += count
                 documents[fetch_date, path, json_type] += 1
         # JSON can escape half of a surrogate pair, which no text column can hold.

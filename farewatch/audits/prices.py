@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.operators.fares import SEARCH, TRIP, with_travel_date
 from farewatch.schemas import CLOCK_TIME, INT, PRICE_VALUES, PRICES, TEXT
 
+_SLOTS = {"text": TEXT, "number": INT, "time": CLOCK_TIME}
+
 
 def missing_fetch_days(prices: DataFrame) -> DataFrame:
     """Each run of days without a row inside a trip's series.
@@ -45,23 +47,12 @@ def profile_columns(prices: DataFrame) -> DataFrame:
 
     ``null_jump`` marks a share of nulls more than twice that of all other dates together.
     """
-    # Values of unlike types share the long format by having a slot each, and are never cast.
-    slots = {"text": TEXT, "number": INT, "time": CLOCK_TIME}
-    cells = [
-        F.struct(
-            *[
-                (F.col(name) if PRICES[name].dataType == kind else F.lit(None).cast(kind)).alias(slot)
-                for slot, kind in slots.items()
-            ]
-        ).alias(name)
-        for name in PRICE_VALUES
-        if name != "fetch_date"
-    ]
+    cells = [_cell(name) for name in PRICE_VALUES if name != "fetch_date"]
     values = (
         prices.select("fetch_date", *cells)
         .unpivot("fetch_date", None, "column_name", "cell")
         .select("fetch_date", "column_name", "cell.*")
-        .groupBy("fetch_date", "column_name", *slots)
+        .groupBy("fetch_date", "column_name", *_SLOTS)
         .count()
     )
     is_null = F.col("text").isNull() & F.col("number").isNull() & F.col("time").isNull()
@@ -76,3 +67,12 @@ def profile_columns(prices: DataFrame) -> DataFrame:
     other_rows = F.sum("row_count").over(all_dates) - F.col("row_count")
     other_nulls = F.sum("null_count").over(all_dates) - F.col("null_count")
     return profile.withColumn("null_jump", nulls * other_rows > rows * (2 * other_nulls))
+
+
+def _cell(name: str) -> Column:
+    """A column's value in the slot for its type, so that unlike columns stack without a cast."""
+    slots = [
+        (F.col(name) if PRICES[name].dataType == kind else F.lit(None).cast(kind)).alias(slot)
+        for slot, kind in _SLOTS.items()
+    ]
+    return F.struct(*slots).alias(name)

@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.audits import exports, history, landing, prices, service
 from farewatch.session import materialize
-from farewatch.sources.datasets import read_prices, read_snapshot_history, read_table
+from farewatch.sources.datasets import (
+    read_landed_files,
+    read_prices,
+    read_snapshot_history,
+    read_table,
+)
 
 
 def list_fetch_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing area's folders with their sizes and late arrivals."""
-    return landing.list_fetch_dates(read_table(spark, data_dir, "landed_files"))
+    return landing.list_fetch_dates(read_landed_files(spark, data_dir))
 
 
 def quarantine_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the objects that yield no search result to a quarantine table, and list them."""
-    unusable = landing.unusable_objects(read_table(spark, data_dir, "landed_files"))
+    unusable = landing.unusable_objects(read_landed_files(spark, data_dir))
     return materialize(unusable, "quarantine").drop("body")
 
 
 def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types of the landed JSON, and the fetch dates that had each."""
-    return landing.infer_snapshot_schema(read_table(spark, data_dir, "landed_files"))
+    return landing.infer_snapshot_schema(read_landed_files(spark, data_dir))
 
 
 def audit_merged_offers(spark: SparkSession, data_dir: str) -> DataFrame:

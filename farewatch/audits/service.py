@@ -19,7 +19,8 @@ def fetch_success_rates(searches: DataFrame, replies: DataFrame) -> DataFrame:
     Replies belong to the day of their search, and one that was logged twice counts once.
     """
     is_good = is_good_reply("http_status", "body").alias("is_good")
-    attempts = replies.select("reply_id", "search_id", "received_at", "http_status", is_good).distinct()
+    logged = replies.select("reply_id", "search_id", "received_at", "http_status", is_good)
+    attempts = logged.distinct()
     per_search = attempts.groupBy("search_id").agg(
         F.count("*").alias("replies"),
         F.count_if(F.col("http_status") == THROTTLED).alias("throttled"),

@@ -15,7 +15,7 @@ from farewatch.operators.offers import SUMMARY_FIELDS, SUMMARY_SEGMENT_FIELDS
 from farewatch.plans import daily, extract, load, merge
 from farewatch.plans.summarize import export_offers
 from farewatch.schemas import API_REPLIES, FARE_SEARCHES, STAGED_OFFERS, snapshot_history
-from farewatch.session import build_session, store
+from farewatch.session import build_session
 from farewatch.sources.client import SearchClient
 from farewatch.sources.database import DEFAULT_TABLE, Database
 from farewatch.sources.history import read_history
@@ -26,6 +26,7 @@ from farewatch.sources.service import LiveService, RecordedService, SearchServic
 from farewatch.sources.snapshot_store import SnapshotStore
 
 QUERY_PACKAGES = "plans sources operators audits reports network models streaming".split()
+SHOWN_ROWS = 20
 LOAD_MODES = {
     "append": load.append_offers,
     "missing": load.append_missing_offers,
@@ -74,6 +75,11 @@ def _merge_new(spark: SparkSession, args: argparse.Namespace) -> None:
     merge.merge_new_snapshots(read_landing(spark, args.landing), SnapshotStore(spark, args.store))
 
 
+def _build_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Parse the landed snapshots into the nested Parquet history that audits and reports read."""
+    merge.build_snapshot_history(read_landing(spark, args.landing), args.history)
+
+
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Roll a history up to offers and export them as CSV."""
     if _is_parquet(args.history):
@@ -119,11 +125,22 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query on a data folder, and show or store its result."""
     result = data_folder_queries()[args.name](spark, args.data)
     if args.output:
-        store(result, args.output)
+        result.write.parquet(args.output)
     else:
         _show(result, args.rows)
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let a streaming job take the files that have reached a data folder since it last ran."""
+    _show(data_folder_queries()[args.name](spark, args.data, args.root), args.rows)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that the price table no longer reads."""
+    for folder in PriceTable(spark, args.table).unused_folders():
+        print(folder)
+
+
 def _service(spark: SparkSession, args: argparse.Namespace) -> SearchService:
     if args.replies:
         return RecordedService(spark.read.schema(API_REPLIES).parquet(args.replies))
@@ -189,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("merge", _merge, landing=any_landing, history="output folder", skipped="report")
     sub.add_argument("--files", type=int, help="number of files to write")
     command("merge-new", _merge_new, landing=any_landing, store="folder of the store")
+    command("build-history", _build_history, landing=any_landing, history="output table")
 
     history = "a merged history, or a .parquet table of documents"
     sub = command("summarize", _summarize, history=history, export="output folder")
@@ -197,6 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("load", _load, offers=offers, table=table, rejects=rejects)
     sub.add_argument("--mode", choices=LOAD_MODES, default="append")
     command("dedupe", _dedupe, table=table)
+    command("unused", _unused, table=table)
 
     sub = command("publish", _publish, offers=offers, url="JDBC URL", rejects=rejects)
     sub.add_argument("--table", default=DEFAULT_TABLE)
@@ -208,8 +227,13 @@ def _parser() -> argparse.ArgumentParser:
     service_options(sub).add_argument("--only", choices=daily.STAGES, help="run just this stage")
     command("rebuild", _rebuild, landing=any_landing, table=table, reports="folder for reports")
 
-    sub = command("query", _query, data="folder of the input tables")
-    sub.add_argument("name", choices=data_folder_queries(), metavar="name")
-    sub.add_argument("--output", help="write the whole result here, as Parquet")
-    sub.add_argument("--rows", type=int, default=20, help="rows to show")
+    data, queries = "folder of the input tables", data_folder_queries()
+    sub = command("query", _query, data=data)
+    sub.add_argument("name", choices=queries, metavar="name")
+    sub.add_argument("--output", help="write the whole result to this new folder, as Parquet")
+    sub.add_argument("--rows", type=int, default=SHOWN_ROWS, help="rows to show")
+
+    sub = command("stream", _stream, data=data, root="the job's own folder")
+    sub.add_argument("name", choices=[name for name in queries if name.startswith("stream_")])
+    sub.add_argument("--rows", type=int, default=SHOWN_ROWS, help="rows to show")
     return parser

@@ -11,6 +11,8 @@ from farewatch.functions.times import parse_date
 LANDING_PREFIX = "flight_prices"
 SNAPSHOT_SUFFIX = ".json"
 
+_ROUTE_SHAPE = r"\A[A-Za-z0-9]+-[A-Za-z0-9]+\z"
+
 
 def landing_key(
     fetch_date: ColumnOrName,
@@ -28,7 +30,7 @@ def landing_key(
 
 def key_folder(key: ColumnOrName) -> Column:
     """The name of the folder that holds an object; null for a key without a slash."""
-    return F.try_element_at(F.split(key, "/"), F.lit(-2))
+    return _piece_from_end(key, 2)
 
 
 def key_fetch_date(key: ColumnOrName) -> Column:
@@ -36,6 +38,21 @@ def key_fetch_date(key: ColumnOrName) -> Column:
     return parse_date(key_folder(key))
 
 
+def key_route(key: ColumnOrName) -> Column:
+    """The searched route, ``FROM-TO``, if the key has a folder for it."""
+    folder = _piece_from_end(key, 3)
+    return F.when(folder.rlike(_ROUTE_SHAPE), folder)
+
+
+def key_depart_date(key: ColumnOrName) -> Column:
+    """The searched departure date, if the object is named after one."""
+    return parse_date(F.substring_index(_piece_from_end(key, 1), SNAPSHOT_SUFFIX, 1))
+
+
 def has_snapshot_name(key: ColumnOrName) -> Column:
     """False for the temporary and marker files that uploads leave behind."""
     return column(key).endswith(SNAPSHOT_SUFFIX)
+
+
+def _piece_from_end(key: ColumnOrName, place: int) -> Column:
+    return F.try_element_at(F.split(key, "/"), F.lit(-place))

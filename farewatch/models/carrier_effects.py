@@ -15,6 +15,7 @@ CARRIER = "marketing_carrier"
 PENALTY = 10.0
 # The largest error that any effect, a natural logarithm, may keep.
 TOLERANCE = 1e-7
+_MOST_STEPS = 10_000
 # A line-up is named by a 128-bit hash of its sellers that does not depend on their order.
 _LINE_UP = ("line_up_high", "line_up_low")
 
@@ -70,7 +71,7 @@ def _conjugate_gradients(carriers: DataFrame, seats: DataFrame) -> DataFrame:
     }
     state = carriers.selectExpr("*", "0D AS effect", "0D AS direction", "0D AS pull")
     last_size = last_step = math.inf
-    while True:
+    for _ in range(_MOST_STEPS):
         state, sums = materialize_measured(_with_response(state, seats), "effects", **measures)
         if (sums.get("worst") or 0.0) <= TOLERANCE * PENALTY:
             return state
@@ -88,6 +89,7 @@ def _conjugate_gradients(carriers: DataFrame, seats: DataFrame) -> DataFrame:
             f"{direction} AS direction",
             f"{pull} AS pull",
         )
+    raise ArithmeticError(f"The carrier effects have not converged in {_MOST_STEPS} steps.")
 
 
 def _with_response(state: DataFrame, seats: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ def route_curves(prices: DataFrame) -> DataFrame:
         days = F.col("days_ahead")
         in_stage = days >= first if last is None else days.between(first, last)
         ratio = F.coalesce(F.median(F.when(in_stage, F.col("relative_price"))), F.lit(1.0))
-        stages.append(F.least(F.greatest(ratio, F.lit(LOWEST_RATIO)), F.lit(HIGHEST_RATIO)).alias(name))
+        limited = F.least(F.greatest(ratio, F.lit(LOWEST_RATIO)), F.lit(HIGHEST_RATIO))
+        stages.append(limited.alias(name))
     return relative_lows(prices).groupBy(*ROUTE).agg(*stages)
 
 

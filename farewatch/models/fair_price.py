@@ -40,7 +40,8 @@ def predict_fares(prices: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     offers = _with_traits(priced(prices))
     is_earlier = F.col("fetch_date") <= F.date_sub(latest_fetch_date(offers), test_days)
     earlier = offers.where(is_earlier)
-    overall = histogram(earlier, [], "price").agg(F.percentile("price", 0.5, F.col("frequency"))).first()[0]
+    median = F.percentile("price", 0.5, F.col("frequency"))
+    [overall] = histogram(earlier, [], "price").agg(median).first()
     if overall is None:
         return no_rows(prices.sparkSession, _OUTPUT)
     medians = materialize(median_of_repeating(earlier, ROUTE, "price", "route_median"), "medians")
@@ -87,6 +88,9 @@ def _mean(value: Column, prior_rows: int = 0) -> Column:
     return F.sum(value * F.col("weight")) / (F.sum("weight") + prior_rows)
 
 
-def _shifted(rows: DataFrame, effects: DataFrame, keys: list[str], value: str, sign: int) -> DataFrame:
+def _shifted(
+    rows: DataFrame, effects: DataFrame, keys: list[str], value: str, sign: int
+) -> DataFrame:
     shift = sign * F.coalesce("effect", F.lit(0.0))
-    return join_on(rows, effects, keys, "left").withColumn(value, F.col(value) + shift).drop("effect")
+    matched = join_on(rows, effects, keys, "left")
+    return matched.withColumn(value, F.col(value) + shift).drop("effect")

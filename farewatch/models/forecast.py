@@ -29,7 +29,9 @@ def forecast_lowest_fares(prices: DataFrame) -> DataFrame:
     cutoff = F.date_from_unix_date(F.lit(found.get("last_day")).cast("int") - HORIZON_DAYS)
     move = _fit_log_move(_later_lows(lows.where(F.col("fetch_date") <= cutoff)))
 
-    is_last_known = (F.col("fetch_date") <= cutoff) & F.coalesce(F.col("next_date") > cutoff, F.lit(True))
+    has_no_later = F.col("next_date").isNull() | (F.col("next_date") > cutoff)
+    is_last_known = (F.col("fetch_date") <= cutoff) & has_no_later
+    factor = F.exp(clipped(move, LARGEST_LOG_MOVE))
     coming_days = F.sequence(F.date_add(cutoff, 1), F.date_add(cutoff, HORIZON_DAYS))
     forecasts = (
         lows.where(is_last_known & (F.col("fetch_date") > F.date_sub(cutoff, HORIZON_DAYS)))
@@ -39,11 +41,13 @@ def forecast_lowest_fares(prices: DataFrame) -> DataFrame:
             *TRIP,
             "forecast_date",
             F.col("lowest_price").alias("last_price"),
-            (F.col("lowest_price") * F.exp(clipped(move, LARGEST_LOG_MOVE))).alias("forecast_price"),
+            (F.col("lowest_price") * factor).alias("forecast_price"),
         )
     )
     actuals = lows.where(F.col("fetch_date") > cutoff).select(
-        *TRIP, F.col("fetch_date").alias("forecast_date"), F.col("lowest_price").alias("actual_price")
+        *TRIP,
+        F.col("fetch_date").alias("forecast_date"),
+        F.col("lowest_price").alias("actual_price"),
     )
     return forecasts.join(actuals, [*TRIP, "forecast_date"], "left").select(
         *TRIP, "forecast_date", "last_price", "actual_price", "forecast_price"
@@ -56,7 +60,8 @@ def _with_signals(lows: DataFrame) -> DataFrame:
     route_so_far = Window.partitionBy(*ROUTE).orderBy("fetch_date")
     level = F.log("lowest_price")
     before, earlier = F.lag(level).over(series), F.lag(level, 2).over(series)
-    middle_of_three = F.greatest(F.least(level, before), F.least(F.greatest(level, before), earlier))
+    lower, higher = F.least(level, before), F.greatest(level, before)
+    middle_of_three = F.greatest(lower, F.least(higher, earlier))
     return lows.withColumn("below_route", F.avg(level).over(route_so_far) - level).withColumns(
         {
             "below_week": F.avg(level).over(series.rowsBetween(-6, 0)) - level,
@@ -72,7 +77,7 @@ def _later_lows(lows: DataFrame) -> DataFrame:
     later = F.struct(
         F.col("fetch_date").alias("forecast_date"), F.col("lowest_price").alias("actual_price")
     )
-    following = F.array(*[F.lead(later, ahead).over(series) for ahead in range(1, HORIZON_DAYS + 1)])
+    following = F.array(*[F.lead(later, day + 1).over(series) for day in range(HORIZON_DAYS)])
     return (
         lows.withColumn("following", following)
         .select(*lows.columns, F.inline("following"))

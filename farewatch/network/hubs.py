@@ -38,7 +38,7 @@ def airport_hub_rank(prices: DataFrame) -> DataFrame:
 
 
 def _links(prices: DataFrame) -> DataFrame:
-    """The hops with their ``share`` of the source's score, and a link from each airport to itself."""
+    """The hops with their ``share`` of the source's score, and each airport's link to itself."""
     layover = F.coalesce("layover", F.lit("")).alias("layover")
     stops = F.array_remove(split_stops("layover"), "")
     routings = (
@@ -108,7 +108,8 @@ def _run_pass(state: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray
     vectors = [*_REDUCTIONS, "step_0"]
     pairs = [(i, j) for i in range(_STEPS_PER_PASS) for j in range(i, len(vectors))]
     products = ", ".join(f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in pairs)
-    stored, sums = materialize_measured(steps, "hub-rank", dots=F.expr(f"to_json(array({products}))"))
+    as_text = F.expr(f"to_json(array({products}))")
+    stored, sums = materialize_measured(steps, "hub-rank", dots=as_text)
     dots = np.zeros((len(vectors), len(vectors)))
     for (i, j), dot in zip(pairs, json.loads(sums.get("dots", "[]"))):
         dots[i, j] = dots[j, i] = dot

@@ -57,7 +57,7 @@ def cheapest_ticket_chains(prices: DataFrame, home: str | None = None) -> DataFr
 
 
 def earliest_arrivals(history: DataFrame, home: str | None = None) -> DataFrame:
-    """Per date of leaving ``home`` and airport, the earliest arrival with an hour for each change."""
+    """Per date of leaving ``home`` and airport, the earliest arrival, with an hour per change."""
     tickets = materialize(
         timed_tickets(history).select(*ROUTE, "departure_time", "arrival_time"), "tickets"
     )
@@ -65,7 +65,8 @@ def earliest_arrivals(history: DataFrame, home: str | None = None) -> DataFrame:
     away = tickets.where(F.col("destination") != home)
     start = (
         away.where(F.col("origin") == home)
-        .groupBy(date_of("departure_time").alias("start_date"), F.col("destination").alias("airport"))
+        .withColumn("start_date", date_of("departure_time"))
+        .groupBy("start_date", F.col("destination").alias("airport"))
         .agg(F.min("arrival_time").alias("earliest_arrival"))
     )
     timetable = materialize(_timetable(away.where(F.col("origin") != home)), "timetable")
@@ -94,7 +95,8 @@ def earliest_arrivals(history: DataFrame, home: str | None = None) -> DataFrame:
 def _with_stays(routes: DataFrame, *keys: str) -> DataFrame:
     """The moves from an ``airport`` to a ``destination``: the routes, and staying at their ends."""
     stays = routes.select(*keys, F.col("destination").alias("origin"), "destination").distinct()
-    return routes.unionByName(stays, allowMissingColumns=True).withColumnRenamed("origin", "airport")
+    moves = routes.unionByName(stays, allowMissingColumns=True)
+    return moves.withColumnRenamed("origin", "airport")
 
 
 def _next_moves(reached: DataFrame, moves: DataFrame, keys: list[str]) -> DataFrame:

@@ -78,7 +78,7 @@ def bookable_lows(prices: DataFrame) -> DataFrame:
 
 
 def relative_lows(prices: DataFrame) -> DataFrame:
-    """Bookable lows with ``relative_price``, their ratio to the trip's median, and ``trip_days``."""
+    """Bookable lows with ``trip_days`` and ``relative_price``, the ratio to the trip's median."""
     trip = Window.partitionBy(*TRIP)
     return bookable_lows(prices).withColumns(
         {

@@ -22,7 +22,9 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on ``keys`` with nulls equal, keeping the left side's key columns.
 
     Null-safe keys also give both sides a shuffle of their own, even a side just grouped by

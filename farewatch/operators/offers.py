@@ -93,7 +93,9 @@ def group_offers(visits: DataFrame, keys: Sequence[str] = OFFER_KEY) -> DataFram
     return offers.select(*keys, "opening.*", "destination", stops.alias("stops"), "visits")
 
 
-def project_summary(offers: DataFrame, *leading: str, stop_count: Column | None = None) -> DataFrame:
+def project_summary(
+    offers: DataFrame, *leading: str, stop_count: Column | None = None
+) -> DataFrame:
     """The eleven summary columns, after any ``leading`` ones.
 
     ``numStops`` counts the pieces of the layover text unless ``stop_count`` says otherwise.
@@ -170,9 +172,16 @@ def offers_answering_search(history: DataFrame, max_stops: int = MAX_STOPS) -> D
     return (
         one_way_tickets(history)
         .where(F.col("stops").between(0, max_stops))
-        .where((flown_route == F.col("route")) & (date_of("departure_time") == F.col("depart_date")))
+        .where(flown_route == F.col("route"))
+        .where(date_of("departure_time") == F.col("depart_date"))
         .select(
-            "snapshot_id", "itinerary_pos", "fetch_date", "route", "departure_time", "stops", "price"
+            "snapshot_id",
+            "itinerary_pos",
+            "fetch_date",
+            "route",
+            "departure_time",
+            "stops",
+            "price",
         )
     )
 

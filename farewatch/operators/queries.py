@@ -12,7 +12,12 @@ from farewatch.operators.offers import OFFER_KEY, SUMMARY_SEGMENT_FIELDS
 from farewatch.operators.ordering import surrogate_ids
 from farewatch.operators.validation import check_offers, typed_offers
 from farewatch.schemas import TEXT, record, search_result
-from farewatch.sources.datasets import read_prices, read_snapshot_history, read_table
+from farewatch.sources.datasets import (
+    read_landed_files,
+    read_prices,
+    read_snapshot_history,
+    read_table,
+)
 
 
 def search_request_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +33,7 @@ def landing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed object with the fetch date of its folder. No body is read."""
-    return snapshots.tag_snapshots(read_table(spark, data_dir, "landed_files")).drop("body")
+    return snapshots.tag_snapshots(read_landed_files(spark, data_dir)).drop("body")
 
 
 def compact_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,21 +44,26 @@ def compact_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_drifted_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed itineraries in one table, although their fields differ between days."""
-    return snapshots.union_drifted_snapshots(read_table(spark, data_dir, "landed_files"))
+    return snapshots.union_drifted_snapshots(read_landed_files(spark, data_dir))
 
 
 def explode_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every itinerary with its price and its number of legs."""
     itineraries = flatten.explode_itineraries(read_snapshot_history(spark, data_dir, "origin"))
     return itineraries.select(
-        "snapshot_id", "itinerary_pos", "fetch_date", "formattedPrice", entry_count("legs").alias("legs")
+        "snapshot_id",
+        "itinerary_pos",
+        "fetch_date",
+        "formattedPrice",
+        entry_count("legs").alias("legs"),
     )
 
 
 def explode_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg with its itinerary's price, its times and its number of segments."""
     legs = flatten.explode_legs(read_snapshot_history(spark, data_dir, "origin"))
-    return legs.withColumn("segments", entry_count("segments")).drop("route", "depart_date", "message")
+    counted = legs.withColumn("segments", entry_count("segments"))
+    return counted.drop("route", "depart_date", "message")
 
 
 def flatten_segments(spark: SparkSession, data_dir: str) -> DataFrame:

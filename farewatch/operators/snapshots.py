@@ -42,7 +42,8 @@ def inspect_objects(objects: DataFrame, fields: StructType | None = None) -> Dat
         .when(F.ltrim("body", F.lit(JSON_WHITESPACE)) == "", "empty")
         .otherwise("malformed")
     )
-    parsed = with_parsed(tag_snapshots(objects), document=F.when(is_named_well & is_dated, document))
+    is_snapshot = is_named_well & is_dated
+    parsed = with_parsed(tag_snapshots(objects), document=F.when(is_snapshot, document))
     spread = ["document.*"] if fields else []
     return parsed.select("*", fault.alias("fault"), *spread).drop("document")
 

@@ -55,20 +55,22 @@ class ValidOffers:
 
 
 def screen_offers(staged: DataFrame, rejects_path: str) -> ValidOffers:
-    """Write the invalid offers to ``rejects_path``, and describe the valid ones on the same pass."""
+    """Write the invalid offers to ``rejects_path``, and size up the valid ones as they pass."""
     checked = check_offers(staged)
     valid_row_id = F.when(F.col("is_valid"), F.col("row_id"))
+    valid_date = F.when(F.col("is_valid"), F.col("fetch_date"))
     seen = Observation()
     watched = checked.observe(
         seen,
-        F.concat_ws(",", F.collect_set(F.when(F.col("is_valid"), F.col("fetch_date")))).alias("dates"),
+        F.concat_ws(",", F.collect_set(valid_date)).alias("dates"),
         F.min(valid_row_id).alias("first"),
         F.max(valid_row_id).alias("last"),
     )
     store(rejected_offers(watched), rejects_path)
     found = seen.get
     dates = sorted(found["dates"].split(",")) if found.get("dates") else []
-    return ValidOffers(typed_offers(checked), dates, found.get("first") or 0, found.get("last") or 0)
+    first, last = found.get("first") or 0, found.get("last") or 0
+    return ValidOffers(typed_offers(checked), dates, first, last)
 
 
 def stage_export_lines(lines: DataFrame) -> DataFrame:
@@ -154,15 +156,15 @@ def upsert_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> Da
     change = F.when(F.col("new") != old, "updated").otherwise("unchanged")
     corrected = (
         join_on(stored, latest, MATCH_KEY, "left")
-        .select("id", *MATCH_KEY, F.coalesce("new", old).alias("values"), change.alias("change_kind"))
+        .withColumns({"values": F.coalesce("new", old), "change_kind": change})
         .select(*_with_change_kind("values"))
     )
     unmatched = latest.join(stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "anti")
     inserted, last_id = offers.with_ids(unmatched, table.last_id)
-    inserted = inserted.withColumn("change_kind", F.lit("inserted")).select(*_with_change_kind("new"))
+    inserted = _marked(inserted, "inserted").select(*_with_change_kind("new"))
 
     table.replace(corrected.unionByName(inserted), offers.fetch_dates, last_id=last_id)
-    return table.read_last_write().unionByName(untouched.withColumn("change_kind", F.lit("unchanged")))
+    return table.read_last_write().unionByName(_marked(untouched, "unchanged"))
 
 
 def remove_copies(table: PriceTable) -> DataFrame:
@@ -190,6 +192,10 @@ def _commit(
     return table.read_last_write()
 
 
+def _marked(rows: DataFrame, change_kind: str) -> DataFrame:
+    return rows.withColumn("change_kind", F.lit(change_kind))
+
+
 def _with_change_kind(values: str) -> list[str]:
     columns = [f"{values}.{name}" if name in CORRECTABLE else name for name in PRICES.names]
     return [*columns, "change_kind"]

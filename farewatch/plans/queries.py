@@ -16,7 +16,12 @@ from farewatch.plans.summarize import export_offers
 from farewatch.schemas import ANY_JSON, PRICE_VALUES, record, search_result
 from farewatch.session import materialize, new_folder, store
 from farewatch.sources.database import Database, embedded_database
-from farewatch.sources.datasets import read_snapshot_history, read_table, table_path
+from farewatch.sources.datasets import (
+    read_landed_files,
+    read_snapshot_history,
+    read_table,
+    table_path,
+)
 from farewatch.sources.history import read_history
 from farewatch.sources.landing import LandingArea
 from farewatch.sources.price_table import PriceTable
@@ -51,16 +56,15 @@ def resume_extract(spark: SparkSession, data_dir: str) -> DataFrame:
         _recorded_service(spark, data_dir),
         LandingArea(spark, f"{folder}/landing"),
         f"{folder}/failed_searches",
-        already_landed=read_table(spark, data_dir, "landed_files"),
+        already_landed=read_landed_files(spark, data_dir),
     )
 
 
 def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document of the merged history, with how many itineraries, legs and segments it has."""
     folder = new_folder(spark, "merge")
-    merge.merge_snapshots(
-        read_table(spark, data_dir, "landed_files"), f"{folder}/history", f"{folder}/skipped_objects"
-    )
+    objects = read_landed_files(spark, data_dir)
+    merge.merge_snapshots(objects, f"{folder}/history", f"{folder}/skipped_objects")
     fields = record(servedBy=ANY_JSON, data=search_result("flightNumber"))
     documents = read_history(spark, f"{folder}/history", fields)
     legs = F.flatten(F.array_compact("data.itineraries.legs"))
@@ -75,6 +79,13 @@ def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row of a nested history built from the landed files, with its number of itineraries."""
+    objects = read_landed_files(spark, data_dir)
+    history = merge.build_snapshot_history(objects, new_folder(spark, "snapshot-history"))
+    return history.withColumn("itineraries", entry_count("data.itineraries")).drop("data")
+
+
 def summarize_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer summary of the history, as exported to CSV."""
     history = read_snapshot_history(spark, data_dir, *SUMMARY_SEGMENT_FIELDS)
@@ -173,7 +184,7 @@ def rebuild_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price table built from nothing but the landed files."""
     folder = new_folder(spark, "rebuild")
     table = PriceTable(spark, f"{folder}/prices")
-    return daily.rebuild_price_table(read_table(spark, data_dir, "landed_files"), table, folder)
+    return daily.rebuild_price_table(read_landed_files(spark, data_dir), table, folder)
 
 
 def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:

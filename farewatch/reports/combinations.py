@@ -33,6 +33,7 @@ def round_trip_fares(prices: DataFrame, longest_stay: int = LONGEST_STAY_DAYS) -
     there, back = F.when(ascends, fare), F.when(~ascends, fare)
     options = F.when(ascends, F.count(back).over(stay)).otherwise(F.count(there).over(stay))
     cheapest = F.when(ascends, F.min(back).over(stay)).otherwise(F.min(there).over(stay))
+    total = F.col("lowest_price").cast("bigint") + F.col("back.lowest_price")
     return (
         lows.withColumns({"return_options": options.cast("int"), "back": cheapest})
         .where(F.col("return_options") > 0)
@@ -42,7 +43,7 @@ def round_trip_fares(prices: DataFrame, longest_stay: int = LONGEST_STAY_DAYS) -
             F.col("back.travel_date").alias("return_date"),
             F.col("lowest_price").alias("outbound_price"),
             F.col("back.lowest_price").alias("return_price"),
-            (F.col("lowest_price").cast("bigint") + F.col("back.lowest_price")).alias("total_price"),
+            total.alias("total_price"),
         )
     )
 
@@ -91,7 +92,9 @@ def self_transfer_savings(history: DataFrame) -> DataFrame:
         .agg(F.min("price").alias("first_price"))
     )
     arrivals = join_on(
-        first_tickets, _transfer_options(tickets), ["fetch_date", "origin", "travel_date", "via_airport"]
+        first_tickets,
+        _transfer_options(tickets),
+        ["fetch_date", "origin", "travel_date", "via_airport"],
     )
     split_price = F.col("first_price").cast("bigint") + F.col("onward_price")
     return (
@@ -135,11 +138,13 @@ def _with_onward_price(arrivals: DataFrame, tickets: DataFrame) -> DataFrame:
     ).withColumn("second", F.col("leaves") - F.col("blocks_ahead") * span)
     ready = arrivals.withColumn("second", clock_seconds("arrival_time") + SHORTEST_TRANSFER_SECONDS)
 
-    block = Window.partitionBy("fetch_date", "via_airport", "destination", F.floor(F.col("second") / span))
+    block_number = F.floor(F.col("second") / span)
+    block = Window.partitionBy("fetch_date", "via_airport", "destination", block_number)
     rest_of_block = F.min(F.when(F.col("blocks_ahead") == 0, F.col("price")))
     start_of_next = F.min(F.when(F.col("blocks_ahead") == 1, F.col("price")))
     onward_price = F.least(
-        rest_of_block.over(block.orderBy(F.desc("second"))), start_of_next.over(block.orderBy("second"))
+        rest_of_block.over(block.orderBy(F.desc("second"))),
+        start_of_next.over(block.orderBy("second")),
     )
     return (
         ready.unionByName(departures, allowMissingColumns=True)

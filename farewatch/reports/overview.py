@@ -34,7 +34,8 @@ def fare_rollup(prices: DataFrame) -> DataFrame:
         )
     )
     # A flight with several sellers counts for each of them, but only once in the subtotals.
-    is_first_seller = F.row_number().over(Window.partitionBy(*FLIGHT).orderBy("marketing_carrier")) == 1
+    by_seller = Window.partitionBy(*FLIGHT).orderBy("marketing_carrier")
+    is_first_seller = F.row_number().over(by_seller) == 1
     finest = (
         per_seller.withColumns(
             {
@@ -81,7 +82,7 @@ def fare_quantiles(prices: DataFrame) -> DataFrame:
 
 
 def weekly_flight_sketches(prices: DataFrame) -> DataFrame:
-    """Per origin and week from Monday, its ``row_count`` and a HyperLogLog ``sketch`` of its flights."""
+    """Per origin and week from Monday: ``row_count``, and a HyperLogLog ``sketch`` of flights."""
     week_start = F.date_sub("fetch_date", F.weekday("fetch_date"))
     return prices.groupBy("origin", week_start.alias("week_start")).agg(
         F.count("*").alias("row_count"),
@@ -133,5 +134,6 @@ def sample_route_offers(prices: DataFrame, size: int = SAMPLE_ROWS, seed: int =
     """
     by_lot = Window.partitionBy(*ROUTE).orderBy(F.xxhash64(F.lit(seed), "id"), "id")
     drawn = prices.withColumn("draw", F.row_number().over(by_lot)).where(F.col("draw") <= size)
-    weights = prices.groupBy(*ROUTE).agg(F.greatest(F.count("*") / size, F.lit(1.0)).alias("weight"))
+    weight = F.greatest(F.count("*") / size, F.lit(1.0))
+    weights = prices.groupBy(*ROUTE).agg(weight.alias("weight"))
     return drawn.join(weights, ROUTE).select("id", *ROUTE, "fetch_date", "price", "weight")

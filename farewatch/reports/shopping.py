@@ -29,7 +29,8 @@ def rank_cheapest_first(prices: DataFrame) -> DataFrame:
     rows = with_travel_date(prices).select(
         "id", *SEARCH, "price", "departure_time", F.col("price").isNull().alias("is_unpriced")
     )
-    ranked = in_group_order(rows, SEARCH, ["is_unpriced", "price", "departure_time", "id"], ["price"])
+    order = ["is_unpriced", "price", "departure_time", "id"]
+    ranked = in_group_order(rows, SEARCH, order, carry=["price"])
     return ranked.select(
         "id",
         "fetch_date",
@@ -84,15 +85,17 @@ def answer_searches(searches: DataFrame, prices: DataFrame) -> DataFrame:
 def best_tradeoff_offers(prices: DataFrame) -> DataFrame:
     """The offers that no other in their search beats on price, duration and stops together.
 
-    Offers are never compared in pairs. In order of price, an offer survives if it is quicker than
-    all before it. That is tested first among offers with equal stops, which leaves few, and then
-    once per limit on stops, with each survivor entered under every limit that admits it.
+    Offers are never compared in pairs. Only the cheapest of each duration is a candidate, so even
+    the largest search is left with a row per minute. In order of price, a candidate survives if it
+    is quicker than all before it. That is tested first among those with equal stops, and then once
+    per limit on stops, with each survivor entered under every limit that admits it.
     """
     candidates = (
         priced(prices)
         .where((F.col("duration") > 0) & F.col("num_stops").isNotNull())
-        .groupBy(*SEARCH, "num_stops", "price", "duration")
-        .agg(F.min("id").alias("id"))
+        .groupBy(*SEARCH, "num_stops", "duration")
+        .agg(F.min(F.struct("price", "id")).alias("cheapest"))
+        .select(*SEARCH, "num_stops", "duration", "cheapest.*")
     )
     survivors = _quicker_than_cheaper(candidates, "num_stops")
     limits = F.collect_set("num_stops").over(Window.partitionBy(*SEARCH))

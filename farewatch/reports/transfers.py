@@ -37,7 +37,8 @@ def layover_airport_stats(history: DataFrame) -> DataFrame:
         .withColumn("minutes", minutes_between("arrives", "leaves"))
     )
     overnight = F.count_if(date_of("leaves") > date_of("arrives")).alias("overnight")
-    waits = with_middle(histogram(offered, ["airport"], "minutes", overnight), ["airport"], "minutes")
+    per_wait = histogram(offered, ["airport"], "minutes", overnight)
+    waits = with_middle(per_wait, ["airport"], "minutes")
     tight = F.when(F.col("minutes") < TIGHT_MINUTES, F.col("frequency")).otherwise(0)
     return waits.groupBy("airport").agg(
         F.sum("frequency").alias("connections"),

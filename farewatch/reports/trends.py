@@ -93,7 +93,8 @@ def price_periods(prices: DataFrame) -> DataFrame:
 
 def rolling_fare_stats(prices: DataFrame) -> DataFrame:
     """Each daily low beside the mean and range of its trip's lows in the week ending that day."""
-    week = Window.partitionBy(*TRIP).orderBy(day_number("fetch_date")).rangeBetween(1 - WEEK_DAYS, 0)
+    series = Window.partitionBy(*TRIP).orderBy(day_number("fetch_date"))
+    week = series.rangeBetween(1 - WEEK_DAYS, 0)
     return (
         daily_lows(prices)
         .withColumns(
@@ -115,7 +116,8 @@ def offer_churn(prices: DataFrame) -> DataFrame:
     or held.
     """
     last_listed = F.lag("fetch_date").over(Window.partitionBy(*FLIGHT).orderBy("fetch_date"))
-    listings = prices.select(*FLIGHT, "fetch_date").distinct().withColumn("last_listed", last_listed)
+    listed = prices.select(*FLIGHT, "fetch_date").distinct()
+    listings = listed.withColumn("last_listed", last_listed)
     counts = with_travel_date(listings).groupBy(*SEARCH, "last_listed").count()
 
     series = Window.partitionBy(*TRIP).orderBy("fetch_date")

@@ -52,7 +52,8 @@ class Database:
         spark = offers.sparkSession
         self.ensure_table(spark)
         staging = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
-        self._execute(spark, f"CREATE TABLE {staging} (row_id BIGINT, {self._column_definitions()})")
+        definitions = f"row_id BIGINT, {self._column_definitions()}"
+        self._execute(spark, f"CREATE TABLE {staging} ({definitions})")
         try:
             # Spark cannot send a null to Derby's VARCHAR. Valid offers have no empty text, so
             # that stands in for null on the way.
@@ -92,7 +93,10 @@ class Database:
         units = 2 if self.url.startswith("jdbc:derby:") else 1
         definitions = []
         for rule in RULES:
-            kind = _SQL_TYPES.get(PRICES[rule.target].dataType) or f"VARCHAR({rule.max_length * units})"
+            if rule.parse:
+                kind = _SQL_TYPES[PRICES[rule.target].dataType]
+            else:
+                kind = f"VARCHAR({rule.max_length * units})"
             definitions.append(f"{rule.target} {kind}{' NOT NULL' if rule.required else ''}")
         return ", ".join(definitions)
 

@@ -1,10 +1,16 @@
-"""A data folder: the input tables side by side, each a Parquet file or folder ``<name>.parquet``."""
+"""A data folder: the input tables side by side, each a Parquet file or folder ``<name>.parquet``.
+
+If the jobs keep their landing area and price table in it, as ``landing`` and ``prices``, these
+take the place of ``landed_files`` and ``price_history``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farewatch import schemas
+from farewatch.sources.landing import LandingArea
+from farewatch.sources.price_table import PriceTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,7 +25,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price history."""
-    return read_table(spark, data_dir, "price_history")
+    table = PriceTable(spark, f"{data_dir}/prices")
+    return table.read() if table.exists else read_table(spark, data_dir, "price_history")
+
+
+def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed objects."""
+    landing = LandingArea(spark, f"{data_dir}/landing")
+    if landing.exists:
+        return landing.objects().select(*schemas.LANDED_FILES.names)
+    return read_table(spark, data_dir, "landed_files")
 
 
 def read_snapshot_history(spark: SparkSession, data_dir: str, *segment_fields: str) -> DataFrame:

@@ -15,7 +15,7 @@ from farewatch.functions.documents import on_one_line
 from farewatch.functions.times import utc_clock
 from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, LANDED_FILES, TEXT, record
 from farewatch.sources.files import Folder
-from farewatch.sources.table import JOURNAL_FOLDER, Table, distinct_dates
+from farewatch.sources.table import Table, distinct_dates
 
 LANDED_ANSWERS = record(
     object_key=TEXT, modified_at=CLOCK_TIME, body=TEXT, fetch_date=DATE, search_id=BIGINT
@@ -28,6 +28,11 @@ class LandingArea:
     def __init__(self, spark: SparkSession, root: str):
         self._table = Table(spark, root, LANDED_ANSWERS, "fetch_date")
 
+    @property
+    def exists(self) -> bool:
+        """Whether an extract has ever run on this folder."""
+        return self._table.exists
+
     def objects(self, fetch_dates: Collection[str] | None = None) -> DataFrame:
         """All stored objects, or those of the given fetch dates."""
         return self._table.read(fetch_dates)
@@ -77,6 +82,5 @@ def read_landing(spark: SparkSession, path: str) -> DataFrame:
     """The objects of a :class:`LandingArea`, of a ``.parquet`` table, or of a folder of files."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LANDED_FILES).parquet(path)
-    if Folder(spark, path).holds(JOURNAL_FOLDER):
-        return LandingArea(spark, path).objects()
-    return read_landing_folder(spark, path)
+    landing = LandingArea(spark, path)
+    return landing.objects() if landing.exists else read_landing_folder(spark, path)

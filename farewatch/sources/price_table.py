@@ -63,7 +63,9 @@ class PriceTable(Table):
         source = self.spark.read.schema(PRICES).parquet(self.notes["source"])
         return source.where(on_dates("fetch_date", inherited)).unionByName(own)
 
-    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any) -> None:
+    def replace(
+        self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any
+    ) -> None:
         """Drop the given fetch dates, or all, and add ``rows``."""
         kept = [] if periods is None else [d for d in self._source_dates if d not in periods]
         super().replace(rows, periods, source_dates=kept, **notes)

@@ -48,7 +48,9 @@ class RevisedTable(Table):
             return
         revisions = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch"))
         self.append(revisions, batch=batch_id)
-        crowded = [month for month, writes in self.folders.items() if len(writes) > MOST_WRITES_PER_MONTH]
+        crowded = [
+            month for month, writes in self.folders.items() if len(writes) > MOST_WRITES_PER_MONTH
+        ]
         if crowded:
             self.replace(self._newest(crowded), crowded)
 

@@ -20,7 +20,7 @@ from farewatch.session import no_rows
 from farewatch.sources.files import Folder
 from farewatch.sources.journal import Journal
 
-JOURNAL_FOLDER = "_versions"
+_JOURNAL_FOLDER = "_versions"
 _PERIOD_PREFIX = "period="
 
 
@@ -55,7 +55,7 @@ class Table:
         self.schema = schema
         self.date_column = date_column
         self._by_month = period == "month"
-        self._journal = Journal(spark, f"{self.root}/{JOURNAL_FOLDER}")
+        self._journal = Journal(spark, f"{self.root}/{_JOURNAL_FOLDER}")
         self._last_write: tuple[list[str], StructType] = ([], schema)
 
     @property
@@ -101,7 +101,9 @@ class Table:
         """Add ``rows``."""
         self.replace(rows, periods=(), **notes)
 
-    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any) -> None:
+    def replace(
+        self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any
+    ) -> None:
         """Drop the given periods, or all, and add ``rows``."""
         written = self._write(rows)
         folders = {
@@ -114,6 +116,20 @@ class Table:
         self._journal.write({"folders": folders, "notes": {**self.notes, **notes}})
         self._last_write = (list(written.values()), rows.schema)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced periods and stopped writes, which the table no longer reads.
+
+        They may be deleted while no job is writing, once readers of older versions are done.
+        """
+        used = {folder for folders in self.folders.values() for folder in folders}
+        stored = (
+            f"data/{write}/{name}"
+            for write in Folder(self.spark, f"{self.root}/data").names()
+            for name in Folder(self.spark, f"{self.root}/data/{write}").names()
+            if name != "_SUCCESS"
+        )
+        return [f"{self.root}/{folder}" for folder in stored if folder not in used]
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         date = F.col(self.date_column)
         folder = f"data/{uuid.uuid4().hex}"

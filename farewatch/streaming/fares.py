@@ -46,7 +46,8 @@ class LatestFares(FoldingJob):
             F.col("previous_date").alias("fetch_date"), F.col("previous_price").alias("price")
         )
         both = F.inline(F.array(F.struct("fetch_date", "price"), previous))
-        return stored.select(*FLIGHT, "travel_date", "lowest_ever", both).dropna(subset="fetch_date")
+        days = stored.select(*FLIGHT, "travel_date", "lowest_ever", both)
+        return days.dropna(subset="fetch_date")
 
     def combine(self, contributions: DataFrame) -> DataFrame:
         flight = Window.partitionBy(*FLIGHT)
@@ -94,7 +95,9 @@ class PriceDropAlerts(FoldingJob):
 
     def combine(self, contributions: DataFrame) -> DataFrame:
         earlier = (
-            Window.partitionBy(*TRIP).orderBy("fetch_date").rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(*TRIP)
+            .orderBy("fetch_date")
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
         price, record_low = F.col("price").cast("bigint"), F.col("previous_low").cast("bigint")
         alert = F.when(
@@ -183,4 +186,5 @@ class HourlyLowestFares(StreamJob):
         return self._table().current().drop("day")
 
     def _table(self) -> RevisedTable:
-        return RevisedTable(self.spark, f"{self.root}/table", self._FIGURES, [*ROUTE, "hour_start"], "day")
+        keys = [*ROUTE, "hour_start"]
+        return RevisedTable(self.spark, f"{self.root}/table", self._FIGURES, keys, "day")

@@ -40,7 +40,7 @@ class SnapshotMerge(StreamJob):
 
 
 class OfferSummary(FoldingJob):
-    """The offer summary of a stream of history rows. A late snapshot revises the offers it joins."""
+    """The offer summary of a stream of history rows. A late snapshot revises its offers."""
 
     source_schema = snapshot_history(*SUMMARY_SEGMENT_FIELDS)
     keys = OFFER_KEY

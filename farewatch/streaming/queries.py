@@ -1,6 +1,7 @@
 """The streaming jobs, each fed from a data folder until it has caught up.
 
-Every call starts afresh in a new folder below the shared one.
+A job keeps its progress and tables in the folder ``root``, so the next call with that folder takes
+only the files that have arrived since. Without one, it starts afresh below the shared folder.
 """
 
 from __future__ import annotations
@@ -14,52 +15,52 @@ from farewatch.streaming.ingest import OfferSummary, PriceLoad, SnapshotMerge
 from farewatch.streaming.service_health import FailureBursts, UnansweredSearches
 
 
-def stream_merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_snapshots(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Every landed object, and whether it went to the history or to the quarantine."""
-    job = SnapshotMerge(spark, new_folder(spark, "snapshot-merge"))
+    job = SnapshotMerge(spark, root or new_folder(spark, "snapshot-merge"))
     return job.catch_up(stream_table(spark, data_dir, "landed_files"))
 
 
-def stream_summarize_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_summarize_offers(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The offer summary, kept current as history rows arrive."""
-    job = OfferSummary(spark, new_folder(spark, "offer-summary"))
+    job = OfferSummary(spark, root or new_folder(spark, "offer-summary"))
     return job.catch_up(stream_table(spark, data_dir, "snapshot_history"))
 
 
-def stream_load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_load_prices(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """A new price table with each distinct valid staged offer."""
-    job = PriceLoad(spark, new_folder(spark, "price-load"))
+    job = PriceLoad(spark, root or new_folder(spark, "price-load"))
     return job.catch_up(stream_table(spark, data_dir, "staged_offers"))
 
 
-def stream_latest_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_fares(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Each flight's current, previous and lowest price."""
-    job = LatestFares(spark, new_folder(spark, "latest-fares"))
+    job = LatestFares(spark, root or new_folder(spark, "latest-fares"))
     return job.catch_up(stream_table(spark, data_dir, "price_history"))
 
 
-def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_drop_alerts(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The standing alerts for trips whose fare fell a tenth below their record."""
-    job = PriceDropAlerts(spark, new_folder(spark, "price-alerts"))
+    job = PriceDropAlerts(spark, root or new_folder(spark, "price-alerts"))
     return job.catch_up(stream_table(spark, data_dir, "price_history"))
 
 
-def stream_hourly_lowest_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_lowest_fares(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Each searched route's lowest quoted fare per hour."""
     searches = read_table(spark, data_dir, "fare_searches")
-    job = HourlyLowestFares(spark, new_folder(spark, "hourly-fares"), searches)
+    job = HourlyLowestFares(spark, root or new_folder(spark, "hourly-fares"), searches)
     return job.catch_up(stream_table(spark, data_dir, "api_replies"))
 
 
-def stream_unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unanswered_searches(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The searches that got no good reply within 15 minutes."""
-    job = UnansweredSearches(spark, new_folder(spark, "unanswered"))
+    job = UnansweredSearches(spark, root or new_folder(spark, "unanswered"))
     return job.catch_up(
         stream_table(spark, data_dir, "fare_searches"), stream_table(spark, data_dir, "api_replies")
     )
 
 
-def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_bursts(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The outages and spells of throttling, as bursts of failed replies."""
-    job = FailureBursts(spark, new_folder(spark, "failure-bursts"))
+    job = FailureBursts(spark, root or new_folder(spark, "failure-bursts"))
     return job.catch_up(stream_table(spark, data_dir, "api_replies"))

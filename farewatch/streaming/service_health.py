@@ -46,7 +46,8 @@ class UnansweredSearches(StreamJob):
             "http_status",
             is_good_reply("http_status", "body").alias("is_good"),
         )
-        return asked.unionByName(answered, allowMissingColumns=True).withColumn("day", date_of("at"))
+        events = asked.unionByName(answered, allowMissingColumns=True)
+        return events.withColumn("day", date_of("at"))
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         log = Table(self.spark, f"{self.root}/events", self._EVENTS, "day", "month")
@@ -68,11 +69,13 @@ class UnansweredSearches(StreamJob):
         return self._verdicts().current().where("is_open").drop("is_open", "day")
 
     def _verdicts(self) -> RevisedTable:
-        return RevisedTable(self.spark, f"{self.root}/searches", self._VERDICTS, ["search_id"], "day")
+        root = f"{self.root}/searches"
+        return RevisedTable(self.spark, root, self._VERDICTS, ["search_id"], "day")
 
 
 def _days_around(events: DataFrame, first: int, last: int) -> list[str]:
-    return distinct_dates(events, F.explode(F.sequence(F.date_add("day", first), F.date_add("day", last))))
+    days = F.sequence(F.date_add("day", first), F.date_add("day", last))
+    return distinct_dates(events, F.explode(days))
 
 
 def _judge(searches: DataFrame, replies: DataFrame) -> DataFrame:
@@ -129,7 +132,8 @@ class FailureBursts(StreamJob):
             changed = bursts.where("has_changed").select("http_status", "burst_start", "burst_end")
             days = F.explode(F.sequence(date_of("burst_start"), date_of("burst_end")))
             recounted = _count(changed, log.read(distinct_dates(changed, days)))
-            all_bursts = recounted.unionByName(bursts.where(~F.col("has_changed")).drop("has_changed"))
+            unchanged = bursts.where(~F.col("has_changed")).drop("has_changed")
+            all_bursts = recounted.unionByName(unchanged)
             table.replace(all_bursts.withColumn("day", date_of("burst_start")), batch=batch_id)
 
     def result(self) -> DataFrame:
@@ -164,7 +168,8 @@ def _chain(spans: DataFrame) -> DataFrame:
 
 
 def _count(bursts: DataFrame, failures: DataFrame) -> DataFrame:
-    slots = bursts.withColumn("slot", F.explode(F.sequence(_slot("burst_start"), _slot("burst_end"))))
+    covered = F.sequence(_slot("burst_start"), _slot("burst_end"))
+    slots = bursts.withColumn("slot", F.explode(covered))
     return (
         join_on(failures.select("*", _slot("received_at")), slots, ["http_status", "slot"])
         .groupBy(*bursts.columns)

@@ -17,9 +17,32 @@ from tests.builders import day
 AIRPORTS = ["AAA", "BBB", "CCC", "DDD"]
 ODD_AIRPORTS = ["aaa", " AAA", "", "É😀", "Ｚ", "X, Y", "ABCDEFGHIJ", "ABCDEFGHIJK"]
 CARRIERS = ["Aurora", "Boreal", "Cirrus, Ltd"]
-ODD_CARRIERS = [None, "", " aurora ", "AURORA", "Auróra", 'Say "hi"', "a\\", "??", "😀" * 100, "x" * 101]
+ODD_CARRIERS = [
+    None,
+    "",
+    " aurora ",
+    "AURORA",
+    "Auróra",
+    'Say "hi"',
+    "a\\",
+    "??",
+    "😀" * 100,
+    "x" * 101,
+]
 PRICES = ["₹ 100", "₹ 200", "₹ 1,000", "₹1,000", "₹ 90"]
-ODD_PRICES = [None, "", "n/a", "$12.50", "-5", "₹ ४३", "0", "2147483647", "2147483648", "9" * 30, "1,5"]
+ODD_PRICES = [
+    None,
+    "",
+    "n/a",
+    "$12.50",
+    "-5",
+    "₹ ४३",
+    "0",
+    "2147483647",
+    "2147483648",
+    "9" * 30,
+    "1,5",
+]
 ODD_DATES = [None, "", "2024-02-30", "2024-3-1", " 2024-03-01", "2024-03-01\n", "0000-01-01"]
 ODD_TIMES = [
     None,
@@ -31,7 +54,19 @@ ODD_TIMES = [
     "2024-03-10T10:00:00Z",
     "2024-03-10T02:30:15",
 ]
-ODD_NUMBERS = [None, "", "NaN", "-7", "007", "+1", " 1", "1.0", "2147483648", "-2147483648", "9" * 20]
+ODD_NUMBERS = [
+    None,
+    "",
+    "NaN",
+    "-7",
+    "007",
+    "+1",
+    " 1",
+    "1.0",
+    "2147483648",
+    "-2147483648",
+    "9" * 20,
+]
 ODD_BODIES = [
     "",
     " \r\n\t",
@@ -80,7 +115,9 @@ class _Draw(random.Random):
 
     def entries(self, make, lengths):
         length = self.mostly(lengths, [None, 0], 0.05)
-        return None if length is None else [self.mostly([make()], [None], 0.03) for _ in range(length)]
+        if length is None:
+            return None
+        return [self.mostly([make()], [None], 0.03) for _ in range(length)]
 
     def leg(self):
         here = self.choice(AIRPORTS)
@@ -93,7 +130,9 @@ class _Draw(random.Random):
                 "flightNumber": self.mostly(["1", "01", "2"], [None, "", "9" * 51]),
                 "departure": self.time_text(),
                 "arrival": self.time_text(),
-                "marketingCarrier": self.mostly([{"name": self.mostly(CARRIERS, ODD_CARRIERS)}], [None]),
+                "marketingCarrier": self.mostly(
+                    [{"name": self.mostly(CARRIERS, ODD_CARRIERS)}], [None]
+                ),
                 "operatingCarrier": {"name": self.mostly(CARRIERS, [None, "two\nlines\r", "#"])},
                 "origin": {"displayCode": origin},
                 "destination": self.mostly([{"displayCode": destination}], [None], 0.03),
@@ -114,7 +153,9 @@ class _Draw(random.Random):
         return self.mostly([{"itineraries": self.entries(self.itinerary, [1, 4, 9])}], [None], 0.03)
 
     def body(self):
-        drifting = self.choice([{}, {"cached": True}, {"servedBy": "node-1"}, {"fetch_date": "own"}])
+        drifting = self.choice(
+            [{}, {"cached": True}, {"servedBy": "node-1"}, {"fetch_date": "own"}]
+        )
         data = self.data()
         for entry in filter(None, (data or {}).get("itineraries") or []):
             entry.update(self.choice([{}, {"seatsLeft": 3}, {"seatsLeft": "9+"}]))
@@ -122,9 +163,10 @@ class _Draw(random.Random):
         return self.mostly([text, f" {text}\r\n"], ODD_BODIES, 0.35)
 
     def search(self, number):
+        delay = timedelta(minutes=5 * self.randrange(36))
         return {
             "search_id": number,
-            "requested_at": datetime(2024, 3, 9, 23, 50) + timedelta(minutes=5 * self.randrange(36)),
+            "requested_at": datetime(2024, 3, 9, 23, 50) + delay,
             "from_entity_id": self.mostly(AIRPORTS[:2], [None, "../x", "AAA\n", *ODD_AIRPORTS]),
             "to_entity_id": self.mostly(AIRPORTS[1:3], [None, *ODD_AIRPORTS]),
             "depart_date": self.mostly([str(day(9)), str(day(10))], ODD_DATES),
@@ -148,7 +190,8 @@ class _Draw(random.Random):
             route = "-".join(self.sample(AIRPORTS, 2))
             folder = self.mostly([day(8), day(9)], [text for text in ODD_DATES if text is not None])
             name = self.mostly([f"{day(self.randrange(9, 13))}.json"], ["a.JSON", "a.json.tmp", ""])
-            key = self.mostly([f"flight_prices/{route}/{folder}/{name}"], [name, f"{folder}/{name}"])
+            path = f"{folder}/{name}"
+            key = self.mostly([f"flight_prices/{route}/{path}"], [name, path])
             yield {"object_key": key, "modified_at": self.clock_time(), "body": self.body()}
 
     def snapshot(self, number):
@@ -182,21 +225,24 @@ class _Draw(random.Random):
         cut_in_quotes = [line[: line.rindex(",")] + ',"1', line + ',"']
         odd = ["", " ", HEADER, line + ",", line + ",end", line[: line.rindex(",")], *cut_in_quotes]
         text = self.mostly([line], odd, 0.12)
-        return {"line_id": 3 * number - 40, "file_name": f"part-{number // 8}.csv", "line_text": text}
+        file_name = f"part-{number // 8}.csv"
+        return {"line_id": 3 * number - 40, "file_name": file_name, "line_text": text}
 
     def prices(self, count):
+        odd_prices = [None, 0, -5, 1, 2**31 - 1, -(2**31)]
+        odd_layovers = ["", ", CCC", "EEE, EEE", "CCC,DDD"]
         rows = [
             {
                 "fetch_date": day(self.choice([0, 1, 2, 3, 4, 7, 8, 9, 10, 11, 17, 24, 25, 32])),
                 "flight_number": self.mostly(["1", "01"], ["", "2"]),
                 "origin": self.mostly(["AAA", *AIRPORTS], ODD_AIRPORTS, 0.03),
                 "destination": self.mostly(["BBB", *AIRPORTS], ODD_AIRPORTS, 0.03),
-                "price": self.mostly([50, 90, 95, 100, 101, 200], [None, 0, -5, 1, 2**31 - 1, -(2**31)]),
+                "price": self.mostly([50, 90, 95, 100, 101, 200], odd_prices),
                 "departure_time": self.clock_time(),
                 "duration": self.mostly([60, 90, 120], [None, 0, -1, 2**31 - 1]),
                 "marketing_carrier": self.mostly(CARRIERS, ODD_CARRIERS),
                 "operating_carrier": self.mostly(CARRIERS, ODD_CARRIERS),
-                "layover": self.mostly([None, "BBB", "CCC, BBB"], ["", ", CCC", "EEE, EEE", "CCC,DDD"]),
+                "layover": self.mostly([None, "BBB", "CCC, BBB"], odd_layovers),
                 "num_stops": self.mostly([0, 1, 2], [None, -1, 7]),
             }
             for _ in range(count)

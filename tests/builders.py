@@ -26,7 +26,9 @@ def segment(origin, destination, number="0573", seller="Aurora", operator="Auror
     }
 
 
-def leg(airports="AAA ZZZ", departure="2024-04-01T04:00:00", arrival="2024-04-01T15:50:00", **fields):
+def leg(
+    airports="AAA ZZZ", departure="2024-04-01T04:00:00", arrival="2024-04-01T15:50:00", **fields
+):
     """A leg over the airports, which are separated by spaces."""
     segments = [segment(*hop) for hop in pairwise(airports.split())]
     return {

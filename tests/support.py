@@ -68,11 +68,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def differences(actual: pa.Table, expected: pa.Table) -> str:
     """How two tables differ in columns, types or rows; empty if they agree. Order is ignored."""
-    shapes = [[(field.name, str(field.type)) for field in table.schema] for table in (actual, expected)]
+    tables = (actual, expected)
+    shapes = [[(field.name, str(field.type)) for field in table.schema] for table in tables]
     if shapes[0] != shapes[1]:
         return f"columns {shapes[0]}, expected {shapes[1]}"
-    got, wanted = (Counter(zip(*table.to_pydict().values(), strict=True)) for table in (actual, expected))
-    extra, missing = (sorted(rows.elements(), key=_exact_part) for rows in (got - wanted, wanted - got))
+    got, wanted = (Counter(zip(*table.to_pydict().values(), strict=True)) for table in tables)
+    extra = sorted((got - wanted).elements(), key=_exact_part)
+    missing = sorted((wanted - got).elements(), key=_exact_part)
     if len(extra) == len(missing):
         pairs = [pair for pair in zip(extra, missing, strict=True) if not _is_close(*pair)]
         extra, missing = [pair[0] for pair in pairs], [pair[1] for pair in pairs]

@@ -118,6 +118,20 @@ def test_the_commands_chain_to_the_same_table(spark, tmp_path, monkeypatch, caps
     assert spark.read.parquet(str(tmp_path / "parameters")).count() == 20
 
 
+def test_queries_read_the_tables_that_the_jobs_keep(spark, tmp_path, run):
+    run.run()
+    history = tmp_path / "snapshot_history.parquet"
+    cli.main(["build-history", "--landing", run.landing_root, "--history", str(history)])
+    queries = cli.data_folder_queries()
+
+    def found(name, *columns):
+        return tuples(queries[name](spark, str(tmp_path)), *columns)
+
+    assert found("daily_lowest_fares", "lowest_price", "offers") == [(1000, 1)]
+    assert found("list_fetch_dates", "folder", "objects") == [("2024-03-01", 1)]
+    assert found("filter_offers", "route", "stops") == [("AAA-ZZZ", n) for n in (0, 1, 1)]
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

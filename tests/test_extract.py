@@ -14,6 +14,7 @@ from itertools import pairwise
 import pytest
 
 from farewatch.plans.extract import extract_snapshots, resume_extract
+from farewatch.sources import service as services
 from farewatch.sources.client import Response, SearchClient, http_get
 from farewatch.sources.landing import LandingArea
 from farewatch.sources.service import LiveService, RecordedService
@@ -93,6 +94,15 @@ def test_resuming_asks_only_for_what_is_missing_or_unusable(extract):
     assert tuples(landing.objects(), "search_id", "body") == [(0, old), (1, fresh), (2, error)]
 
 
+def test_replies_to_other_searches_are_ignored(extract, monkeypatch):
+    monkeypatch.setattr(services, "_MOST_BROADCAST_IDS", 0)
+    searches = [search(1), search(2, depart_date="soon")]
+    replies = [reply(n, n, document(message=str(n))) for n in (1, 1, 2, 3)]
+    outcomes, landing = extract(searches, replies)
+    assert tuples(outcomes, "outcome", "reply_id") == [("invalid", None), ("landed", 1)]
+    assert tuples(landing.objects(), "body") == [(document(message="1"),)]
+
+
 def scripted(*responses, **options):
     """A client that gets these responses in turn, and the times at which it asked."""
     times = []

@@ -8,8 +8,10 @@ from datetime import datetime
 import pytest
 
 from farewatch.audits.landing import unusable_objects
-from farewatch.operators.offers import SUMMARY_FIELDS
-from farewatch.plans.merge import merge_new_snapshots, merge_snapshots
+from farewatch.operators.offers import SUMMARY_FIELDS, summarize_offers
+from farewatch.operators.snapshots import readable_snapshots
+from farewatch.plans.merge import build_snapshot_history, merge_new_snapshots, merge_snapshots
+from farewatch.sources.datasets import read_landed_files
 from farewatch.sources.history import read_history, scan_json
 from farewatch.sources.landing import read_landing
 from farewatch.sources.snapshot_store import SnapshotStore
@@ -60,6 +62,13 @@ def test_an_empty_landing_folder_gives_an_empty_history(spark, tmp_path):
     assert read_history(spark, str(tmp_path / "history"), SUMMARY_FIELDS).collect() == []
 
 
+def test_the_nested_history_gives_the_same_offers_as_the_json(spark, tmp_path, awkward_dir):
+    objects = read_landed_files(spark, awkward_dir)
+    nested = summarize_offers(build_snapshot_history(objects, str(tmp_path / "history")))
+    parsed = summarize_offers(readable_snapshots(objects, SUMMARY_FIELDS), order_by="object_key")
+    assert tuples(nested) == tuples(parsed) != []
+
+
 def test_the_quarantine_keeps_bodies_untouched(spark):
     unusable = unusable_objects(frame(spark, "landed_files", OBJECTS))
     assert tuples(unusable, "body") == sorted([(row["body"],) for row in OBJECTS[2:]], key=repr)

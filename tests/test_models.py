@@ -51,7 +51,9 @@ def test_estimates_are_finite_and_blind_to_the_last_days(spark, request, name, f
 
 
 @pytest.mark.parametrize("name", PREDICTORS)
-@pytest.mark.parametrize("days", [range(1), range(0, 40, 13), range(40)], ids=["one", "few", "flat"])
+@pytest.mark.parametrize(
+    "days", [range(1), range(0, 40, 13), range(40)], ids=["one", "few", "flat"]
+)
 def test_models_cope_with_next_to_nothing_to_learn(spark, name, days):
     predict, _, estimate, _ = PREDICTORS[name]
     rows = [loaded(n, fetch_date=day(n), departure_time=datetime(2024, 5, 1)) for n in days]

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from farewatch import cli
 from farewatch.sources.datasets import read_table, stream_table
 from farewatch.sources.snapshot_store import SnapshotStore
 from farewatch.streaming.fares import HourlyLowestFares, LatestFares, PriceDropAlerts
@@ -94,6 +95,15 @@ def test_order_batches_and_crashes_do_not_change_the_result(spark, root, inbox,
     assert_defined_by(result, f"streaming/{name}", awkward_dir)
 
 
+def test_the_command_goes_on_from_its_folder(spark, root, inbox):
+    for number in (1, 2):
+        inbox.deliver("price_history", [loaded(number, fetch_date=day(number), price=number)])
+        cli.main(["stream", "stream_latest_fares", "--data", str(inbox.folder), "--root", root])
+    job = LatestFares(spark, root)
+    assert tuples(job.result(), "price", "previous_price") == [(2, 1)]
+    assert job.table().notes["batch"] == 1
+
+
 def test_a_late_row_withdraws_an_alert(spark, root, inbox):
     job = PriceDropAlerts(spark, root)
     rows = [loaded(1, fetch_date=day(1), price=100), loaded(2, fetch_date=day(2), price=90)]

@@ -54,6 +54,16 @@ def test_a_reader_keeps_the_version_it_opened(spark, tmp_path, prices):
     assert (ids(before), ids(table.read())) == ([1], [2])
 
 
+def test_only_replaced_folders_are_unused(spark, tmp_path, prices):
+    table = PriceTable(spark, str(tmp_path))
+    table.append(prices(1, 2))
+    assert table.unused_folders() == []
+    table.replace(prices(2), [str(day(2))])
+    [unused] = table.unused_folders()
+    assert unused.endswith(str(day(2)))
+    assert not any(unused in path for path in table.read().inputFiles())
+
+
 def test_the_second_of_two_writers_fails_without_effect(spark, tmp_path, prices):
     first, second = (PriceTable(spark, str(tmp_path)) for _ in range(2))
     first.append(prices(1))
