@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.documents import entry_count
-from farewatch.functions.times import parse_time
+from farewatch.functions.times import minutes_between, parse_time
+from farewatch.operators.fares import ROUTE
 from farewatch.operators.flatten import flown_legs
+from farewatch.operators.frames import with_parsed
 from farewatch.operators.offers import OFFER_KEY
 
+# Time zones differ by whole quarter hours, from UTC-12 to UTC+14.
+ZONE_STEP_MINUTES = 15
+WIDEST_ZONE_GAP_MINUTES = 26 * 60
+
 
 def merged_offers(history: DataFrame) -> DataFrame:
     """The summary rows that stand for several legs.
@@ -89,5 +95,33 @@ def inconsistent_legs(history: DataFrame) -> DataFrame:
     ).dropna(subset="problem")
 
 
+def clock_offsets(history: DataFrame) -> DataFrame:
+    """Per route, how far the destination's clock must be ahead for each leg's duration to be true.
+
+    This checks local times and durations without a table of time zones. A sound route has one
+    offset, or a few around changes to summer time. A rare one, or one that no two zones can have,
+    marks legs with a wrong time or duration.
+    """
+    legs = with_parsed(flown_legs(history), leaves=parse_time("departure"))
+    by_the_clocks = minutes_between("leaves", parse_time("arrival"))
+    offset = F.col("offset_minutes")
+    is_possible = (offset % ZONE_STEP_MINUTES == 0) & (F.abs(offset) <= WIDEST_ZONE_GAP_MINUTES)
+    share = F.col("legs") / F.sum("legs").over(Window.partitionBy(*ROUTE))
+    return (
+        legs.groupBy(
+            F.col("segments")[0]["origin"]["displayCode"].alias("origin"),
+            F.element_at("segments", -1)["destination"]["displayCode"].alias("destination"),
+            (by_the_clocks - F.col("duration")).alias("offset_minutes"),
+        )
+        .agg(
+            F.count("*").alias("legs"),
+            F.min("leaves").alias("first_departure"),
+            F.max("leaves").alias("last_departure"),
+        )
+        .dropna()
+        .withColumns({"share_of_route": share, "is_possible": is_possible})
+    )
+
+
 def _after_first(entries: str) -> Column:
     return F.slice(entries, 2, F.array_size(entries))

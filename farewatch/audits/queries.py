@@ -51,6 +51,11 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.infer_csv_types(read_table(spark, data_dir, "offer_csv_lines"))
 
 
+def audit_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time differences that each route's legs imply, to catch wrong times and durations."""
+    return history.clock_offsets(read_snapshot_history(spark, data_dir, "origin", "destination"))
+
+
 def audit_price_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The formats of the staged prices and what cleaning makes of each."""
     return exports.price_formats(read_table(spark, data_dir, "staged_offers"))

@@ -108,6 +108,11 @@ def _dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
     load.remove_copies(PriceTable(spark, args.table))
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the fetch dates that many small loads have split over many files."""
+    print("Fetch dates rewritten:", len(PriceTable(spark, args.table).compact(args.most_loads)))
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, merge, summarize and load, or continue a run that stopped."""
     searches = spark.read.schema(FARE_SEARCHES).parquet(args.searches)
@@ -198,7 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     own_landing = "folder of the landing area"
     any_landing = "a landing area, a .parquet table of objects, or a folder of files"
     offers = "a CSV export, or a .parquet table of staged offers"
-    rejects = "where to write the rejected offers"
+    rejects = "table that collects the rejected offers"
 
     sub = command("extract", _extract, searches=searches, landing=own_landing, failures="report")
     service_options(sub).add_argument("--resume", action="store_true", help="keep usable answers")
@@ -206,7 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("merge", _merge, landing=any_landing, history="output folder", skipped="report")
     sub.add_argument("--files", type=int, help="number of files to write")
     command("merge-new", _merge_new, landing=any_landing, store="folder of the store")
-    command("build-history", _build_history, landing=any_landing, history="output table")
+    command("build-history", _build_history, landing=any_landing, history="new table")
 
     history = "a merged history, or a .parquet table of documents"
     sub = command("summarize", _summarize, history=history, export="output folder")
@@ -215,6 +220,8 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("load", _load, offers=offers, table=table, rejects=rejects)
     sub.add_argument("--mode", choices=LOAD_MODES, default="append")
     command("dedupe", _dedupe, table=table)
+    sub = command("compact", _compact, table=table)
+    sub.add_argument("--most-loads", type=int, default=1, help="loads that a date may consist of")
     command("unused", _unused, table=table)
 
     sub = command("publish", _publish, offers=offers, url="JDBC URL", rejects=rejects)

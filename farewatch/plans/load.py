@@ -1,6 +1,6 @@
 """Load: check staged offers and bring the valid ones into the price table.
 
-Every load first writes its rejected rows, with their faults, to a path of the caller's choosing.
+Every load first adds its rejected rows, with their faults, to a table of the caller's choosing.
 It then changes the table in a single commit, and reads only the fetch dates that it has offers
 for. The staged offers are read twice, so they should come from a stored table.
 """
@@ -18,10 +18,10 @@ from farewatch.operators.frames import join_on, union_by_name
 from farewatch.operators.ordering import surrogate_ids
 from farewatch.operators.validation import as_staged, check_offers, rejected_offers, typed_offers
 from farewatch.schemas import PRICE_VALUES, PRICES
-from farewatch.session import store
 from farewatch.sources.database import Database
 from farewatch.sources.offer_csv import parse_export_lines
 from farewatch.sources.price_table import PriceTable
+from farewatch.sources.set_aside import add_report
 from farewatch.sources.table import on_dates
 
 MATCH_KEY = ["fetch_date", *FLIGHT]
@@ -55,7 +55,7 @@ class ValidOffers:
 
 
 def screen_offers(staged: DataFrame, rejects_path: str) -> ValidOffers:
-    """Write the invalid offers to ``rejects_path``, and size up the valid ones as they pass."""
+    """Add the invalid offers to ``rejects_path``, and size up the valid ones as they pass."""
     checked = check_offers(staged)
     valid_row_id = F.when(F.col("is_valid"), F.col("row_id"))
     valid_date = F.when(F.col("is_valid"), F.col("fetch_date"))
@@ -66,7 +66,7 @@ def screen_offers(staged: DataFrame, rejects_path: str) -> ValidOffers:
         F.min(valid_row_id).alias("first"),
         F.max(valid_row_id).alias("last"),
     )
-    store(rejected_offers(watched), rejects_path)
+    add_report(rejected_offers(watched), rejects_path)
     found = seen.get
     dates = sorted(found["dates"].split(",")) if found.get("dates") else []
     first, last = found.get("first") or 0, found.get("last") or 0

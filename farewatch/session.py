@@ -58,8 +58,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table at ``path`` and return that table."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows`` as a new Parquet table at ``path`` and return that table."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

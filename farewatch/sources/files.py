@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
 
+def draft_name() -> str:
+    """An unused name that Spark's readers pass over."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on any Hadoop file system, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path_type = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path_type = self._hadoop.Path
         self._path = self._path_type(path)
         self._system = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -21,9 +28,17 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of what the folder holds; none if it does not exist."""
-        if not self._system.exists(self._path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(entry.getPath().getName() for entry in self._entries())
+
+    def last_name(self, pattern: str) -> str | None:
+        """The highest name that fits a glob ``pattern``. No other name is brought into Python."""
+        in_order = self._system.globStatus(self._child(pattern))
+        return in_order[-1].getPath().getName() if in_order else None
+
+    def check_overwrite(self, suffix: str) -> None:
+        """Fail unless the folder is new, or is an earlier output of files with this ``suffix``."""
+        if len(self._entries()) != len(self._entries(f"{{part-*{suffix}*,_*}}")):
+            raise FileExistsError(f"{self.uri()} holds other files than an earlier output")
 
     def holds(self, name: str) -> bool:
         """Whether the folder has an entry of this name."""
@@ -39,15 +54,28 @@ class Folder:
 
     def publish(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing one is never replaced."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        draft = draft_name()
+        stream = self._system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._system.rename(draft, self._child(name)):
-            self._system.delete(draft, False)
+        if not self.adopt(draft, name):
             raise FileExistsError(f"{self.uri()}/{name}")
 
+    def adopt(self, draft: str, name: str) -> bool:
+        """Give a draft that was just written its ``name``, or drop it if that name is taken."""
+        if not self.holds(name) and self._system.rename(self._child(draft), self._child(name)):
+            return True
+        if not self.holds(name):
+            raise OSError(f"Cannot rename {draft} to {name} in {self.uri()}")
+        self._system.delete(self._child(draft), True)
+        return False
+
+    def _entries(self, pattern: str = "*") -> Sequence:
+        if not self._system.exists(self._path):
+            return []
+        return self._system.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+
     def _child(self, name: str):
         return self._path_type(self._path, name)

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from farewatch.sources.files import Folder
 
+_DIGITS = 10
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer got there first. Nothing was changed, so the job can simply be run again."""
@@ -19,14 +21,14 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        names = [name for name in self._folder.names() if name.removesuffix(".json").isdigit()]
-        self.number = int(names[-1].removesuffix(".json")) if names else 0
-        self.entry: dict[str, Any] = json.loads(self._folder.read(names[-1])) if names else {}
+        newest = self._folder.last_name("[0-9]" * _DIGITS + ".json")
+        self.number = int(newest.removesuffix(".json")) if newest else 0
+        self.entry: dict[str, Any] = json.loads(self._folder.read(newest)) if newest else {}
 
     def write(self, entry: dict[str, Any]) -> None:
         """Make ``entry`` the newest, unless someone else has written one in the meantime."""
         try:
-            self._folder.publish(f"{self.number + 1:010d}.json", json.dumps(entry))
+            self._folder.publish(f"{self.number + 1:0{_DIGITS}d}.json", json.dumps(entry))
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{error} was written by another job") from error
         self.number += 1

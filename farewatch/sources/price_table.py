@@ -70,6 +70,9 @@ class PriceTable(Table):
         kept = [] if periods is None else [d for d in self._source_dates if d not in periods]
         super().replace(rows, periods, source_dates=kept, **notes)
 
+    def _compacted(self, periods: Collection[str]) -> DataFrame:
+        return self.read(periods)
+
     @property
     def _source_dates(self) -> list[str]:
         return self.notes.get("source_dates", [])

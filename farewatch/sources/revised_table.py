@@ -37,7 +37,7 @@ class RevisedTable(Table):
 
     def current(self, dates: Collection[str] | None = None) -> DataFrame:
         """The newest row of every key, or of the keys with the given dates."""
-        rows = self._newest(self.folders if dates is None else self.periods_of(dates))
+        rows = self._compacted(self.folders if dates is None else self.periods_of(dates))
         if dates is not None:
             rows = rows.where(on_dates(self.date_column, dates))
         return rows.select(*self._columns)
@@ -48,16 +48,12 @@ class RevisedTable(Table):
             return
         revisions = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch"))
         self.append(revisions, batch=batch_id)
-        crowded = [
-            month for month, writes in self.folders.items() if len(writes) > MOST_WRITES_PER_MONTH
-        ]
-        if crowded:
-            self.replace(self._newest(crowded), crowded)
+        self.compact(MOST_WRITES_PER_MONTH)
 
-    def _newest(self, months: Collection[str]) -> DataFrame:
+    def _compacted(self, periods: Collection[str]) -> DataFrame:
         # A month that was written once holds each key once, and needs no shuffle.
-        revised = {month for month in months if len(self.folders.get(month, [])) > 1}
-        rows = self.read_periods(set(months) - revised)
+        revised = {month for month in periods if len(self.folders.get(month, [])) > 1}
+        rows = self.read_periods(set(periods) - revised)
         if not revised:
             return rows
         values = [name for name in self.schema.names if name not in self._keys]

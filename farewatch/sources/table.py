@@ -116,6 +116,16 @@ class Table:
         self._journal.write({"folders": folders, "notes": {**self.notes, **notes}})
         self._last_write = (list(written.values()), rows.schema)
 
+    def compact(self, most_writes: int = 1) -> list[str]:
+        """Rewrite each period that more than ``most_writes`` writes make up, and return these.
+
+        Many small appends leave many small files. The rows stay as they are.
+        """
+        crowded = sorted(name for name, writes in self.folders.items() if len(writes) > most_writes)
+        if crowded:
+            self.replace(self._compacted(crowded), crowded)
+        return crowded
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced periods and stopped writes, which the table no longer reads.
 
@@ -130,6 +140,9 @@ class Table:
         )
         return [f"{self.root}/{folder}" for folder in stored if folder not in used]
 
+    def _compacted(self, periods: Collection[str]) -> DataFrame:
+        return self.read_periods(periods)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         date = F.col(self.date_column)
         folder = f"data/{uuid.uuid4().hex}"

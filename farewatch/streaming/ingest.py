@@ -63,7 +63,7 @@ class PriceLoad(StreamJob):
     """Staged offers go to the price table unless it has them, however long ago they came.
 
     The table itself is the memory of what was loaded, so it may also be filled by batch loads in
-    between. Each batch's rejected offers go to ``root/rejected_offers/batch=<n>``.
+    between. Rejected offers go to ``root/rejected_offers``.
     """
 
     def __init__(self, spark: SparkSession, root: str, table_root: str | None = None):
@@ -72,7 +72,7 @@ class PriceLoad(StreamJob):
         PriceTable(spark, self.table_root).create()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        rejects_path = f"{self.root}/rejected_offers/batch={batch_id}"
+        rejects_path = f"{self.root}/rejected_offers"
         append_missing_offers(batch, PriceTable(self.spark, self.table_root), rejects_path)
 
     def result(self) -> DataFrame:

@@ -67,6 +67,14 @@ def test_a_load_keeps_its_rejects_and_can_be_repeated(spark, tmp_path, table, ru
         assert tuples(again, *PRICE_VALUES) == once
 
 
+def test_the_rejects_of_all_loads_are_kept_once(spark, tmp_path, run):
+    for offers in (OFFERS, [staged(6, duration="NaN")], OFFERS[::-1], [staged(7)], []):
+        run(load.append_offers, offers)
+    rejected = spark.read.parquet(str(tmp_path / "rejects")).orderBy("reported_at")
+    assert [row.row_id for row in rejected.collect()] == [5, 6]
+    assert not list((tmp_path / "rejects").glob("_draft*"))
+
+
 @pytest.mark.parametrize("job", [*LOADS, lambda offers, table, rejects: load.remove_copies(table)])
 def test_a_load_that_stops_before_its_commit_changes_nothing(table, run, monkeypatch, job):
     def stop(journal, entry):

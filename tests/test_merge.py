@@ -46,6 +46,14 @@ def test_every_field_is_kept_and_a_second_run_adds_nothing(spark, tmp_path):
     assert drifting == [(None, "x", [1]), (True, None, None)]
 
 
+def test_a_history_overwrites_nothing_but_a_history(spark, tmp_path):
+    objects = frame(spark, "landed_files", OBJECTS)
+    objects.write.parquet(str(tmp_path / "objects"))
+    with pytest.raises(FileExistsError):
+        merge_snapshots(objects, str(tmp_path / "objects"), str(tmp_path / "skipped"))
+    assert spark.read.parquet(str(tmp_path / "objects")).count() == len(OBJECTS)
+
+
 def test_a_folder_of_files_reads_like_a_table_of_objects(spark, tmp_path):
     root = tmp_path / "landing area"
     for row in OBJECTS:

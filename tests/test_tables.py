@@ -8,10 +8,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from farewatch import session
+from farewatch import cli, session
 from farewatch.schemas import DATE, INT, record
 from farewatch.sources import revised_table
-from farewatch.sources.journal import ConcurrentWriteError
+from farewatch.sources.journal import ConcurrentWriteError, Journal
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.revised_table import RevisedTable
 from tests.builders import day, loaded
@@ -92,6 +92,28 @@ def test_a_copy_never_changes_its_source(spark, tmp_path, prices):
         PriceTable.copy_of(spark, str(source), str(tmp_path / "copy"))
 
 
+def test_compacting_unites_the_loads_of_a_date_and_keeps_every_row(spark, tmp_path, prices):
+    write_tables(tmp_path, price_history=[loaded(10, fetch_date=day(1))])
+    root = str(tmp_path / "copy")
+    table = PriceTable.copy_of(spark, str(tmp_path / "price_history.parquet"), root)
+    table.append(prices(1, 2))
+    table.append(prices(1))
+    cli.main(["compact", "--table", root])
+
+    compacted = PriceTable(spark, root)
+    assert (ids(compacted.read()), compacted.last_id) == ([1, 1, 2, 10], 10)
+    assert len(compacted.read([str(day(1))]).inputFiles()) == 1
+    assert compacted.folders[str(day(2))] == table.folders[str(day(2))]
+    assert compacted.compact() == []
+
+
+def test_a_journal_needs_only_its_newest_entry(spark, tmp_path):
+    for name in ("0000000009.json", "0000000012.json", "0000000010.json", "9.json", "_draft-1"):
+        (tmp_path / name).write_text(f'{{"name": "{name}"}}')
+    journal = Journal(spark, str(tmp_path))
+    assert (journal.number, journal.entry) == (12, {"name": "0000000012.json"})
+
+
 def test_revisions_replace_their_keys_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(revised_table, "MOST_WRITES_PER_MONTH", 2)
     schema = record(key=INT, day=DATE, value=INT)
