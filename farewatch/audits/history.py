@@ -39,6 +39,25 @@ def merged_offers(history: DataFrame) -> DataFrame:
     )
 
 
+def repeated_snapshots(history: DataFrame) -> DataFrame:
+    """The documents that were merged more than once, each copy of which adds the same segments.
+
+    Documents are compared by their SHA-256 digests, so none of them is shuffled.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.struct("message", "data")), 256)).alias("digest")
+    itineraries = entry_count("data.itineraries").alias("itineraries")
+    return (
+        history.groupBy("fetch_date", "route", "depart_date", itineraries, digest)
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("snapshot_id").alias("first_snapshot_id"),
+            F.max("snapshot_id").alias("last_snapshot_id"),
+        )
+        .where(F.col("copies") > 1)
+        .drop("digest")
+    )
+
+
 def flatten_losses(history: DataFrame) -> DataFrame:
     """Per fetch date, the entries at each level and the empty ones, which flattening drops."""
     leg_lists = F.col("data.itineraries.legs")

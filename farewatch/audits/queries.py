@@ -35,6 +35,11 @@ def audit_merged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.merged_offers(read_snapshot_history(spark, data_dir, "origin", "destination"))
 
 
+def audit_repeated_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that stand in the history more than once, under different ids."""
+    return history.repeated_snapshots(read_snapshot_history(spark, data_dir))
+
+
 def audit_flatten_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, itineraries and legs that vanish when the history is flattened."""
     return history.flatten_losses(read_snapshot_history(spark, data_dir, "origin"))

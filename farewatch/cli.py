@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import os
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -39,6 +40,8 @@ LOAD_MODES = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that ``argv``, or else the command line, names."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("farewatch").setLevel(logging.INFO)
     if args.command == "list":
         for name, query in data_folder_queries().items():
             print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")

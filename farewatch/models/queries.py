@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewatch.models import carrier_effects, curve_kinds, fair_price, forecast, price_drops
+from farewatch.models import (
+    carrier_effects,
+    curve_kinds,
+    fair_price,
+    forecast,
+    next_searches,
+    price_drops,
+)
 from farewatch.sources.datasets import read_prices
 
 
@@ -31,3 +38,8 @@ def forecast_lowest_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_booking_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes in four kinds of booking curve."""
     return curve_kinds.cluster_booking_curves(read_prices(spark, data_dir))
+
+
+def plan_next_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next day's searches, first those whose fares have most likely changed."""
+    return next_searches.plan_next_searches(read_prices(spark, data_dir))

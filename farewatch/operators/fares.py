@@ -33,15 +33,12 @@ def priced(prices: DataFrame) -> DataFrame:
     return with_travel_date(prices.where(F.col("price") > 0))
 
 
-def without_copies(prices: DataFrame, *derived: str) -> DataFrame:
-    """One row per set of rows equal in all but ``id``, with its lowest id and its ``copies``.
-
-    Columns ``derived`` from the rows' values are kept as well.
-    """
+def without_copies(prices: DataFrame) -> DataFrame:
+    """One row per set of rows equal in all but ``id``, with its lowest id and its ``copies``."""
     return (
-        prices.groupBy(*PRICE_VALUES, *derived)
+        prices.groupBy(*PRICE_VALUES)
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .select("id", *PRICE_VALUES, *derived, "copies")
+        .select("id", *PRICE_VALUES, "copies")
     )
 
 

@@ -145,8 +145,11 @@ def upsert_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> Da
     the whole table, with each row's ``change_kind``: inserted, updated or unchanged.
     """
     offers = screen_offers(staged, rejects_path)
-    latest = offers.rows.groupBy(*MATCH_KEY).agg(
-        F.max("row_id").alias("row_id"), F.max_by(F.struct(*CORRECTABLE), "row_id").alias("new")
+    # Both joins below need this whole aggregate, so they share one scan and shuffle of the offers.
+    latest = (
+        offers.rows.groupBy(*MATCH_KEY)
+        .agg(F.max(F.struct("row_id", F.struct(*CORRECTABLE).alias("new"))).alias("latest"))
+        .select(*MATCH_KEY, "latest.*")
     )
     stored = table.read(offers.fetch_dates)
     untouched = table.read(table.fetch_dates - set(offers.fetch_dates))

@@ -6,19 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.times import date_of, day_number, parse_date
-from farewatch.operators.fares import (
-    ROUTE,
-    SEARCH,
-    TRIP,
-    distinct_offers,
-    priced,
-    with_travel_date,
-    without_copies,
-)
+from farewatch.operators.fares import ROUTE, SEARCH, TRIP, distinct_offers, priced, with_travel_date
 from farewatch.operators.frames import join_on
 from farewatch.operators.medians import histogram, with_middle
 from farewatch.operators.ordering import in_group_order
 from farewatch.operators.searches import STOP_CHOICES
+from farewatch.session import materialize
 
 TOP_DESTINATIONS = 5
 OUTLIER_DEVIATIONS = 5
@@ -170,11 +163,12 @@ def fare_outliers(prices: DataFrame, deviations: float = OUTLIER_DEVIATIONS) ->
     """The offers further from their trip's median price than so many median absolute deviations.
 
     Both medians come from the trip's histogram of prices. Only the outlying prices are then looked
-    up among the rows.
+    up, in a narrow copy of the offers, so whole rows are read and shuffled just once.
     """
+    offers = materialize(distinct_offers(prices).select("id", *SEARCH, "price"), "offers")
     trip = Window.partitionBy(*TRIP)
     centred = (
-        with_middle(histogram(distinct_offers(prices), TRIP, "price"), TRIP, "price")
+        with_middle(histogram(offers, TRIP, "price"), TRIP, "price")
         .withColumn("median_price", F.avg("middle").over(trip))
         .withColumn("distance", F.abs(F.col("price") - F.col("median_price")))
     )
@@ -184,8 +178,7 @@ def fare_outliers(prices: DataFrame, deviations: float = OUTLIER_DEVIATIONS) ->
         .where((F.col("deviation") > 0) & (F.col("distance") > deviations * F.col("deviation")))
         .select(*TRIP, "price", "median_price", "deviation")
     )
-    rows = join_on(priced(prices), outlying, [*TRIP, "price"])
     side = F.when(F.col("price") < F.col("median_price"), "low").otherwise("high")
-    return without_copies(rows, "travel_date", "median_price", "deviation").select(
+    return join_on(offers, outlying, [*TRIP, "price"]).select(
         "id", *SEARCH, "price", "median_price", "deviation", side.alias("side")
     )

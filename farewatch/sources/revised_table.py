@@ -11,9 +11,6 @@ from pyspark.sql.types import StructField, StructType
 from farewatch.schemas import BIGINT
 from farewatch.sources.table import Table, on_dates
 
-# A month with more writes than this is rewritten as one, without its outdated revisions.
-MOST_WRITES_PER_MONTH = 24
-
 
 class RevisedTable(Table):
     """One current row per key. ``date_column`` must be the same in all revisions of a key."""
@@ -48,9 +45,10 @@ class RevisedTable(Table):
             return
         revisions = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch"))
         self.append(revisions, batch=batch_id)
-        self.compact(MOST_WRITES_PER_MONTH)
+        self.compact_if_crowded()
 
     def _compacted(self, periods: Collection[str]) -> DataFrame:
+        """The months' rows without their outdated revisions."""
         # A month that was written once holds each key once, and needs no shuffle.
         revised = {month for month in periods if len(self.folders.get(month, [])) > 1}
         rows = self.read_periods(set(periods) - revised)

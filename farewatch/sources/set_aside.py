@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from farewatch.functions.times import utc_clock
 from farewatch.sources.files import Folder, draft_name
 
+_LOG = logging.getLogger(__name__)
+
 
 def add_report(rows: DataFrame, path: str) -> None:
     """Add ``rows``, with the time ``reported_at``, to the Parquet table at ``path``.
@@ -24,5 +27,7 @@ def add_report(rows: DataFrame, path: str) -> None:
     watched.withColumn("reported_at", utc_clock(F.now())).write.parquet(f"{path}/{draft}")
 
     found = seen.get
+    count = found.get("rows", 0)
     checksum = hashlib.sha256(str(found.get("checksum")).encode()).hexdigest()[:16]
-    Folder(rows.sparkSession, path).adopt(draft, f"report={found.get('rows', 0)}-{checksum}")
+    Folder(rows.sparkSession, path).adopt(draft, f"report={count}-{checksum}")
+    _LOG.info("Set aside %d rows in %s", count, path)

@@ -20,6 +20,9 @@ from farewatch.session import no_rows
 from farewatch.sources.files import Folder
 from farewatch.sources.journal import Journal
 
+# A period is crowded once more writes than this make it up.
+MOST_STREAM_WRITES = 24
+
 _JOURNAL_FOLDER = "_versions"
 _PERIOD_PREFIX = "period="
 
@@ -126,6 +129,10 @@ class Table:
             self.replace(self._compacted(crowded), crowded)
         return crowded
 
+    def compact_if_crowded(self) -> None:
+        """:meth:`compact` at a pace that suits a stream which reads this table in every batch."""
+        self.compact(MOST_STREAM_WRITES)
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced periods and stopped writes, which the table no longer reads.
 

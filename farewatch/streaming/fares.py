@@ -19,9 +19,9 @@ from farewatch.operators.fares import (
     with_travel_date,
 )
 from farewatch.operators.frames import with_parsed
-from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, INT, PRICES, TEXT, record
-from farewatch.sources.revised_table import RevisedTable
-from farewatch.streaming.job import FoldingJob, StreamJob
+from farewatch.schemas import BIGINT, CLOCK_TIME, INT, PRICES, TEXT, record
+from farewatch.session import cached
+from farewatch.streaming.job import FoldingJob
 
 ALERT_PERCENT = 10
 
@@ -122,37 +122,29 @@ class PriceDropAlerts(FoldingJob):
         return alerts.withColumn("drop_percent", 100 * drop / F.col("previous_low"))
 
 
-class HourlyLowestFares(StreamJob):
+class HourlyLowestFares(FoldingJob):
     """Each searched route's lowest quoted fare per hour, from the stream of replies.
 
-    Spark's own state remembers the replies seen and the running figures. Bodies are reduced to two
-    numbers before either shuffle.
+    Spark's own state remembers the replies seen. Bodies are reduced to two numbers before that
+    shuffle, and a search's replies to one row per hour before its route is looked up.
     """
 
-    output_mode = "update"
-    _FIGURES = record(
-        origin=TEXT,
-        destination=TEXT,
-        hour_start=CLOCK_TIME,
-        replies=BIGINT,
-        itineraries=BIGINT,
-        lowest_price=INT,
-        day=DATE,
-    )
+    source_schema = record(search_id=BIGINT, received_at=CLOCK_TIME, itineraries=INT, price=INT)
+    keys = (*ROUTE, "hour_start")
+    date_column = "day"
 
     def __init__(self, spark: SparkSession, root: str, searches: DataFrame):
         super().__init__(spark, root)
-        self._searches = searches
+        self._routes = searches.select(
+            "search_id",
+            F.col("from_entity_id").alias("origin"),
+            F.col("to_entity_id").alias("destination"),
+        ).dropna()
 
     def prepare(self, source: DataFrame) -> DataFrame:
         document = parse_document("body", _QUOTES)
         answers = with_parsed(source.where(F.col("http_status") == 200), document=document)
         prices = F.transform("document.data.itineraries.price.formatted", parse_price)
-        routes = self._searches.select(
-            "search_id",
-            F.col("from_entity_id").alias("origin"),
-            F.col("to_entity_id").alias("destination"),
-        ).dropna()
         return (
             answers.where(F.col("document").isNotNull())
             .select("reply_id", "search_id", "received_at", prices.alias("prices"))
@@ -164,27 +156,37 @@ class HourlyLowestFares(StreamJob):
                 F.array_min(F.array_remove("prices", 0)).alias("price"),
             )
             .dropDuplicates(["reply_id"])
-            .join(routes, "search_id")
-            .groupBy(*ROUTE, F.window("received_at", "1 hour"))
+        )
+
+    def contributions(self, batch: DataFrame) -> DataFrame:
+        return (
+            batch.groupBy("search_id", F.window("received_at", "1 hour"))
             .agg(
                 F.count("*").alias("replies"),
                 F.sum("itineraries").alias("itineraries"),
                 F.min("price").alias("lowest_price"),
             )
+            .join(self._routes, "search_id")
             .withColumns({"hour_start": F.col("window.start"), "day": date_of("window.start")})
+            .drop("search_id", "window")
+        )
+
+    def reopen(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+    def combine(self, contributions: DataFrame) -> DataFrame:
+        return contributions.groupBy(*self.keys, "day").agg(
+            F.sum("replies").alias("replies"),
+            F.sum("itineraries").alias("itineraries"),
+            F.min("lowest_price").alias("lowest_price"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        table = self._table()
-        if table.has_batch(batch_id):
-            # Spark commits its state only for a batch that was read to the end.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            table.revise(batch, batch_id)
+        with cached(batch) as replies:
+            # Spark commits its state only for a batch that was read to the end. The fold reads
+            # nothing of a repeated batch, or if there are no searches.
+            replies.write.format("noop").mode("overwrite").save()
+            super().absorb(replies, batch_id)
 
     def result(self) -> DataFrame:
-        return self._table().current().drop("day")
-
-    def _table(self) -> RevisedTable:
-        keys = [*ROUTE, "hour_start"]
-        return RevisedTable(self.spark, f"{self.root}/table", self._FIGURES, keys, "day")
+        return self.table().current().drop("day")

@@ -72,8 +72,9 @@ class PriceLoad(StreamJob):
         PriceTable(spark, self.table_root).create()
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        rejects_path = f"{self.root}/rejected_offers"
-        append_missing_offers(batch, PriceTable(self.spark, self.table_root), rejects_path)
+        table = PriceTable(self.spark, self.table_root)
+        append_missing_offers(batch, table, f"{self.root}/rejected_offers")
+        table.compact_if_crowded()
 
     def result(self) -> DataFrame:
         return PriceTable(self.spark, self.table_root).read()

@@ -22,8 +22,6 @@ class StreamJob(ABC):
     that was under way, so absorbing a batch twice must have the effect of absorbing it once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -33,8 +31,7 @@ class StreamJob(ABC):
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.prepare(*sources)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.absorb)
+            .writeStream.foreachBatch(self.absorb)
             .option("checkpointLocation", f"{self.root}/progress")
             .trigger(**trigger)
             .start()

@@ -52,8 +52,7 @@ class UnansweredSearches(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         log = Table(self.spark, f"{self.root}/events", self._EVENTS, "day", "month")
         with cached(batch.distinct()) as events:
-            if log.notes.get("batch", -1) < batch_id:
-                log.append(events, batch=batch_id)
+            _log_once(log, events, batch_id)
             is_search = F.col("reply_id").isNull()
             searches = (
                 log.read(_days_around(events, -1, 0))
@@ -73,6 +72,12 @@ class UnansweredSearches(StreamJob):
         return RevisedTable(self.spark, root, self._VERDICTS, ["search_id"], "day")
 
 
+def _log_once(log: Table, rows: DataFrame, batch_id: int) -> None:
+    if log.notes.get("batch", -1) < batch_id:
+        log.append(rows, batch=batch_id)
+        log.compact_if_crowded()
+
+
 def _days_around(events: DataFrame, first: int, last: int) -> list[str]:
     days = F.sequence(F.date_add("day", first), F.date_add("day", last))
     return distinct_dates(events, F.explode(days))
@@ -122,8 +127,7 @@ class FailureBursts(StreamJob):
         table = self._bursts()
         if table.notes.get("batch", -1) >= batch_id:
             return
-        if log.notes.get("batch", -1) < batch_id:
-            log.append(batch.distinct(), batch=batch_id)
+        _log_once(log, batch.distinct(), batch_id)
         slots = batch.groupBy("http_status", _slot("received_at")).agg(
             F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end")
         )

@@ -9,7 +9,7 @@ import pytest
 
 from farewatch import cli
 from farewatch.plans import daily
-from farewatch.schemas import PRICE_VALUES
+from farewatch.schemas import FARE_SEARCHES, PRICE_VALUES
 from farewatch.sources.database import embedded_database
 from farewatch.sources.journal import Journal
 from farewatch.sources.price_table import PriceTable
@@ -87,7 +87,7 @@ def test_the_next_day_merges_and_loads_only_its_own_snapshots(spark, tmp_path, r
     assert loaded_offers(spark, run.table_root) == LOADED * 2
 
 
-def test_the_commands_chain_to_the_same_table(spark, tmp_path, monkeypatch, capsys):
+def test_the_commands_chain_to_the_same_table(spark, tmp_path, monkeypatch, capsys, caplog):
     write_tables(tmp_path, fare_searches=SEARCHES, api_replies=REPLIES)
 
     def command(line):
@@ -99,6 +99,7 @@ def test_the_commands_chain_to_the_same_table(spark, tmp_path, monkeypatch, caps
     command("summarize --history @history --export @export --preview")
     assert "₹ 1,000" in capsys.readouterr().out
     command("load --offers @export --table @stepwise --rejects @rejects")
+    assert f"Set aside 1 rows in {tmp_path}/rejects" in caplog.messages
     command(f"daily {inputs} --landing @landing --table @daily --run-folder @run")
     for _ in range(2):
         command("rebuild --landing @landing --table @rebuilt --reports @reports")
@@ -132,6 +133,16 @@ def test_queries_read_the_tables_that_the_jobs_keep(spark, tmp_path, run):
     assert found("filter_offers", "route", "stops") == [("AAA-ZZZ", n) for n in (0, 1, 1)]
 
 
+def test_the_planned_searches_start_the_next_day(spark, tmp_path, run):
+    run.run()
+    planned = str(tmp_path / "searches.parquet")
+    cli.main(["query", "plan_next_searches", "--data", str(tmp_path), "--output", planned])
+    searches = spark.read.schema(FARE_SEARCHES).parquet(planned)
+    replace(run, searches=searches, run_folder=str(tmp_path / "next")).run()
+    fetch_dates = PriceTable(spark, run.table_root).fetch_dates
+    assert fetch_dates == {"2024-03-01", "2024-03-02"}
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     cli.main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -12,12 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from farewatch import cli
 from farewatch.sources.datasets import read_table, stream_table
+from farewatch.sources.journal import Journal
 from farewatch.sources.snapshot_store import SnapshotStore
 from farewatch.streaming.fares import HourlyLowestFares, LatestFares, PriceDropAlerts
 from farewatch.streaming.ingest import OfferSummary, PriceLoad, SnapshotMerge
 from farewatch.streaming.service_health import FailureBursts, UnansweredSearches
-from tests.builders import day, landed, loaded, reply, search, staged
-from tests.support import arrow_table, assert_defined_by, read_rows, tuples
+from tests.builders import day, document, itinerary, landed, loaded, reply, search, staged
+from tests.support import arrow_table, assert_defined_by, frame, read_rows, tuples
 
 JOBS = {
     "stream_merge_snapshots": (SnapshotMerge, ["landed_files"]),
@@ -95,6 +96,21 @@ def test_order_batches_and_crashes_do_not_change_the_result(spark, root, inbox,
     assert_defined_by(result, f"streaming/{name}", awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("name", "table"), [("stream_load_prices", "prices"), ("stream_failure_bursts", "failures")]
+)
+def test_a_stream_compacts_what_it_appends(root, inbox, awkward_dir, monkeypatch, name, table):
+    monkeypatch.setattr("farewatch.sources.table.MOST_STREAM_WRITES", 1)
+    kind, [source] = JOBS[name]
+    for part in range(2):
+        inbox.deliver(source, read_rows(awkward_dir, source)[part::2])
+    result = kind(inbox.spark, root).catch_up(*inbox.streams(source))
+
+    assert_defined_by(result.drop("id"), f"streaming/{name}", awkward_dir)
+    folders = Journal(inbox.spark, f"{root}/{table}/_versions").entry["folders"]
+    assert {len(writes) for writes in folders.values()} == {1}
+
+
 def test_the_command_goes_on_from_its_folder(spark, root, inbox):
     for number in (1, 2):
         inbox.deliver("price_history", [loaded(number, fetch_date=day(number), price=number)])
@@ -133,6 +149,18 @@ def test_a_reply_may_come_before_its_search_or_after_midnight(spark, root, inbox
     assert inbox.feed(job, fare_searches=[], api_replies=late).collect() == []
 
 
+def test_a_reply_counts_once_and_only_for_a_known_search(spark, root, inbox):
+    def figures_after(searches, *replies):
+        job = HourlyLowestFares(spark, root, frame(spark, "fare_searches", searches))
+        return tuples(inbox.feed(job, api_replies=list(replies)), "replies", "lowest_price")
+
+    dear, cheap = (document(itinerary(price=price)) for price in ("₹ 900", "₹ 500"))
+    assert figures_after([], reply(1, 9, cheap)) == []
+    assert figures_after([search(1)], reply(2, 1, dear), reply(2, 1, dear)) == [(1, 900)]
+    assert figures_after([search(1)], reply(3, 9, cheap)) == [(1, 900)]
+    assert figures_after([search(1)], reply(2, 1, dear), reply(4, 1, cheap)) == [(2, 500)]
+
+
 def test_a_bad_object_is_kept_as_it_came(spark, root, inbox):
     # The broken body is made up for the test.
     inbox.feed(SnapshotMerge(spark, root), landed_files=[landed("x/y.json", "<a>\n")])

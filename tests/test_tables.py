@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from farewatch import cli, session
 from farewatch.schemas import DATE, INT, record
-from farewatch.sources import revised_table
 from farewatch.sources.journal import ConcurrentWriteError, Journal
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.revised_table import RevisedTable
@@ -115,7 +114,7 @@ def test_a_journal_needs_only_its_newest_entry(spark, tmp_path):
 
 
 def test_revisions_replace_their_keys_and_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(revised_table, "MOST_WRITES_PER_MONTH", 2)
+    monkeypatch.setattr("farewatch.sources.table.MOST_STREAM_WRITES", 2)
     schema = record(key=INT, day=DATE, value=INT)
     table = RevisedTable(spark, str(tmp_path), schema, ["key"], "day")
     batches = [
