@@ -1,15 +1,16 @@
 """Toxicity scores of texts whose disguises have been undone.
 
-The classifier learns *markers*: words, and stems that several words share, which occur in toxic
-texts far more often than chance allows. A text's score is the chance that one of its strongest
-markers is right. It needs no negative evidence, so padding an insult with clean text does not hide
-it and a long clean text does not drift upwards.
+The classifier first learns *markers*: words, and stems that several words share, which occur in
+toxic texts far more often than chance allows. A logistic regression then learns from the same
+labels how much the strongest markers of a text and their density say about it, so that one
+innocent word with an unlucky stem does not condemn a long text.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import ahocorasick
@@ -19,33 +20,67 @@ from pyspark.sql import functions as F
 
 from farewatch.llm.deobfuscation import Decoder, restored_text, train_letter_model
 from farewatch.llm.texts import map_texts
-from farewatch.session import materialize_measured
+from farewatch.session import materialize, materialize_measured
 
 THRESHOLD = 0.7
 LABELLED_ROWS = 20_000
 MARKERS = 5_000
-# The score of a text without markers, an empty or null one for instance.
-BASE_SCORE = 0.01
-_MARKERS_COUNTED = 3
 _SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 4, 12, 64
 # Before any evidence, one word in this many is taken to be a marker.
 _WORDS_PER_MARKER = 2_000
 _WEAKEST_MARKER = 0.1
+_CHARACTERS_PER_DENSITY = 1_000
+_RIDGE, _NEWTON_STEPS = 0.1, 50
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A letter model, and the chance that each marker means toxicity.
+    """A letter model, the strength of each marker, and the regression's ``weights``.
 
     A marker that ends in a space is a whole word; any other is the start of words.
     """
 
     letters: np.ndarray
     markers: dict[str, float]
+    weights: tuple[float, ...]
 
     def score(self, text: Column) -> Column:
-        """From 0 to 1, higher if the whole text is likelier toxic. Nothing is shuffled."""
-        return map_texts(lambda: _Scorer(self).scores, "double", text)
+        """From 0 to 1, higher if the whole text is likelier toxic. Nothing is shuffled.
+
+        A null or empty text scores like any other without a marker.
+        """
+        return map_texts(self.scorer, "double", text)
+
+    def scorer(self) -> Callable[[list[str]], list[float]]:
+        """A function that scores a list of texts in this process."""
+        decoder, finder = Decoder(self.letters), MarkerFinder(self.markers)
+
+        def scores(texts: list[str]) -> list[float]:
+            found = np.array([finder.features(decoder.restore(text)) for text in texts])
+            return _logistic((found * self.weights).sum(axis=1)).tolist()
+
+        return scores
+
+
+class MarkerFinder:
+    """Finds markers at the starts of the words of restored texts."""
+
+    def __init__(self, markers: dict[str, float]):
+        self._automaton = ahocorasick.Automaton()
+        for letters in {marker.rstrip() for marker in markers}:
+            as_stem, as_word = markers.get(letters, 0.0), markers.get(f"{letters} ", 0.0)
+            self._automaton.add_word(letters, (len(letters), as_stem, max(as_stem, as_word)))
+        self._automaton.make_automaton()
+
+    def features(self, text: str) -> list[float]:
+        """A constant, the strengths of the two most marked words, and the density of all."""
+        padded, by_word = f" {text} ", {}
+        for last, (length, *strengths) in self._automaton.iter(padded) if self._automaton else ():
+            if not padded[before := last - length].isalpha():
+                strength = strengths[not padded[last + 1].isalpha()]
+                by_word[before] = max(strength, by_word.get(before, 0.0))
+        density = _CHARACTERS_PER_DENSITY * sum(by_word.values()) / len(padded)
+        return [1.0, *heapq.nlargest(2, [0.0, 0.0, *by_word.values()]), math.log1p(density)]
 
 
 def train_toxicity_model(
@@ -56,7 +91,7 @@ def train_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. At most ``labelled_rows`` labelled documents
     are used, chosen by a hash of their id. Other labels, null ids and ids without a document are
     ignored, and a document labelled both ways is toxic. Without examples of both kinds there are
-    no markers.
+    no markers, and every text scores close to 0.
     """
     letters = train_letter_model(docs)
     sample = (
@@ -68,16 +103,17 @@ def train_toxicity_model(
         .limit(labelled_rows)
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    restored = examples.select("is_toxic", restored_text(F.col("text"), letters).alias("text"))
+    restored = restored_text(F.col("text"), letters).alias("text")
+    examples = materialize(examples.select("is_toxic", restored), "toxicity-examples")
     words, seen = materialize_measured(
-        _word_uses(restored), "word-uses", toxic=F.sum("toxic"), clean=F.sum("clean")
+        _word_uses(examples), "word-uses", toxic=F.sum("toxic"), clean=F.sum("clean")
     )
     if not (seen["toxic"] and seen["clean"]):
-        return ToxicityModel(letters, {})
+        return ToxicityModel(letters, {}, (-10.0, 0.0, 0.0, 0.0))
     strength = _strength(seen["toxic"] / (seen["toxic"] + seen["clean"])).alias("strength")
     found = _candidates(words).select("marker", strength).where(f"strength >= {_WEAKEST_MARKER}")
-    strongest = found.orderBy(F.desc("strength"), "marker").limit(markers)
-    return ToxicityModel(letters, dict(strongest.collect()))
+    strongest = dict(found.orderBy(F.desc("strength"), "marker").limit(markers).collect())
+    return ToxicityModel(letters, strongest, _fit_weights(examples, strongest, labelled_rows))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -138,27 +174,25 @@ def _strength(usual_share: float) -> Column:
     return F.when(excess >= 0.5, belief * excess)
 
 
-class _Scorer:
-    def __init__(self, model: ToxicityModel):
-        self._decoder = Decoder(model.letters)
-        self._markers = ahocorasick.Automaton()
-        for marker, strength in model.markers.items():
-            letters = marker.rstrip()
-            stem, word = self._markers.get(letters, (0, 0.0, 0.0))[1:]
-            stem, word = (strength, word) if letters == marker else (stem, strength)
-            self._markers.add_word(letters, (len(letters), stem, word))
-        self._markers.make_automaton()
-
-    def scores(self, texts: list[str]) -> list[float]:
-        return [self._score(f" {self._decoder.restore(text)} ") for text in texts]
-
-    def _score(self, text: str) -> float:
-        """Each word has the strength of its best marker, and each marker counts once."""
-        by_word = {}
-        for last, (length, stem, word) in self._markers.iter(text) if len(self._markers) else ():
-            if not text[last - length].isalpha():
-                strength = stem if text[last + 1].isalpha() else max(stem, word)
-                found = (strength, text[last - length + 1 : last + 1])
-                by_word[last - length] = max(found, by_word.get(last - length, found))
-        strongest = heapq.nlargest(_MARKERS_COUNTED, set(by_word.values()))
-        return 1 - (1 - BASE_SCORE) * math.prod(1 - strength for strength, _ in strongest)
+def _fit_weights(examples: DataFrame, markers: dict[str, float], rows: int) -> tuple[float, ...]:
+    """Ridge logistic regression, by Newton's method, on four numbers for each of ``rows`` texts."""
+
+    def prepare() -> Callable:
+        finder = MarkerFinder(markers)
+        return lambda texts: list(map(finder.features, texts))
+
+    features = map_texts(prepare, "array<double>", F.col("text")).alias("features")
+    table = examples.select(features, "is_toxic").orderBy("features", "is_toxic").limit(rows)
+    found, is_toxic = (np.array(column) for column in zip(*table.collect(), strict=True))
+    weights = np.zeros(found.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        chance = _logistic(found @ weights)
+        slope = found.T @ (is_toxic - chance) - _RIDGE * weights
+        curvature = (found.T * chance * (1 - chance)) @ found + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, slope)
+        weights += step / max(1.0, np.abs(step).max())
+    return tuple(weights.tolist())
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
