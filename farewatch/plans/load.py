@@ -1,8 +1,8 @@
 """Load: check staged offers and bring the valid ones into the price table.
 
-Every load first adds its rejected rows, with their faults, to a table of the caller's choosing.
-It then changes the table in a single commit, and reads only the fetch dates that it has offers
-for. The staged offers are read twice, so they should come from a stored table.
+Every load reads and checks its offers once and stores the verdicts. It adds the rejected rows,
+with their faults, to a table of the caller's choosing. It then changes the price table in a single
+commit, and reads only the fetch dates that it has offers for.
 """
 
 from __future__ import annotations
@@ -10,67 +10,66 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.operators.fares import FLIGHT, without_copies
 from farewatch.operators.frames import join_on, union_by_name
-from farewatch.operators.ordering import surrogate_ids
 from farewatch.operators.validation import as_staged, check_offers, rejected_offers, typed_offers
 from farewatch.schemas import PRICE_VALUES, PRICES
+from farewatch.session import materialize_measured
 from farewatch.sources.database import Database
 from farewatch.sources.offer_csv import parse_export_lines
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.set_aside import add_report
-from farewatch.sources.table import on_dates
+from farewatch.sources.table import distinct_dates, on_dates
 
 MATCH_KEY = ["fetch_date", *FLIGHT]
 CORRECTABLE = [name for name in PRICE_VALUES if name not in MATCH_KEY]
 
-_LARGEST_ID = 2**63 - 1
+# Spark numbers the rows of each input split from a multiple of 2^33.
+_RUN_BITS = 33
 
 
 @dataclass(frozen=True)
 class ValidOffers:
-    """The typed offers that passed the check, with their fetch dates and range of row ids."""
+    """The typed offers that passed the check, as stored, and their fetch dates."""
 
     rows: DataFrame
     fetch_dates: list[str]
-    first_row_id: int
-    last_row_id: int
 
-    def with_ids(self, rows: DataFrame, after: int) -> tuple[DataFrame, int]:
+    def with_ids(self, rows: DataFrame, after: int) -> DataFrame:
         """Give some of these offers ids above ``after`` that rise with ``row_id``.
 
-        Also return the highest id that may have been used. An id is normally the row id shifted
-        by a constant, which needs no shuffle and comes out the same when a task is retried. Row
-        ids too far apart for that are counted off instead.
+        Row ids come in runs, such as one per input split. The runs are laid end to end and each
+        keeps its inner gaps, so only one row per run is sorted and no offer has to move.
         """
-        last_id = after + 1 + self.last_row_id - self.first_row_id
-        if last_id - min(after, 0) <= _LARGEST_ID // 2:
-            shifted = F.col("row_id") - self.first_row_id + (after + 1)
-            return rows.withColumn("id", shifted), last_id
-        numbered = surrogate_ids(rows, ["row_id"], start=after + 1)
-        return numbered, after + numbered.count()
+        run = F.shiftright("row_id", _RUN_BITS).alias("run")
+        length = F.col("last") - F.col("first") + 1
+        first_id = F.sum(length).over(Window.orderBy("run")) - length + (after + 1)
+        runs = (
+            self.rows.groupBy(run)
+            .agg(F.min("row_id").alias("first"), F.max("row_id").alias("last"))
+            .select("run", "first", first_id.alias("first_id"))
+        )
+        new_id = F.col("row_id") - F.col("first") + F.col("first_id")
+        return rows.select("*", run).join(runs, "run").select(*rows.columns, new_id.alias("id"))
 
 
 def screen_offers(staged: DataFrame, rejects_path: str) -> ValidOffers:
-    """Add the invalid offers to ``rejects_path``, and size up the valid ones as they pass."""
-    checked = check_offers(staged)
-    valid_row_id = F.when(F.col("is_valid"), F.col("row_id"))
-    valid_date = F.when(F.col("is_valid"), F.col("fetch_date"))
-    seen = Observation()
-    watched = checked.observe(
-        seen,
-        F.concat_ws(",", F.collect_set(valid_date)).alias("dates"),
-        F.min(valid_row_id).alias("first"),
-        F.max(valid_row_id).alias("last"),
-    )
-    add_report(rejected_offers(watched), rejects_path)
-    found = seen.get
-    dates = sorted(found["dates"].split(",")) if found.get("dates") else []
-    first, last = found.get("first") or 0, found.get("last") or 0
-    return ValidOffers(typed_offers(checked), dates, first, last)
+    """Check the offers in one pass, add the invalid ones to ``rejects_path``, and return the rest.
+
+    Row ids are fixed by that pass, even if they would come out differently in another.
+    """
+    is_valid = F.col("is_valid")
+    as_it_came = [
+        F.when(~is_valid, F.col(name)).alias(name) for name in staged.columns if name != "row_id"
+    ]
+    verdicts = check_offers(staged).select("row_id", *as_it_came, "typed", is_valid)
+    dates = F.collect_set(F.when(is_valid, F.col("typed.fetch_date").cast("string")))
+    checked, seen = materialize_measured(verdicts, "checked", dates=F.concat_ws(" ", dates))
+    add_report(rejected_offers(checked), rejects_path)
+    return ValidOffers(typed_offers(checked), sorted(seen.get("dates", "").split()))
 
 
 def stage_export_lines(lines: DataFrame) -> DataFrame:
@@ -85,18 +84,14 @@ def append_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> Da
     return _commit(table, offers, offers.rows)
 
 
-def append_missing_offers(
-    staged: DataFrame, table: PriceTable, rejects_path: str, repeats: bool = False
-) -> DataFrame:
+def append_missing_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> DataFrame:
     """Append the valid offers that the table lacks, so a second run appends nothing.
 
     Offers are compared on all eleven values. Equal ones are appended once, under their lowest
-    ``row_id``, unless ``repeats`` is set. Return the new rows with ``row_id``.
+    ``row_id``. Return the new rows with ``row_id``.
     """
     offers = screen_offers(staged, rejects_path)
-    rows = offers.rows
-    if not repeats:
-        rows = rows.groupBy(*PRICE_VALUES).agg(F.min("row_id").alias("row_id"))
+    rows = offers.rows.groupBy(*PRICE_VALUES).agg(F.min("row_id").alias("row_id"))
     loaded = table.read(offers.fetch_dates).select(*PRICE_VALUES).distinct()
     return _commit(table, offers, join_on(rows, loaded, PRICE_VALUES, "anti"))
 
@@ -132,6 +127,34 @@ def reload_fetch_dates(staged: DataFrame, table: PriceTable, rejects_path: str)
     )
 
 
+def sync_fetch_dates(
+    staged: DataFrame,
+    target: PriceTable | Database,
+    rejects_path: str,
+    fetch_dates: Collection[str] = (),
+) -> None:
+    """Make the offers' fetch dates, and the further ``fetch_dates``, hold exactly the valid offers.
+
+    A date whose offers have not changed keeps its rows and ids, so a repeated call does nothing.
+    A date without any valid offer is cleared. All changes become visible together.
+    """
+    spark = staged.sparkSession
+    offers = screen_offers(staged, rejects_path)
+    in_database = isinstance(target, Database)
+    loaded = target.fetch_dates(spark) if in_database else target.fetch_dates
+    loaded &= {*offers.fetch_dates, *fetch_dates}
+    changed = []
+    if loaded:
+        stored = target.read(spark, loaded) if in_database else target.read(loaded)
+        changed = _differing_dates(offers.rows.where(on_dates("fetch_date", loaded)), stored)
+    wanted = {*offers.fetch_dates} - loaded | {*changed}
+    rows = offers.rows.where(on_dates("fetch_date", wanted))
+    if in_database:
+        target.insert(rows, replacing=changed)
+    else:
+        _commit(target, offers, rows, replacing=changed)
+
+
 def replace_all_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> DataFrame:
     """Make the valid offers the table's only rows. Return them with ``row_id``."""
     offers = screen_offers(staged, rejects_path)
@@ -163,10 +186,10 @@ def upsert_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> Da
         .select(*_with_change_kind("values"))
     )
     unmatched = latest.join(stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "anti")
-    inserted, last_id = offers.with_ids(unmatched, table.last_id)
+    inserted = offers.with_ids(unmatched, table.last_id)
     inserted = _marked(inserted, "inserted").select(*_with_change_kind("new"))
 
-    table.replace(corrected.unionByName(inserted), offers.fetch_dates, last_id=last_id)
+    table.replace(corrected.unionByName(inserted), offers.fetch_dates)
     return table.read_last_write().unionByName(_marked(untouched, "unchanged"))
 
 
@@ -179,9 +202,26 @@ def remove_copies(table: PriceTable) -> DataFrame:
     return table.read_last_write()
 
 
-def publish_offers(staged: DataFrame, database: Database, rejects_path: str) -> None:
-    """Insert every valid offer into a SQL database, which assigns the ids, as one transaction."""
-    database.insert(screen_offers(staged, rejects_path).rows)
+def publish_offers(
+    staged: DataFrame, database: Database, rejects_path: str, skip_loaded: bool = False
+) -> None:
+    """Insert every valid offer into a SQL database, which assigns the ids, as one transaction.
+
+    With ``skip_loaded``, the fetch dates that the database has rows for are left out.
+    """
+    loaded = database.fetch_dates(staged.sparkSession) if skip_loaded else ()
+    rows = screen_offers(staged, rejects_path).rows
+    database.insert(rows.where(~on_dates("fetch_date", loaded)))
+
+
+def _differing_dates(offers: DataFrame, stored: DataFrame) -> list[str]:
+    """The fetch dates on which some offer is not stored exactly as often as it occurs."""
+    signed = [
+        rows.select(*PRICE_VALUES, F.lit(sign).alias("sign"))
+        for rows, sign in ((offers, 1), (stored, -1))
+    ]
+    balance = union_by_name(signed).groupBy(*PRICE_VALUES).agg(F.sum("sign").alias("surplus"))
+    return distinct_dates(balance.where("surplus != 0"), "fetch_date")
 
 
 def _commit(
@@ -190,8 +230,8 @@ def _commit(
     rows: DataFrame,
     replacing: Collection[str] | None = (),
 ) -> DataFrame:
-    numbered, last_id = offers.with_ids(rows, table.last_id)
-    table.replace(numbered.select("row_id", *PRICES.names), replacing, last_id=last_id)
+    numbered = offers.with_ids(rows, table.last_id)
+    table.replace(numbered.select("row_id", *PRICES.names), replacing)
     return table.read_last_write()
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -43,10 +44,17 @@ class Database:
             key = "id BIGINT GENERATED ALWAYS AS IDENTITY PRIMARY KEY"
             self._execute(spark, f"CREATE TABLE {self.table} ({key}, {self._column_definitions()})")
 
-    def insert(self, offers: DataFrame) -> None:
-        """Insert typed offers, each with a unique ``row_id``, so that all appear or none.
+    def fetch_dates(self, spark: SparkSession) -> set[str]:
+        """The fetch dates that have rows. The table is created if it is missing."""
+        self.ensure_table(spark)
+        with self._statement(spark) as statement:
+            result = statement.executeQuery(f"SELECT DISTINCT fetch_date FROM {self.table}")
+            return {result.getString(1) for _ in iter(result.next, False)}
+
+    def insert(self, offers: DataFrame, replacing: Collection[str] = ()) -> None:
+        """Insert typed offers, each with a unique ``row_id``, in place of the given fetch dates.
 
-        Executors commit separately, so they fill a staging table, and one statement then moves
+        Executors commit separately, so they fill a staging table, and one transaction then moves
         its rows inside the database. It also drops what a retried task has written twice.
         """
         spark = offers.sparkSession
@@ -64,24 +72,27 @@ class Database:
             values = ", ".join(_restored(rule) for rule in RULES)
             self._execute(
                 spark,
+                *[f"DELETE FROM {self.table} WHERE {_on_dates(replacing)}"] if replacing else [],
                 f"INSERT INTO {self.table} ({columns}) SELECT {values}"
                 f" FROM (SELECT DISTINCT row_id, {columns} FROM {staging}) staged",
             )
         finally:
             self._execute(spark, f"DROP TABLE {staging}")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The table's rows, read in parallel by ranges of ids."""
+    def read(self, spark: SparkSession, dates: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given fetch dates, read in parallel by ranges of ids."""
+        wanted = "1 = 1" if dates is None else _on_dates(dates)
+        source = f"(SELECT * FROM {self.table} WHERE {wanted}) wanted"
         with self._statement(spark) as statement:
-            result = statement.executeQuery(f"SELECT MAX(id) FROM {self.table}")
+            result = statement.executeQuery(f"SELECT MIN(id), MAX(id) FROM {source}")
             result.next()
-            last_id = result.getLong(1)
+            first_id, last_id = result.getLong(1), result.getLong(2)
         rows = spark.read.option("preferTimestampNTZ", True).jdbc(
             self.url,
-            self.table,
+            source,
             column="id",
-            lowerBound=0,
-            upperBound=max(last_id, self.connections),
+            lowerBound=first_id,
+            upperBound=max(last_id, first_id + self.connections),
             numPartitions=self.connections,
             properties={"fetchsize": str(_BATCH_ROWS), **self.properties},
         )
@@ -100,23 +111,35 @@ class Database:
             definitions.append(f"{rule.target} {kind}{' NOT NULL' if rule.required else ''}")
         return ", ".join(definitions)
 
-    def _execute(self, spark: SparkSession, sql: str) -> None:
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
         with self._statement(spark) as statement:
-            statement.execute(sql)
+            for sql in statements:
+                statement.execute(sql)
 
     @contextmanager
     def _statement(self, spark: SparkSession) -> Iterator:
+        """A statement in a transaction of its own, which is committed unless the block fails."""
         java = spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
+            connection.setAutoCommit(False)
             yield connection.createStatement()
+            connection.commit()
+        except BaseException:
+            connection.rollback()
+            raise
         finally:
             connection.close()
 
 
+def _on_dates(dates: Collection[str]) -> str:
+    literals = ", ".join(f"CAST('{date.fromisoformat(day)}' AS DATE)" for day in sorted(dates))
+    return f"fetch_date IN ({literals})" if dates else "1 = 0"
+
+
 def _restored(rule: Rule) -> str:
     if rule.required or rule.parse:
         return rule.target

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from farewatch.schemas import PRICES
 from farewatch.sources.files import Folder
-from farewatch.sources.table import Table, on_dates
+from farewatch.sources.table import NumberedTable, on_dates
 
 
-class PriceTable(Table):
+class PriceTable(NumberedTable):
     """The price table at ``root``. It remembers the highest id it ever held."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -44,11 +44,6 @@ class PriceTable(Table):
         )
         return table
 
-    @property
-    def last_id(self) -> int:
-        """Every id in the table is at most this."""
-        return self.notes.get("last_id", 0)
-
     @property
     def fetch_dates(self) -> set[str]:
         """The fetch dates that have rows, known without reading any."""

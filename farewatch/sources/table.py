@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Collection
 from typing import Any, Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -108,16 +108,7 @@ class Table:
         self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any
     ) -> None:
         """Drop the given periods, or all, and add ``rows``."""
-        written = self._write(rows)
-        folders = {
-            period: list(names)
-            for period, names in self.folders.items()
-            if periods is not None and period not in periods
-        }
-        for period, folder in written.items():
-            folders.setdefault(period, []).append(folder)
-        self._journal.write({"folders": folders, "notes": {**self.notes, **notes}})
-        self._last_write = (list(written.values()), rows.schema)
+        self._commit(self._write(rows), rows.schema, periods, notes)
 
     def compact(self, most_writes: int = 1) -> list[str]:
         """Rewrite each period that more than ``most_writes`` writes make up, and return these.
@@ -150,6 +141,23 @@ class Table:
     def _compacted(self, periods: Collection[str]) -> DataFrame:
         return self.read_periods(periods)
 
+    def _commit(
+        self,
+        written: dict[str, str],
+        schema: StructType,
+        dropped: Collection[str] | None,
+        notes: dict[str, Any],
+    ) -> None:
+        folders = {
+            period: list(names)
+            for period, names in self.folders.items()
+            if dropped is not None and period not in dropped
+        }
+        for period, folder in written.items():
+            folders.setdefault(period, []).append(folder)
+        self._journal.write({"folders": folders, "notes": {**self.notes, **notes}})
+        self._last_write = (list(written.values()), schema)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         date = F.col(self.date_column)
         folder = f"data/{uuid.uuid4().hex}"
@@ -172,3 +180,23 @@ class Table:
             return no_rows(self.spark, schema)
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+class NumberedTable(Table):
+    """A table that remembers the highest value ever written to its ``id_column``."""
+
+    id_column = "id"
+
+    @property
+    def last_id(self) -> int:
+        """Every id that the table holds or once held is at most this."""
+        return self.notes.get("last_id", 0)
+
+    def replace(
+        self, rows: DataFrame, periods: Collection[str] | None = None, **notes: Any
+    ) -> None:
+        """Drop the given periods, or all, and add ``rows``, noting their highest id on the way."""
+        seen = Observation()
+        written = self._write(rows.observe(seen, F.max(self.id_column).alias("last_id")))
+        last_id = max(self.last_id, seen.get["last_id"]) if written else self.last_id
+        self._commit(written, rows.schema, periods, {**notes, "last_id": last_id})

@@ -10,7 +10,7 @@ from farewatch.plans import load
 from farewatch.schemas import PRICE_VALUES
 from farewatch.sources.database import Database, embedded_database
 from farewatch.sources.journal import Journal
-from farewatch.sources.offer_csv import HEADER
+from farewatch.sources.offer_csv import HEADER, read_export_lines
 from farewatch.sources.price_table import PriceTable
 from tests.builders import day, loaded, staged
 from tests.support import frame, read_rows, tuples
@@ -96,6 +96,26 @@ def test_new_ids_are_higher_than_all_before_and_rise_with_the_rows(table, run, r
     assert ids == sorted(set(ids)) == [row.id for row in table().read().orderBy("id").collect()]
 
 
+def test_ids_keep_rising_when_an_export_is_split_anew_in_mid_load(
+    spark, tmp_path, table, configured, monkeypatch
+):
+    line = "2024-03-01,0573,900,2024-04-01T04:00:00,710,Aurora,Aurora,AAA,ZZZ,,0\n"
+    (tmp_path / "offers.csv").write_text(line * 2000)
+    add_report = load.add_report
+
+    def report_and_split_anew(rows, path):
+        add_report(rows, path)
+        configured({"spark.sql.files.minPartitionNum": "4", "spark.sql.files.openCostInBytes": "1"})
+
+    configured({"spark.sql.files.minPartitionNum": "1"})
+    monkeypatch.setattr(load, "add_report", report_and_split_anew)
+    for first_id in (71, 2071):
+        lines = read_export_lines(spark, str(tmp_path / "offers.csv"))
+        added = load.append_offers(load.stage_export_lines(lines), table(), str(tmp_path / "x"))
+        assert sorted(row.id for row in added.collect()) == list(range(first_id, first_id + 2000))
+        assert table().last_id == first_id + 1999
+
+
 @pytest.mark.parametrize("job", [load.reload_fetch_dates, load.upsert_offers])
 def test_other_fetch_dates_are_not_rewritten(table, run, job):
     files = table().read([str(day(1))]).inputFiles()
@@ -168,6 +188,12 @@ def test_the_database_takes_all_rows_or_none(spark):
             database.insert(offers)
         assert database.read(spark).count() == 0
 
+        database.insert(offers.where("price > 5"))
+        before = tuples(database.read(spark))
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            database.insert(offers, replacing=database.fetch_dates(spark))
+        assert tuples(database.read(spark)) == before != []
+
 
 def test_connection_settings_are_checked_and_never_shown():
     # The login is made up for the test.
