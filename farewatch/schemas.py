@@ -86,6 +86,9 @@ API_REPLIES = record(
     reply_id=BIGINT, search_id=BIGINT, received_at=CLOCK_TIME, http_status=INT, body=TEXT
 )
 
+# Of a recorded attempt's details, only the Retry-After header is read.
+REPLY_DETAILS = record(reply_id=BIGINT, retry_after=TEXT)
+
 LANDED_FILES = record(object_key=TEXT, modified_at=CLOCK_TIME, body=TEXT)
 
 OFFER_CSV_LINES = record(line_id=BIGINT, file_name=TEXT, line_text=TEXT)
@@ -141,6 +144,7 @@ PRICE_VALUES = [name for name in PRICES.names if name != "id"]
 TABLES = {
     "fare_searches": FARE_SEARCHES,
     "api_replies": API_REPLIES,
+    "reply_details": REPLY_DETAILS,
     "landed_files": LANDED_FILES,
     "snapshot_history": snapshot_history(),
     "offer_csv_lines": OFFER_CSV_LINES,

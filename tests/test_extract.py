@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import email.message
 import io
 import json
@@ -13,13 +14,15 @@ from itertools import pairwise
 
 import pytest
 
-from farewatch.plans.extract import extract_snapshots, resume_extract
-from farewatch.sources import service as services
+from farewatch.operators.searches import search_requests
+from farewatch.plans.extract import Chunks, extract_snapshots, resume_extract
+from farewatch.plans.queries import fetch_live_searches
 from farewatch.sources.client import Response, SearchClient, http_get
+from farewatch.sources.datasets import read_table
 from farewatch.sources.landing import LandingArea
 from farewatch.sources.service import LiveService, RecordedService
 from tests.builders import document, itinerary, reply, search
-from tests.support import frame, tuples
+from tests.support import frame, read_rows, tuples
 
 KEY = "flight_prices/AAA-ZZZ/2024-03-01/2024-04-01.json"
 OTHER_KEY = "flight_prices/AAA-YYY/2024-03-01/2024-04-01.json"
@@ -94,8 +97,7 @@ def test_resuming_asks_only_for_what_is_missing_or_unusable(extract):
     assert tuples(landing.objects(), "search_id", "body") == [(0, old), (1, fresh), (2, error)]
 
 
-def test_replies_to_other_searches_are_ignored(extract, monkeypatch):
-    monkeypatch.setattr(services, "_MOST_BROADCAST_IDS", 0)
+def test_replies_to_other_searches_are_ignored(extract):
     searches = [search(1), search(2, depart_date="soon")]
     replies = [reply(n, n, document(message=str(n))) for n in (1, 1, 2, 3)]
     outcomes, landing = extract(searches, replies)
@@ -176,3 +178,62 @@ def test_the_live_service_sends_each_search_once(spark, tmp_path):
     assert tuples(outcomes.groupBy("outcome").count()) == [("failed", 1), ("landed", 19)]
     assert sorted(log.read_text().split()) == sorted(["T0", *(f"T{n}" for n in range(20))])
     assert json.loads(landing.get(KEY.replace("ZZZ", "T7")))["cabinClass"] == "economy"
+
+
+def test_tasks_and_chunks_share_one_rate_and_no_reply_id(spark, tmp_path):
+    def transport(url, parameters, headers, timeout):
+        return Response(502)
+
+    client = SearchClient(URL, attempts=2, first_pause_seconds=0.0, transport=transport)
+    service = LiveService(client, 40, connections=4, log_path=str(tmp_path / "log"))
+    searches = frame(spark, "fare_searches", [search(n, to_entity_id=f"T{n}") for n in range(30)])
+    landing = LandingArea(spark, str(tmp_path / "landing"))
+    extract_snapshots(searches, service, landing, str(tmp_path / "x"), chunks=Chunks(15))
+
+    log = spark.read.parquet(service.log_path).orderBy("received_at").collect()
+    assert len({row.reply_id for row in log}) == len(log) == 60
+    for number in range(30):
+        first, second = (row.reply_id for row in log if row.search_id == number)
+        assert first < second
+    # Each of the four connections sends at most once in a tenth of a second.
+    spans = [late.received_at - early.received_at for early, late in zip(log, log[20:])]
+    assert min(spans).total_seconds() >= 0.45
+
+
+def test_a_replay_plays_attempts_in_order_and_honours_their_headers():
+    def attempt(status, body=None, retry_after=None):
+        return {"http_status": status, "body": body, "retry_after": retry_after}
+
+    client = SearchClient(URL, attempts=2, first_pause_seconds=0.0, longest_pause_seconds=0.1)
+    throttled = [attempt(429, retry_after="9" * 30), attempt(200, "{}")]
+    requests = [(1, {}, throttled), (2, {}, [attempt(200, "{}"), attempt(502)]), (3, {}, None)]
+    replies = list(client.replay(requests))
+    assert [(r[1], r[3]) for r in replies] == [(1, 429), (1, 200), (2, 200), (3, None), (3, None)]
+    assert (replies[1][2] - replies[0][2]).total_seconds() >= 0.1
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+def test_replayed_searches_land_unless_refused_or_out_of_attempts(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    log = {row["reply_id"]: row for row in read_rows(data_dir, "api_replies")}.values()
+    log = sorted(log, key=lambda row: (row["received_at"], row["reply_id"]))
+
+    def is_answered(search_id):
+        for row in [row for row in log if row["search_id"] == search_id][: SearchClient.attempts]:
+            status = row["http_status"]
+            with contextlib.suppress(ValueError):
+                if status == 200 and isinstance(json.loads(row["body"] or ""), dict):
+                    return True
+            if status not in (None, 200, 408, 429) and status < 500:
+                return False
+        return False
+
+    expected, latest = {}, {}
+    searches = search_requests(read_table(spark, data_dir, "fare_searches"))
+    for row in searches.orderBy("requested_at", "search_id").collect():
+        expected[row.search_id] = "failed" if row.object_key else "invalid"
+        if row.object_key and is_answered(row.search_id):
+            expected[row.search_id], latest[row.object_key] = "replaced", row.search_id
+    expected.update(dict.fromkeys(latest.values(), "landed"))
+    found = fetch_live_searches(spark, data_dir).select("search_id", "outcome")
+    assert dict(found.collect()) == expected
