@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from farewatch.operators.frames import join_on
 from farewatch.schemas import BIGINT
-from farewatch.sources.table import Table, on_dates
+from farewatch.sources.table import Table, distinct_dates
 
 
 class RevisedTable(Table):
@@ -32,12 +33,18 @@ class RevisedTable(Table):
         """Whether the rows of this batch have been written already."""
         return self.notes.get("batch", -1) >= batch_id
 
-    def current(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The newest row of every key, or of the keys with the given dates."""
-        rows = self._compacted(self.folders if dates is None else self.periods_of(dates))
-        if dates is not None:
-            rows = rows.where(on_dates(self.date_column, dates))
-        return rows.select(*self._columns)
+    def current(self) -> DataFrame:
+        """The newest row of every key."""
+        return self._compacted(self.folders).select(*self._columns)
+
+    def current_of(self, rows: DataFrame) -> DataFrame:
+        """The newest rows of the keys that ``rows`` have, which should be cached or stored.
+
+        Only their dates are read, and other keys are dropped before any revision is shuffled.
+        """
+        revisions = self.read(distinct_dates(rows, self.date_column))
+        wanted = join_on(revisions, rows.select(*self._keys).distinct(), self._keys, "semi")
+        return self._newest(wanted).select(*self._columns)
 
     def revise(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows``, one per key, the current ones of their keys, once per batch."""
@@ -52,9 +59,9 @@ class RevisedTable(Table):
         # A month that was written once holds each key once, and needs no shuffle.
         revised = {month for month in periods if len(self.folders.get(month, [])) > 1}
         rows = self.read_periods(set(periods) - revised)
-        if not revised:
-            return rows
+        return rows.unionByName(self._newest(self.read_periods(revised))) if revised else rows
+
+    def _newest(self, revisions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self._keys]
         newest = F.max_by(F.struct(*values), "batch").alias("newest")
-        latest = self.read_periods(revised).groupBy(*self._keys).agg(newest)
-        return rows.unionByName(latest.select(*self._keys, "newest.*"))
+        return revisions.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")

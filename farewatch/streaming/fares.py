@@ -19,9 +19,9 @@ from farewatch.operators.fares import (
     with_travel_date,
 )
 from farewatch.operators.frames import with_parsed
-from farewatch.schemas import BIGINT, CLOCK_TIME, INT, PRICES, TEXT, record
-from farewatch.session import cached
+from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, INT, PRICES, TEXT, record
 from farewatch.streaming.job import FoldingJob
+from farewatch.streaming.reply_log import ReplyLog
 
 ALERT_PERCENT = 10
 
@@ -125,8 +125,8 @@ class PriceDropAlerts(FoldingJob):
 class HourlyLowestFares(FoldingJob):
     """Each searched route's lowest quoted fare per hour, from the stream of replies.
 
-    Spark's own state remembers the replies seen. Bodies are reduced to two numbers before that
-    shuffle, and a search's replies to one row per hour before its route is looked up.
+    Bodies are reduced to two numbers before repeated replies are dropped, and a search's replies
+    to one row per hour before its route is looked up.
     """
 
     source_schema = record(search_id=BIGINT, received_at=CLOCK_TIME, itineraries=INT, price=INT)
@@ -154,8 +154,8 @@ class HourlyLowestFares(FoldingJob):
                 "received_at",
                 entry_count("prices").alias("itineraries"),
                 F.array_min(F.array_remove("prices", 0)).alias("price"),
+                date_of("received_at").alias("day"),
             )
-            .dropDuplicates(["reply_id"])
         )
 
     def contributions(self, batch: DataFrame) -> DataFrame:
@@ -182,11 +182,10 @@ class HourlyLowestFares(FoldingJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as replies:
-            # Spark commits its state only for a batch that was read to the end. The fold reads
-            # nothing of a repeated batch, or if there are no searches.
-            replies.write.format("noop").mode("overwrite").save()
-            super().absorb(replies, batch_id)
+        log = ReplyLog(self.spark, f"{self.root}/replies", record(reply_id=BIGINT, day=DATE))
+        if not log.has_batch(batch_id):
+            with log.first_sight(batch, batch_id) as replies:
+                super().absorb(replies, batch_id)
 
     def result(self) -> DataFrame:
         return self.table().current().drop("day")

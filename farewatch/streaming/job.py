@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farewatch.operators.frames import join_on
 from farewatch.session import cached, no_rows
 from farewatch.sources.revised_table import RevisedTable
-from farewatch.sources.table import distinct_dates
 
 
 class StreamJob(ABC):
@@ -58,7 +56,7 @@ class StreamJob(ABC):
 class FoldingJob(StreamJob):
     """A stream that keeps one row per key, from which that key's next row can be computed.
 
-    A batch reads only the stored dates that it touches and writes only the keys that it touches.
+    A batch scans only the stored dates that it touches, and shuffles and writes only its own keys.
     The state is thus an ordinary table, which Spark can join and aggregate despite hot keys.
     """
 
@@ -91,6 +89,5 @@ class FoldingJob(StreamJob):
             table.revise(self.combine(self.contributions(batch)), batch_id)
             return
         with cached(self.contributions(batch)) as new:
-            stored = table.current(distinct_dates(new, self.date_column))
-            touched = join_on(stored, new.select(*self.keys).distinct(), self.keys, "semi")
-            table.revise(self.combine(new.unionByName(self.reopen(touched))), batch_id)
+            touched = self.reopen(table.current_of(new))
+            table.revise(self.combine(new.unionByName(touched)), batch_id)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.session import new_folder
-from farewatch.sources.datasets import read_table, stream_table
+from farewatch.sources.datasets import read_table, stream_arrivals, stream_table
 from farewatch.streaming.fares import HourlyLowestFares, LatestFares, PriceDropAlerts
 from farewatch.streaming.ingest import OfferSummary, PriceLoad, SnapshotMerge
 from farewatch.streaming.service_health import FailureBursts, UnansweredSearches
@@ -18,13 +18,13 @@ from farewatch.streaming.service_health import FailureBursts, UnansweredSearches
 def stream_merge_snapshots(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Every landed object, and whether it went to the history or to the quarantine."""
     job = SnapshotMerge(spark, root or new_folder(spark, "snapshot-merge"))
-    return job.catch_up(stream_table(spark, data_dir, "landed_files"))
+    return job.catch_up(stream_arrivals(spark, data_dir, "landed_files", f"{job.root}/feed"))
 
 
 def stream_summarize_offers(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The offer summary, kept current as history rows arrive."""
     job = OfferSummary(spark, root or new_folder(spark, "offer-summary"))
-    return job.catch_up(stream_table(spark, data_dir, "snapshot_history"))
+    return job.catch_up(stream_arrivals(spark, data_dir, "snapshot_history", f"{job.root}/feed"))
 
 
 def stream_load_prices(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -36,13 +36,13 @@ def stream_load_prices(spark: SparkSession, data_dir: str, root: str = "") -> Da
 def stream_latest_fares(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Each flight's current, previous and lowest price."""
     job = LatestFares(spark, root or new_folder(spark, "latest-fares"))
-    return job.catch_up(stream_table(spark, data_dir, "price_history"))
+    return job.catch_up(stream_arrivals(spark, data_dir, "price_history", f"{job.root}/feed"))
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The standing alerts for trips whose fare fell a tenth below their record."""
     job = PriceDropAlerts(spark, root or new_folder(spark, "price-alerts"))
-    return job.catch_up(stream_table(spark, data_dir, "price_history"))
+    return job.catch_up(stream_arrivals(spark, data_dir, "price_history", f"{job.root}/feed"))
 
 
 def stream_hourly_lowest_fares(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:

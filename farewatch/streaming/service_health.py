@@ -13,6 +13,7 @@ from farewatch.session import cached
 from farewatch.sources.revised_table import RevisedTable
 from farewatch.sources.table import Table, distinct_dates
 from farewatch.streaming.job import StreamJob
+from farewatch.streaming.reply_log import ReplyLog
 
 ANSWER_WITHIN = "INTERVAL 15 MINUTES"
 BURST_GAP_SECONDS = 5 * 60
@@ -103,7 +104,9 @@ class FailureBursts(StreamJob):
 
     Failures within one five-minute slot of the clock always belong together, so a status is
     reduced to its slots before they are chained. A task therefore sees at most 288 rows per day,
-    even during an outage. Only the bursts that a batch extends or unites are counted again.
+    even during an outage. A batch adds its own failures and new searches to a burst's counts, so
+    an endless burst costs no more than a short one. Only bursts that a late reply unites are
+    counted again. Bursts are filed by their end, and months before the batch are left alone.
     """
 
     _FAILURES = record(
@@ -123,22 +126,17 @@ class FailureBursts(StreamJob):
         return failed.withColumn("day", date_of("received_at")).select(*self._FAILURES.names)
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        log = Table(self.spark, f"{self.root}/failures", self._FAILURES, "day", "month")
-        table = self._bursts()
-        if table.notes.get("batch", -1) >= batch_id:
+        log = ReplyLog(self.spark, f"{self.root}/failures", self._FAILURES)
+        if log.has_batch(batch_id):
             return
-        _log_once(log, batch.distinct(), batch_id)
-        slots = batch.groupBy("http_status", _slot("received_at")).agg(
-            F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end")
-        )
-        spans = slots.unionByName(table.read(), allowMissingColumns=True)
-        with cached(_chain(spans)) as bursts:
-            changed = bursts.where("has_changed").select("http_status", "burst_start", "burst_end")
-            days = F.explode(F.sequence(date_of("burst_start"), date_of("burst_end")))
-            recounted = _count(changed, log.read(distinct_dates(changed, days)))
-            unchanged = bursts.where(~F.col("has_changed")).drop("has_changed")
-            all_bursts = recounted.unionByName(unchanged)
-            table.replace(all_bursts.withColumn("day", date_of("burst_start")), batch=batch_id)
+        with log.first_sight(batch, batch_id) as failures:
+            table = self._bursts()
+            if table.notes.get("batch", -1) < batch_id and (days := _days_around(failures, -1, 0)):
+                months = [month for month in table.folders if month >= min(table.periods_of(days))]
+                with cached(_chain(failures, table.read_periods(months))) as bursts:
+                    counted = _counted(bursts, failures, log)
+                    filed = counted.withColumn("day", date_of("burst_end"))
+                    table.replace(filed, months, batch=batch_id)
 
     def result(self) -> DataFrame:
         return self._bursts().read().drop("day")
@@ -151,34 +149,61 @@ def _slot(time: str) -> Column:
     return F.floor(clock_seconds(time) / BURST_GAP_SECONDS).alias("slot")
 
 
-def _chain(spans: DataFrame) -> DataFrame:
-    """Unite stored bursts and new slots that are close enough; new slots have no counts yet."""
+def _chain(failures: DataFrame, stored: DataFrame) -> DataFrame:
+    """Unite stored bursts and the slots of new failures that are close enough.
+
+    ``failures`` is final. ``searches`` is still that of the burst's stored ``parts``.
+    """
+    slots = failures.groupBy("http_status", _slot("received_at")).agg(
+        F.min("received_at").alias("burst_start"),
+        F.max("received_at").alias("burst_end"),
+        F.count("*").alias("failures"),
+    )
     in_order = Window.partitionBy("http_status").orderBy("burst_start", "burst_end")
     reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_apart = F.col("burst_start") > reached + F.expr(f"INTERVAL {BURST_GAP_SECONDS} SECONDS")
     return (
-        spans.withColumn("is_apart", is_apart)
+        slots.unionByName(stored, allowMissingColumns=True)
+        .withColumn("is_apart", is_apart)
         .withColumn("burst", F.count_if("is_apart").over(in_order))
         .groupBy("http_status", "burst")
         .agg(
             F.min("burst_start").alias("burst_start"),
             F.max("burst_end").alias("burst_end"),
-            F.max("failures").alias("failures"),
-            F.max("searches").alias("searches"),
-            F.bool_or(F.col("failures").isNull()).alias("has_changed"),
+            F.sum("failures").alias("failures"),
+            F.sum("searches").alias("searches"),
+            F.count("searches").alias("parts"),
+            (F.count("slot") > 0).alias("has_grown"),
         )
         .drop("burst")
     )
 
 
-def _count(bursts: DataFrame, failures: DataFrame) -> DataFrame:
-    covered = F.sequence(_slot("burst_start"), _slot("burst_end"))
-    slots = bursts.withColumn("slot", F.explode(covered))
-    return (
-        join_on(failures.select("*", _slot("received_at")), slots, ["http_status", "slot"])
-        .groupBy(*bursts.columns)
-        .agg(
-            F.count_distinct("reply_id").alias("failures"),
-            F.count_distinct("search_id").alias("searches"),
-        )
+def _counted(bursts: DataFrame, failures: DataFrame, log: ReplyLog) -> DataFrame:
+    """The bursts with their ``searches``, given the new ``failures`` and a log of all others."""
+    burst = ["http_status", "burst_start"]
+    days = F.explode(F.sequence(date_of("burst_start"), date_of("burst_end")))
+    extended, united = bursts.where("has_grown AND parts = 1"), bursts.where("parts > 1")
+    known = log.of_searches(failures, distinct_dates(extended, days))
+    sightings = (
+        _in_bursts(failures, bursts.where("has_grown"), is_counted=False)
+        .union(_in_bursts(known, extended, is_counted=True))
+        .union(_in_bursts(log.read(distinct_dates(united, days)), united, is_counted=False))
+    )
+    added = (
+        sightings.groupBy(*burst, "search_id")
+        .agg(F.bool_or("is_counted").alias("is_counted"))
+        .groupBy(*burst)
+        .agg(F.count_if(~F.col("is_counted")).alias("added"))
     )
+    searches = F.expr("if(parts = 1, searches, 0) + coalesce(added, 0)").alias("searches")
+    return join_on(bursts, added, burst, "left").select(*burst, "burst_end", "failures", searches)
+
+
+def _in_bursts(failures: DataFrame, bursts: DataFrame, is_counted: bool) -> DataFrame:
+    """The search of each failure that lies in one of the bursts. No two share a slot."""
+    covered = F.explode(F.sequence(_slot("burst_start"), _slot("burst_end"))).alias("slot")
+    slots = bursts.select("http_status", "burst_start", covered)
+    placed = join_on(failures.select("*", _slot("received_at")), slots, ["http_status", "slot"])
+    flag = F.lit(is_counted).alias("is_counted")
+    return placed.select("http_status", "burst_start", "search_id", flag)

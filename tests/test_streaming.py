@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import uuid
 from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -16,6 +18,7 @@ from farewatch.sources.journal import Journal
 from farewatch.sources.snapshot_store import SnapshotStore
 from farewatch.streaming.fares import HourlyLowestFares, LatestFares, PriceDropAlerts
 from farewatch.streaming.ingest import OfferSummary, PriceLoad, SnapshotMerge
+from farewatch.streaming.reply_log import ReplyLog
 from farewatch.streaming.service_health import FailureBursts, UnansweredSearches
 from tests.builders import day, document, itinerary, landed, loaded, reply, search, staged
 from tests.support import arrow_table, assert_defined_by, frame, read_rows, tuples
@@ -172,3 +175,53 @@ def test_a_bad_offer_is_kept_with_its_fault(spark, root, inbox):
     inbox.feed(PriceLoad(spark, root), staged_offers=[staged(1, duration="NaN")])
     [rejected] = spark.read.parquet(f"{root}/rejected_offers").collect()
     assert rejected.faults == [("duration", "unparsable", "NaN")]
+
+
+def shuffled_rows(spark, work):
+    """How many rows the stages that ``work`` runs write to shuffles."""
+    context = spark.sparkContext
+    group = uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    work()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("kind", [FailureBursts, HourlyLowestFares, LatestFares, PriceDropAlerts])
+def test_a_batch_shuffles_no_more_as_the_state_grows(spark, root, kind):
+    searches = [search(n, to_entity_id=f"T{n}") for n in range(3000)]
+    extras = [frame(spark, "fare_searches", searches)] if kind is HourlyLowestFares else []
+    job, costs = kind(spark, root, *extras), []
+    for number in range(10):
+        ids = range(300 * number, 300 * number + 300)
+        if kind in (LatestFares, PriceDropAlerts):
+            batch = frame(spark, "price_history", [loaded(n, destination=f"T{n}") for n in ids])
+        else:
+            status, start = 502 if kind is FailureBursts else 200, datetime(2024, 3, 1)
+            replies = [reply(n, n, "{}", status, start + timedelta(seconds=n)) for n in ids]
+            batch = frame(spark, "api_replies", replies)
+        costs.append(shuffled_rows(spark, partial(job.absorb, job.prepare(batch), number)))
+    assert 0 < max(costs[2:]) <= 1.1 * costs[1]
+    if kind is FailureBursts:
+        assert tuples(job.result(), "failures", "searches") == [(3000, 3000)]
+
+
+def test_a_burst_is_counted_once_if_the_job_stops_between_its_two_tables(spark, root, monkeypatch):
+    def absorb(number, *replies):
+        job = FailureBursts(spark, root)
+        job.absorb(job.prepare(frame(spark, "api_replies", list(replies))), number)
+        return tuples(job.result(), "failures", "searches")
+
+    def stop(*arguments, **notes):
+        raise InterruptedError
+
+    absorb(0, reply(1, 1, None, 502))
+    second = [reply(1, 1, None, 502), reply(2, 1, None, 502), reply(3, 2, None, 502)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(ReplyLog, "append", stop)
+        absorb(1, *second)
+    assert absorb(1, *second) == absorb(2, *second) == [(3, 2)]

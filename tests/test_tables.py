@@ -126,7 +126,8 @@ def test_revisions_replace_their_keys_and_are_compacted(spark, tmp_path, monkeyp
         table.revise(spark.createDataFrame(rows, schema), batch_id)
     table.revise(spark.createDataFrame([(1, day(0), 99)], schema), 1)
     assert tuples(table.current(), "key", "value") == [(1, 1), (3, 0), (None, 2)]
-    assert tuples(table.current([str(day(40))]), "key") == [(3,)]
+    asked = spark.createDataFrame([(None, day(0), 9), (3, day(40), 9), (4, day(40), 9)], schema)
+    assert tuples(table.current_of(asked), "key", "value") == [(3, 0), (None, 2)]
     assert table.read().count() == 3
 
 
