@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farewatch.models.features import CURVE_BENDS, clipped, latest_fetch_date
 from farewatch.operators.fares import ROUTE, priced
 from farewatch.operators.frames import join_on
-from farewatch.operators.medians import histogram, median_of_repeating
+from farewatch.operators.medians import median_of_repeating, overall_median
 from farewatch.session import materialize, no_rows
 
 TEST_DAYS = 14
@@ -40,8 +40,7 @@ def predict_fares(prices: DataFrame, test_days: int = TEST_DAYS) -> DataFrame:
     offers = _with_traits(priced(prices))
     is_earlier = F.col("fetch_date") <= F.date_sub(latest_fetch_date(offers), test_days)
     earlier = offers.where(is_earlier)
-    median = F.percentile("price", 0.5, F.col("frequency"))
-    [overall] = histogram(earlier, [], "price").agg(median).first()
+    overall = overall_median(earlier, "price")
     if overall is None:
         return no_rows(prices.sparkSession, _OUTPUT)
     medians = materialize(median_of_repeating(earlier, ROUTE, "price", "route_median"), "medians")

@@ -14,6 +14,8 @@ from farewatch.session import materialize, materialize_measured
 DAMPING = 0.85
 # The largest relative error that any score may keep.
 TOLERANCE = 1e-9
+# Even plain steps, which shrink the residual by the damping factor, need far fewer than this.
+_MOST_PASSES = 200
 _STEPS_PER_PASS = 8
 # By how much the residual falls if one unit of each step is credited.
 _REDUCTIONS = [f"(step_{step} - step_{step + 1})" for step in range(_STEPS_PER_PASS)]
@@ -74,7 +76,7 @@ def _page_rank(links: DataFrame) -> DataFrame:
     """
     airports = links.where("share IS NULL")
     state = airports.selectExpr("source AS airport", "0D AS score", "1D AS residual")
-    while True:
+    for _ in range(_MOST_PASSES):
         steps, mix = _run_pass(state, links)
         # The plain sum of the steps always makes progress, which the best mix may fail to do.
         for amounts in (mix, np.ones(_STEPS_PER_PASS)):
@@ -86,6 +88,7 @@ def _page_rank(links: DataFrame) -> DataFrame:
                 return state.select("airport", (F.col("score") / (total or 1.0)).alias("score"))
             if left <= plainly_left:
                 break
+    raise ArithmeticError(f"The hub ranks have not settled after {_MOST_PASSES} passes.")
 
 
 def _run_pass(state: DataFrame, links: DataFrame) -> tuple[DataFrame, np.ndarray]:

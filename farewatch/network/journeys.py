@@ -15,6 +15,7 @@ from farewatch.session import materialize, materialize_measured
 SHORTEST_CHANGE = "INTERVAL 60 MINUTES"
 
 _STEPS_PER_PASS = 4
+_ROUTE_DAY = ["airport", "destination", "day"]
 _AFTER_MOVE = (
     "destination AS airport",
     "tickets + int(airport != destination) AS tickets",
@@ -69,27 +70,27 @@ def earliest_arrivals(history: DataFrame, home: str | None = None) -> DataFrame:
         .groupBy("start_date", F.col("destination").alias("airport"))
         .agg(F.min("arrival_time").alias("earliest_arrival"))
     )
-    timetable = materialize(_timetable(away.where(F.col("origin") != home)), "timetable")
-    moves = materialize(_with_stays(away.select(*ROUTE).distinct()), "routes")
+    departures = materialize(_departures(away.where(F.col("origin") != home)), "departures")
+    days = materialize(_days(departures), "departure-days")
+    routes = materialize(days.select("airport", "destination").distinct(), "routes")
     ready = F.col("earliest_arrival") + F.expr(SHORTEST_CHANGE)
-    onward_arrival = _earliest_from_then_on()
 
     def advance(reached: DataFrame) -> DataFrame:
-        # Each traveller is sorted in among a route's departures, and sees the best one after them.
-        return (
-            _next_moves(reached, moves, ["airport"])
-            .withColumn("departure_time", ready)
-            .unionByName(timetable, allowMissingColumns=True)
-            .withColumn("onward_arrival", onward_arrival)
-            .selectExpr(
-                "start_date",
-                "if(airport = destination, earliest_arrival, onward_arrival) AS earliest_arrival",
-                *_AFTER_MOVE,
-            )
-            .dropna()
+        # Only a new journey has onward moves that were not tried before.
+        leaving = reached.where("is_new").select(
+            "start_date", "airport", "tickets", ready.alias("departure_time")
         )
+        travellers = leaving.join(routes, "airport").withColumn("day", date_of("departure_time"))
+        onward = _first_arrivals(travellers, departures, days).selectExpr(
+            "start_date",
+            "destination AS airport",
+            "arrival_time AS earliest_arrival",
+            "tickets + 1 AS tickets",
+            "true AS is_new",
+        )
+        return reached.withColumn("is_new", F.lit(False)).unionByName(onward)
 
-    return _best_journeys(start, ["start_date", "airport"], "earliest_arrival", advance)
+    return _best_journeys(start, ["start_date", "airport"], "earliest_arrival", advance, steps=1)
 
 
 def _with_stays(routes: DataFrame, *keys: str) -> DataFrame:
@@ -104,35 +105,63 @@ def _next_moves(reached: DataFrame, moves: DataFrame, keys: list[str]) -> DataFr
     return reached.join(moves, keys).where("is_new OR airport = destination")
 
 
-def _timetable(tickets: DataFrame) -> DataFrame:
-    """Per route and departure time the earliest arrival, unless a later departure beats it."""
+def _departures(tickets: DataFrame) -> DataFrame:
+    """Per route and departure time the earliest arrival, unless a later one that day beats it."""
     return (
         tickets.groupBy(F.col("origin").alias("airport"), "destination", "departure_time")
         .agg(F.min("arrival_time").alias("arrival_time"))
-        .withColumn("best", _earliest_from_then_on())
+        .withColumn("day", date_of("departure_time"))
+        .withColumn("best", _earliest_from_then_on(_ROUTE_DAY, "departure_time"))
         .where(F.col("arrival_time") == F.col("best"))
         .drop("best")
     )
 
 
-def _earliest_from_then_on() -> Column:
-    backwards = Window.partitionBy("airport", "destination").orderBy(F.desc("departure_time"))
-    return F.min("arrival_time").over(backwards)
+def _days(departures: DataFrame) -> DataFrame:
+    """Each route's earliest arrival from the departures of each day."""
+    return departures.groupBy(*_ROUTE_DAY).agg(F.min("arrival_time").alias("arrival_time"))
+
+
+def _first_arrivals(travellers: DataFrame, departures: DataFrame, days: DataFrame) -> DataFrame:
+    """The ``arrival_time`` by each traveller's best departure, the same day and on later ones.
+
+    Travellers are sorted in among the departures of their route and day, and among that route's
+    days. So a task sees one day of a busy route, or one row for each of its days.
+    """
+
+    def best_after(waiting: DataFrame, rides: DataFrame, keys: list[str], order: str) -> DataFrame:
+        mixed = waiting.unionByName(rides, allowMissingColumns=True)
+        served = mixed.withColumn("arrival_time", _earliest_from_then_on(keys, order))
+        return served.dropna(subset=["start_date", "arrival_time"])
+
+    visited = departures.join(travellers.select(*_ROUTE_DAY), _ROUTE_DAY, "semi")
+    next_day = travellers.withColumn("day", F.date_add("day", 1))
+    return best_after(travellers, visited, _ROUTE_DAY, "departure_time").unionByName(
+        best_after(next_day, days, ["airport", "destination"], "day")
+    )
+
+
+def _earliest_from_then_on(keys: list[str], order: str) -> Column:
+    return F.min("arrival_time").over(Window.partitionBy(*keys).orderBy(F.desc(order)))
 
 
 def _best_journeys(
-    start: DataFrame, keys: list[str], cost: str, advance: Callable[[DataFrame], DataFrame]
+    start: DataFrame,
+    keys: list[str],
+    cost: str,
+    advance: Callable[[DataFrame], DataFrame],
+    steps: int = _STEPS_PER_PASS,
 ) -> DataFrame:
     """Each key's lowest ``cost`` and the fewest ``tickets`` with it, by the Bellman-Ford method.
 
     ``advance`` gives what can be reached by staying or with one more ticket. Only each key's best
-    journey is kept, and the search ends once a further ticket improves none. As staying is a move
-    too, a step uses the one before it only once, and several steps fit in one job.
+    journey is kept, and the search ends once a further ticket improves none. Where staying is a
+    move too, a step uses the one before it only once, and several ``steps`` fit in one job.
     """
     best = start.selectExpr("*", "1 AS tickets", "true AS is_new")
     cheapest = F.min(F.struct(cost, "tickets", "is_new")).alias("best")
     while True:
-        for _ in range(_STEPS_PER_PASS):
+        for _ in range(steps):
             best = advance(best).groupBy(*keys).agg(cheapest).select(*keys, "best.*")
         best, found = materialize_measured(best, "journeys", improved=F.count_if("is_new"))
         if not found.get("improved"):

@@ -46,3 +46,25 @@ def median_of_distinct(
     ranked = in_group_order(rows.select(*keys, value, row_id), keys, [value, row_id])
     is_middle = (2 * F.col("position") - F.col("group_size")).between(0, 2)
     return ranked.where(is_middle).groupBy(*keys).agg(F.avg(value).alias(name))
+
+
+def overall_median(rows: DataFrame, value: str) -> float | None:
+    """The median of a non-null 32-bit integer over all rows; None without rows.
+
+    Rows are first counted by the value's upper half, and only the one or two middle ranges by
+    value. So no task sees more than 65,536 counts, however many distinct values there are.
+    """
+    upper_half = F.shiftright(value, 16).alias("range")
+    before = F.sum("size").over(Window.orderBy("range")) - F.col("size")
+    ranges = (
+        rows.groupBy(upper_half)
+        .agg(F.count("*").alias("size"))
+        .withColumns({"before": before, "total": F.sum("size").over(Window.partitionBy())})
+        .where("2 * (before + size) >= total AND 2 * before <= total")
+    )
+    counts = histogram(rows.select(value, upper_half), ["range"], value).join(ranges, "range")
+    within = F.sum("frequency").over(Window.partitionBy("range").orderBy(value))
+    middle = counts.withColumn("through", F.col("before") + within).where(
+        "2 * through >= total AND 2 * (through - frequency) <= total"
+    )
+    return middle.agg(F.avg(value)).first()[0]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import statistics
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from farewatch.cli import data_folder_queries
 from farewatch.operators import ordering
 from farewatch.operators.frames import join_on
+from farewatch.operators.medians import overall_median
 from farewatch.operators.offers import SUMMARY_SEGMENT_FIELDS, summarize_offers
 from farewatch.sources.datasets import read_snapshot_history
 from tests.support import assert_defined_by, tuples
@@ -114,3 +116,11 @@ def test_spark_can_split_a_hot_key_in_a_lookup(spark, configured):
     joined = join_on(rows, rows.groupBy("key").count(), ["key"], "left")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize(
+    "values", [[], [7], [1, 70_000], [-(2**31), 5, 5, 2**31 - 1], [n**3 for n in range(-9, 990)]]
+)
+def test_the_overall_median_is_exact_across_ranges(spark, values):
+    rows = spark.createDataFrame([(value,) for value in values], "value int")
+    assert overall_median(rows, "value") == (statistics.median(values) if values else None)
