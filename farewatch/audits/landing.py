@@ -17,10 +17,13 @@ from farewatch.functions.keys import has_snapshot_name, key_folder
 from farewatch.functions.times import date_of, parse_date
 from farewatch.operators.snapshots import inspect_objects, readable_snapshots
 from farewatch.schemas import ANY_JSON, BIGINT, DATE, TEXT, record
+from farewatch.session import materialize
+from farewatch.sources.set_aside import add_report
 
 # Executors receive this module's code with their tasks and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_SNAPSHOT_STATES = ("zero_byte", "blank", "readable", "unreadable")
 _JSON_TYPES = {
     dict: "object",
     list: "array",
@@ -68,6 +71,25 @@ def unusable_objects(objects: DataFrame) -> DataFrame:
     )
 
 
+def report_empty_snapshots(objects: DataFrame, report_path: str) -> DataFrame:
+    """Per fetch date, how many snapshots are empty, blank, readable or not; and if it has no data.
+
+    Every snapshot that is not readable is named at ``report_path`` with its ``reason``.
+    """
+    kind_of_empty = F.when(F.col("body") == "", "zero_byte").otherwise("blank")
+    state = (
+        F.when(F.col("fault").isNull(), "readable")
+        .when(F.col("fault") == "empty", kind_of_empty)
+        .when(F.col("fault") == "malformed", "unreadable")
+    )
+    states = inspect_objects(objects).select("object_key", "fetch_date", state.alias("reason"))
+    states = materialize(states.dropna(subset="reason"), "snapshot-states")
+    add_report(states.where(F.col("reason") != "readable"), report_path)
+    counts = [F.count_if(F.col("reason") == name).alias(name) for name in _SNAPSHOT_STATES]
+    per_date = states.groupBy("fetch_date").agg(F.count("*").alias("snapshots"), *counts)
+    return per_date.withColumn("no_data", F.col("readable") == 0)
+
+
 def infer_snapshot_schema(objects: DataFrame) -> DataFrame:
     """Every field path and JSON type in the snapshots, with how often and when it was seen.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewatch.audits import exports, history, landing, prices, service
+from farewatch.audits import exports, history, landing, losses, prices, service
 from farewatch.session import materialize
 from farewatch.sources.datasets import (
     read_landed_files,
@@ -87,3 +87,14 @@ def fetch_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.fetch_success_rates(
         read_table(spark, data_dir, "fare_searches"), read_table(spark, data_dir, "api_replies")
     )
+
+
+def trace_lost_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every searched trip and day, and the stage at which its prices were lost."""
+    return losses.trace_lost_fetches(
+        read_table(spark, data_dir, "fare_searches"),
+        read_table(spark, data_dir, "api_replies"),
+        read_landed_files(spark, data_dir),
+        read_snapshot_history(spark, data_dir),
+        read_prices(spark, data_dir),
+    )

@@ -10,7 +10,9 @@ from collections.abc import Callable, Sequence
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farewatch.audits.landing import report_empty_snapshots
 from farewatch.operators.frames import PREVIEW_ROWS, preview
 from farewatch.operators.offers import SUMMARY_FIELDS, SUMMARY_SEGMENT_FIELDS
 from farewatch.plans import daily, extract, load, merge
@@ -21,6 +23,7 @@ from farewatch.sources.client import SearchClient
 from farewatch.sources.database import DEFAULT_TABLE, Database
 from farewatch.sources.history import read_history
 from farewatch.sources.landing import LandingArea, read_landing
+from farewatch.sources.nested_history import NestedHistory
 from farewatch.sources.offer_csv import read_export_lines
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.service import LiveService, RecordedService, SearchService
@@ -64,7 +67,9 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the searches and land the answers."""
     job = extract.resume_extract if args.resume else extract.extract_snapshots
     searches = spark.read.schema(FARE_SEARCHES).parquet(args.searches)
-    outcomes = job(searches, _service(spark, args), LandingArea(spark, args.landing), args.failures)
+    landing = LandingArea(spark, args.landing)
+    chunks = extract.Chunks(args.chunk) if args.url else None
+    outcomes = job(searches, _service(spark, args), landing, args.failures, chunks=chunks)
     outcomes.groupBy("outcome").count().show()
 
 
@@ -83,6 +88,18 @@ def _build_history(spark: SparkSession, args: argparse.Namespace) -> None:
     merge.build_snapshot_history(read_landing(spark, args.landing), args.history)
 
 
+def _refresh_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the nested history up to date with the landing area, keeping its ids."""
+    history = NestedHistory(spark, args.history)
+    merge.refresh_snapshot_history(read_landing(spark, args.landing), history, args.skipped)
+
+
+def _check_landing(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the empty and unreadable snapshots of each fetch date, and name them."""
+    counts = report_empty_snapshots(read_landing(spark, args.landing), args.report)
+    _show(counts.orderBy(F.desc("fetch_date")), PREVIEW_ROWS)
+
+
 def _summarize(spark: SparkSession, args: argparse.Namespace) -> None:
     """Roll a history up to offers and export them as CSV."""
     if _is_parquet(args.history):
@@ -103,7 +120,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the valid offers into a SQL database, as one transaction."""
     database = Database(args.url, dict(args.property), args.table, args.connections)
-    load.publish_offers(_staged(spark, args.offers), database, args.rejects)
+    load.publish_offers(_staged(spark, args.offers), database, args.rejects, args.skip_loaded)
 
 
 def _dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -119,7 +136,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, merge, summarize and load, or continue a run that stopped."""
     searches = spark.read.schema(FARE_SEARCHES).parquet(args.searches)
-    run = daily.DailyRun(searches, _service(spark, args), args.landing, args.table, args.run_folder)
+    target = args.table or Database(args.database, dict(args.property))
+    chunk = args.chunk if args.url else None
+    service = _service(spark, args)
+    run = daily.DailyRun(searches, service, args.landing, target, args.run_folder, chunk)
     print("Stages run:", ", ".join(run.run(args.only)) or "none")
 
 
@@ -153,7 +173,7 @@ def _service(spark: SparkSession, args: argparse.Namespace) -> SearchService:
     if args.replies:
         return RecordedService(spark.read.schema(API_REPLIES).parquet(args.replies))
     client = SearchClient(args.url, dict(args.header), args.timeout, args.attempts)
-    return LiveService(client, args.rate, args.connections)
+    return LiveService(client, args.rate, args.connections, args.log)
 
 
 def _staged(spark: SparkSession, path: str) -> DataFrame:
@@ -200,6 +220,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--connections", type=int, default=LiveService.connections)
         sub.add_argument("--timeout", type=float, default=SearchClient.timeout_seconds)
         sub.add_argument("--attempts", type=int, default=SearchClient.attempts)
+        sub.add_argument("--chunk", type=int, default=extract.Chunks.searches, help="per landing")
+        sub.add_argument("--log", help="Parquet table that collects the live replies")
         return sub
 
     searches, table = "Parquet table of searches", "folder of the price table"
@@ -215,6 +237,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--files", type=int, help="number of files to write")
     command("merge-new", _merge_new, landing=any_landing, store="folder of the store")
     command("build-history", _build_history, landing=any_landing, history="new table")
+    paths = {"landing": any_landing, "history": "folder of the nested history", "skipped": "report"}
+    command("refresh-history", _refresh_history, **paths)
+    command("check-landing", _check_landing, landing=any_landing, report="table of bad snapshots")
 
     history = "a merged history, or a .parquet table of documents"
     sub = command("summarize", _summarize, history=history, export="output folder")
@@ -231,9 +256,14 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--table", default=DEFAULT_TABLE)
     sub.add_argument("--property", help="a connection property from the environment", **secrets)
     sub.add_argument("--connections", type=int, default=Database.connections)
+    sub.add_argument("--skip-loaded", action="store_true", help="leave out fetch dates that it has")
 
-    paths = {"searches": searches, "landing": own_landing, "table": table}
-    sub = command("daily", _daily, **paths, run_folder="this run's own folder")
+    paths = {"searches": searches, "landing": own_landing, "run_folder": "this run's own folder"}
+    sub = command("daily", _daily, **paths)
+    target = sub.add_mutually_exclusive_group(required=True)
+    target.add_argument("--table", help=table)
+    target.add_argument("--database", help="JDBC URL of a database to load instead")
+    sub.add_argument("--property", help="a connection property from the environment", **secrets)
     service_options(sub).add_argument("--only", choices=daily.STAGES, help="run just this stage")
     command("rebuild", _rebuild, landing=any_landing, table=table, reports="folder for reports")
 

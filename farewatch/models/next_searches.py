@@ -8,19 +8,20 @@ from pyspark.sql import functions as F
 from farewatch.models.features import latest_fetch_date
 from farewatch.operators.fares import ROUTE, TRIP, daily_lows, priced
 from farewatch.operators.ordering import surrogate_ids
+from farewatch.operators.searches import PARAMETERS, object_key
 
-# A trip without a fare for longer than this is no longer watched.
-WATCH_DAYS = 14
+# A day's search ids start at its number, counted from 1970, times this.
+IDS_PER_DAY = 10**10
 
 
-def plan_next_searches(
-    prices: DataFrame, watch_days: int = WATCH_DAYS, first_id: int = 1
-) -> DataFrame:
-    """The next day's searches for all watched trips still to come, as the extract takes them.
+def plan_next_searches(prices: DataFrame, last_id: int = 0) -> DataFrame:
+    """The next day's searches for all trips still to come, as the extract takes them.
 
-    ``missed_changes`` is how often a trip's lowest fare has probably changed since its last fetch,
-    going by its changes per day so far, or one in two days for a new trip. The trips with the most
-    get the lowest ``search_id``, so a filter on that keeps within any budget of requests.
+    ``missed_changes`` is how often a trip's lowest fare has probably changed in the ``age_days``
+    since its last fetch, going by its changes per day so far, or one in two days for a new trip.
+    The trips with the most come first in ``priority``, so a filter on that keeps within any budget
+    of requests. ``is_sendable`` is false where the extract would refuse an airport's code. Ids are
+    above ``last_id`` and above those planned for any earlier day.
     """
     next_day = F.date_add(latest_fetch_date(priced(prices)), 1)
     previous = F.lag("lowest_price").over(Window.partitionBy(*TRIP).orderBy("fetch_date"))
@@ -34,16 +35,20 @@ def plan_next_searches(
             F.datediff(F.max("fetch_date"), F.min("fetch_date")).alias("watched_days"),
             F.datediff(next_day, F.max("fetch_date")).alias("age_days"),
         )
-        .where(F.col("age_days") <= watch_days)
     )
     missed = (F.col("changes") + 1) * F.col("age_days") / (F.col("watched_days") + 2)
     ranked = trips.withColumns({"missed_changes": missed, "most_missed_first": -missed})
-    return surrogate_ids(ranked, ["most_missed_first", "travel_date", *ROUTE], first_id).select(
-        F.col("id").alias("search_id"),
+    day_start = F.unix_date(next_day).cast("bigint") * IDS_PER_DAY
+    defaulted = [column for _, column, default in PARAMETERS if default is not None]
+    searches = surrogate_ids(ranked, ["most_missed_first", "travel_date", *ROUTE]).select(
+        (F.greatest(day_start, F.lit(last_id)) + F.col("id")).alias("search_id"),
         next_day.cast("timestamp_ntz").alias("requested_at"),
         F.col("origin").alias("from_entity_id"),
         F.col("destination").alias("to_entity_id"),
         F.col("travel_date").cast("string").alias("depart_date"),
+        *[F.lit(None).cast("string").alias(column) for column in defaulted],
+        F.col("id").alias("priority"),
         "age_days",
         "missed_changes",
     )
+    return searches.withColumn("is_sendable", object_key().isNotNull())

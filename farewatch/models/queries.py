@@ -12,7 +12,7 @@ from farewatch.models import (
     next_searches,
     price_drops,
 )
-from farewatch.sources.datasets import read_prices
+from farewatch.sources.datasets import has_table, read_prices, read_table
 
 
 def carrier_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +42,8 @@ def cluster_booking_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_next_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next day's searches, first those whose fares have most likely changed."""
-    return next_searches.plan_next_searches(read_prices(spark, data_dir))
+    last_id = None
+    if has_table(spark, data_dir, "fare_searches"):
+        searches = read_table(spark, data_dir, "fare_searches")
+        [last_id] = searches.selectExpr("max(search_id)").first()
+    return next_searches.plan_next_searches(read_prices(spark, data_dir), last_id or 0)

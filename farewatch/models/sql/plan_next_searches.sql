@@ -13,8 +13,14 @@ trips AS (
     WHERE travel_date >= next_day
     GROUP BY origin, destination, travel_date, next_day
 )
-SELECT row_number() OVER (ORDER BY missed_changes DESC, travel_date, origin, destination) AS search_id,
+SELECT greatest((next_day - DATE '1970-01-01') * 10000000000, (SELECT max(search_id) FROM fare_searches))
+           + priority AS search_id,
        next_day::TIMESTAMP AS requested_at, origin AS from_entity_id, destination AS to_entity_id,
-       travel_date::VARCHAR AS depart_date, age_days, missed_changes
-FROM trips
-WHERE age_days <= 14
+       travel_date::VARCHAR AS depart_date, NULL::VARCHAR AS market, NULL::VARCHAR AS locale,
+       NULL::VARCHAR AS currency, NULL::VARCHAR AS stops, NULL::VARCHAR AS cabin_class,
+       NULL::VARCHAR AS adults, NULL::VARCHAR AS sort_order, priority, age_days, missed_changes,
+       regexp_full_match(origin, '[A-Za-z0-9]+') AND regexp_full_match(destination, '[A-Za-z0-9]+')
+           AS is_sendable
+FROM (SELECT *, row_number() OVER (
+                    ORDER BY missed_changes DESC, travel_date, origin, destination) AS priority
+      FROM trips)

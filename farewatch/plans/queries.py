@@ -5,7 +5,7 @@ The data folder is only read. Every call writes to a new folder below the shared
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewatch.functions.documents import entry_count, itinerary_list, only_text
@@ -15,8 +15,10 @@ from farewatch.plans import daily, extract, load, merge
 from farewatch.plans.summarize import export_offers
 from farewatch.schemas import ANY_JSON, PRICE_VALUES, record, search_result
 from farewatch.session import materialize, new_folder, store
+from farewatch.sources.client import SearchClient
 from farewatch.sources.database import Database, embedded_database
 from farewatch.sources.datasets import (
+    has_table,
     read_landed_files,
     read_snapshot_history,
     read_table,
@@ -24,12 +26,19 @@ from farewatch.sources.datasets import (
 )
 from farewatch.sources.history import read_history
 from farewatch.sources.landing import LandingArea
+from farewatch.sources.nested_history import NestedHistory
 from farewatch.sources.price_table import PriceTable
-from farewatch.sources.service import RecordedService, SearchService
+from farewatch.sources.service import RecordedService, ReplayedService, SearchService
+
+# A replay runs this many times as fast as the live service would allow.
+REPLAY_SPEED = 200
 
 
 def extract_snapshots(
-    spark: SparkSession, data_dir: str, service: SearchService | None = None
+    spark: SparkSession,
+    data_dir: str,
+    service: SearchService | None = None,
+    chunks: extract.Chunks | None = None,
 ) -> DataFrame:
     """Each search's outcome, with the number of itineraries in the object that it landed.
 
@@ -42,12 +51,36 @@ def extract_snapshots(
         service or _recorded_service(spark, data_dir),
         landing,
         f"{folder}/failed_searches",
+        chunks=chunks,
     )
     itineraries = entry_count(itinerary_list("body"))
     stored = landing.objects().select("search_id", itineraries.alias("itineraries"))
     return outcomes.join(stored, "search_id", "left")
 
 
+def fetch_live_searches(
+    spark: SparkSession, data_dir: str, service: SearchService | None = None
+) -> DataFrame:
+    """Each search's outcome through the live client, with its pacing, retries and chunks.
+
+    Unless a live ``service`` is given, the client is answered by a replay of the folder's recorded
+    attempts and their Retry-After headers, so no network is needed.
+    """
+    if service is None:
+        client = SearchClient(
+            url="",
+            first_pause_seconds=SearchClient.first_pause_seconds / REPLAY_SPEED,
+            longest_pause_seconds=4 * SearchClient.first_pause_seconds / REPLAY_SPEED,
+        )
+        recorded = read_table(spark, data_dir, "api_replies").withColumn("retry_after", F.lit(""))
+        if has_table(spark, data_dir, "reply_details"):
+            details = read_table(spark, data_dir, "reply_details")
+            recorded = recorded.drop("retry_after").join(details, "reply_id", "left")
+        rate = ReplayedService.requests_per_second * REPLAY_SPEED
+        service = ReplayedService(client, rate, recorded=recorded)
+    return extract_snapshots(spark, data_dir, service, extract.Chunks())
+
+
 def resume_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each wanted object was kept from the stopped run, fetched now, or failed again."""
     folder = new_folder(spark, "resume-extract")
@@ -67,16 +100,8 @@ def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     merge.merge_snapshots(objects, f"{folder}/history", f"{folder}/skipped_objects")
     fields = record(servedBy=ANY_JSON, data=search_result("flightNumber"))
     documents = read_history(spark, f"{folder}/history", fields)
-    legs = F.flatten(F.array_compact("data.itineraries.legs"))
-    segments = F.flatten(F.array_compact(legs["segments"]))
-    return documents.select(
-        "object_key",
-        "fetch_date",
-        entry_count("data.itineraries").cast("bigint").alias("itineraries"),
-        entry_count(legs).cast("bigint").alias("legs"),
-        entry_count(segments).cast("bigint").alias("segments"),
-        only_text("servedBy").alias("served_by"),
-    )
+    served_by = only_text("servedBy").alias("served_by")
+    return documents.select("object_key", "fetch_date", *_entry_counts(), served_by)
 
 
 def build_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +111,17 @@ def build_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.withColumn("itineraries", entry_count("data.itineraries")).drop("data")
 
 
+def refresh_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the nested history after a refresh from the landed files, with each row's ids."""
+    folder = new_folder(spark, "refresh")
+    history = NestedHistory(spark, f"{folder}/snapshots")
+    history.adopt(read_snapshot_history(spark, data_dir))
+    objects = read_landed_files(spark, data_dir)
+    refreshed = merge.refresh_snapshot_history(objects, history, f"{folder}/skipped_objects")
+    kept = ["object_key", "snapshot_id", "old_id", "fetch_date", "route", "depart_date"]
+    return refreshed.select(*kept, *_entry_counts()).drop("legs")
+
+
 def summarize_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer summary of the history, as exported to CSV."""
     history = read_snapshot_history(spark, data_dir, *SUMMARY_SEGMENT_FIELDS)
@@ -174,7 +210,7 @@ def run_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "fare_searches"),
         _recorded_service(spark, data_dir),
         landing_root=f"{folder}/landing",
-        table_root=f"{folder}/prices",
+        target=f"{folder}/prices",
         run_folder=f"{folder}/run",
     ).run()
     return PriceTable(spark, f"{folder}/prices").read()
@@ -187,6 +223,14 @@ def rebuild_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.rebuild_price_table(read_landed_files(spark, data_dir), table, folder)
 
 
+def _entry_counts() -> list[Column]:
+    """How many itineraries, legs and segments a document's ``data`` lists."""
+    legs = F.flatten(F.array_compact("data.itineraries.legs"))
+    segments = F.flatten(F.array_compact(legs["segments"]))
+    lists = {"itineraries": "data.itineraries", "legs": legs, "segments": segments}
+    return [entry_count(entries).cast("bigint").alias(name) for name, entries in lists.items()]
+
+
 def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(read_table(spark, data_dir, "api_replies"))
 
@@ -194,5 +238,9 @@ def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
 def _price_table(spark: SparkSession, data_dir: str) -> tuple[PriceTable, str]:
     """A new copy of the price history, and a path beside it for rejected offers."""
     folder = new_folder(spark, "load")
-    table = PriceTable.copy_of(spark, table_path(data_dir, "price_history"), f"{folder}/prices")
+    own = PriceTable(spark, f"{data_dir}/prices")
+    source = table_path(data_dir, "price_history")
+    if own.exists:
+        store(own.read(), source := f"{folder}/source")
+    table = PriceTable.copy_of(spark, source, f"{folder}/prices")
     return table, f"{folder}/rejected_offers"

@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewatch.reports import carriers, combinations, overview, shopping, timing, transfers, trends
+from farewatch.reports import (
+    carriers,
+    combinations,
+    overview,
+    shopping,
+    spells,
+    timing,
+    transfers,
+    trends,
+)
 from farewatch.session import materialize
 from farewatch.sources.datasets import read_prices, read_snapshot_history, read_table
 
@@ -151,3 +160,13 @@ def approx_frequent_routings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_route_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of up to 100 rows per route."""
     return overview.sample_route_offers(read_prices(spark, data_dir))
+
+
+def fare_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each route's chance that a quoted price still stands after so many days."""
+    return spells.fare_lifetimes(read_prices(spark, data_dir))
+
+
+def detect_carrier_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a carrier cut the prices of many flights at once."""
+    return spells.detect_carrier_sales(read_prices(spark, data_dir))

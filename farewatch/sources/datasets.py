@@ -1,23 +1,35 @@
 """A data folder: the input tables side by side, each a Parquet file or folder ``<name>.parquet``.
 
-If the jobs keep their landing area and price table in it, as ``landing`` and ``prices``, these
-take the place of ``landed_files`` and ``price_history``.
+If the jobs keep their landing area, nested history and price table in it, as ``landing``,
+``snapshots`` and ``prices``, these take the place of ``landed_files``, ``snapshot_history`` and
+``price_history``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farewatch import schemas
+from farewatch.sources.files import Folder, draft_name
 from farewatch.sources.landing import LandingArea
+from farewatch.sources.nested_history import NestedHistory
 from farewatch.sources.price_table import PriceTable
 
+# A stream that is far behind saves its progress after this many files.
+FILES_PER_BATCH = 1_000
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of that name."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds ``<name>.parquet``."""
+    return Folder(spark, data_dir).holds(f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
@@ -39,18 +51,58 @@ def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_snapshot_history(spark: SparkSession, data_dir: str, *segment_fields: str) -> DataFrame:
     """The nested history, with all segment fields or only those named."""
+    history = NestedHistory(spark, f"{data_dir}/snapshots", *segment_fields)
+    if history.exists:
+        return history.read().drop("object_key")
     schema = schemas.snapshot_history(*segment_fields)
     return spark.read.schema(schema).parquet(table_path(data_dir, "snapshot_history"))
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One of the input tables as a stream of its files, those there now and those to come."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    # By default Spark would skip a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not has_table(spark, data_dir, name):
+        raise FileNotFoundError(table_path(data_dir, name))
     # A stream's plain path must be a folder; a pattern may also match a single file.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+    return _stream(spark, f"{data_dir.rstrip('/')}/{{{name}.parquet}}", name, files_per_batch)
+
+
+def stream_arrivals(spark: SparkSession, data_dir: str, name: str, feed: str) -> DataFrame:
+    """:func:`stream_table`, or the rows that the jobs have added to their own table by now.
+
+    Such a table also holds unfinished and replaced files, so its new rows are copied to ``feed``,
+    a folder of the stream's own, and streamed from there. A stream only ever gains rows: it sees
+    those of a corrected fetch date, but not that others were withdrawn.
+    """
+    own_tables = {
+        "landed_files": (LandingArea(spark, f"{data_dir}/landing"), read_landed_files),
+        "snapshot_history": (NestedHistory(spark, f"{data_dir}/snapshots"), read_snapshot_history),
+        "price_history": (PriceTable(spark, f"{data_dir}/prices"), read_prices),
+    }
+    table, read = own_tables[name]
+    if not table.exists:
+        return stream_table(spark, data_dir, name)
+    rising = "modified_at" if name == "landed_files" else table.id_column
+    _extend_feed(read(spark, data_dir), rising, feed)
+    return _stream(spark, f"{feed}/[0-9]*", name, FILES_PER_BATCH)
+
+
+def _extend_feed(rows: DataFrame, rising: str, feed: str) -> None:
+    """Add the rows beyond the feed's last part, by a column that rises, as its next part."""
+    spark = rows.sparkSession
+    folder = Folder(spark, feed)
+    if last := folder.last_name("[0-9]*"):
+        passed = spark.read.schema(rows.schema).parquet(f"{feed}/{last}")
+        [reached] = passed.agg(F.max(rising).cast("string")).first()
+        rows = rows.where(F.col(rising) > F.lit(reached).cast(rows.schema[rising].dataType))
+    if not rows.isEmpty():
+        draft = draft_name()
+        rows.write.parquet(f"{feed}/{draft}")
+        folder.adopt(draft, f"{int(last or 0) + 1:010d}")
+
+
+def _stream(spark: SparkSession, pattern: str, name: str, files_per_batch: int) -> DataFrame:
+    # By default Spark would skip a file that is a week older than the newest it has seen.
+    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(schemas.TABLES[name]).options(**options).parquet(pattern)

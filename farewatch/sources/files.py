@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def draft_name() -> str:
@@ -13,6 +13,14 @@ def draft_name() -> str:
     return f"_draft-{uuid.uuid4().hex}"
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark has listed for a scan. The list stays in the JVM."""
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, text).toDF(), spark).toDF("uri")
+
+
 class Folder:
     """A folder on any Hadoop file system, reached with the session's credentials."""
 

@@ -6,20 +6,22 @@ one file apiece. A folder with a file per key, as other uploaders leave it, can
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewatch.functions.documents import on_one_line
 from farewatch.functions.times import utc_clock
 from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, LANDED_FILES, TEXT, record
-from farewatch.sources.files import Folder
+from farewatch.sources.files import Folder, listed_files
 from farewatch.sources.table import Table, distinct_dates
 
 LANDED_ANSWERS = record(
     object_key=TEXT, modified_at=CLOCK_TIME, body=TEXT, fetch_date=DATE, search_id=BIGINT
 )
+_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
 
 
 class LandingArea:
@@ -43,10 +45,11 @@ class LandingArea:
         found = self._table.read_periods(folder).where(F.col("object_key") == object_key).first()
         return found.body if found else None
 
-    def store(self, answers: DataFrame) -> None:
+    def store(self, answers: DataFrame, keys: DataFrame | None = None) -> None:
         """Store one ``body`` per ``object_key``, replacing only objects with the same keys.
 
-        A fetch date is rewritten only if one of its objects is replaced.
+        A fetch date is rewritten only if one of its objects is replaced. To find those, ``keys``
+        may give the answers' keys and fetch dates from a cheaper source.
         """
         new = answers.select(
             "object_key",
@@ -55,10 +58,10 @@ class LandingArea:
             "fetch_date",
             "search_id",
         )
-        keys = answers.select("object_key")
+        keys = (answers if keys is None else keys).select("object_key", "fetch_date")
         revised_dates = []
         if self._table.folders:
-            stored = self.objects(distinct_dates(answers, "fetch_date"))
+            stored = self.objects(distinct_dates(keys, "fetch_date"))
             revised_dates = distinct_dates(stored.join(keys, "object_key", "semi"), "fetch_date")
         kept = self.objects(revised_dates).join(keys, "object_key", "anti")
         self._table.replace(new.unionByName(kept), revised_dates)
@@ -67,15 +70,26 @@ class LandingArea:
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """The files below ``root`` as landed objects, keyed by their paths from there.
 
-    Spark's file sources pass over files of zero bytes and names that start with ``_`` or ``.``.
+    Spark lists the folder in tasks but never scans a file of zero bytes. So those are taken from
+    its listing, with an empty body and, as their time is not listed, the start of 1970. Names that
+    start with ``_`` or ``.`` are hidden.
     """
     files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
-    prefix = Folder(spark, root).uri().rstrip("/") + "/"
-    return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("object_key"),
+    prefix = re.sub(_SCHEME_AND_HOST, "", Folder(spark, root).uri()).rstrip("/") + "/"
+
+    def key(path: Column) -> Column:
+        inner_path = F.regexp_replace(path, _SCHEME_AND_HOST, "")
+        return F.substr(inner_path, F.lit(len(prefix) + 1)).alias("object_key")
+
+    scanned = files.select(
+        key(F.col("path")),
         utc_clock("modificationTime").alias("modified_at"),
         F.col("content").cast("string").alias("body"),
     )
+    # In the listing's URIs a plus sign is itself, and no space.
+    listed = listed_files(files).select(key(F.url_decode(F.regexp_replace("uri", r"\+", "%2B"))))
+    empty = listed.join(scanned.select("object_key"), "object_key", "anti")
+    return scanned.union(empty.selectExpr("object_key", "TIMESTAMP_NTZ '1970-01-01'", "''"))
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:

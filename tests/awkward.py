@@ -87,7 +87,7 @@ ODD_BODIES = [
 
 
 def tables(seed: int = 0) -> dict[str, list[dict]]:
-    """All seven input tables."""
+    """The input tables."""
     draw = _Draw(seed)
     searches = [draw.search(number) for number in range(60)]
     replies = [draw.reply(number, draw.choice(searches)) for number in range(150)]

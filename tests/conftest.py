@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
+from farewatch.cli import data_folder_queries
 from farewatch.session import build_session
 from tests import awkward
 from tests.support import data_folder, write_tables
@@ -59,3 +62,17 @@ def configured(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def worked(spark, tmp_path):
+    """A function that holds some columns of a query against rows worked out by hand."""
+
+    def rounded(rows):
+        return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows)
+
+    def check(name, columns, expected, **tables):
+        result = data_folder_queries()[name](spark, write_tables(tmp_path, **tables))
+        assert rounded(result.select(*columns.split()).collect()) == rounded(expected)
+
+    return check

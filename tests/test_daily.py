@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 from datetime import datetime
 
@@ -9,12 +10,14 @@ import pytest
 
 from farewatch import cli
 from farewatch.plans import daily
-from farewatch.schemas import FARE_SEARCHES, PRICE_VALUES
+from farewatch.schemas import PRICE_VALUES
 from farewatch.sources.database import embedded_database
+from farewatch.sources.datasets import read_snapshot_history
 from farewatch.sources.journal import Journal
+from farewatch.sources.landing import LandingArea
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.service import RecordedService
-from tests.builders import document, itinerary, leg, reply, search
+from tests.builders import day, document, itinerary, leg, reply, search, segment
 from tests.support import frame, tuples, write_tables
 
 SEARCHES = [search(1), search(2, depart_date="soon")]
@@ -50,7 +53,7 @@ def test_a_run_continues_with_its_first_unfinished_stage(spark, run, monkeypatch
         run.run()
     assert replace(run, service=stop).run() == ["summarize", "load"]
     assert run.run() == []
-    assert loaded_offers(spark, run.table_root) == LOADED
+    assert loaded_offers(spark, run.target) == LOADED
     for report in ("failed_searches", "rejected_offers"):
         assert spark.read.parquet(f"{run.run_folder}/{report}").count() == 1
 
@@ -67,7 +70,7 @@ def test_a_stop_right_after_the_load_loads_nothing_twice(spark, run, monkeypatch
         patch.setattr(Journal, "write", stop_at_the_end)
         run.run()
     assert run.run() == ["load"]
-    assert loaded_offers(spark, run.table_root) == LOADED
+    assert loaded_offers(spark, run.target) == LOADED
 
 
 def test_single_stages_run_in_order_and_reopen_those_after_them(run):
@@ -84,7 +87,7 @@ def test_the_next_day_merges_and_loads_only_its_own_snapshots(spark, tmp_path, r
     searches = frame(spark, "fare_searches", [search(3, requested_at=datetime(2024, 3, 2, 6))])
     replace(run, searches=searches, run_folder=str(tmp_path / "next")).run()
     assert spark.read.text(str(tmp_path / "next" / "history")).count() == 1
-    assert loaded_offers(spark, run.table_root) == LOADED * 2
+    assert loaded_offers(spark, run.target) == LOADED * 2
 
 
 def test_the_commands_chain_to_the_same_table(spark, tmp_path, monkeypatch, capsys, caplog):
@@ -109,7 +112,8 @@ def test_the_commands_chain_to_the_same_table(spark, tmp_path, monkeypatch, caps
     monkeypatch.setenv("DATABASE_USER", "app")
     with embedded_database(spark) as database:
         login = f"--url {database.url} --property user=DATABASE_USER"
-        command(f"publish --offers @export {login} --rejects @rejects")
+        for _ in range(2):
+            command(f"publish --offers @export {login} --rejects @rejects --skip-loaded")
         expected = tuples(PriceTable(spark, str(tmp_path / "daily")).read(), *PRICE_VALUES)
         assert tuples(database.read(spark), *PRICE_VALUES) == expected
 
@@ -133,14 +137,103 @@ def test_queries_read_the_tables_that_the_jobs_keep(spark, tmp_path, run):
     assert found("filter_offers", "route", "stops") == [("AAA-ZZZ", n) for n in (0, 1, 1)]
 
 
-def test_the_planned_searches_start_the_next_day(spark, tmp_path, run):
+@pytest.fixture(params=["folder", "database"])
+def target(request, spark, run):
+    """Where a run loads to, and a function that reads it."""
+    if request.param == "folder":
+        yield run.target, lambda: PriceTable(spark, run.target).read()
+    else:
+        with embedded_database(spark) as database:
+            yield database, lambda: database.read(spark)
+
+
+def test_a_rerun_on_the_same_day_corrects_that_day_alone(spark, tmp_path, run, target):
+    place, stored = target
+
+    def offers_after(number, answer, **columns):
+        searches = frame(spark, "fare_searches", [search(number, **columns)])
+        service = RecordedService(frame(spark, "api_replies", [reply(number, number, answer)]))
+        folder = str(tmp_path / uuid.uuid4().hex)
+        replace(run, searches=searches, service=service, target=place, run_folder=folder).run()
+        that_day = stored().where("fetch_date = '2024-03-01'")
+        return tuples(that_day, "price", "destination", "layover")
+
+    offers_after(1, ANSWER, requested_at=datetime(2024, 2, 29, 6))
+    day_before = tuples(stored())
+    assert offers_after(2, document(itinerary(price="1,000"))) == [(1000, "ZZZ", None)]
+    dearer = document(itinerary(price="2,000"))
+    assert offers_after(3, dearer) == [(2000, "ZZZ", None)]
+    with_ids = tuples(stored())
+    offers_after(3, dearer)
+    assert tuples(stored()) == with_ids
+
+    other_route = document(itinerary(leg("AAA YYY"), price="2,000"))
+    assert offers_after(4, other_route, to_entity_id="YYY") == [(2000, "YYY", "ZZZ")]
+    offers_after(5, document(), to_entity_id="YYY")
+    assert offers_after(6, document(itinerary(price="n/a"))) == []
+    assert tuples(stored()) == day_before
+
+
+def test_a_line_break_in_a_name_loads_alike_in_a_run_and_from_its_export(spark, tmp_path, run):
+    name = "Aurora\r\nAir ␛n"
+    answer = document(itinerary(leg(segments=[segment("AAA", "ZZZ", seller=name)])))
+    replace(run, service=RecordedService(frame(spark, "api_replies", [reply(1, 1, answer)]))).run()
+    places = ["--table", str(tmp_path / "again"), "--rejects", str(tmp_path / "rejects")]
+    cli.main(["load", "--offers", f"{run.run_folder}/export", *places])
+    for root in (run.target, str(tmp_path / "again")):
+        assert tuples(PriceTable(spark, root).read(), "marketing_carrier") == [(name,)]
+
+
+def test_two_days_feed_the_history_the_streams_and_the_next_searches(spark, tmp_path, run):
+    data, queries = str(tmp_path), cli.data_folder_queries()
+
+    def after_the_run():
+        places = ["--history", f"{data}/snapshots", "--skipped", f"{data}/skipped"]
+        cli.main(["refresh-history", "--landing", run.landing_root, *places])
+        fares = queries["stream_latest_fares"](spark, data, f"{data}/latest")
+        merged = queries["stream_merge_snapshots"](spark, data, f"{data}/merged")
+        ids = tuples(read_snapshot_history(spark, data), "fetch_date", "snapshot_id")
+        return ids, tuples(fares, "price", "previous_price"), merged.count()
+
     run.run()
-    planned = str(tmp_path / "searches.parquet")
-    cli.main(["query", "plan_next_searches", "--data", str(tmp_path), "--output", planned])
-    searches = spark.read.schema(FARE_SEARCHES).parquet(planned)
-    replace(run, searches=searches, run_folder=str(tmp_path / "next")).run()
-    fetch_dates = PriceTable(spark, run.table_root).fetch_dates
-    assert fetch_dates == {"2024-03-01", "2024-03-02"}
+    assert after_the_run() == ([(day(0), 1)], [(1000, None)], 1)
+
+    planned = queries["plan_next_searches"](spark, data)
+    [next_search] = planned.collect()
+    assert next_search.is_sendable and next_search.search_id > max(s["search_id"] for s in SEARCHES)
+    replies = [*REPLIES, reply(9, next_search.search_id, document(itinerary(price="900")))]
+    service = RecordedService(frame(spark, "api_replies", replies))
+    replace(run, searches=planned, service=service, run_folder=f"{data}/next").run()
+    assert after_the_run() == ([(day(0), 1), (day(1), 2)], [(900, 1000)], 2)
+    assert queries["plan_next_searches"](spark, data).first().search_id > next_search.search_id
+    assert queries["dedupe_price_history"](spark, data).count() == 2
+
+
+def test_a_stream_without_its_source_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="price_history"):
+        cli.data_folder_queries()["stream_latest_fares"](spark, str(tmp_path))
+
+
+def test_a_stopped_extract_keeps_its_finished_chunks(spark, run):
+    searches = [search(n, to_entity_id=f"T{n % 6}") for n in range(12)]
+    recorded = RecordedService(frame(spark, "api_replies", [reply(n, n, "{}") for n in range(12)]))
+    asked = []
+
+    def service(requests):
+        asked.append({row.search_id for row in requests.collect()})
+        if len(asked) == 2:
+            raise InterruptedError
+        return recorded(requests)
+
+    run = replace(run, searches=frame(spark, "fare_searches", searches), service=service)
+    run = replace(run, chunk_searches=4)
+    with pytest.raises(InterruptedError):
+        run.run(only="extract")
+    assert LandingArea(spark, run.landing_root).objects().count() == len(asked[0]) // 2 > 0
+    run.run(only="extract")
+    assert sorted([*asked[0], *asked[2], *asked[3]]) == list(range(12))
+    landed = tuples(LandingArea(spark, run.landing_root).objects(), "search_id")
+    assert sorted(landed) == [(n,) for n in range(6, 12)]
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

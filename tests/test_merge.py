@@ -7,16 +7,23 @@ from datetime import datetime
 
 import pytest
 
-from farewatch.audits.landing import unusable_objects
+from farewatch.audits.landing import report_empty_snapshots, unusable_objects
 from farewatch.operators.offers import SUMMARY_FIELDS, summarize_offers
 from farewatch.operators.snapshots import readable_snapshots
-from farewatch.plans.merge import build_snapshot_history, merge_new_snapshots, merge_snapshots
+from farewatch.plans.merge import (
+    build_snapshot_history,
+    merge_new_snapshots,
+    merge_snapshots,
+    refresh_snapshot_history,
+)
 from farewatch.sources.datasets import read_landed_files
 from farewatch.sources.history import read_history, scan_json
+from farewatch.sources.journal import Journal
 from farewatch.sources.landing import read_landing
+from farewatch.sources.nested_history import NestedHistory
 from farewatch.sources.snapshot_store import SnapshotStore
 from farewatch.sources.table import Table
-from tests.builders import day, document, itinerary, landed
+from tests.builders import day, document, itinerary, landed, snapshot
 from tests.support import frame, tuples
 
 OBJECTS = [
@@ -63,6 +70,53 @@ def test_a_folder_of_files_reads_like_a_table_of_objects(spark, tmp_path):
     assert tuples(read_landing(spark, str(root)), "object_key", "body") == expected
 
 
+def test_files_of_zero_bytes_are_reported_and_the_folder_is_left_alone(spark, tmp_path):
+    root = tmp_path / "a+b c%20"
+    bodies = {"01/a+ é.json": "", "01/b.json": " \n", "01/c.json": "{}", "01/d.json": "{"}
+    bodies |= {"02/a.json": "", "02/b.tmp": ""}
+    for name, body in bodies.items():
+        (root / f"2024-03-{name}").parent.mkdir(parents=True, exist_ok=True)
+        (root / f"2024-03-{name}").write_text(body)
+    before = sorted(root.rglob("*"))
+    objects = read_landing(spark, str(root))
+
+    merge_snapshots(objects, str(tmp_path / "history"), str(tmp_path / "skipped"))
+    skipped = spark.read.parquet(str(tmp_path / "skipped")).where("fault = 'empty'")
+    empty = ["01/a+ é.json", "01/b.json", "02/a.json"]
+    assert tuples(skipped, "object_key") == [(f"2024-03-{name}",) for name in empty]
+    assert tuples(report_empty_snapshots(objects, str(tmp_path / "report"))) == [
+        (day(0), 4, 1, 1, 1, 1, False),
+        (day(1), 1, 1, 0, 0, 0, True),
+    ]
+    assert spark.read.parquet(str(tmp_path / "report")).count() == 4
+    assert sorted(root.rglob("*")) == before
+
+
+def test_a_refresh_keeps_ids_never_reuses_one_and_can_stop(spark, tmp_path, monkeypatch):
+    def opened():
+        return NestedHistory(spark, str(tmp_path / "history"))
+
+    def refreshed(*names):
+        rows = [landed(f"2024-03-01/{name}.json", document(message=name)) for name in names]
+        objects = frame(spark, "landed_files", [*rows, landed("2024-03-01/cut.json", "{")])
+        refresh_snapshot_history(objects, opened(), str(tmp_path / "skipped"))
+        return tuples(opened().read(), "message", "snapshot_id")
+
+    known = {"route": "AAA-ZZZ", "depart_date": day(31)}
+    old = [snapshot(7, **known), snapshot(5, **known), snapshot(9)]
+    opened().adopt(frame(spark, "snapshot_history", old))
+    assert refreshed("2024-04-01", "b") == [("2024-04-01", 5), ("b", 10)]
+    assert refreshed("a", "b") == refreshed("a", "b") == [("a", 11), ("b", 10)]
+
+    def stop(journal, entry):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Journal, "write", stop)
+        refreshed("c")
+    assert tuples(opened().read(), "message") == [("a",), ("b",)]
+
+
 def test_an_empty_landing_folder_gives_an_empty_history(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     objects = read_landing(spark, str(tmp_path / "landing"))
