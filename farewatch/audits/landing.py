@@ -2,35 +2,28 @@
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.functions.documents import ITINERARY_LIST, only_text
 from farewatch.functions.keys import has_snapshot_name, key_folder
 from farewatch.functions.times import date_of, parse_date
+from farewatch.operators.frames import union_by_name
 from farewatch.operators.snapshots import inspect_objects, readable_snapshots
-from farewatch.schemas import ANY_JSON, BIGINT, DATE, TEXT, record
-from farewatch.session import materialize
+from farewatch.schemas import ANY_JSON, record
+from farewatch.session import materialize, materialize_measured, setting
 from farewatch.sources.set_aside import add_report
 
-# Executors receive this module's code with their tasks and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _SNAPSHOT_STATES = ("zero_byte", "blank", "readable", "unreadable")
+# A search document is nine levels deep, so one pass usually reaches every value.
+_LEVELS_PER_PASS = 10
+# Spark's names for JSON's types. All its other names are for numbers.
 _JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
 }
 
 
@@ -93,55 +86,66 @@ def report_empty_snapshots(objects: DataFrame, report_path: str) -> DataFrame:
 def infer_snapshot_schema(objects: DataFrame) -> DataFrame:
     """Every field path and JSON type in the snapshots, with how often and when it was seen.
 
-    A field that changed type has a row for each. The walk to unknown depth runs in Python, which
-    hands back one count per path, type and fetch date for a whole batch of documents.
+    A field that changed type has a row for each. Documents are opened level by level in the JVM.
+    A pass stores one count per document, path and type, and whatever lies deeper for the next.
     """
-    schema = record(
-        fetch_date=DATE, field_path=TEXT, json_type=TEXT, occurrences=BIGINT, documents=BIGINT
+    values = readable_snapshots(objects).select(
+        "object_key",
+        "fetch_date",
+        F.lit(None).cast("string").alias("field_path"),
+        F.col("body").alias("deeper"),
     )
-    bodies = readable_snapshots(objects).select("fetch_date", "body")
-    counts = bodies.mapInPandas(_count_fields, schema)
-    return counts.groupBy("field_path", "json_type").agg(
+    passes = []
+    # Of a name that an object has twice, the last value counts.
+    with setting(objects.sparkSession, "spark.sql.variant.allowDuplicateKeys", "true"):
+        while True:
+            counts, seen = materialize_measured(_walk(values), "fields", left=F.count("deeper"))
+            passes.append(counts.dropna(subset=["field_path", "json_type"]))
+            if not seen.get("left"):
+                break
+            unopened = counts.dropna(subset="deeper")
+            values = unopened.select("*", F.explode(F.sequence(F.lit(1), "occurrences")))
+    by_field = union_by_name(passes).groupBy("field_path", "json_type")
+    return by_field.agg(
         F.sum("occurrences").alias("occurrences"),
-        F.sum("documents").alias("documents"),
+        F.count_distinct("object_key").alias("documents"),
         F.min("fetch_date").alias("first_seen"),
         F.max("fetch_date").alias("last_seen"),
     )
 
 
-def _count_fields(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Only a number's type matters here, and Python refuses integers of thousands of digits.
-    decoder = json.JSONDecoder(parse_int=float)
-    for batch in batches:
-        occurrences, documents = Counter(), Counter()
-        for fetch_date, body in zip(batch["fetch_date"], batch["body"], strict=True):
-            for (path, json_type), count in _values_by_path(decoder.decode(body)).items():
-                occurrences[fetch_date, path, json_type] += count
-                documents[fetch_date, path, json_type] += 1
-        # JSON can escape half of a surrogate pair, which no text column can hold.
-        rows = [
-            (date, path.encode(errors="replace").decode(), kind, count, documents[date, path, kind])
-            for (date, path, kind), count in occurrences.items()
-        ]
-        if rows:
-            yield pd.DataFrame(rows)
-
-
-def _values_by_path(document: dict) -> Counter:
-    counts = Counter()
-    pending = [(name, [value]) for name, value in document.items()]
-    while pending:
-        path, values = pending.pop()
-        fields, entries = defaultdict(list), []
-        for value in values:
-            if type(value) is dict:
-                for name, child in value.items():
-                    fields[name].append(child)
-            elif type(value) is list:
-                entries += value
-        for kind, count in Counter(map(type, values)).items():
-            counts[path, _JSON_TYPES[kind]] += count
-        pending += [(f"{path}.{name}", children) for name, children in fields.items()]
-        if entries:
-            pending.append((f"{path}[]", entries))
-    return counts
+def _walk(values: DataFrame) -> DataFrame:
+    """Count the values in the JSON texts ``deeper``; those still unopened come back as such.
+
+    A value is replaced by those inside it, and the first of these carries it on in a ``trail``.
+    """
+
+    def entry(json_type: Column, deeper: Column) -> Column:
+        return F.struct("field_path", json_type.alias("json_type"), deeper.alias("deeper"))
+
+    origin, nothing = ["object_key", "fetch_date"], F.lit(None).cast("string")
+    path, position, key = F.col("field_path"), F.col("pos"), F.col("key")
+    container = F.when(key.isNull(), "array").otherwise("object")
+    opened = entry(F.when(position.isNull(), _childless_type()).otherwise(container), nothing)
+    trail = (
+        F.when(F.isnull("node"), F.col("trail"))
+        .when(position > 0, F.array())
+        .otherwise(F.concat("trail", F.array(opened)))
+    )
+    inner_path = F.when(key.isNull(), F.concat(path, F.lit("[]"))).otherwise(
+        F.concat_ws(".", path, key)
+    )
+    nodes = values.withColumns({"node": F.parse_json("deeper"), "trail": F.array()})
+    step = [inner_path.alias("field_path"), F.col("value").alias("node"), trail.alias("trail")]
+    for _ in range(_LEVELS_PER_PASS):
+        inside = values.sparkSession.tvf.variant_explode_outer(F.col("node").outer())
+        nodes = nodes.lateralJoin(inside).select(*origin, *step)
+    unopened = F.when(F.isnotnull("node"), F.array(entry(nothing, F.to_json("node"))))
+    found = nodes.select(*origin, F.inline(F.concat("trail", F.coalesce(unopened, F.array()))))
+    return found.groupBy(*found.columns).agg(F.count("*").alias("occurrences"))
+
+
+def _childless_type() -> Column:
+    names = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
+    kind = F.substring_index(F.schema_of_variant("node"), "<", 1)
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from farewatch import session
 from farewatch.cli import data_folder_queries
 from farewatch.operators import ordering
 from farewatch.operators.frames import join_on
@@ -65,6 +66,31 @@ def test_series_read_only_fares_and_few_columns(spark, awkward_dir, configured,
     assert shuffles(result) == 2
 
 
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the intermediate tables that jobs store during the test."""
+    plans, store = [], session.store
+
+    def watched(rows, path):
+        plans.append(plan_of(rows))
+        return store(rows, path)
+
+    monkeypatch.setattr(session, "store", watched)
+    return plans
+
+
+def test_the_schema_is_inferred_in_the_jvm(spark, awkward_dir, stored_plans):
+    final_plan = plan_of(QUERIES["infer_snapshot_schema"](spark, awkward_dir))
+    assert stored_plans and not re.search("Python|Pandas|Arrow", f"{stored_plans} {final_plan}")
+
+
+def test_a_timetable_is_only_ever_sorted_by_day(spark, awkward_dir, configured, stored_plans):
+    configured({"spark.sql.maxMetadataStringLength": "1000"})
+    QUERIES["earliest_arrivals"](spark, awkward_dir)
+    windows = re.findall(r"windowspecdefinition\(([^()]*)", str(stored_plans))
+    assert windows and all("day#" in window for window in windows)
+
+
 def test_the_summary_scans_once_and_stays_in_the_jvm(spark, awkward_dir):
     summary = summarize_offers(read_snapshot_history(spark, awkward_dir, *SUMMARY_SEGMENT_FIELDS))
     assert plan_of(summary).count("FileScan") == 1 and "Python" not in plan_of(summary)
