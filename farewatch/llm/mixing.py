@@ -6,8 +6,10 @@ hypergeometric tree splits these quotas among the output shards. Each shard take
 the source's permuted blocks, so no block is drawn twice, and shuffles what it got.
 
 Planning reads only sizes. A document then finds its shards from its source's one row of the plan,
-so texts are shuffled once, by shard and never by source. The plan's rows pass through one task:
-sources are meant to be the thousands of parts that a mixture names, each of any size.
+which Spark broadcasts while its stored size allows, so texts are shuffled once. With a larger plan
+they are first joined by source, and a large source is split like any skewed key. The plan's rows
+pass through one task: sources are meant to be the thousands of parts that a mixture names, each of
+any size.
 """
 
 from __future__ import annotations
