@@ -19,11 +19,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams and iterations repeat their plans. With the default of 100, code is compiled anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
-    # Streams remember without a time limit, so their state must be free to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
