@@ -116,6 +116,13 @@ def test_the_commands_chain_to_the_same_table(spark, tmp_path, monkeypatch, caps
             command(f"publish --offers @export {login} --rejects @rejects --skip-loaded")
         expected = tuples(PriceTable(spark, str(tmp_path / "daily")).read(), *PRICE_VALUES)
         assert tuples(database.read(spark), *PRICE_VALUES) == expected
+        published = tuples(database.read(spark))
+        command(f"daily {inputs} --landing @landing --database {database.url} --run-folder @again")
+        assert tuples(database.read(spark)) == published
+
+    capsys.readouterr()
+    command("check-landing --landing @landing --report @bad")
+    assert "|2024-03-01|1 " in capsys.readouterr().out
 
     command("dedupe --table @stepwise")
     assert loaded_offers(spark, tmp_path / "stepwise") == LOADED[:1]
