@@ -90,8 +90,8 @@ def train_toxicity_model(
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. At most ``labelled_rows`` labelled documents
     are used, chosen by a hash of their id. Other labels, null ids and ids without a document are
-    ignored, and a document labelled both ways is toxic. Without examples of both kinds there are
-    no markers, and every text scores close to 0.
+    ignored, a repeated row counts once, and a document labelled both ways is toxic. Without
+    examples of both kinds there are no markers, and every text scores close to 0.
     """
     letters = train_letter_model(docs)
     sample = (
@@ -104,7 +104,8 @@ def train_toxicity_model(
     )
     examples = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     restored = restored_text(F.col("text"), letters).alias("text")
-    examples = materialize(examples.select("is_toxic", restored), "toxicity-examples")
+    lot = F.xxhash64("doc_id", "text").alias("lot")
+    examples = materialize(examples.select(lot, "is_toxic", restored), "toxicity-examples")
     words, seen = materialize_measured(
         _word_uses(examples), "word-uses", toxic=F.sum("toxic"), clean=F.sum("clean")
     )
@@ -182,8 +183,8 @@ def _fit_weights(examples: DataFrame, markers: dict[str, float], rows: int) -> t
         return lambda texts: list(map(finder.features, texts))
 
     features = map_texts(prepare, "array<double>", F.col("text")).alias("features")
-    table = examples.select(features, "is_toxic").orderBy("features", "is_toxic").limit(rows)
-    found, is_toxic = (np.array(column) for column in zip(*table.collect(), strict=True))
+    table = examples.select(features, "is_toxic", "lot").distinct().orderBy("lot").limit(rows)
+    found, is_toxic, _ = (np.array(column) for column in zip(*table.collect(), strict=True))
     weights = np.zeros(found.shape[1])
     for _ in range(_NEWTON_STEPS):
         chance = _logistic(found @ weights)

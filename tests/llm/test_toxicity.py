@@ -68,6 +68,14 @@ def test_odd_rows_are_scored_and_kept_unchanged(spark, model):
     assert len(scores) == 1 and 0 <= scores[0][0] < 0.1
 
 
+def test_a_repeated_row_does_not_crowd_the_toxic_ones_out_of_the_sample(spark):
+    docs = documents(spark, [*ROWS, *[ROWS[1]] * len(ROWS)])
+    labels = spark.createDataFrame(list(TOXIC.items()), LABELS)
+    scorer = train_toxicity_model(docs, labels, labelled_rows=len(ROWS)).scorer()
+    toxic, clean = scorer([insulting("new", 50), prose("new", 50)])
+    assert toxic >= THRESHOLD > clean
+
+
 def test_the_letter_model_counts_every_text_however_they_are_split(spark):
     docs = documents(spark, [*ROWS[:30], *enumerate(ODD_TEXTS)])
     whole = train_letter_model(docs.coalesce(1))
