@@ -23,6 +23,7 @@ from farewatch.llm.texts import map_texts
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 _REMEMBERED_PIECES = 500_000
 _LONGEST_REMEMBERED_PIECE = 64
+_CODE_POINTS = 0x110000
 # A word with the white space before it. Unicode does not count U+001C to U+001F as white space.
 _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 _PROBE = "It's  a test.\n\nOf 12 pieces,\tand é \n more!\n"
@@ -55,6 +56,16 @@ class MergeTable:
         pair_keys = np.append(ids[:, 0] * self._symbols + ids[:, 1], self._symbols**2)
         self._ranks = np.argsort(pair_keys)
         self._pair_keys, self._merged = pair_keys[self._ranks], ids[:, 2]
+        self._joins = np.unique([ord(a[-1]) * _CODE_POINTS + ord(b[0]) for a, b in pairs])
+
+    def seams(self, letters: np.ndarray) -> np.ndarray:
+        """The places of the code points that no merge ever joins to the one after them.
+
+        Both sides of a seam merge independently. Cutting there keeps an endless word from taking a
+        step over its whole length for every rank that occurs in it.
+        """
+        neighbours = letters[:-1].astype(np.int64) * _CODE_POINTS + letters[1:]
+        return np.flatnonzero(~np.isin(neighbours, self._joins))
 
     def surviving(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """How many symbols are left of each non-empty sequence once no pair can merge."""
@@ -133,7 +144,9 @@ class TokenCounter:
         letters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
         symbols, last = self._inner_id[letters], np.cumsum(lengths) - 1
         symbols[last] = self._last_id[letters[last]]
-        np.add.at(counts, np.array(owners, np.int64), self._merges.surviving(symbols, lengths))
+        ends = np.union1d(last, self._merges.seams(letters))
+        surviving = self._merges.surviving(symbols, np.diff(ends, prepend=-1))
+        np.add.at(counts, np.array(owners, np.int64)[np.searchsorted(last, ends)], surviving)
         return counts.tolist()
 
     def _cut(self, text: str) -> list[str]:

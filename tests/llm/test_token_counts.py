@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import random
 from functools import cache
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -55,6 +57,18 @@ def test_overlapping_pairs_merge_from_the_left_and_never_across_sequences():
     assert table.surviving(symbols, lengths).tolist() == [2, 1, 1, 3, 2, 1]
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_an_endless_word_is_cut_at_seams_and_still_counts_as_in_the_library(name):
+    counter, expected = counters(name)
+    word = "".join(random.Random(0).choices(ascii_lowercase, k=200_000))
+    assert counter.count([word]) == [expected(word)]
+
+
+def test_seams_lie_between_letters_that_no_merge_joins():
+    table = MergeTable({"a": 0, "b": 1, "c": 2, "ab": 3, "abc": 4}, ["a b", "ab c"])
+    assert table.seams(np.array(list(map(ord, "abcabba")))).tolist() == [2, 4, 5]
+
+
 def test_tokenizers_that_would_be_miscounted_are_refused():
     config = json.loads(definition(FILES[1]))
     with pytest.raises(ValueError, match="dropout"):
