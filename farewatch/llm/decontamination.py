@@ -9,6 +9,7 @@ patterns, and is never shuffled.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import ahocorasick
@@ -69,26 +70,30 @@ class PassageFinder:
     """One automaton over the windows of some benchmark texts."""
 
     def __init__(self, items: Sequence[tuple[str, str]], window_words: int):
-        self._automaton = ahocorasick.Automaton()
+        self._automaton, owners = ahocorasick.Automaton(), defaultdict(set)
         for item_id, text in items:
             words = _words(text)
             width = min(window_words, len(words))
             for first in range(len(words) - width + 1 if words else 0):
-                pattern = _spaced(words[first : first + width])
-                _, owners = self._automaton.get(pattern, (width, frozenset()))
-                self._automaton.add_word(pattern, (width, owners | {item_id}))
+                owners[_spaced(words[first : first + width]), width].add(item_id)
+        # Windows of the same items share one set, so that a scan tells a repeat by identity.
+        shared = {}
+        for (pattern, width), item_ids in owners.items():
+            item_ids = frozenset(item_ids)
+            self._automaton.add_word(pattern, (width, shared.setdefault(item_ids, item_ids)))
         self._automaton.make_automaton()
 
     def scan(self, text: str, earlier: dict | None = None) -> dict:
         """The findings in one text, merged with ``earlier`` ones from other benchmark texts."""
         words = _words(text)
         hit = bytearray(len(words))
-        item_ids = set(earlier["item_ids"] if earlier else ())
+        met = {frozenset(earlier["item_ids"] if earlier else ())}
         for span in earlier["spans"] if earlier else ():
             hit[span["first_word"] : span["first_word"] + span["words"]] = b"\x01" * span["words"]
         for end, width, owners in self._occurrences(_spaced(words)):
             hit[end - width : end] = b"\x01" * width
-            item_ids |= owners
+            met.add(owners)
+        item_ids = set().union(*met)
         spans = _original_spans(text, hit) if item_ids else []
         return dict(zip(FINDINGS, (len(words), hit.count(1), sorted(item_ids), spans), strict=True))
 

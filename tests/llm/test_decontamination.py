@@ -6,7 +6,7 @@ import hashlib
 import re
 
 from farewatch.llm import queries
-from farewatch.llm.decontamination import drop_contaminated, find_benchmark_passages
+from farewatch.llm.decontamination import PassageFinder, drop_contaminated, find_benchmark_passages
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, write_corpus
 from tests.support import tuples
 
@@ -55,6 +55,12 @@ def test_a_benchmark_in_several_parts_gives_the_same_findings(spark):
     assert tuples(in_parts) == tuples(find_benchmark_passages(docs, benchmark))
 
 
+def test_an_answer_that_thousands_of_items_share_names_them_all():
+    items = [(str(number), "True.") for number in range(20_000)]
+    found = PassageFinder([*items, ("other", "false")], 10).scan("true or " * 20_000)
+    assert (found["n_hit"], found["item_ids"]) == (20_000, sorted(dict(items)))
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     text = "😀 É: WHAT   is\tthe capital?… no: What is the capital? -- Ulan Bator."
     items = [(None, "what is the capital", None), *[("q2", None, "ulan bator")] * 2]
