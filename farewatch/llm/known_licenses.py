@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 # From the freest to the strictest.
 CATEGORIES = ("public-domain", "permissive", "copyleft", "non-commercial", "proprietary")
 RESERVED = "All rights reserved."
+NO_LICENSE = "LicenseRef-All-Rights-Reserved"
 
 # SPDX identifier, category, and the names by which notices call the licence.
 LICENSES = (
@@ -107,7 +108,7 @@ https://mozilla.org/MPL/2.0/.""",
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The catalogue as rows of ``license``, ``category`` and ``text``, for a user to add to."""
-    rows = [("LicenseRef-All-Rights-Reserved", "proprietary", RESERVED)]
+    rows = [(NO_LICENSE, "proprietary", RESERVED)]
     for license_id, category, names in LICENSES:
         wordings = product(NOTICE_SUBJECTS, NOTICE_VERBS, ["under"], NOTICE_ARTICLES, names)
         texts = [f"SPDX-License-Identifier: {license_id}", *map(" ".join, wordings)]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewatch.llm.known_licenses import CATEGORIES, known_licenses
+from farewatch.llm.known_licenses import CATEGORIES, NO_LICENSE, known_licenses
 from farewatch.session import materialize
 
 # What is compared with the known texts, from the widest stretch of a document to the narrowest.
@@ -42,6 +42,8 @@ _LINE_START = (
 )
 # A title such as "MIT License" and a reservation of rights, if more text follows them.
 _HEADING = r"\A\n*(?:\w{1,20}license\w{0,10}\n+)?(?:allrightsreserved\n+)?(?=[^\n])"
+# An empty line, or the end of a reservation of rights.
+_PARAGRAPH_BREAK = r"\n(?:\n+|(?<=allrightsreserved\n))"
 
 
 def canonical_lines(text: Column) -> Column:
@@ -55,45 +57,51 @@ def canonical_lines(text: Column) -> Column:
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``licenses``, ``category`` and ``scope`` for every row.
 
-    The entire text is looked up, and so is each of its paragraphs and lines, since a notice is
-    usually a small part of a document. The widest ``scope`` with a match decides. ``licenses``
-    are its sorted matches and ``category`` is the strictest among them. A text without a match,
-    a null or empty one for instance, has no licences and a null category and scope.
+    The entire text is looked up, and so is each of its paragraphs and lines, since a licence is
+    usually a small part of a document. One of several paragraphs is found where all of them follow
+    each other. ``licenses`` are the sorted matches, ``category`` is the strictest among them and
+    ``scope`` the widest. A match of the entire text stands alone, and "all rights reserved" counts
+    only where no licence is granted. A text without a match, a null or empty one for instance, has
+    no licences and a null category and scope.
 
     ``catalogue`` is like :func:`~farewatch.llm.known_licenses.known_licenses`, the default, and
     may be of any size. Its rows without a licence or a text are ignored, and an unknown category
     counts as the strictest. Only digests and ids are shuffled.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
-    position = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
-    known = catalogue.where(F.isnotnull("license")).select(
-        "license",
-        F.when(position > 0, position).otherwise(len(CATEGORIES)).cast("int").alias("strictness"),
-        _digest(_without_heading(canonical_lines(F.col("text")))).alias("digest"),
-    )
-    known = known.where(F.col("digest") != _digest(F.lit(""))).distinct()
-    known = materialize(known, "license-digests")
+    known = materialize(_known_digests(catalogue), "license-digests")
 
     identity = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
     canonical = docs.select(*identity, canonical_lines(F.col("text")).alias("lines"))
     stretches = F.array(
-        F.array(_without_heading(F.col("lines"))), F.split("lines", "\n\n+"), F.split("lines", "\n")
+        F.array(_without_heading(F.col("lines"))),
+        F.split("lines", _PARAGRAPH_BREAK),
+        F.split("lines", "\n"),
     )
     digests = (
         canonical.select(*_ROW, F.posexplode(stretches).alias("width", "units"))
-        .select(*_ROW, "width", F.explode("units").alias("unit"))
-        .select(*_ROW, "width", _digest(F.coalesce("unit", F.lit(""))).alias("digest"))
+        .select(*_ROW, "width", F.posexplode("units").alias("place", "unit"))
+        .select(*_ROW, "width", "place", _digest(F.coalesce("unit", F.lit(""))).alias("digest"))
     )
-    matches = digests.join(known, "digest")
-    by_scope = matches.groupBy(*_ROW, "width").agg(
+    # The parts of one occurrence agree on the place where it starts.
+    start = F.col("place") - F.col("part")
+    matches = (
+        digests.join(known, "digest")
+        .groupBy(*_ROW, "width", "license", "strictness", "form", "parts", start)
+        .agg(F.size(F.collect_set("part")).alias("parts_found"))
+        .where("parts_found = parts")
+    )
+    standing = F.when(F.col("width") == 0, 0).when(F.col("license") != NO_LICENSE, 1).otherwise(2)
+    by_standing = matches.groupBy(*_ROW, standing.alias("standing")).agg(
+        F.min("width").alias("width"),
         F.sort_array(F.collect_set("license")).alias("licenses"),
         F.max("strictness").alias("strictness"),
     )
-    widest = by_scope.groupBy(*_ROW).agg(
-        F.min(F.struct("width", "licenses", "strictness")).alias("found")
+    deciding = by_standing.groupBy(*_ROW).agg(
+        F.min(F.struct("standing", "width", "licenses", "strictness")).alias("found")
     )
     rows = docs.select("doc_id", *identity)
-    return rows.join(materialize(widest, "licenses"), _ROW, "left").select(
+    return rows.join(materialize(deciding, "licenses"), _ROW, "left").select(
         "doc_id",
         F.coalesce("found.licenses", F.array()).alias("licenses"),
         F.get(F.lit(list(CATEGORIES)), F.col("found.strictness") - 1).alias("category"),
@@ -101,6 +109,26 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
 
 
+def _known_digests(catalogue: DataFrame) -> DataFrame:
+    """The ``digest`` of each ``part`` of a known text, in the ``form`` whole or paragraphs."""
+    position = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    texts = catalogue.where(F.isnotnull("license")).select(
+        "license",
+        F.when(position > 0, position).otherwise(len(CATEGORIES)).cast("int").alias("strictness"),
+        F.btrim(_without_heading(canonical_lines(F.col("text"))), F.lit("\n")).alias("lines"),
+    )
+    forms = F.array(F.array("lines"), F.split("lines", _PARAGRAPH_BREAK))
+    units = texts.where("lines != ''").withColumn("units", F.explode(forms))
+    parts = units.select(
+        "license",
+        "strictness",
+        F.xxhash64("units").alias("form"),
+        F.size("units").alias("parts"),
+        F.posexplode("units").alias("part", "unit"),
+    )
+    return parts.withColumn("digest", _digest(F.col("unit"))).drop("unit").distinct()
+
+
 def _without_heading(lines: Column) -> Column:
     return F.regexp_replace(lines, _HEADING, "")
 

@@ -52,6 +52,26 @@ def test_notices_are_found_inside_documents_and_the_strictest_kind_is_reported(s
     ]
 
 
+def test_a_licence_of_several_paragraphs_is_found_inside_other_text(spark):
+    body, mit, bsd = prose(2, 30), TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+    header = commented(f"Copyright 2020 Example\n\n{mit}")
+    grant, condition, disclaimer = mit.split("\n\n")
+    texts = [
+        f"{header}\n{body}",
+        f"{body}\n\nCopyright 2020 Example. All rights reserved.\n{bsd}\n\n{body}",
+        f"{mit}\n\n{mit}\n\n{body}\nLicensed under CC BY-NC 4.0.",
+        "\n\n".join([grant, condition, body, disclaimer]),
+        "\n\n".join([condition, grant, disclaimer]),
+    ]
+    assert scanned(spark, texts) == [
+        (["MIT"], "permissive", "paragraph"),
+        (["BSD-3-Clause"], "permissive", "paragraph"),
+        (["CC-BY-NC-4.0", "MIT"], "non-commercial", "paragraph"),
+        NOTHING,
+        NOTHING,
+    ]
+
+
 def test_changed_terms_mentions_and_odd_texts_match_nothing(spark):
     changed = TEXTS["MIT"].replace("free of charge", "for a fee")
     texts = [changed, "Not released under the MIT License.", "Copyright 2020 Example", *ODD_TEXTS]
