@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.operators.fares import FLIGHT, without_copies
@@ -66,10 +66,10 @@ def screen_offers(staged: DataFrame, rejects_path: str) -> ValidOffers:
         F.when(~is_valid, F.col(name)).alias(name) for name in staged.columns if name != "row_id"
     ]
     verdicts = check_offers(staged).select("row_id", *as_it_came, "typed", is_valid)
-    dates = F.collect_set(F.when(is_valid, F.col("typed.fetch_date").cast("string")))
-    checked, seen = materialize_measured(verdicts, "checked", dates=F.concat_ws(" ", dates))
+    valid_date = F.when(is_valid, F.col("typed.fetch_date"))
+    checked, fetch_dates = _with_fetch_dates(verdicts, "checked", valid_date)
     add_report(rejected_offers(checked), rejects_path)
-    return ValidOffers(typed_offers(checked), sorted(seen.get("dates", "").split()))
+    return ValidOffers(typed_offers(checked), fetch_dates)
 
 
 def stage_export_lines(lines: DataFrame) -> DataFrame:
@@ -164,32 +164,26 @@ def replace_all_offers(staged: DataFrame, table: PriceTable, rejects_path: str)
 def upsert_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> DataFrame:
     """Correct the rows of each staged flight and fetch date, or insert it if there are none.
 
-    Of several offers for one flight and date, the highest ``row_id`` wins, nulls included. Return
-    the whole table, with each row's ``change_kind``: inserted, updated or unchanged.
+    Of several offers for one flight and date, the highest ``row_id`` wins, nulls included. Only
+    the fetch dates on which something changes are rewritten. Return the whole table, with each
+    row's ``change_kind``: inserted, updated or unchanged.
     """
     offers = screen_offers(staged, rejects_path)
-    # Both joins below need this whole aggregate, so they share one scan and shuffle of the offers.
-    latest = (
-        offers.rows.groupBy(*MATCH_KEY)
-        .agg(F.max(F.struct("row_id", F.struct(*CORRECTABLE).alias("new"))).alias("latest"))
-        .select(*MATCH_KEY, "latest.*")
-    )
-    stored = table.read(offers.fetch_dates)
-    untouched = table.read(table.fetch_dates - set(offers.fetch_dates))
+    changes = _changed_flights(offers.rows, table.read(offers.fetch_dates))
+    changes, fetch_dates = _with_fetch_dates(changes, "changes", F.col("fetch_date"))
+    untouched = table.read(table.fetch_dates - set(fetch_dates))
 
-    # A left and an anti join, since Spark cannot split a hot key in a full outer join.
     old = F.struct(*CORRECTABLE)
     change = F.when(F.col("new") != old, "updated").otherwise("unchanged")
     corrected = (
-        join_on(stored, latest, MATCH_KEY, "left")
+        join_on(table.read(fetch_dates), changes.where("NOT is_new"), MATCH_KEY, "left")
         .withColumns({"values": F.coalesce("new", old), "change_kind": change})
         .select(*_with_change_kind("values"))
     )
-    unmatched = latest.join(stored.select(*MATCH_KEY).distinct(), MATCH_KEY, "anti")
-    inserted = offers.with_ids(unmatched, table.last_id)
+    inserted = offers.with_ids(changes.where("is_new"), table.last_id)
     inserted = _marked(inserted, "inserted").select(*_with_change_kind("new"))
 
-    table.replace(corrected.unionByName(inserted), offers.fetch_dates)
+    table.replace(corrected.unionByName(inserted), fetch_dates)
     return table.read_last_write().unionByName(_marked(untouched, "unchanged"))
 
 
@@ -214,6 +208,32 @@ def publish_offers(
     database.insert(rows.where(~on_dates("fetch_date", loaded)))
 
 
+def _with_fetch_dates(rows: DataFrame, purpose: str, date: Column) -> tuple[DataFrame, list[str]]:
+    """``rows`` as stored, and the values of ``date`` that were seen while storing them."""
+    dates = F.concat_ws(" ", F.collect_set(date.cast("string")))
+    stored, seen = materialize_measured(rows, purpose, dates=dates)
+    return stored, sorted(seen.get("dates", "").split())
+
+
+def _changed_flights(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``new`` values of each flight and date that ``is_new`` or has a row with other ones.
+
+    Both sides shrink to one row per key before they meet, so no key is hot in the join.
+    """
+    values = F.struct(*CORRECTABLE)
+    latest = (
+        offers.groupBy(*MATCH_KEY)
+        .agg(F.max(F.struct("row_id", values.alias("new"))).alias("latest"))
+        .select(*MATCH_KEY, "latest.*")
+    )
+    held = stored.groupBy(*MATCH_KEY).agg(F.min(values).alias("low"), F.max(values).alias("high"))
+    return (
+        latest.join(held, MATCH_KEY, "left")
+        .where("NOT (new <=> low AND new <=> high)")
+        .select(*latest.columns, F.isnull("low").alias("is_new"))
+    )
+
+
 def _differing_dates(offers: DataFrame, stored: DataFrame) -> list[str]:
     """The fetch dates on which some offer is not stored exactly as often as it occurs."""
     signed = [

@@ -134,6 +134,26 @@ def test_an_upsert_keeps_ids_and_then_finds_nothing_to_change(run):
     assert tuples(again, "change_kind") == [("unchanged",)] * 3
 
 
+def test_an_upsert_rewrites_only_the_dates_that_change(table, run):
+    run(load.upsert_offers)
+    before = table().folders
+    run(load.upsert_offers)
+    assert table().folders == before
+    run(load.upsert_offers, [*OFFERS, staged(6, fetch_date="2024-03-03", formatted_price=None)])
+    assert [date for date in before if table().folders[date] != before[date]] == ["2024-03-03"]
+    assert tuples(table().read(["2024-03-03"]), "price") == [(None,)]
+
+
+@pytest.mark.parametrize("price", [5, 23410])
+def test_an_upsert_corrects_a_flight_whose_rows_disagree(run, price):
+    run(load.append_offers, [staged(1, formatted_price="5")])
+    upserted = run(load.upsert_offers, [staged(1, formatted_price=str(price))])
+    assert tuples(upserted.where(f"fetch_date = '{day(0)}'"), "price", "change_kind") == [
+        (price, "unchanged"),
+        (price, "updated"),
+    ]
+
+
 def test_removing_copies_keeps_the_first_id(table, run):
     run(load.append_offers, [staged(1), staged(2)])
     assert tuples(load.remove_copies(table()), "id", "copies") == [(10, 3), (70, 1)]
