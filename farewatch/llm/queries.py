@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from farewatch.llm.decontamination import find_benchmark_passages
 from farewatch.llm.language import train_language_model
 from farewatch.llm.licenses import scan_licenses
+from farewatch.llm.line_dedup import drop_repeated_lines
 from farewatch.llm.mixing import Mixer, repeating_weights
 from farewatch.llm.neighbors import NeighborSearch
 from farewatch.llm.sharding import assign_shards, stored_size
@@ -141,3 +142,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors by cosine, among all, of each one whose id is divisible by 50."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
     return NeighborSearch().nearest(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's lines are boilerplate, and a digest of the text without them."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", digest)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +20,11 @@ def whole_text(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def ascii_lower(text: Column) -> Column:
+    """The text with A to Z in lower case, and every other letter as it is."""
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def word_count(text: Column) -> Column:
     """The number of runs of characters between ASCII white space; 0 for null."""
     words = F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+"))
