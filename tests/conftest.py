@@ -23,6 +23,8 @@ def spark(tmp_path_factory):
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
+        # Tests read the figures of their own stages, which a long session would otherwise evict.
+        "spark.ui.retainedStages": "1000000",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", settings)
