@@ -73,7 +73,7 @@ def report_empty_snapshots(objects: DataFrame, report_path: str) -> DataFrame:
     state = (
         F.when(F.col("fault").isNull(), "readable")
         .when(F.col("fault") == "empty", kind_of_empty)
-        .when(F.col("fault") == "malformed", "unreadable")
+        .when(has_snapshot_name("object_key") & F.isnotnull("fetch_date"), "unreadable")
     )
     states = inspect_objects(objects).select("object_key", "fetch_date", state.alias("reason"))
     states = materialize(states.dropna(subset="reason"), "snapshot-states")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewatch.audits import exports, history, landing, losses, prices, service
+from farewatch.audits import exports, history, landing, losses, prices, requests, service
 from farewatch.session import materialize
 from farewatch.sources.datasets import (
     read_landed_files,
@@ -30,6 +30,12 @@ def infer_snapshot_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.infer_snapshot_schema(read_landed_files(spark, data_dir))
 
 
+def audit_landed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request behind every landed answer, and how it differs from the standard search."""
+    tables = ("fare_searches", "api_replies", "reply_details")
+    return requests.landed_requests(*[read_table(spark, data_dir, name) for name in tables])
+
+
 def audit_merged_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the offer summary merges several legs into one row."""
     return history.merged_offers(read_snapshot_history(spark, data_dir, "origin", "destination"))

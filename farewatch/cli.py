@@ -7,6 +7,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,19 +16,23 @@ from pyspark.sql import functions as F
 from farewatch.audits.landing import report_empty_snapshots
 from farewatch.operators.frames import PREVIEW_ROWS, preview
 from farewatch.operators.offers import SUMMARY_FIELDS, SUMMARY_SEGMENT_FIELDS
-from farewatch.plans import daily, extract, load, merge
+from farewatch.plans import catalog_load, daily, extract, load, merge
+from farewatch.plans.archive import PriceArchive, archive_departed
 from farewatch.plans.summarize import export_offers
 from farewatch.schemas import API_REPLIES, FARE_SEARCHES, STAGED_OFFERS, snapshot_history
 from farewatch.session import build_session
+from farewatch.sources.catalog import CatalogTable
 from farewatch.sources.client import SearchClient
 from farewatch.sources.database import DEFAULT_TABLE, Database
 from farewatch.sources.history import read_history
-from farewatch.sources.landing import LandingArea, read_landing
+from farewatch.sources.landing import LandingArea, landing_source, read_landing
+from farewatch.sources.landing_folder import LandingFolder
 from farewatch.sources.nested_history import NestedHistory
 from farewatch.sources.offer_csv import read_export_lines
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.service import LiveService, RecordedService, SearchService
 from farewatch.sources.snapshot_store import SnapshotStore
+from farewatch.sources.typed_history import TypedHistory
 
 QUERY_PACKAGES = "plans sources operators audits reports network models streaming".split()
 SHOWN_ROWS = 20
@@ -79,8 +84,24 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _merge_new(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add newly landed snapshots to a growing store."""
-    merge.merge_new_snapshots(read_landing(spark, args.landing), SnapshotStore(spark, args.store))
+    """Take new and replaced snapshots into a growing store, despite files that cannot be read."""
+    source, store = landing_source(spark, args.landing), SnapshotStore(spark, args.store)
+    if isinstance(source, LandingFolder):
+        statuses = merge.merge_landing_folder(source, store, f"{args.store}/read_errors")
+        statuses.groupBy("status").count().show()
+    else:
+        merge.merge_new_snapshots(source, store)
+
+
+def _manifest(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a landing folder's files with their sizes and times, without opening any."""
+    LandingFolder(spark, args.landing).manifest().write.parquet(args.output)
+
+
+def _evolve_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the landed snapshots with a typed column for every field that they have."""
+    objects, history = read_landing(spark, args.landing), TypedHistory(spark, args.history)
+    merge.evolve_typed_history(objects, history, args.skipped).printSchema()
 
 
 def _build_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +138,21 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     LOAD_MODES[args.mode](_staged(spark, args.offers), PriceTable(spark, args.table), args.rejects)
 
 
+def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the valid offers into a table of Spark's catalog, which plain SQL can read."""
+    staged = _staged(spark, args.offers)
+    done = catalog_load.load_to_catalog(
+        staged, args.rejects, args.name, args.mode, args.only, args.location
+    )
+    print("Fetch dates written:", len(done.fetch_dates))
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the prices of flights that left before a day from the price table to an archive."""
+    table, archive = PriceTable(spark, args.table), PriceArchive(spark, args.archive)
+    print("Fetch dates rewritten:", len(archive_departed(table, archive, args.cutoff)))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Insert the valid offers into a SQL database, as one transaction."""
     database = Database(args.url, dict(args.property), args.table, args.connections)
@@ -136,7 +172,10 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, merge, summarize and load, or continue a run that stopped."""
     searches = spark.read.schema(FARE_SEARCHES).parquet(args.searches)
-    target = args.table or Database(args.database, dict(args.property))
+    if args.catalog:
+        target = CatalogTable(spark, args.catalog)
+    else:
+        target = args.table or Database(args.database, dict(args.property))
     chunk = args.chunk if args.url else None
     service = _service(spark, args)
     run = daily.DailyRun(searches, service, args.landing, target, args.run_folder, chunk)
@@ -172,7 +211,9 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 def _service(spark: SparkSession, args: argparse.Namespace) -> SearchService:
     if args.replies:
         return RecordedService(spark.read.schema(API_REPLIES).parquet(args.replies))
-    client = SearchClient(args.url, dict(args.header), args.timeout, args.attempts)
+    client = SearchClient(
+        args.url, dict(args.header), args.timeout, args.attempts, longest_wait_seconds=args.wait
+    )
     return LiveService(client, args.rate, args.connections, args.log)
 
 
@@ -220,6 +261,8 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--connections", type=int, default=LiveService.connections)
         sub.add_argument("--timeout", type=float, default=SearchClient.timeout_seconds)
         sub.add_argument("--attempts", type=int, default=SearchClient.attempts)
+        longest_wait = {"default": SearchClient.longest_wait_seconds, "help": "longest Retry-After"}
+        sub.add_argument("--wait", type=float, **longest_wait)
         sub.add_argument("--chunk", type=int, default=extract.Chunks.searches, help="per landing")
         sub.add_argument("--log", help="Parquet table that collects the live replies")
         return sub
@@ -239,6 +282,8 @@ def _parser() -> argparse.ArgumentParser:
     command("build-history", _build_history, landing=any_landing, history="new table")
     paths = {"landing": any_landing, "history": "folder of the nested history", "skipped": "report"}
     command("refresh-history", _refresh_history, **paths)
+    command("evolve-history", _evolve_history, **{**paths, "history": "folder of the typed history"})
+    command("manifest", _manifest, landing="a folder of files", output="new table")
     command("check-landing", _check_landing, landing=any_landing, report="table of bad snapshots")
 
     history = "a merged history, or a .parquet table of documents"
@@ -247,6 +292,13 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("load", _load, offers=offers, table=table, rejects=rejects)
     sub.add_argument("--mode", choices=LOAD_MODES, default="append")
+    sub = command("load-catalog", _load_catalog, offers=offers, rejects=rejects)
+    sub.add_argument("--name", default=DEFAULT_TABLE, help="the table's name")
+    sub.add_argument("--location", help="folder of a new table, if not that of its database")
+    sub.add_argument("--mode", choices=catalog_load.MODES, default="new-dates")
+    sub.add_argument("--only", nargs="+", metavar="DATE", help="write no other fetch dates")
+    sub = command("archive", _archive, table=table, archive="folder of the archive")
+    sub.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day to keep")
     command("dedupe", _dedupe, table=table)
     sub = command("compact", _compact, table=table)
     sub.add_argument("--most-loads", type=int, default=1, help="loads that a date may consist of")
@@ -262,6 +314,7 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("daily", _daily, **paths)
     target = sub.add_mutually_exclusive_group(required=True)
     target.add_argument("--table", help=table)
+    target.add_argument("--catalog", metavar="NAME", help="a catalog table to load instead")
     target.add_argument("--database", help="JDBC URL of a database to load instead")
     sub.add_argument("--property", help="a connection property from the environment", **secrets)
     service_options(sub).add_argument("--only", choices=daily.STAGES, help="run just this stage")

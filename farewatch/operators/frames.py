@@ -40,6 +40,11 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def checksum(rows: DataFrame) -> Column:
+    """Aggregate: a number that depends on all values of ``rows``, but not on the rows' order."""
+    return F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(28, 0)"))
+
+
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS, order: Sequence[str] = ()) -> DataFrame:
     """The first ``count`` rows, in the given order or in none."""
     return (rows.orderBy(*order) if order else rows).limit(count)

@@ -13,7 +13,10 @@ from pyspark.sql.types import ArrayType, StructType
 from farewatch.functions.documents import JSON_WHITESPACE, is_json_object, parse_document
 from farewatch.functions.keys import has_snapshot_name, key_fetch_date
 from farewatch.operators.frames import with_parsed
-from farewatch.schemas import BOOLEAN, TEXT, record
+from farewatch.schemas import ANY_JSON, BOOLEAN, TEXT, record, search_result
+
+# What to parse of a JSON document for the nested history.
+NESTED_FIELDS = record(message=ANY_JSON, data=search_result())
 
 # The fields that only some days have. The service has sent seatsLeft as a number and as text.
 _DRIFTING_ITINERARY = record(price=record(formatted=TEXT, bagsIncluded=BOOLEAN), seatsLeft=TEXT)
@@ -30,7 +33,8 @@ def tag_snapshots(objects: DataFrame) -> DataFrame:
 def inspect_objects(objects: DataFrame, fields: StructType | None = None) -> DataFrame:
     """Add ``fetch_date``, a ``fault`` unless the object is a readable snapshot, and its ``fields``.
 
-    The fault is the first of ``not_json_name``, ``bad_folder``, ``empty`` and ``malformed``.
+    The fault is the first of ``not_json_name``, ``bad_folder``, ``empty`` and ``malformed``. Objects
+    that were read from files may bring a ``read_fault``, which comes before all these.
     """
     is_named_well = has_snapshot_name("object_key")
     is_dated = F.col("fetch_date").isNotNull()
@@ -42,6 +46,8 @@ def inspect_objects(objects: DataFrame, fields: StructType | None = None) -> Dat
         .when(F.ltrim("body", F.lit(JSON_WHITESPACE)) == "", "empty")
         .otherwise("malformed")
     )
+    if "read_fault" in objects.columns:
+        fault = F.coalesce("read_fault", fault)
     is_snapshot = is_named_well & is_dated
     parsed = with_parsed(tag_snapshots(objects), document=F.when(is_snapshot, document))
     spread = ["document.*"] if fields else []

@@ -18,6 +18,7 @@ from farewatch.operators.frames import join_on, union_by_name
 from farewatch.operators.validation import as_staged, check_offers, rejected_offers, typed_offers
 from farewatch.schemas import PRICE_VALUES, PRICES
 from farewatch.session import materialize_measured
+from farewatch.sources.catalog import CatalogTable
 from farewatch.sources.database import Database
 from farewatch.sources.offer_csv import parse_export_lines
 from farewatch.sources.price_table import PriceTable
@@ -129,17 +130,20 @@ def reload_fetch_dates(staged: DataFrame, table: PriceTable, rejects_path: str)
 
 def sync_fetch_dates(
     staged: DataFrame,
-    target: PriceTable | Database,
+    target: PriceTable | CatalogTable | Database,
     rejects_path: str,
     fetch_dates: Collection[str] = (),
 ) -> None:
     """Make the offers' fetch dates, and the further ``fetch_dates``, hold exactly the valid offers.
 
     A date whose offers have not changed keeps its rows and ids, so a repeated call does nothing.
-    A date without any valid offer is cleared. All changes become visible together.
+    A date without any valid offer is cleared. Except in a catalog table, all changes become
+    visible together.
     """
     spark = staged.sparkSession
     offers = screen_offers(staged, rejects_path)
+    if isinstance(target, CatalogTable):
+        target.ensure_table()
     in_database = isinstance(target, Database)
     loaded = target.fetch_dates(spark) if in_database else target.fetch_dates
     loaded &= {*offers.fetch_dates, *fetch_dates}
@@ -152,7 +156,7 @@ def sync_fetch_dates(
     if in_database:
         target.insert(rows, replacing=changed)
     else:
-        _commit(target, offers, rows, replacing=changed)
+        target.replace(offers.with_ids(rows, target.last_id).select(*PRICES.names), changed)
 
 
 def replace_all_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> DataFrame:

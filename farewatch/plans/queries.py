@@ -5,21 +5,32 @@ The data folder is only read. Every call writes to a new folder below the shared
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewatch.audits.columns import profile_columns
 from farewatch.functions.documents import entry_count, itinerary_list, only_text
+from farewatch.operators.frames import union_by_name
 from farewatch.operators.offers import SUMMARY_SEGMENT_FIELDS
 from farewatch.operators.validation import check_offers, rejected_offers
 from farewatch.plans import daily, extract, load, merge
+from farewatch.plans.archive import PriceArchive, archive_departed
+from farewatch.plans.catalog_load import load_to_catalog
 from farewatch.plans.summarize import export_offers
 from farewatch.schemas import ANY_JSON, PRICE_VALUES, record, search_result
 from farewatch.session import materialize, new_folder, store
+from farewatch.sources.catalog import CatalogTable
 from farewatch.sources.client import SearchClient
-from farewatch.sources.database import Database, embedded_database
+from farewatch.sources.database import DEFAULT_TABLE, Database, embedded_database
 from farewatch.sources.datasets import (
     has_table,
     read_landed_files,
+    read_prices,
     read_snapshot_history,
     read_table,
     table_path,
@@ -29,9 +40,9 @@ from farewatch.sources.landing import LandingArea
 from farewatch.sources.nested_history import NestedHistory
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.service import RecordedService, ReplayedService, SearchService
+from farewatch.sources.typed_history import TypedHistory
 
-# A replay runs this many times as fast as the live service would allow.
-REPLAY_SPEED = 200
+ARCHIVE_CUTOFFS = (date(2024, 2, 1), date(2024, 3, 1), date(2024, 3, 1))
 
 
 def extract_snapshots(
@@ -64,20 +75,14 @@ def fetch_live_searches(
     """Each search's outcome through the live client, with its pacing, retries and chunks.
 
     Unless a live ``service`` is given, the client is answered by a replay of the folder's recorded
-    attempts and their Retry-After headers, so no network is needed.
+    attempts and their Retry-After headers. That needs no network, and so no waiting either.
     """
     if service is None:
-        client = SearchClient(
-            url="",
-            first_pause_seconds=SearchClient.first_pause_seconds / REPLAY_SPEED,
-            longest_pause_seconds=4 * SearchClient.first_pause_seconds / REPLAY_SPEED,
-        )
-        recorded = read_table(spark, data_dir, "api_replies").withColumn("retry_after", F.lit(""))
+        replies = read_table(spark, data_dir, "api_replies").withColumn("retry_after", F.lit(""))
         if has_table(spark, data_dir, "reply_details"):
-            details = read_table(spark, data_dir, "reply_details")
-            recorded = recorded.drop("retry_after").join(details, "reply_id", "left")
-        rate = ReplayedService.requests_per_second * REPLAY_SPEED
-        service = ReplayedService(client, rate, recorded=recorded)
+            headers = read_table(spark, data_dir, "reply_details").select("reply_id", "retry_after")
+            replies = replies.drop("retry_after").join(headers, "reply_id", "left")
+        service = ReplayedService(SearchClient("", sleep=lambda seconds: None), replies=replies)
     return extract_snapshots(spark, data_dir, service, extract.Chunks())
 
 
@@ -122,6 +127,13 @@ def refresh_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return refreshed.select(*kept, *_entry_counts()).drop("legs")
 
 
+def evolve_typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each column holds per fetch date, in a history whose schema follows the landed files."""
+    folder = new_folder(spark, "typed-history")
+    objects, history = read_landed_files(spark, data_dir), TypedHistory(spark, f"{folder}/history")
+    return profile_columns(merge.evolve_typed_history(objects, history, f"{folder}/skipped_objects"))
+
+
 def summarize_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer summary of the history, as exported to CSV."""
     history = read_snapshot_history(spark, data_dir, *SUMMARY_SEGMENT_FIELDS)
@@ -177,6 +189,40 @@ def dedupe_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.remove_copies(table)
 
 
+def archive_departed_flights(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = ARCHIVE_CUTOFFS
+) -> DataFrame:
+    """Every row of the price history, and where it is stored after archiving at each cutoff."""
+    table, _ = _price_table(spark, data_dir)
+    archive = PriceArchive(spark, new_folder(spark, "archive"))
+    for cutoff in cutoffs:
+        archive_departed(table, archive, cutoff)
+    places = {"live": table, "archive": archive}
+    rows = union_by_name(t.read().withColumn("stored_in", F.lit(name)) for name, t in places.items())
+    return rows.select("id", "stored_in", "cutoff", *PRICE_VALUES)
+
+
+def load_prices_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog table of the price history, once staged dates are appended or replaced.
+
+    Load 1 appends the fetch dates that the table lacks, and is repeated to no effect. Load 2 replaces
+    the others. Each row has the ``load_number`` that wrote it, or 0 and its ``old_id``.
+    """
+    folder, name = new_folder(spark, "catalog"), f"{DEFAULT_TABLE}_{uuid.uuid4().hex}"
+    table = CatalogTable(spark, name, f"{folder}/prices")
+    table.ensure_table()
+    table.append(read_prices(spark, data_dir))
+    earlier_dates = table.fetch_dates
+
+    staged = read_table(spark, data_dir, "staged_offers")
+    run = partial(load_to_catalog, staged, f"{folder}/rejected_offers", name)
+    first, _, second = run("new-dates"), run("new-dates"), run("reload", only=earlier_dates)
+    row_id = F.col("id")
+    number = F.when(row_id > second.after_id, 2).when(row_id > first.after_id, 1).otherwise(0)
+    old_id = F.when(number == 0, row_id).alias("old_id")
+    return table.read().select("id", old_id, number.alias("load_number"), *PRICE_VALUES)
+
+
 def publish_prices_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:

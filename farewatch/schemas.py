@@ -86,8 +86,13 @@ API_REPLIES = record(
     reply_id=BIGINT, search_id=BIGINT, received_at=CLOCK_TIME, http_status=INT, body=TEXT
 )
 
-# Of a recorded attempt's details, only the Retry-After header is read.
-REPLY_DETAILS = record(reply_id=BIGINT, retry_after=TEXT)
+# A recorded attempt's request, with the parameters as they were sent, and its Retry-After header.
+REPLY_DETAILS = record(
+    reply_id=BIGINT,
+    fetch_date=DATE,
+    **dict.fromkeys(FARE_SEARCHES.names[2:], TEXT),
+    retry_after=TEXT,
+)
 
 LANDED_FILES = record(object_key=TEXT, modified_at=CLOCK_TIME, body=TEXT)
 

@@ -66,6 +66,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return store(rows, new_folder(rows.sparkSession, purpose))
 
 
+def materialize_split(rows: DataFrame, purpose: str, column: str) -> DataFrame:
+    """:func:`materialize` in one folder per value of ``column``, so that each can be read alone."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_measured(
     rows: DataFrame, purpose: str, **measures: Column
 ) -> tuple[DataFrame, dict[str, Any]]:

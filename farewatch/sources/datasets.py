@@ -8,13 +8,14 @@ If the jobs keep their landing area, nested history and price table in it, as ``
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farewatch import schemas
-from farewatch.sources.files import Folder, draft_name
+from farewatch.sources.changes import ANY_FILE_AGE
+from farewatch.sources.files import Folder
 from farewatch.sources.landing import LandingArea
 from farewatch.sources.nested_history import NestedHistory
 from farewatch.sources.price_table import PriceTable
+from farewatch.sources.table import Table
 
 # A stream that is far behind saves its progress after this many files.
 FILES_PER_BATCH = 1_000
@@ -64,45 +65,17 @@ def stream_table(
     """One of the input tables as a stream of its files, those there now and those to come."""
     if not has_table(spark, data_dir, name):
         raise FileNotFoundError(table_path(data_dir, name))
+    stream = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
     # A stream's plain path must be a folder; a pattern may also match a single file.
-    return _stream(spark, f"{data_dir.rstrip('/')}/{{{name}.parquet}}", name, files_per_batch)
+    return stream.schema(schemas.TABLES[name]).parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
 
 
-def stream_arrivals(spark: SparkSession, data_dir: str, name: str, feed: str) -> DataFrame:
-    """:func:`stream_table`, or the rows that the jobs have added to their own table by now.
-
-    Such a table also holds unfinished and replaced files, so its new rows are copied to ``feed``,
-    a folder of the stream's own, and streamed from there. A stream only ever gains rows: it sees
-    those of a corrected fetch date, but not that others were withdrawn.
-    """
-    own_tables = {
-        "landed_files": (LandingArea(spark, f"{data_dir}/landing"), read_landed_files),
-        "snapshot_history": (NestedHistory(spark, f"{data_dir}/snapshots"), read_snapshot_history),
-        "price_history": (PriceTable(spark, f"{data_dir}/prices"), read_prices),
+def kept_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    """The table that the jobs keep in place of an input table, if they do."""
+    open_table = {
+        "landed_files": lambda: LandingArea(spark, f"{data_dir}/landing").table,
+        "snapshot_history": lambda: NestedHistory(spark, f"{data_dir}/snapshots"),
+        "price_history": lambda: PriceTable(spark, f"{data_dir}/prices"),
     }
-    table, read = own_tables[name]
-    if not table.exists:
-        return stream_table(spark, data_dir, name)
-    rising = "modified_at" if name == "landed_files" else table.id_column
-    _extend_feed(read(spark, data_dir), rising, feed)
-    return _stream(spark, f"{feed}/[0-9]*", name, FILES_PER_BATCH)
-
-
-def _extend_feed(rows: DataFrame, rising: str, feed: str) -> None:
-    """Add the rows beyond the feed's last part, by a column that rises, as its next part."""
-    spark = rows.sparkSession
-    folder = Folder(spark, feed)
-    if last := folder.last_name("[0-9]*"):
-        passed = spark.read.schema(rows.schema).parquet(f"{feed}/{last}")
-        [reached] = passed.agg(F.max(rising).cast("string")).first()
-        rows = rows.where(F.col(rising) > F.lit(reached).cast(rows.schema[rising].dataType))
-    if not rows.isEmpty():
-        draft = draft_name()
-        rows.write.parquet(f"{feed}/{draft}")
-        folder.adopt(draft, f"{int(last or 0) + 1:010d}")
-
-
-def _stream(spark: SparkSession, pattern: str, name: str, files_per_batch: int) -> DataFrame:
-    # By default Spark would skip a file that is a week older than the newest it has seen.
-    options = {"maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(schemas.TABLES[name]).options(**options).parquet(pattern)
+    table = open_table[name]()
+    return table if table.exists else None

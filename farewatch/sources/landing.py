@@ -1,13 +1,17 @@
 """Landing areas: the service's answers, each kept whole under its object key.
 
 Answers are a few kilobytes each, so :class:`LandingArea` keeps them as rows of a table and not as
-one file apiece. A folder with a file per key, as other uploaders leave it, can be read as well.
+one file apiece. Each fetch date is cut into *buckets*, equal ranges of the keys' hashes, and only a
+bucket is ever rewritten. A date gets more buckets as it grows. Its earlier ones stay as they are
+until one of their objects is replaced, and are cut up only then.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection
+import json
+from collections import Counter
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,42 +19,104 @@ from pyspark.sql import functions as F
 from farewatch.functions.documents import on_one_line
 from farewatch.functions.times import utc_clock
 from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, LANDED_FILES, TEXT, record
-from farewatch.sources.files import Folder, listed_files
-from farewatch.sources.table import Table, distinct_dates
+from farewatch.sources.landing_folder import LandingFolder
+from farewatch.sources.table import Table
+
+BUCKET_OBJECTS = 1_500
 
 LANDED_ANSWERS = record(
-    object_key=TEXT, modified_at=CLOCK_TIME, body=TEXT, fetch_date=DATE, search_id=BIGINT
+    object_key=TEXT,
+    modified_at=CLOCK_TIME,
+    body=TEXT,
+    fetch_date=DATE,
+    search_id=BIGINT,
+    bucket=TEXT,
 )
-_SCHEME_AND_HOST = r"^[^/]*:(//[^/]*)?"
+_HASH_BITS = 31
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How many ``buckets`` each fetch date has. ``2024-03-01_2of8`` names the third of eight."""
+
+    buckets: Mapping[str, int]
+
+    def bucket(self) -> Column:
+        """The name of the bucket for a row's ``fetch_date`` and ``object_key``."""
+        date = F.col("fetch_date").cast("string")
+        count = F.from_json(F.lit(json.dumps(self.buckets)), "map<string, int>")[date]
+        place = F.shiftrightunsigned(F.xxhash64("object_key"), 64 - _HASH_BITS)
+        number = F.shiftright(place * count, _HASH_BITS)
+        return F.format_string("%s_%dof%d", date, number, count).alias("bucket")
+
+    def covering(self, stored: str) -> list[str]:
+        """The buckets of this layout that share hashes with a ``stored`` one of any layout."""
+        date, number, among = _parse_bucket(stored)
+        count = self.buckets[date]
+        first, end = number * count // among, -(-(number + 1) * count // among)
+        return [f"{date}_{own}of{count}" for own in range(first, end)]
+
+
+class _BucketedTable(Table):
+    def periods_of(self, dates: Collection[str]) -> set[str]:
+        return {name for name in self.folders if _parse_bucket(name)[0] in dates}
+
+    def _period(self) -> Column:
+        return F.col("bucket")
 
 
 class LandingArea:
-    """The answers stored under ``root``, one per key, partitioned by fetch date."""
+    """The answers stored under ``root``, one per key, in buckets of up to ``bucket_objects``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._table = Table(spark, root, LANDED_ANSWERS, "fetch_date")
+    def __init__(self, spark: SparkSession, root: str, bucket_objects: int = BUCKET_OBJECTS):
+        self.table = _BucketedTable(spark, root, LANDED_ANSWERS, "fetch_date")
+        self.bucket_objects = bucket_objects
 
     @property
     def exists(self) -> bool:
         """Whether an extract has ever run on this folder."""
-        return self._table.exists
+        return self.table.exists
 
     def objects(self, fetch_dates: Collection[str] | None = None) -> DataFrame:
         """All stored objects, or those of the given fetch dates."""
-        return self._table.read(fetch_dates)
+        return self.table.read(fetch_dates).drop("bucket")
 
     def get(self, object_key: str) -> str | None:
         """The body stored under a key, if any. Only that key's fetch date is read."""
-        folder = object_key.split("/")[-2:-1]
-        found = self._table.read_periods(folder).where(F.col("object_key") == object_key).first()
+        buckets = self.table.periods_of(object_key.split("/")[-2:-1])
+        found = self.table.read_periods(buckets).where(F.col("object_key") == object_key).first()
         return found.body if found else None
 
-    def store(self, answers: DataFrame, keys: DataFrame | None = None) -> None:
+    def layout_for(self, keys: DataFrame, most_rows: int | None = None) -> Layout:
+        """Buckets for the dates of ``keys``, with room for these rows and the other stored objects.
+
+        A bucket takes about ``most_rows`` of them if that is below the usual size. A date never
+        gets fewer buckets than it has, and at least twice as many if it needs more.
+        """
+        size = min(most_rows or self.bucket_objects, self.bucket_objects)
+        rows, present = _rows_per_date(keys), Counter()
+        for date, _, count in map(_parse_bucket, self.table.periods_of(rows)):
+            present[date] = max(present[date], count)
+        if present:
+            rows += _rows_per_date(self.objects(present).join(keys, "object_key", "anti"))
+
+        def buckets(date: str) -> int:
+            needed = -(-rows[date] // size)
+            return present[date] if needed <= present[date] else max(needed, 2 * present[date])
+
+        return Layout({date: buckets(date) for date in rows})
+
+    def store(
+        self, answers: DataFrame, keys: DataFrame | None = None, layout: Layout | None = None
+    ) -> None:
         """Store one ``body`` per ``object_key``, replacing only objects with the same keys.
 
-        A fetch date is rewritten only if one of its objects is replaced. To find those, ``keys``
-        may give the answers' keys and fetch dates from a cheaper source.
+        A bucket is rewritten only if one of its objects is replaced. To find those, ``keys`` may
+        give the answers' keys and fetch dates from a cheaper source. A job that stores a date in
+        several calls passes the ``layout`` for all of them.
         """
+        keys = (answers if keys is None else keys).select("object_key", "fetch_date")
+        layout = layout or self.layout_for(keys)
         new = answers.select(
             "object_key",
             utc_clock(F.now()).alias("modified_at"),
@@ -58,43 +124,43 @@ class LandingArea:
             "fetch_date",
             "search_id",
         )
-        keys = (answers if keys is None else keys).select("object_key", "fetch_date")
-        revised_dates = []
-        if self._table.folders:
-            stored = self.objects(distinct_dates(keys, "fetch_date"))
-            revised_dates = distinct_dates(stored.join(keys, "object_key", "semi"), "fetch_date")
-        kept = self.objects(revised_dates).join(keys, "object_key", "anti")
-        self._table.replace(new.unionByName(kept), revised_dates)
-
-
-def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` as landed objects, keyed by their paths from there.
-
-    Spark lists the folder in tasks but never scans a file of zero bytes. So those are taken from
-    its listing, with an empty body and, as their time is not listed, the start of 1970. Names that
-    start with ``_`` or ``.`` are hidden.
-    """
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True)
-    prefix = re.sub(_SCHEME_AND_HOST, "", Folder(spark, root).uri()).rstrip("/") + "/"
-
-    def key(path: Column) -> Column:
-        inner_path = F.regexp_replace(path, _SCHEME_AND_HOST, "")
-        return F.substr(inner_path, F.lit(len(prefix) + 1)).alias("object_key")
-
-    scanned = files.select(
-        key(F.col("path")),
-        utc_clock("modificationTime").alias("modified_at"),
-        F.col("content").cast("string").alias("body"),
-    )
-    # In the listing's URIs a plus sign is itself, and no space.
-    listed = listed_files(files).select(key(F.url_decode(F.regexp_replace("uri", r"\+", "%2B"))))
-    empty = listed.join(scanned.select("object_key"), "object_key", "anti")
-    return scanned.union(empty.selectExpr("object_key", "TIMESTAMP_NTZ '1970-01-01'", "''"))
-
-
-def read_landing(spark: SparkSession, path: str) -> DataFrame:
-    """The objects of a :class:`LandingArea`, of a ``.parquet`` table, or of a folder of files."""
+        revised = self._buckets_holding(keys, layout)
+        kept = self.table.read_periods(revised).join(keys, "object_key", "anti").drop("bucket")
+        self.table.replace(new.unionByName(kept).select("*", layout.bucket()), revised)
+
+    def _buckets_holding(self, keys: DataFrame, layout: Layout) -> list[str]:
+        """Only the keys of buckets with a fitting range of hashes are looked at."""
+        stored = self.table.periods_of(layout.buckets)
+        if stored:
+            wanted = {row.bucket for row in keys.select(layout.bucket()).distinct().collect()}
+            stored = [name for name in stored if not wanted.isdisjoint(layout.covering(name))]
+        if not stored:
+            return []
+        replaced = self.table.read_periods(stored).join(keys, "object_key", "semi")
+        names = replaced.select(F.coalesce("bucket", F.col("fetch_date").cast("string")))
+        return [name for (name,) in names.distinct().collect()]
+
+
+def landing_source(spark: SparkSession, path: str) -> DataFrame | LandingFolder:
+    """The objects of a :class:`LandingArea` or a ``.parquet`` table, or else a folder of files."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(LANDED_FILES).parquet(path)
     landing = LandingArea(spark, path)
-    return landing.objects() if landing.exists else read_landing_folder(spark, path)
+    return landing.objects() if landing.exists else LandingFolder(spark, path)
+
+
+def read_landing(spark: SparkSession, path: str) -> DataFrame:
+    """All objects of a :func:`landing_source`."""
+    source = landing_source(spark, path)
+    return source.read() if isinstance(source, LandingFolder) else source
+
+
+def _parse_bucket(name: str) -> tuple[str, int, int]:
+    """A bucket's fetch date, its number and their count. A bare date is the only bucket."""
+    date, _, share = name.partition("_")
+    number, count = (share or "0of1").split("of")
+    return date, int(number), int(count)
+
+
+def _rows_per_date(rows: DataFrame) -> Counter:
+    return Counter(dict(rows.groupBy(F.col("fetch_date").cast("string")).count().collect()))

@@ -18,7 +18,7 @@ class NestedHistory(NumberedTable):
 
     def __init__(self, spark: SparkSession, root: str, *segment_fields: str):
         schema = StructType([*snapshot_history(*segment_fields), StructField("object_key", TEXT)])
-        super().__init__(spark, root, schema, "fetch_date", "month")
+        super().__init__(spark, root, schema, "fetch_date")
 
     def adopt(self, history: DataFrame) -> None:
         """Add the rows of a history without keys, each under the key that its search lands at."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farewatch.functions.times import utc_clock
+from farewatch.operators.frames import checksum
 from farewatch.sources.files import Folder, draft_name
 
 _LOG = logging.getLogger(__name__)
@@ -20,14 +21,13 @@ def add_report(rows: DataFrame, path: str) -> None:
     Earlier reports stay. Each is a partition named after its content and appears whole, so a job
     that is repeated, or a stream that replays a batch, does not report the same rows twice.
     """
-    row_hash = F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(19, 0)")
     seen = Observation()
-    watched = rows.observe(seen, F.count("*").alias("rows"), F.sum(row_hash).alias("checksum"))
+    watched = rows.observe(seen, F.count("*").alias("rows"), checksum(rows).alias("checksum"))
     draft = draft_name()
     watched.withColumn("reported_at", utc_clock(F.now())).write.parquet(f"{path}/{draft}")
 
     found = seen.get
     count = found.get("rows", 0)
-    checksum = hashlib.sha256(str(found.get("checksum")).encode()).hexdigest()[:16]
-    Folder(rows.sparkSession, path).adopt(draft, f"report={count}-{checksum}")
+    digest = hashlib.sha256(str(found.get("checksum")).encode()).hexdigest()[:16]
+    Folder(rows.sparkSession, path).adopt(draft, f"report={count}-{digest}")
     _LOG.info("Set aside %d rows in %s", count, path)

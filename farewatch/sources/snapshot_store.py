@@ -1,27 +1,36 @@
-"""A history that grows as snapshots land, with a quarantine for the objects it cannot take."""
+"""A history that follows the snapshots as they land, with a quarantine for what it cannot take."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farewatch.functions.keys import key_fetch_date
 from farewatch.functions.times import date_of
 from farewatch.operators.snapshots import inspect_objects
 from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, TEXT, record
-from farewatch.session import cached
-from farewatch.sources.table import Table
+from farewatch.session import cached, materialize_measured
+from farewatch.sources.table import Table, distinct_dates
 
-MERGED = record(object_key=TEXT, fetch_date=DATE, body=TEXT, run=BIGINT)
+MERGED = record(object_key=TEXT, modified_at=CLOCK_TIME, fetch_date=DATE, body=TEXT, run=BIGINT)
 QUARANTINED = record(
     object_key=TEXT, modified_at=CLOCK_TIME, landed_on=DATE, reason=TEXT, body=TEXT
 )
+_VERSION = ["object_key", "modified_at"]
 
 
 class SnapshotStore:
-    """The tables ``history`` and ``quarantine`` under ``root``. Both keep bodies untouched."""
+    """The tables ``history`` and ``quarantine`` under ``root``. Both keep bodies untouched.
+
+    The history holds each key's newest object, if that is a readable snapshot, in whatever order
+    objects come. The quarantine lists every object that was ever refused. One that came without a
+    body, because its file could not be read, displaces nothing and does not count as seen.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.history = Table(spark, f"{root}/history", MERGED, "fetch_date", "month")
+        self.history = Table(spark, f"{root}/history", MERGED, "fetch_date")
         self.quarantine = Table(spark, f"{root}/quarantine", QUARANTINED, "landed_on", "month")
 
     @property
@@ -29,17 +38,68 @@ class SnapshotStore:
         """The number of the last run that wrote to either table; 0 before the first."""
         return max(table.notes.get("run", 0) for table in (self.history, self.quarantine))
 
+    def unseen(self, objects: DataFrame, fetch_dates: Collection[str] | None = None) -> DataFrame:
+        """The objects that are newer than all the store has seen of their keys.
+
+        They need no body. If their ``fetch_dates`` are known, no others of the history are read.
+        """
+        if not self.last_run:
+            return objects
+        seen = self._seen(fetch_dates).toDF("seen_key", "seen_at")
+        is_outdone = F.expr("object_key = seen_key AND modified_at <= seen_at")
+        new, found = materialize_measured(
+            objects.select(*_VERSION).join(seen, is_outdone, "anti"),
+            "new-keys",
+            earliest=F.min("modified_at").cast("string"),
+        )
+        # The time filter lets the scan skip the files that hold only older objects.
+        earliest = F.lit(found.get("earliest")).cast("timestamp_ntz")
+        return objects.where(F.col("modified_at") >= earliest).join(new, _VERSION, "semi")
+
     def add(self, objects: DataFrame, run: int) -> None:
-        """Append the readable snapshots to the history and all else to the quarantine.
+        """Merge the readable snapshots into the history, and append all else to the quarantine.
 
         Each table takes a run's rows once, so an interrupted run can be repeated under its number.
         """
         with cached(inspect_objects(objects)) as inspected:
-            is_readable = F.col("fault").isNull()
-            merged = inspected.where(is_readable).withColumn("run", F.lit(run).cast("bigint"))
-            set_aside = inspected.where(~is_readable).withColumns(
-                {"landed_on": date_of("modified_at"), "reason": F.col("fault")}
-            )
-            for table, rows in ((self.history, merged), (self.quarantine, set_aside)):
-                if table.notes.get("run", 0) < run:
-                    table.append(rows.select(*table.schema.names), run=run)
+            if self.history.notes.get("run", 0) < run:
+                self._merge(inspected.where(F.isnotnull("body")), run)
+            if self.quarantine.notes.get("run", 0) < run:
+                refused = inspected.where(F.isnotnull("fault")).withColumns(
+                    {"landed_on": date_of("modified_at"), "reason": F.col("fault")}
+                )
+                self.quarantine.append(refused.select(*QUARANTINED.names), run=run)
+
+    def _merge(self, inspected: DataFrame, run: int) -> None:
+        """Only the fetch dates on which a key has come more than once are rewritten."""
+        readable = inspected.where(F.isnull("fault"))
+        rows = readable.withColumn("run", F.lit(run).cast("bigint")).select(*MERGED.names)
+        with cached(self._contested(inspected)) as newest:
+            dates = distinct_dates(newest, key_fetch_date("object_key"))
+            if dates:
+                rows = rows.unionByName(self.history.read(dates))
+                winners = (
+                    rows.join(newest, _VERSION, "semi")
+                    .groupBy(*_VERSION, "fetch_date")
+                    .agg(F.min(F.struct("run", "body")).alias("first"))
+                    .select(*_VERSION, "fetch_date", "first.*")
+                )
+                rows = rows.join(newest, "object_key", "anti").unionByName(winners)
+            self.history.replace(rows, dates, run=run)
+
+    def _contested(self, inspected: DataFrame) -> DataFrame:
+        """The newest version of each arriving key that has several, here or from earlier runs."""
+        versions = inspected.select(*_VERSION)
+        if self.last_run:
+            seen = self._seen(distinct_dates(inspected, "fetch_date"))
+            versions = versions.unionByName(seen.join(versions, "object_key", "semi"))
+        return (
+            versions.groupBy("object_key")
+            .agg(F.max("modified_at").alias("modified_at"), F.count("*").alias("versions"))
+            .where("versions > 1")
+            .select(*_VERSION)
+        )
+
+    def _seen(self, fetch_dates: Collection[str] | None = None) -> DataFrame:
+        refused = self.quarantine.read().where(F.isnotnull("body"))
+        return self.history.read(fetch_dates).select(*_VERSION).union(refused.select(*_VERSION))

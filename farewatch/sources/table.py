@@ -76,6 +76,13 @@ class Table:
         """The folders that make up each period, which is named by its first day."""
         return self._journal.entry.get("folders", {})
 
+    def parts_by_date(self) -> dict[str, list[str]]:
+        """Where a table by day keeps each date. A date's rows change only together with this."""
+        parts = {}
+        for period, folders in self.folders.items():
+            parts.setdefault(period[: len("yyyy-MM-dd")], []).extend(folders)
+        return parts
+
     def create(self, **notes: Any) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists:
@@ -158,14 +165,16 @@ class Table:
         self._journal.write({"folders": folders, "notes": {**self.notes, **notes}})
         self._last_write = (list(written.values()), schema)
 
+    def _period(self) -> Column:
+        return F.trunc(self.date_column, "month") if self._by_month else F.col(self.date_column)
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        date = F.col(self.date_column)
         folder = f"data/{uuid.uuid4().hex}"
         # Rebalancing gives a small period one file and spreads a large one over many tasks.
         (
-            rows.withColumn("period", F.trunc(date, "month") if self._by_month else date)
+            rows.withColumn("period", self._period())
             .hint("rebalance", "period")
-            .sortWithinPartitions("period", date)
+            .sortWithinPartitions("period", self.date_column)
             .write.partitionBy("period")
             .parquet(f"{self.root}/{folder}")
         )

@@ -20,7 +20,7 @@ from farewatch.operators.fares import (
 )
 from farewatch.operators.frames import with_parsed
 from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, INT, PRICES, TEXT, record
-from farewatch.streaming.job import FoldingJob
+from farewatch.streaming.job import DailyFoldingJob, FoldingJob
 from farewatch.streaming.reply_log import ReplyLog
 
 ALERT_PERCENT = 10
@@ -28,10 +28,10 @@ ALERT_PERCENT = 10
 _QUOTES = record(data=record(itineraries=ArrayType(record(price=record(formatted=TEXT)))))
 
 
-class LatestFares(FoldingJob):
+class LatestFares(DailyFoldingJob):
     """Each flight's latest and previous daily price, and its lowest ever, from loaded rows.
 
-    That row is all the state a flight needs: a price older than both can only lower the record.
+    A flight's row holds one price per fetch date, so any of them can be withdrawn again.
     """
 
     source_schema = PRICES
@@ -39,44 +39,35 @@ class LatestFares(FoldingJob):
     date_column = "travel_date"
 
     def contributions(self, batch: DataFrame) -> DataFrame:
-        return with_travel_date(daily_prices(batch)).withColumn("lowest_ever", F.col("price"))
+        return with_travel_date(daily_prices(batch))
 
     def reopen(self, stored: DataFrame) -> DataFrame:
-        previous = F.struct(
-            F.col("previous_date").alias("fetch_date"), F.col("previous_price").alias("price")
-        )
-        both = F.inline(F.array(F.struct("fetch_date", "price"), previous))
-        days = stored.select(*FLIGHT, "travel_date", "lowest_ever", both)
-        return days.dropna(subset="fetch_date")
+        return stored.select(*FLIGHT, "travel_date", F.inline("days"))
 
     def combine(self, contributions: DataFrame) -> DataFrame:
-        flight = Window.partitionBy(*FLIGHT)
-        backwards = flight.orderBy(F.desc("fetch_date"))
-        daily = (
+        latest_first = F.sort_array(F.collect_list(F.struct("fetch_date", "price")), asc=False)
+        return (
             contributions.repartition(*FLIGHT)
             .groupBy(*FLIGHT, "travel_date", "fetch_date")
-            .agg(F.min("price").alias("price"), F.min("lowest_ever").alias("lowest_ever"))
-        )
-        return (
-            daily.select(
-                *FLIGHT,
-                "travel_date",
-                "fetch_date",
-                "price",
-                F.lead("fetch_date").over(backwards).alias("previous_date"),
-                F.lead("price").over(backwards).alias("previous_price"),
-                F.min("lowest_ever").over(flight).alias("lowest_ever"),
-                F.row_number().over(backwards).alias("recency"),
-            )
-            .where(F.col("recency") == 1)
-            .drop("recency")
+            .agg(F.min("price").alias("price"))
+            .groupBy(*FLIGHT, "travel_date")
+            .agg(latest_first.alias("days"))
         )
 
     def result(self) -> DataFrame:
-        return self.table().current().drop("travel_date")
+        latest, previous = F.get("days", 0), F.get("days", 1)
+        flights = self.table().current().where(F.isnotnull("days"))
+        return flights.select(
+            *FLIGHT,
+            latest["fetch_date"].alias("fetch_date"),
+            latest["price"].alias("price"),
+            previous["fetch_date"].alias("previous_date"),
+            previous["price"].alias("previous_price"),
+            F.array_min("days.price").alias("lowest_ever"),
+        )
 
 
-class PriceDropAlerts(FoldingJob):
+class PriceDropAlerts(DailyFoldingJob):
     """The days on which a trip's low fell a tenth or more below all its earlier ones.
 
     A trip's row holds its daily lows and its standing alerts, so a late row for an earlier day

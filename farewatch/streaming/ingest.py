@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,17 +19,26 @@ from farewatch.plans.load import append_missing_offers
 from farewatch.schemas import snapshot_history
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.snapshot_store import SnapshotStore
-from farewatch.streaming.job import FoldingJob, StreamJob
+from farewatch.streaming.job import DailyFoldingJob, FollowingJob, StreamJob
+
 
+class SnapshotMerge(FollowingJob):
+    """Landed objects go to the history, or to the quarantine if they are no readable snapshots.
 
-class SnapshotMerge(StreamJob):
-    """Landed objects go to the history, or to the quarantine if they are no readable snapshots."""
+    An object that lands again under its key takes the place of the earlier one.
+    """
 
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
-        SnapshotStore(self.spark, self.root).add(batch, run=batch_id + 1)
+        store = SnapshotStore(self.spark, self.root)
+        store.add(batch, run=batch_id + 1)
+        store.history.compact_if_crowded()
+
+    def restate(self, rows: DataFrame, fetch_dates: Collection[str], batch_id: int) -> None:
+        """A landing area never loses a key, so its new and replaced objects are the whole change."""
+        self.absorb(SnapshotStore(self.spark, self.root).unseen(rows, fetch_dates), batch_id)
 
     def result(self) -> DataFrame:
-        """Every object seen: whether it was ``merged``, and if so its date and itineraries."""
+        """Every key seen: whether it was ``merged``, and if so its date and itineraries."""
         store = SnapshotStore(self.spark, self.root)
         merged = store.history.read().select(
             "object_key",
@@ -35,11 +46,12 @@ class SnapshotMerge(StreamJob):
             "fetch_date",
             entry_count(itinerary_list("body")).alias("itineraries"),
         )
-        set_aside = store.quarantine.read().select("object_key", F.lit(False).alias("merged"))
+        refused = store.quarantine.read().join(store.history.read(), "object_key", "anti")
+        set_aside = refused.select("object_key", F.lit(False).alias("merged")).distinct()
         return merged.unionByName(set_aside, allowMissingColumns=True)
 
 
-class OfferSummary(FoldingJob):
+class OfferSummary(DailyFoldingJob):
     """The offer summary of a stream of history rows. A late snapshot revises its offers."""
 
     source_schema = snapshot_history(*SUMMARY_SEGMENT_FIELDS)
@@ -56,7 +68,7 @@ class OfferSummary(FoldingJob):
         return group_offers(contributions)
 
     def result(self) -> DataFrame:
-        return project_summary(self.table().current())
+        return project_summary(self.table().current().where(F.isnotnull("visits")))
 
 
 class PriceLoad(StreamJob):

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from farewatch.operators.frames import join_on
 from farewatch.session import cached, no_rows
+from farewatch.sources.changes import stream_changed_dates
 from farewatch.sources.revised_table import RevisedTable
+from farewatch.sources.table import Table, distinct_dates, on_dates
 
 
 class StreamJob(ABC):
@@ -26,14 +29,7 @@ class StreamJob(ABC):
 
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else until caught up."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(*sources)
-            .writeStream.foreachBatch(self.absorb)
-            .option("checkpointLocation", f"{self.root}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        return self._start(self.prepare(*sources), self.absorb, every)
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:
         """Absorb all that has arrived, stop, and return the result."""
@@ -52,6 +48,33 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
+    def _start(self, stream: DataFrame, take: Callable, every: str | None = None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            stream.writeStream.foreachBatch(take)
+            .option("checkpointLocation", f"{self.root}/progress")
+            .trigger(**trigger)
+            .start()
+        )
+
+
+class FollowingJob(StreamJob):
+    """A stream that can also follow a table whose fetch dates other jobs add to and correct."""
+
+    def follow(self, table: Table) -> DataFrame:
+        """Take the fetch dates that changed since the last call, and return the result."""
+
+        def take(notices: DataFrame, batch_id: int) -> None:
+            if fetch_dates := distinct_dates(notices, "fetch_date"):
+                self.restate(table.read(fetch_dates), fetch_dates, batch_id)
+
+        self._start(stream_changed_dates(table, f"{self.root}/notices"), take).awaitTermination()
+        return self.result()
+
+    @abstractmethod
+    def restate(self, rows: DataFrame, fetch_dates: Collection[str], batch_id: int) -> None:
+        """Take ``rows`` as all there is on these fetch dates, in place of what came before."""
+
 
 class FoldingJob(StreamJob):
     """A stream that keeps one row per key, from which that key's next row can be computed.
@@ -91,3 +114,27 @@ class FoldingJob(StreamJob):
         with cached(self.contributions(batch)) as new:
             touched = self.reopen(table.current_of(new))
             table.revise(self.combine(new.unionByName(touched)), batch_id)
+
+
+class DailyFoldingJob(FoldingJob, FollowingJob):
+    """A fold whose contributions keep their ``fetch_date``, so that a date can be withdrawn.
+
+    A key that is left without any contribution gets a row of nulls, which results leave out.
+    """
+
+    def restate(self, rows: DataFrame, fetch_dates: Collection[str], batch_id: int) -> None:
+        """Scan the state for the keys that these dates touched, and recompute only those."""
+        table = self.table()
+        if table.has_batch(batch_id) or not table.folders:
+            self.absorb(rows, batch_id)
+            return
+        keys = list(dict.fromkeys([*self.keys, self.date_column]))
+        is_withdrawn = on_dates("fetch_date", fetch_dates)
+        withdrawn = self.reopen(table.read()).where(is_withdrawn)
+        with (
+            cached(self.contributions(rows)) as new,
+            cached(new.select(*keys).union(withdrawn.select(*keys)).distinct()) as touched,
+        ):
+            kept = self.reopen(table.current_of(touched)).where(~is_withdrawn)
+            standing = self.combine(new.unionByName(kept))
+            table.revise(join_on(touched, standing, keys, "left"), batch_id)

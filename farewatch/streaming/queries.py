@@ -1,7 +1,7 @@
 """The streaming jobs, each fed from a data folder until it has caught up.
 
 A job keeps its progress and tables in the folder ``root``, so the next call with that folder takes
-only the files that have arrived since. Without one, it starts afresh below the shared folder.
+only what has arrived or changed since. Without one, it starts afresh below the shared folder.
 """
 
 from __future__ import annotations
@@ -9,22 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.session import new_folder
-from farewatch.sources.datasets import read_table, stream_arrivals, stream_table
+from farewatch.sources.datasets import kept_table, read_snapshot_history, read_table, stream_table
+from farewatch.streaming.corrections import SnapshotCorrections
 from farewatch.streaming.fares import HourlyLowestFares, LatestFares, PriceDropAlerts
 from farewatch.streaming.ingest import OfferSummary, PriceLoad, SnapshotMerge
+from farewatch.streaming.job import FollowingJob
 from farewatch.streaming.service_health import FailureBursts, UnansweredSearches
 
 
 def stream_merge_snapshots(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Every landed object, and whether it went to the history or to the quarantine."""
     job = SnapshotMerge(spark, root or new_folder(spark, "snapshot-merge"))
-    return job.catch_up(stream_arrivals(spark, data_dir, "landed_files", f"{job.root}/feed"))
+    return _catch_up(job, data_dir, "landed_files")
 
 
 def stream_summarize_offers(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The offer summary, kept current as history rows arrive."""
     job = OfferSummary(spark, root or new_folder(spark, "offer-summary"))
-    return job.catch_up(stream_arrivals(spark, data_dir, "snapshot_history", f"{job.root}/feed"))
+    return _catch_up(job, data_dir, "snapshot_history")
 
 
 def stream_load_prices(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -36,13 +38,20 @@ def stream_load_prices(spark: SparkSession, data_dir: str, root: str = "") -> Da
 def stream_latest_fares(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Each flight's current, previous and lowest price."""
     job = LatestFares(spark, root or new_folder(spark, "latest-fares"))
-    return job.catch_up(stream_arrivals(spark, data_dir, "price_history", f"{job.root}/feed"))
+    return _catch_up(job, data_dir, "price_history")
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """The standing alerts for trips whose fare fell a tenth below their record."""
     job = PriceDropAlerts(spark, root or new_folder(spark, "price-alerts"))
-    return job.catch_up(stream_arrivals(spark, data_dir, "price_history", f"{job.root}/feed"))
+    return _catch_up(job, data_dir, "price_history")
+
+
+def stream_snapshot_corrections(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
+    """Each flight's current fare, once the landed answers have replaced those of the history."""
+    job = SnapshotCorrections(spark, root or new_folder(spark, "corrections"))
+    job.seed(read_snapshot_history(spark, data_dir))
+    return _catch_up(job, data_dir, "landed_files")
 
 
 def stream_hourly_lowest_fares(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
@@ -64,3 +73,10 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str, root: str = "") ->
     """The outages and spells of throttling, as bursts of failed replies."""
     job = FailureBursts(spark, root or new_folder(spark, "failure-bursts"))
     return job.catch_up(stream_table(spark, data_dir, "api_replies"))
+
+
+def _catch_up(job: FollowingJob, data_dir: str, name: str) -> DataFrame:
+    """Follow the table that the jobs keep, or else take the input table's new files."""
+    if table := kept_table(job.spark, data_dir, name):
+        return job.follow(table)
+    return job.catch_up(stream_table(job.spark, data_dir, name))

@@ -10,6 +10,7 @@ import json
 import random
 from datetime import datetime, time, timedelta
 
+from farewatch.operators.searches import PARAMETERS
 from farewatch.schemas import STAGED_OFFERS
 from farewatch.sources.offer_csv import HEADER
 from tests.builders import day
@@ -99,6 +100,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         "offer_csv_lines": [draw.csv_line(number) for number in range(300)],
         "staged_offers": [draw.staged(number) for number in draw.sample(range(-50, 5000), 600)],
         "price_history": draw.prices(3000),
+        "reply_details": [draw.details(number) for number in draw.sample(range(160), 130)],
     }
 
 
@@ -185,6 +187,11 @@ class _Draw(random.Random):
             "body": self.body() if status else None,
         }
 
+    def details(self, number):
+        standard = {column: default for _, column, default in PARAMETERS if default}
+        sent = {name: self.mostly([value], [None, "", "SG"]) for name, value in standard.items()}
+        return {"reply_id": number, **sent, "retry_after": self.choice([None, "5", "3600", "soon"])}
+
     def landed(self, count):
         for _ in range(count):
             route = "-".join(self.sample(AIRPORTS, 2))

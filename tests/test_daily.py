@@ -10,14 +10,16 @@ import pytest
 
 from farewatch import cli
 from farewatch.plans import daily
+from farewatch.plans.load import append_offers
 from farewatch.schemas import PRICE_VALUES
+from farewatch.sources.catalog import CatalogTable
 from farewatch.sources.database import embedded_database
 from farewatch.sources.datasets import read_snapshot_history
 from farewatch.sources.journal import Journal
 from farewatch.sources.landing import LandingArea
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.service import RecordedService
-from tests.builders import day, document, itinerary, leg, reply, search, segment
+from tests.builders import day, document, itinerary, leg, reply, search, segment, staged
 from tests.support import frame, tuples, write_tables
 
 SEARCHES = [search(1), search(2, depart_date="soon")]
@@ -144,11 +146,14 @@ def test_queries_read_the_tables_that_the_jobs_keep(spark, tmp_path, run):
     assert found("filter_offers", "route", "stops") == [("AAA-ZZZ", n) for n in (0, 1, 1)]
 
 
-@pytest.fixture(params=["folder", "database"])
+@pytest.fixture(params=["folder", "catalog", "database"])
 def target(request, spark, run):
     """Where a run loads to, and a function that reads it."""
     if request.param == "folder":
         yield run.target, lambda: PriceTable(spark, run.target).read()
+    elif request.param == "catalog":
+        table = CatalogTable(spark, f"prices_{uuid.uuid4().hex}")
+        yield table, table.read
     else:
         with embedded_database(spark) as database:
             yield database, lambda: database.read(spark)
@@ -181,6 +186,25 @@ def test_a_rerun_on_the_same_day_corrects_that_day_alone(spark, tmp_path, run, t
     assert tuples(stored()) == day_before
 
 
+def test_a_run_that_lands_nothing_changes_no_row(spark, tmp_path, run):
+    run.run()
+    others = [staged(1), staged(2, fetch_date="2024-03-02")]
+    table = PriceTable(spark, run.target)
+    append_offers(frame(spark, "staged_offers", others), table, str(tmp_path / "rejects"))
+    before = tuples(table.read())
+
+    searches = [search(1), search(7, requested_at=datetime(2024, 3, 2, 6))]
+    outage = [reply(1, 1, None, status=502), reply(2, 7, None, status=502)]
+    failing = replace(
+        run,
+        searches=frame(spark, "fare_searches", searches),
+        service=RecordedService(frame(spark, "api_replies", outage)),
+        run_folder=str(tmp_path / "outage"),
+    )
+    assert failing.run() == list(daily.STAGES)
+    assert tuples(PriceTable(spark, run.target).read()) == before and len(before) == 4
+
+
 def test_a_line_break_in_a_name_loads_alike_in_a_run_and_from_its_export(spark, tmp_path, run):
     name = "Aurora\r\nAir ␛n"
     answer = document(itinerary(leg(segments=[segment("AAA", "ZZZ", seller=name)])))

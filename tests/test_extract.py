@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 import contextlib
-import email.message
-import io
 import json
-import time
-import urllib.error
-import urllib.request
 from datetime import datetime
-from itertools import pairwise
 
 import pytest
 
 from farewatch.operators.searches import search_requests
 from farewatch.plans.extract import Chunks, extract_snapshots, resume_extract
 from farewatch.plans.queries import fetch_live_searches
-from farewatch.sources.client import Response, SearchClient, http_get
+from farewatch.sources.client import SearchClient
 from farewatch.sources.datasets import read_table
+from farewatch.sources.http import Response
 from farewatch.sources.landing import LandingArea
 from farewatch.sources.service import LiveService, RecordedService
 from tests.builders import document, itinerary, reply, search
@@ -105,60 +100,75 @@ def test_replies_to_other_searches_are_ignored(extract):
     assert tuples(landing.objects(), "body") == [(document(message="1"),)]
 
 
-def scripted(*responses, **options):
-    """A client that gets these responses in turn, and the times at which it asked."""
-    times = []
-
-    def transport(url, parameters, headers, timeout):
-        times.append(time.monotonic())
-        return responses[len(times) - 1]
-
-    return SearchClient(URL, transport=transport, first_pause_seconds=0.0, **options), times
-
-
-def statuses(client, searches=1, interval=0.0):
-    return [attempt[3] for attempt in client.fetch([(n, {}) for n in range(searches)], interval)]
-
-
-def test_passing_faults_are_retried_and_refusals_are_not():
-    client, _ = scripted(Response(), Response(502), Response(200, "<html>"), Response(200, "{}"))
-    assert statuses(client) == [None, 502, 200, 200]
-    assert statuses(scripted(Response(403, "{}"))[0]) == [403]
-    assert statuses(scripted(*[Response(429)] * 9, attempts=3)[0]) == [429] * 3
-
-
-def test_requests_keep_their_distance_and_wait_as_told():
-    client, times = scripted(*[Response(200, "{}")] * 4)
-    statuses(client, searches=4, interval=0.05)
-    assert all(later - earlier >= 0.045 for earlier, later in pairwise(times))
-
-    throttled = Response(429, retry_after=60)
-    client, times = scripted(throttled, Response(200, "{}"), longest_pause_seconds=0.2)
-    statuses(client)
-    assert 0.2 <= times[1] - times[0] < 5
-
-
-def test_a_request_carries_parameters_credentials_and_timeout(monkeypatch):
-    sent = []
-    headers = email.message.Message()
-    headers["Retry-After"] = "7"
-
-    def refuse(request, timeout):
-        sent.append((request.full_url, request.unredirected_hdrs, timeout))
-        raise urllib.error.HTTPError(URL, 429, "slow down", headers, io.BytesIO(b"{}"))
-
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert http_get(URL, {"stops": "direct,1stop"}, {"X-key": "made-up"}, 3.0) == (429, "{}", 7.0)
-    assert sent == [(f"{URL}?stops=direct%2C1stop", {"X-key": "made-up"}, 3.0)]
-    assert "made-up" not in repr(SearchClient(URL, {"X-key": "made-up"}))
-
-
-def test_a_timeout_is_a_response_without_status(monkeypatch):
-    def hang(request, timeout):
-        raise TimeoutError
-
-    monkeypatch.setattr(urllib.request, "urlopen", hang)
-    assert http_get(URL, {}, {}, 0.1) == Response()
+def written_objects(spark, root):
+    """How many objects all writes to a landing area have stored, replaced ones included."""
+    return spark.read.option("recursiveFileLookup", True).parquet(f"{root}/data").count()
+
+
+def answered(spark, numbers, message):
+    """Searches of as many routes, and a service that answers each with the ``message``."""
+    searches = [search(n, to_entity_id=f"T{n}") for n in numbers]
+    replies = [reply(n, n, document(message=message)) for n in numbers]
+    return frame(spark, "fare_searches", searches), RecordedService(
+        frame(spark, "api_replies", replies)
+    )
+
+
+def test_a_chunked_rerun_writes_each_object_once_and_reads_the_log_once(spark, tmp_path):
+    root, failures = str(tmp_path / "landing"), str(tmp_path / "failures")
+    extract_snapshots(*answered(spark, range(90), "old"), LandingArea(spark, root, 30), failures)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    searches, recorded = answered(spark, range(90), "new")
+    service = RecordedService(recorded.replies.mapInArrow(counted, recorded.replies.schema))
+    landing = LandingArea(spark, root)
+    extract_snapshots(searches, service, landing, failures, chunks=Chunks(30))
+    assert tuples(landing.objects(), "body") == [(document(message="new"),)] * 90
+    assert (len(landing.table.folders), written_objects(spark, root)) == (3, 2 * 90)
+    assert rows_read.value == 90
+
+
+def test_a_day_gains_buckets_as_it_grows_and_a_replaced_object_rewrites_one(spark, tmp_path):
+    landing = LandingArea(spark, str(tmp_path), bucket_objects=20)
+
+    def written_by(numbers, body):
+        before = written_objects(spark, tmp_path) if landing.exists else 0
+        answers = spark.range(numbers.start, numbers.stop, numPartitions=1).selectExpr(
+            "concat('T', id, '/2024-03-01/a.json') AS object_key",
+            f"'{body}' AS body",
+            "DATE '2024-03-01' AS fetch_date",
+            "id AS search_id",
+        )
+        landing.store(answers)
+        return written_objects(spark, tmp_path) - before
+
+    assert written_by(range(50), "old") == 50
+    assert written_by(range(50, 200), "old") == 150
+    assert 1 < written_by(range(7, 8), "new") < 40
+    assert 1 < written_by(range(99, 100), "new") < 40
+    bodies = dict(tuples(landing.objects(), "search_id", "body"))
+    assert bodies == {**dict.fromkeys(range(200), "old"), 7: "new", 99: "new"}
+    assert landing.objects().count() == 200
+
+
+def test_a_deferred_search_is_reported_as_such_and_only_attempts_are_logged(spark, tmp_path):
+    def closed_for_a_day(url, parameters, headers, timeout):
+        return Response(429, "{}", retry_after=86_400)
+
+    client = SearchClient(URL, transport=closed_for_a_day, sleep=lambda seconds: None)
+    service = LiveService(client, connections=1, log_path=str(tmp_path / "log"))
+    landing = LandingArea(spark, str(tmp_path / "landing"))
+    searches, _ = answered(spark, range(5), "")
+    outcomes = extract_snapshots(searches, service, landing, str(tmp_path / "failures"))
+    assert tuples(outcomes, "outcome") == [("deferred",)] * 5
+    failures = spark.read.parquet(str(tmp_path / "failures"))
+    assert tuples(failures, "replies", "last_status") == [(0, None)] * 2 + [(1, 429)] * 3
+    assert spark.read.parquet(service.log_path).count() == 3
 
 
 def test_the_live_service_sends_each_search_once(spark, tmp_path):
@@ -200,40 +210,32 @@ def test_tasks_and_chunks_share_one_rate_and_no_reply_id(spark, tmp_path):
     assert min(spans).total_seconds() >= 0.45
 
 
-def test_a_replay_plays_attempts_in_order_and_honours_their_headers():
-    def attempt(status, body=None, retry_after=None):
-        return {"http_status": status, "body": body, "retry_after": retry_after}
-
-    client = SearchClient(URL, attempts=2, first_pause_seconds=0.0, longest_pause_seconds=0.1)
-    throttled = [attempt(429, retry_after="9" * 30), attempt(200, "{}")]
-    requests = [(1, {}, throttled), (2, {}, [attempt(200, "{}"), attempt(502)]), (3, {}, None)]
-    replies = list(client.replay(requests))
-    assert [(r[1], r[3]) for r in replies] == [(1, 429), (1, 200), (2, 200), (3, None), (3, None)]
-    assert (replies[1][2] - replies[0][2]).total_seconds() >= 0.1
-
-
 @pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
 def test_replayed_searches_land_unless_refused_or_out_of_attempts(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     log = {row["reply_id"]: row for row in read_rows(data_dir, "api_replies")}.values()
     log = sorted(log, key=lambda row: (row["received_at"], row["reply_id"]))
+    headers = {row["reply_id"]: row["retry_after"] for row in read_rows(data_dir, "reply_details")}
 
-    def is_answered(search_id):
+    def outcome(search_id):
         for row in [row for row in log if row["search_id"] == search_id][: SearchClient.attempts]:
             status = row["http_status"]
             with contextlib.suppress(ValueError):
                 if status == 200 and isinstance(json.loads(row["body"] or ""), dict):
-                    return True
+                    return "replaced"
             if status not in (None, 200, 408, 429) and status < 500:
-                return False
-        return False
+                return "failed"
+            wait = headers.get(row["reply_id"]) or ""
+            if wait.isdecimal() and int(wait) > SearchClient.longest_wait_seconds:
+                return "deferred"
+        return "failed"
 
     expected, latest = {}, {}
     searches = search_requests(read_table(spark, data_dir, "fare_searches"))
     for row in searches.orderBy("requested_at", "search_id").collect():
-        expected[row.search_id] = "failed" if row.object_key else "invalid"
-        if row.object_key and is_answered(row.search_id):
-            expected[row.search_id], latest[row.object_key] = "replaced", row.search_id
+        expected[row.search_id] = outcome(row.search_id) if row.object_key else "invalid"
+        if expected[row.search_id] == "replaced":
+            latest[row.object_key] = row.search_id
     expected.update(dict.fromkeys(latest.values(), "landed"))
     found = fetch_live_searches(spark, data_dir).select("search_id", "outcome")
     assert dict(found.collect()) == expected

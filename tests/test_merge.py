@@ -159,6 +159,22 @@ def test_only_new_objects_are_added_however_late(merge_new):
         assert store.quarantine.read().count() == 4
 
 
+def test_an_object_stored_anew_replaces_its_document_in_any_order(merge_new):
+    def version(number, body=None):
+        body = body or document(message=str(number))
+        return landed("2024-03-02/b.json", body, datetime(2024, 3, number))
+
+    def bodies_after(*rows):
+        history = merge_new([OBJECTS[0], *rows]).history
+        assert history.read(["2024-03-01"]).inputFiles() == other_day
+        return [body for (body,) in tuples(history.read(["2024-03-02"]), "body")]
+
+    other_day = merge_new(OBJECTS).history.read(["2024-03-01"]).inputFiles()
+    assert bodies_after(version(3), version(5), version(5)) == [document(message="5")]
+    assert bodies_after(version(4)) == [document(message="5")]
+    assert bodies_after(version(7, "<html>")) == bodies_after(version(6)) == []
+
+
 def test_a_run_that_stops_between_its_two_tables_can_be_repeated(merge_new, monkeypatch):
     append = Table.append
 
