@@ -1,28 +1,31 @@
-"""Finding benchmark questions and answers in documents, with an Aho-Corasick automaton.
+"""Finding benchmark questions and answers in documents, with one Aho-Corasick automaton.
 
 Both sides are normalised alike: A-Z are lower-cased, and a word is a run of ASCII letters and
 digits and of anything outside ASCII. Every window of consecutive words of a benchmark text is a
-pattern, and a shorter text is one pattern. A document is scanned once, whatever the number of
-patterns, and is never shuffled.
+pattern, and a shorter text is one pattern. The automaton is built once and broadcast. A document is
+scanned once, whatever the number of patterns, and is never shuffled or stored.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
 
-import ahocorasick
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.llm.rows import packed
 from farewatch.llm.texts import map_texts, whole_text
-from farewatch.session import materialize
+from farewatch.llm.word_automaton import BREAK, WordAutomaton
 
 WINDOW_WORDS = 10
-# An automaton takes up to fifty times the bytes of its patterns in each task.
-PATTERN_BYTES = 4 << 20
+# Each Python worker holds the automaton, which takes about six times the benchmark's bytes.
+MOST_BENCHMARK_BYTES = 256 << 20
 FINDINGS = ("n_words", "n_hit", "item_ids", "spans")
 _FINDINGS_TYPE = (
     "struct<n_words: bigint, n_hit: bigint, item_ids: array<string>, "
@@ -31,6 +34,8 @@ _FINDINGS_TYPE = (
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
 _HIT_RUN = re.compile(b"\x01+")
+# No word, so it can mark where one text ends and the next begins.
+_BETWEEN_TEXTS = "|"
 
 
 def find_benchmark_passages(
@@ -38,19 +43,20 @@ def find_benchmark_passages(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    pattern_bytes: int = PATTERN_BYTES,
+    most_bytes: int = MOST_BENCHMARK_BYTES,
 ) -> DataFrame:
     """Add to every row what it shares with the ``fields`` of ``benchmark``, such as an answer.
 
     ``n_hit`` of its ``n_words`` lie in an occurrence of a window. ``spans`` are the runs of such
     words, with ``start`` and ``end`` in code points of the original text, from 0 and the end left
     out. ``item_ids`` are the items found, as sorted strings; a null id is the empty string. Null
-    texts have no words, on either side, and repeated items count once.
+    texts have no words, on either side, and repeated items count once. An empty benchmark finds
+    nothing, and no rows give none.
 
-    A benchmark with more than ``pattern_bytes`` of windows is cut into parts of about that size.
-    Each further part costs one stored copy of the documents and one scan, for the same result.
+    The benchmark is measured before it is collected. One with more than ``most_bytes`` of text is
+    refused, not cut: raise the bound together with the workers' memory.
     """
-    scanned = _scanned(docs, benchmark, fields, window_words, pattern_bytes, FINDINGS)
+    scanned = _scanned(docs, benchmark, fields, window_words, most_bytes, FINDINGS)
     return scanned.select("row.*", "found.*")
 
 
@@ -59,63 +65,59 @@ def drop_contaminated(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window_words: int = WINDOW_WORDS,
-    pattern_bytes: int = PATTERN_BYTES,
+    most_bytes: int = MOST_BENCHMARK_BYTES,
 ) -> DataFrame:
     """The rows in which :func:`find_benchmark_passages` finds nothing, unchanged."""
-    scanned = _scanned(docs, benchmark, fields, window_words, pattern_bytes, ())
+    scanned = _scanned(docs, benchmark, fields, window_words, most_bytes, ())
     return scanned.where("found.n_hit = 0").select("row.*")
 
 
+@dataclass(frozen=True)
 class PassageFinder:
-    """One automaton over the windows of some benchmark texts."""
-
-    def __init__(self, items: Sequence[tuple[str, str]], window_words: int):
-        self._automaton, owners = ahocorasick.Automaton(), defaultdict(set)
-        for item_id, text in items:
-            words = _words(text)
-            width = min(window_words, len(words))
-            for first in range(len(words) - width + 1 if words else 0):
-                owners[_spaced(words[first : first + width]), width].add(item_id)
-        # Windows of the same items share one set, so that a scan tells a repeat by identity.
-        shared = {}
-        for (pattern, width), item_ids in owners.items():
-            item_ids = frozenset(item_ids)
-            self._automaton.add_word(pattern, (width, shared.setdefault(item_ids, item_ids)))
-        self._automaton.make_automaton()
-
-    def scan(self, text: str, earlier: dict | None = None) -> dict:
-        """The findings in one text, merged with ``earlier`` ones from other benchmark texts."""
-        words = _words(text)
-        hit = bytearray(len(words))
-        met = {frozenset(earlier["item_ids"] if earlier else ())}
-        for span in earlier["spans"] if earlier else ():
-            hit[span["first_word"] : span["first_word"] + span["words"]] = b"\x01" * span["words"]
-        for end, width, owners in self._occurrences(_spaced(words)):
-            hit[end - width : end] = b"\x01" * width
-            met.add(owners)
-        item_ids = set().union(*met)
-        spans = _original_spans(text, hit) if item_ids else []
-        return dict(zip(FINDINGS, (len(words), hit.count(1), sorted(item_ids), spans), strict=True))
-
-    def _occurrences(self, spaced: str) -> Iterator[tuple[int, int, frozenset[str]]]:
-        """For each match: the number of words up to its end, its own number, and its items."""
-        words_passed = counted_to = 0
-        for last, (width, owners) in self._automaton.iter(spaced) if len(self._automaton) else ():
-            words_passed += spaced.count(" ", counted_to, last)
-            counted_to = last
-            yield words_passed, width, owners
-
-
-def _words(text: str) -> list[bytes]:
-    return text.encode().translate(_NORMAL_BYTES).split()
-
-
-def _spaced(words: list[bytes]) -> str:
-    """Words between single spaces, so that a pattern can only match whole words."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _original_spans(text: str, hit: bytearray) -> list[tuple[int, int, int, int]]:
+    """The ``automaton`` of some benchmark texts, with the words and items that it numbers."""
+
+    automaton: WordAutomaton
+    vocabulary: pa.Array
+    item_ids: pa.Array
+
+    @classmethod
+    def build(cls, items: Sequence[tuple[str, str]], window_words: int) -> PassageFinder:
+        """A finder for these pairs of id and text."""
+        numbered = _words([text for _, text in items]).dictionary_encode()
+        automaton = WordAutomaton.build(numbered.indices.to_numpy(), window_words)
+        item_ids = pa.array([item_id for item_id, _ in items], pa.string())
+        return cls(automaton, numbered.dictionary, item_ids)
+
+    def scan(self, texts: Sequence[str]) -> list[dict]:
+        """The findings in each text."""
+        ids = pc.index_in(_words(texts), self.vocabulary).fill_null(-1).to_numpy()
+        starts, ends, patterns = self.automaton.matches(np.maximum(ids, BREAK))
+        opened, closed = (np.bincount(places, minlength=len(ids)) for places in (starts, ends))
+        hit = (np.cumsum(opened - closed) > 0).tobytes()
+
+        breaks, order = np.flatnonzero(ids == BREAK), np.argsort(starts)
+        matches_before = np.searchsorted(starts[order], breaks)
+        findings = []
+        for text, (before, after), (first, end) in zip(
+            texts, pairwise(breaks.tolist()), pairwise(matches_before.tolist()), strict=True
+        ):
+            own, item_ids, spans = hit[before + 1 : after], [], []
+            if first < end:
+                owners = self.automaton.texts_with(patterns[order[first:end]])
+                item_ids = sorted(set(self.item_ids.take(owners).to_pylist()))
+                spans = _original_spans(text, own)
+            findings.append(dict(zip(FINDINGS, (len(own), own.count(1), item_ids, spans))))
+        return findings
+
+
+def _words(texts: Sequence[str]) -> pa.Array:
+    """The normalised words of all texts, with a mark before and after each text."""
+    normal = [b"", *(text.encode().translate(_NORMAL_BYTES) for text in texts), b""]
+    joined = f" {_BETWEEN_TEXTS} ".encode().join(normal).strip()
+    return pc.ascii_split_whitespace(pa.array([joined], pa.large_string())).flatten()
+
+
+def _original_spans(text: str, hit: bytes) -> list[tuple[int, int, int, int]]:
     places = [word.span() for word in _WORD.finditer(text)]
     runs = [run.span() for run in _HIT_RUN.finditer(hit)]
     return [(places[first][0], places[end - 1][1], first, end - first) for first, end in runs]
@@ -126,29 +128,25 @@ def _scanned(
     benchmark: DataFrame,
     fields: Sequence[str],
     window_words: int,
-    pattern_bytes: int,
+    most_bytes: int,
     replaced: Sequence[str],
 ) -> DataFrame:
     """Each ``row`` with what was ``found`` in it."""
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"),
         F.explode(F.array(*[whole_text(F.col(field)) for field in fields])).alias("text"),
-    )
-    text_bytes = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    parts = -(-text_bytes * window_words // pattern_bytes)
-    rows = docs.select(packed(docs, *replaced), F.lit(None).cast(_FINDINGS_TYPE).alias("found"))
-    for part in range(parts):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), parts) == part).distinct()
-        scanner = _scanner([tuple(item) for item in share.collect()], window_words)
-        rows = materialize(rows, "scanned") if part else rows
-        found = map_texts(scanner, _FINDINGS_TYPE, F.col("row.text"), F.col("found"))
-        rows = rows.withColumn("found", found)
-    return rows
-
-
-def _scanner(items: list[tuple[str, str]], window_words: int) -> Callable[[], Callable]:
+    ).distinct()
+    [size] = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text") + 1)).first()
+    if size and size > most_bytes:
+        raise ValueError(f"The benchmark has {size} bytes, and at most {most_bytes} are allowed.")
+    finder = PassageFinder.build(items.collect(), window_words)
+    # Only arrays are broadcast, so that workers can load them without this package.
+    parts = (vars(finder.automaton), finder.vocabulary, finder.item_ids)
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
+
     def prepare() -> Callable:
-        finder = PassageFinder(items, window_words)
-        return lambda texts, earlier: list(map(finder.scan, texts, earlier))
+        arrays, *names = shared.value
+        return PassageFinder(WordAutomaton(**arrays), *names).scan
 
-    return prepare
+    found = map_texts(prepare, _FINDINGS_TYPE, F.col("text"))
+    return docs.select(packed(docs, *replaced), found.alias("found"))

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+from collections import defaultdict
+
+import numpy as np
+import pytest
 
 from farewatch.llm import queries
 from farewatch.llm.decontamination import PassageFinder, drop_contaminated, find_benchmark_passages
+from farewatch.llm.word_automaton import WordAutomaton
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, write_corpus
 from tests.support import tuples
 
@@ -48,16 +54,42 @@ def test_findings_equal_brute_force(spark, tmp_path):
     assert tuples(found) == sorted((brute_force(*row) for row in rows), key=repr)
 
 
-def test_a_benchmark_in_several_parts_gives_the_same_findings(spark):
-    docs = documents(spark, list(enumerate(TEXTS[len(ODD_TEXTS) :])))
-    benchmark = spark.createDataFrame(list(enumerate(ITEMS)), "item_id long, text string")
-    in_parts = find_benchmark_passages(docs, benchmark, pattern_bytes=3_000)
-    assert tuples(in_parts) == tuples(find_benchmark_passages(docs, benchmark))
+@pytest.mark.parametrize(("letters", "width"), [(1, 3), (2, 1), (2, 10), (3, 4), (30, 2)])
+def test_the_automaton_finds_what_comparing_every_window_does(letters, width):
+    draw = random.Random(letters * width)
+    known = range(1, letters + 1)
+    texts = [tuple(known), *(tuple(draw.choices(known, k=draw.randrange(25))) for _ in range(30))]
+    owners = defaultdict(set)
+    for number, text in enumerate(texts):
+        for start in range(max(len(text) - width + 1, 1) if text else 0):
+            owners[text[start : start + width]].add(number)
+    scanned = tuple(draw.choices([0, *known], [1] + [20] * letters, k=2000))
+    places = [(a, b) for a in range(2000) for b in range(a + 1, min(a + width, 2000) + 1)]
+    expected = [(a, b, sorted(owners[scanned[a:b]])) for a, b in places if scanned[a:b] in owners]
+
+    words = np.array([0, *(word for text in texts for word in (*text, 0))], np.int32)
+    automaton = WordAutomaton.build(words, width)
+    found = zip(*automaton.matches(np.array(scanned)), strict=True)
+    assert sorted((a, b, automaton.texts_with(key).tolist()) for a, b, key in found) == expected
+
+
+def test_a_large_benchmark_takes_one_scan_and_too_large_a_one_is_refused(spark):
+    items = spark.range(3000).selectExpr(
+        "id AS item_id", "array_join(transform(sequence(1, 100), n -> hex(hash(id, n))), ' ') AS text"
+    )
+    docs = items.where("item_id % 100 = 0").selectExpr("item_id AS doc_id", "text")
+    found = find_benchmark_passages(docs, items)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EvalPython") == 1 and "parquet" not in plan
+    expected = [(n, 100, [str(n)]) for n in range(0, 3000, 100)]
+    assert sorted(tuples(found, "doc_id", "n_hit", "item_ids")) == expected
+    with pytest.raises(ValueError, match="bytes"):
+        find_benchmark_passages(docs, items, most_bytes=1_000_000)
 
 
 def test_an_answer_that_thousands_of_items_share_names_them_all():
     items = [(str(number), "True.") for number in range(20_000)]
-    found = PassageFinder([*items, ("other", "false")], 10).scan("true or " * 20_000)
+    [found] = PassageFinder.build([*items, ("other", "false")], 10).scan(["true or " * 20_000])
     assert (found["n_hit"], found["item_ids"]) == (20_000, sorted(dict(items)))
 
 
