@@ -7,14 +7,14 @@ law. A query visits rows by projected distance and verifies each on the full vec
 a row better than its current k-th would, with the chosen confidence, already have come up.
 
 The upper levels of the kd-tree, fitted on a sample, divide all rows into regions. A query searches
-its own region first, and then only those that the same test cannot rule out. Crowded regions and
-their queries are cut into blocks, so no task holds more than a block of each.
+its own region first, and then only those that the same test cannot rule out. In each of these two
+phases a vector is shuffled once and its block's tree is built once; the queries stream past it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farewatch.llm.blocks import visit_blocks
 from farewatch.llm.kdtree import KdTree, PointIndex
 from farewatch.session import materialize, no_rows
 
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double"
-_FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
+_FOUND = "query_id bigint, vec_id bigint, score double"
 _NO_SCORE = -2.0
 # Keeps rounding from hiding rows that tie with the k-th.
 _SLACK = 1e-12
@@ -52,7 +53,7 @@ class NeighborSearch:
     """Finds each of a query's ``k`` true neighbours with at least the probability ``confidence``.
 
     The regions are fitted on at most ``sample_rows`` vectors, and all vectors are indexed. A task
-    compares about ``block_rows`` vectors with about ``block_queries`` queries.
+    holds about ``block_rows`` vectors.
     """
 
     k: int = 5
@@ -60,29 +61,23 @@ class NeighborSearch:
     projections: int = 12
     sample_rows: int = 50_000
     block_rows: int = 16_384
-    block_queries: int = 1_024
     seed: int = 0
 
     def nearest(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
         """``query_id``, ``rank`` from 1, ``vec_id`` and exact cosine ``score`` of the best found.
 
         Both tables have ``vec_id`` and ``embedding``. A query never finds its own id, and ties go
-        to the smaller id. Rows take no part if their id is null, if their vector is null, zero or
-        has a null or non-finite component, or if its length is not the most common one. An id with
-        several vectors is found once, by its best, and asks with its smallest.
+        to the smaller id. Rows take no part if their id is null, or their vector is null, zero or
+        has a null or non-finite component. Only vectors of equal length have a cosine, so a query
+        searches all of its own length. An id with several vectors is found once, by its best, and
+        asks with its smallest. Without vectors or queries there are no rows.
         """
         vectors = _usable(vectors)
-        lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-        common = lengths.orderBy(F.desc("count"), "length").first()
-        if common is None:
+        if not (count := vectors.count()):
             return no_rows(vectors.sparkSession, _RESULT)
-        fits = F.size("vector") == common.length
-        random = np.random.default_rng(self.seed)
-        space = _Space(
-            random.standard_normal((common.length, self.projections)),
-            chi_square_quantile(self.confidence, self.projections),
-        )
-        regions = self._regions(vectors.where(fits), common["count"], space)
+        threshold = chi_square_quantile(self.confidence, self.projections)
+        space = _Space(self.projections, self.seed, threshold)
+        regions = self._regions(vectors, count, space)
 
         @F.arrow_udf("bigint")
         def region_of(vector: pa.Array) -> pa.Array:
@@ -94,9 +89,10 @@ class NeighborSearch:
             near = [np.flatnonzero(regions.leaf_distances(at) <= reach) for at, reach in reaches]
             return pa.array(near, pa.list_(pa.int64()))
 
-        index = materialize(vectors.where(fits).withColumn("region", region_of("vector")), "index")
-        asking = _usable(queries).where(fits).groupBy("id").agg(F.min("vector").alias("vector"))
-        asking = materialize(asking.withColumn("region", region_of("vector")), "queries")
+        home = {"length": F.size("vector"), "region": region_of("vector")}
+        index = materialize(vectors.withColumns(home), "index")
+        asking = _usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+        asking = materialize(asking.withColumns(home), "queries")
         at_home = self._search(index, asking.withColumn("floor", F.lit(_NO_SCORE)), space)
         at_home = materialize(self._ranked(at_home), "home-neighbors")
 
@@ -105,7 +101,7 @@ class NeighborSearch:
             "floor", F.coalesce("score", F.lit(_NO_SCORE))
         )
         others = F.array_remove(regions_in_reach("vector", "floor"), F.col("region"))
-        visits = bounded.select("id", "vector", "floor", F.explode(others).alias("region"))
+        visits = bounded.select("id", "vector", "length", "floor", F.explode(others).alias("region"))
         abroad = self._search(index, materialize(visits, "visits"), space)
         return self._ranked(at_home.drop("rank").unionByName(abroad))
 
@@ -125,32 +121,10 @@ class NeighborSearch:
     def _search(self, index: DataFrame, visits: DataFrame, space: _Space) -> DataFrame:
         """The best rows of each block for every query that visits the block's region."""
 
-        def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
-            return rows.groupBy("region").agg(F.ceil(F.count("*") / size).alias(name))
-
-        grid = blocks(index, self.block_rows, "row_blocks").join(
-            blocks(visits, self.block_queries, "query_blocks"), "region"
-        )
-        grid = materialize(grid, "search-grid")
-
-        def spread(rows: DataFrame, own: str, other: str):
-            placed = rows.join(grid, "region").select(
-                *rows.columns,
-                F.pmod(F.xxhash64("id"), F.col(f"{own}s")).alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-            )
-            return placed.groupBy("region", "row_block", "query_block")
-
-        k = self.k
-
-        def search(rows: pa.Table, asking: pa.Table) -> pa.Table:
-            found = _search_block(rows, asking, space, k) if len(rows) and len(asking) else ()
-            return pa.Table.from_pylist([dict(zip(_FOUND.names, row)) for row in found], _FOUND)
+        def open_block(rows: pa.Table) -> Callable:
+            return _Block(rows, space, self.k).search
 
-        cells = spread(index, "row_block", "query_block").cogroup(
-            spread(visits, "query_block", "row_block")
-        )
-        return cells.applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        return visit_blocks(index, visits, ["length", "region"], self.block_rows, open_block, _FOUND)
 
     def _ranked(self, found: DataFrame) -> DataFrame:
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
@@ -162,18 +136,22 @@ class NeighborSearch:
 
 @dataclass(frozen=True)
 class _Space:
-    """The Gaussian ``directions``, and the chi-square ``threshold`` of the stopping test."""
+    """So many Gaussian ``projections``, and the chi-square ``threshold`` of the stopping test."""
 
-    directions: np.ndarray
+    projections: int
+    seed: int
     threshold: float
 
-    def units(self, vectors: pa.Array) -> np.ndarray:
-        rows = vectors.flatten().to_numpy().astype(float).reshape(-1, len(self.directions))
-        rows /= np.abs(rows).max(axis=1, keepdims=True)
-        return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    def directions(self, length: int) -> np.ndarray:
+        return np.random.default_rng(self.seed).standard_normal((length, self.projections))
 
     def project(self, vectors: pa.Array) -> np.ndarray:
-        return self.units(vectors) @ self.directions
+        lengths = vectors.value_lengths().to_numpy()
+        points = np.empty((len(vectors), self.projections))
+        for length in np.unique(lengths):
+            fits = lengths == length
+            points[fits] = _units(vectors.filter(fits)) @ self.directions(length)
+        return points
 
     def reach(self, score: float) -> float:
         """The squared projected distance beyond which no row is expected to match ``score``."""
@@ -198,19 +176,37 @@ class _Best:
                 break
 
 
-def _search_block(rows: pa.Table, asking: pa.Table, space: _Space, k: int) -> Iterator[tuple]:
-    rows = rows.sort_by("id")
-    ids, units = rows["id"].to_numpy(), space.units(rows["vector"].combine_chunks())
-    index = PointIndex(units @ space.directions)
-    targets = space.units(asking["vector"].combine_chunks())
-    floors = asking["floor"].to_pylist()
-    for query_id, floor, unit in zip(asking["id"].to_pylist(), floors, targets, strict=True):
-        best = _Best(k, floor)
-        for batch in index.nearest_first(unit @ space.directions, lambda: space.reach(best.floor)):
-            others = batch[ids[batch] != query_id]
+class _Block:
+    """Some vectors of one length, with the lower levels of the kd-tree over their projections."""
+
+    def __init__(self, rows: pa.Table, space: _Space, k: int):
+        rows = rows.sort_by("id")
+        self._space, self._k = space, k
+        self._ids, self._units = rows["id"].to_numpy(), _units(rows["vector"].combine_chunks())
+        self._directions = space.directions(self._units.shape[1])
+        self._index = PointIndex(self._units @ self._directions)
+
+    def search(self, asking: pa.Table) -> Iterator[tuple]:
+        """The query's id, a row's id and their score, for the best rows that reach its floor."""
+        units = _units(asking["vector"].combine_chunks())
+        for query, unit in zip(asking.select(["id", "floor"]).to_pylist(), units, strict=True):
+            best = self._verify(query["id"], unit, _Best(self._k, query["floor"]))
+            yield from ((query["id"], vec_id, score) for vec_id, score in best.scores.items())
+
+    def _verify(self, query_id: int, unit: np.ndarray, best: _Best) -> _Best:
+        point = unit @ self._directions
+        for batch in self._index.nearest_first(point, lambda: self._space.reach(best.floor)):
+            others = batch[self._ids[batch] != query_id]
             # Unlike a BLAS product, this rounds equal rows equally, so that they tie.
-            best.offer(ids[others], np.einsum("ij,j->i", units[others], unit).clip(-1, 1))
-        yield from ((query_id, vec_id, score) for vec_id, score in best.scores.items())
+            scores = np.einsum("ij,j->i", self._units[others], unit)
+            best.offer(self._ids[others], scores.clip(-1, 1))
+        return best
+
+
+def _units(vectors: pa.Array) -> np.ndarray:
+    rows = vectors.flatten().to_numpy().astype(float).reshape(len(vectors), -1)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -50,7 +50,7 @@ def test_recall_across_many_regions_and_blocks(spark, spread):
     vectors = random.standard_normal((20, 32)).repeat(60, axis=0)
     vectors += spread * random.standard_normal(vectors.shape)
     table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    search = NeighborSearch(sample_rows=200, block_rows=150, block_queries=25)
+    search = NeighborSearch(sample_rows=200, block_rows=150)
     found = search.nearest(table, table.where("vec_id % 20 = 0")).collect()
     assert recall(found, range(1200), vectors, range(0, 1200, 20)) >= 0.95
 
@@ -69,6 +69,13 @@ def test_a_hot_vector_ties_to_the_smallest_ids(spark):
     assert [row.vec_id for row in found.collect()] == [1, 4, 5, 7, 8]
 
 
+def test_vectors_of_every_length_ask_and_are_found(spark):
+    rows = [(10 * size + n, [float(n)] + [1.0] * size) for size in (1, 2, 40) for n in range(2)]
+    table = spark.createDataFrame([*rows, (5, [-9.0, 1.0])], VECTORS)
+    found = NeighborSearch(k=1).nearest(table, table).select("query_id", "vec_id").collect()
+    assert dict(found) == {5: 10, 10: 11, 11: 10, 20: 21, 21: 20, 400: 401, 401: 400}
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 3]
     rows = [(0, [1e300, 0.0]), (1, [0.0, 2.0]), *[(2, [-1e-300, 0.0])] * 2, (None, [1.0, 0.0])]
