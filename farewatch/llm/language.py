@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 ROWS_PER_LANGUAGE = 2_000
 LANDMARKS = 512
 RIDGE = 0.05
-MAX_LANGUAGES = 1_000
 _TEXTS_PER_PRODUCT = 64
 _FITTING_TASKS = 16
 _ODD_MULTIPLIER = np.uint32(0x9E3779B1)
@@ -67,7 +66,8 @@ class LanguageModel:
         """A struct of ``lang`` and ``score``, the winning regression's value cut to 0 to 1.
 
         A null text, one without a letter, and any text if nothing was learned get ``und`` and 0.
-        Ties go to the first language by code point. Nothing is shuffled.
+        Ties go to the first language by code point. A text of many megabytes holds most n-grams of
+        every language, so its score falls. Nothing is shuffled, and no rows give none.
         """
         return map_texts(lambda: self._predictions, "struct<lang: string, score: double>", text)
 
@@ -130,13 +130,10 @@ def _sample(examples: DataFrame, spectrum: Spectrum, rows: int) -> tuple[DataFra
         F.col("lang").cast("string"), "text", F.xxhash64("text").alias("lot")
     )
     distinct_texts = usable.groupBy("lang").agg(F.approx_count_distinct("lot").alias("texts"))
-    sizes = distinct_texts.limit(MAX_LANGUAGES + 1).collect()
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values.")
-    sizes_table = examples.sparkSession.createDataFrame(sizes, distinct_texts.schema)
+    sizes = materialize(distinct_texts, "language-sizes")
     # A few more than needed pass this filter on the scan, so no language is shuffled whole.
     likely = F.pmod("lot", F.col("texts")) < rows + rows // 4 + 16
-    drawn = usable.join(F.broadcast(sizes_table), "lang").where(likely)
+    drawn = usable.join(sizes, "lang").where(likely)
 
     def packed_flags(texts: list[str]) -> list[bytes]:
         return [np.packbits(spectrum.presence([text])).tobytes() for text in texts]
@@ -148,7 +145,7 @@ def _sample(examples: DataFrame, spectrum: Spectrum, rows: int) -> tuple[DataFra
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
     )
     sample = materialize(ranked.where(F.col("rank") <= rows).drop("lot"), "language-sample")
-    return sample, sorted(size.lang for size in sizes)
+    return sample, sorted(size.lang for size in sizes.collect())
 
 
 def _unit_rows(packed_flags: list[bytes]) -> np.ndarray:
