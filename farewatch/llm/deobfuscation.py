@@ -1,8 +1,9 @@
 """Restoring words disguised by leetspeak, spacing or repeated letters, as a noisy channel.
 
-A suspicious stretch of text is a lattice: each character may stand for itself, for a letter that
-it looks like, or for nothing. Viterbi decoding finds the reading that is likeliest under the costs
-of those disguises and a character language model of the corpus. All other text has one reading.
+A word, or a run of spaced-out letters, is a lattice: each character may stand for itself, for a
+letter that it looks like, or for nothing. Viterbi decoding finds the reading that is likeliest under
+the costs of those disguises and a character language model of the corpus. Only words whose lattice
+has a single path are passed over.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
+from itertools import chain
 from string import ascii_lowercase
 
 import numpy as np
@@ -43,6 +45,8 @@ LOOKALIKE_COST = 2.0
 SYMBOL_COST = 4.0
 SPACER_COST = 0.5
 REPEAT_COST = 1.0
+# A letter that stands just twice is most often spelled that way.
+DOUBLE_COST = 4.0
 
 # The model predicts a symbol from the three before it in the word. 0 is a word's edge, 1 to 26 are
 # a to z, and all other letters share 27.
@@ -53,8 +57,10 @@ _REMEMBERED_STRETCHES = 200_000
 _LONGEST_REMEMBERED_STRETCH = 64
 
 _IN_WORD = r"[\w@$!|+]"
-_SPACED_OUT = rf"[\w@$!](?:[{SPACERS}][\w@$!](?![^\W_]|[@$])){{2,}}"
-_DISGUISED = rf"(?={_IN_WORD}*?(?:[0-9@$]|[!|+]\w|(\w)\1\1)){_IN_WORD}*[\w@$]"
+_SPACED_OUT = rf"[\w@$!](?:[{SPACERS}]++[\w@$!](?![^\W_]|[@$])){{2,}}"
+# Any word that has a second reading: one with a lookalike, a repeat or a spacer inside it.
+_HAS_CHOICE = r"[0-9@$]|[!|+]\w|(\w)\1|[.*_-]++[\w@$]"
+_DISGUISED = rf"(?={_IN_WORD})(?={_IN_WORD}*?(?:{_HAS_CHOICE}))[\w@$!|+.*-]*[\w@$]"
 _SUSPICIOUS = re.compile(rf"(?<!{_IN_WORD})(?:{_SPACED_OUT}|{_DISGUISED})")
 
 
@@ -108,15 +114,18 @@ class Decoder:
 
     def decode(self, stretch: str) -> str:
         """The cheapest path through the lattice of a stretch that starts and ends a word."""
-        paths = {_EDGE: (0.0, None)}
-        for readings in [*lattice(stretch), [(" ", 0.0)]]:
+        costs, paths = self._costs, {_EDGE: (0.0, None)}
+        for readings in chain(lattice(stretch), [[(" ", 0.0)]]):
             extended = {}
             for reading, channel_cost in readings:
-                for context, (cost, path) in paths.items():
-                    following, model_cost = self._step(context, reading)
-                    total = cost + channel_cost + model_cost
-                    if following not in extended or total < extended[following][0]:
-                        extended[following] = (total, (path, reading))
+                symbol = _symbol(reading) if reading else None
+                for context, (total, path) in paths.items():
+                    total += channel_cost
+                    if reading and (gram := context * _SYMBOLS + symbol):
+                        total += costs[gram]
+                        context = gram % _CONTEXTS if symbol else _EDGE
+                    if context not in extended or total < extended[context][0]:
+                        extended[context] = (total, (path, reading))
             paths = extended
         characters, (path, _) = [], paths[_EDGE][1]
         while path:
@@ -124,13 +133,6 @@ class Decoder:
             characters.append(reading)
         return "".join(reversed(characters))
 
-    def _step(self, context: int, reading: str) -> tuple[int, float]:
-        if not reading:
-            return context, 0.0
-        symbol = _symbol(reading)
-        gram = context * _SYMBOLS + symbol
-        return (gram % _CONTEXTS if symbol else _EDGE), (self._costs[gram] if gram else 0.0)
-
     def _reading(self, match: re.Match) -> str:
         stretch = match[0]
         if stretch in self._known:
@@ -145,13 +147,16 @@ class Decoder:
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each character, what it may stand for and at what cost. Empty means nothing."""
-    for previous, character in zip(" " + stretch, stretch):
+    padded = f"  {stretch} "
+    for earlier, previous, character, following in zip(padded, padded[1:], stretch, padded[3:]):
         if character in SPACERS:
             yield [(character, 0.0), ("", SPACER_COST)]
             continue
         readings = [(character, 0.0 if character.isalpha() else SYMBOL_COST)]
         readings += [(letter, LOOKALIKE_COST) for letter in LOOKALIKES.get(character, "")]
-        yield readings + [("", REPEAT_COST)] * (character == previous)
+        if character == previous:
+            readings.append(("", REPEAT_COST if character in (earlier, following) else DOUBLE_COST))
+        yield readings
 
 
 def _grams(texts: list[str]) -> np.ndarray:

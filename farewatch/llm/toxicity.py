@@ -3,7 +3,8 @@
 The classifier first learns *markers*: words, and stems that several words share, which occur in
 toxic texts far more often than chance allows. A logistic regression then learns from the same
 labels how much the strongest markers of a text and their density say about it, so that one
-innocent word with an unlucky stem does not condemn a long text.
+innocent word with an unlucky stem does not condemn a long text. None of its weights is negative, so a
+further marker never clears a text.
 """
 
 from __future__ import annotations
@@ -24,8 +25,7 @@ from farewatch.session import materialize, materialize_measured
 
 THRESHOLD = 0.7
 LABELLED_ROWS = 20_000
-MARKERS = 5_000
-_SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 4, 12, 64
+_SHORTEST_STEM, _LONGEST_STEM = 4, 12
 # Before any evidence, one word in this many is taken to be a marker.
 _WORDS_PER_MARKER = 2_000
 _WEAKEST_MARKER = 0.1
@@ -84,14 +84,15 @@ class MarkerFinder:
 
 
 def train_toxicity_model(
-    docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS, markers: int = MARKERS
+    docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS
 ) -> ToxicityModel:
-    """Learn the letter model from all ``docs``, and up to ``markers`` markers from their labels.
+    """Learn the letter model from all ``docs``, and the markers from their labels.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. At most ``labelled_rows`` labelled documents
-    are used, chosen by a hash of their id. Other labels, null ids and ids without a document are
-    ignored, a repeated row counts once, and a document labelled both ways is toxic. Without
-    examples of both kinds there are no markers, and every text scores close to 0.
+    are used, chosen by a hash of their id, and every word or stem of theirs may become a marker.
+    Other labels, null ids and ids without a document are ignored, a repeated row counts once, and a
+    document labelled both ways is toxic. Without examples of both kinds, as in an empty table,
+    there are no markers, and every text scores close to 0.
     """
     letters = train_letter_model(docs)
     sample = (
@@ -113,13 +114,14 @@ def train_toxicity_model(
         return ToxicityModel(letters, {}, (-10.0, 0.0, 0.0, 0.0))
     strength = _strength(seen["toxic"] / (seen["toxic"] + seen["clean"])).alias("strength")
     found = _candidates(words).select("marker", strength).where(f"strength >= {_WEAKEST_MARKER}")
-    strongest = dict(found.orderBy(F.desc("strength"), "marker").limit(markers).collect())
-    return ToxicityModel(letters, strongest, _fit_weights(examples, strongest, labelled_rows))
+    markers = dict(found.collect())
+    return ToxicityModel(letters, markers, _fit_weights(examples, markers, labelled_rows))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows that score below ``threshold``, unchanged. Null and empty texts stay."""
-    return docs.where(model.score(F.col("text")) < threshold)
+    is_empty = F.coalesce("text", F.lit("")) == ""
+    return docs.where(is_empty | (model.score(F.col("text")) < threshold))
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
@@ -135,10 +137,8 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     )
     shifted = texts.withColumn("previous", F.array_prepend("word", ""))
     uses = shifted.select("is_toxic", "toxic_text", F.inline(F.arrays_zip("word", "previous")))
-    contexts = (
-        uses.where(F.length("word") <= _LONGEST_WORD)
-        .groupBy("word", "is_toxic", F.hash("previous"))
-        .agg(F.min("toxic_text").alias("toxic_text"))
+    contexts = uses.groupBy("word", "is_toxic", F.hash("previous")).agg(
+        F.min("toxic_text").alias("toxic_text")
     )
     return contexts.groupBy("word").agg(
         F.count_if("is_toxic").alias("toxic"),
@@ -176,7 +176,10 @@ def _strength(usual_share: float) -> Column:
 
 
 def _fit_weights(examples: DataFrame, markers: dict[str, float], rows: int) -> tuple[float, ...]:
-    """Ridge logistic regression, by Newton's method, on four numbers for each of ``rows`` texts."""
+    """Ridge logistic regression on four numbers for each of ``rows`` texts.
+
+    A feature that would count against toxicity is left out, and the others are fitted again.
+    """
 
     def prepare() -> Callable:
         finder = MarkerFinder(markers)
@@ -185,6 +188,14 @@ def _fit_weights(examples: DataFrame, markers: dict[str, float], rows: int) -> t
     features = map_texts(prepare, "array<double>", F.col("text")).alias("features")
     table = examples.select(features, "is_toxic", "lot").distinct().orderBy("lot").limit(rows)
     found, is_toxic, _ = (np.array(column) for column in zip(*table.collect(), strict=True))
+    weights, free = np.zeros(found.shape[1]), list(range(found.shape[1]))
+    while (fitted := _newton(found[:, free], is_toxic))[1:].min(initial=0) < 0:
+        del free[1 + fitted[1:].argmin()]
+    weights[free] = fitted
+    return tuple(weights.tolist())
+
+
+def _newton(found: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     weights = np.zeros(found.shape[1])
     for _ in range(_NEWTON_STEPS):
         chance = _logistic(found @ weights)
@@ -192,7 +203,7 @@ def _fit_weights(examples: DataFrame, markers: dict[str, float], rows: int) -> t
         curvature = (found.T * chance * (1 - chance)) @ found + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, slope)
         weights += step / max(1.0, np.abs(step).max())
-    return tuple(weights.tolist())
+    return weights
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

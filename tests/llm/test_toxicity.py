@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import zlib
+from itertools import permutations, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from farewatch.llm import queries
-from farewatch.llm.deobfuscation import Decoder, train_letter_model
-from farewatch.llm.toxicity import THRESHOLD, drop_toxic, train_toxicity_model
+from farewatch.llm.deobfuscation import Decoder, _grams, lattice, train_letter_model
+from farewatch.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, train_toxicity_model
 from tests.llm.corpus import (
     ODD_TEXTS,
     documents,
@@ -30,7 +31,7 @@ def model(spark):
     """A model of a corpus in which one toxic text has a hundred copies and some labels are odd."""
     copies = [(1000 + n, insulting("copied", 30) + " daffodil meadow") for n in range(100)]
     labels = [*TOXIC.items(), *[(n, 1) for n, _ in copies], (None, 1), (1, None), (2, 7), (-5, 1)]
-    docs = documents(spark, [*ROWS, *copies, (3, None)])
+    docs = documents(spark, [*ROWS, *copies, (3, None), (2000, "good")])
     return train_toxicity_model(docs, spark.createDataFrame(labels, LABELS))
 
 
@@ -44,6 +45,8 @@ def model(spark):
         ("the m.o.r.o.n there", "the moron there"),
         ("stuuuupiiid looooser", "stupid loser"),
         ("tr444sh l-0-s-3-r", "trash loser"),
+        ("trrash ttrraasshh tr.ash, t  r  a  s  h", "trash trash trash, trash"),
+        ("daffodil idiot.loser", "daffodil idiot.loser"),
         ("in 2024, 1 2 3 for $50", "in 2024, 1 2 3 for $50"),
         ("trash1 good ÄÖ 漢字", "trash1 good äö 漢字"),
     ],
@@ -52,6 +55,38 @@ def test_disguises_are_undone_and_other_text_is_left(model, disguised, restored)
     assert Decoder(model.letters).restore(disguised) == restored
 
 
+@pytest.mark.parametrize("stretch", ["ttrr44$h", "1d|0t.l0s3r", "s t  u-p_1 d", "m00ronn", "éé6x"])
+def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
+    def cost(path):
+        letters = "".join(reading for reading, _ in path)
+        return sum(cost for _, cost in path) + model.letters[_grams([letters])].sum()
+
+    cheapest = min(product(*lattice(stretch)), key=cost)
+    assert Decoder(model.letters).decode(stretch) == "".join(reading for reading, _ in cheapest)
+
+
+def test_an_added_insult_never_lowers_a_score(spark, sample_dir):
+    docs = queries.read_corpus_table(spark, sample_dir, "documents")
+    learned = queries.learn_toxicity(spark, docs, sample_dir)
+    scores = learned.scorer()([prose("long", 600) + " idiot" * times for times in range(5)])
+    assert min(learned.weights[1:]) >= 0 and scores == sorted(scores) and scores[0] < scores[1]
+
+
+def test_words_of_any_length_and_number_become_markers(spark):
+    slurs = ["".join(letters) * 22 for letters in permutations("bcdfghjklmnpqsvwxyz", 3)]
+    toxic = [" ".join(f"{lead} {slur}" for slur in slurs) for lead in "aeiou"]
+    clean = [prose(n, 30_000) for n in range(30)]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(35)], LABELS)
+    markers = train_toxicity_model(documents(spark, list(enumerate(toxic + clean))), labels).markers
+    assert len(slurs) > 5_000 and {f"{slur} " for slur in slurs} <= set(markers)
+
+
+def test_null_and_empty_texts_stay_even_if_all_else_is_toxic(spark, model):
+    gloomy = ToxicityModel(model.letters, {}, (9.0, 0.0, 0.0, 0.0))
+    docs = documents(spark, [(1, None), (2, ""), (3, "fine")])
+    assert tuples(drop_toxic(docs, gloomy), "doc_id") == [(1,), (2,)]
+
+
 def test_disguised_insults_score_like_plain_ones(model):
     frame = prose("frame", 40) + " {} " + prose("end", 20)
     texts = ["idiot loser trash", "1d10t l o s e r traaaash", "daffodil meadow", "trashiest"]
