@@ -1,4 +1,4 @@
-"""The built-in catalogue: the texts of short licences, and the usual notices that name one."""
+"""The built-in catalogue: short licences as text, long ones as digests, and the usual notices."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ LICENSES = (
     ("Unlicense", "public-domain", ("Unlicense",)),
     ("0BSD", "permissive", ("BSD Zero Clause License",)),
     ("Apache-2.0", "permissive", ("Apache License, Version 2.0", "Apache 2.0 License")),
+    ("Artistic-1.0-Perl", "permissive", ("Perl Artistic License",)),
     ("BSD-2-Clause", "permissive", ("BSD 2-Clause License", "Simplified BSD License")),
     ("BSD-3-Clause", "permissive", ("BSD 3-Clause License", "New BSD License")),
     ("CC-BY-4.0", "permissive", ("CC BY 4.0",)),
@@ -25,9 +26,15 @@ LICENSES = (
     ("MIT", "permissive", ("MIT License",)),
     ("AGPL-3.0", "copyleft", ("GNU Affero General Public License, version 3", "AGPLv3")),
     ("CC-BY-SA-4.0", "copyleft", ("CC BY-SA 4.0",)),
+    ("GFDL-1.2", "copyleft", ("GNU Free Documentation License, Version 1.2",)),
+    ("GFDL-1.3", "copyleft", ("GNU Free Documentation License, Version 1.3",)),
+    ("GPL-1.0", "copyleft", ("GNU General Public License, version 1",)),
     ("GPL-2.0", "copyleft", ("GNU General Public License, version 2", "GPLv2")),
     ("GPL-3.0", "copyleft", ("GNU General Public License, version 3", "GPLv3")),
+    ("LGPL-2.0", "copyleft", ("GNU Library General Public License, version 2",)),
+    ("LGPL-2.1", "copyleft", ("GNU Lesser General Public License, version 2.1", "LGPLv2.1")),
     ("LGPL-3.0", "copyleft", ("GNU Lesser General Public License, version 3", "LGPLv3")),
+    ("MPL-1.1", "copyleft", ("Mozilla Public License, Version 1.1",)),
     ("MPL-2.0", "copyleft", ("Mozilla Public License, Version 2.0",)),
     ("CC-BY-NC-4.0", "non-commercial", ("CC BY-NC 4.0",)),
     ("CC-BY-NC-ND-4.0", "non-commercial", ("CC BY-NC-ND 4.0",)),
@@ -105,14 +112,52 @@ CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
 https://mozilla.org/MPL/2.0/.""",
 }
 
+# The license_digest of each long licence as published, and of its terms without their appendix.
+DIGESTS = {
+    "Apache-2.0": (
+        "85048a349f58ac6a9ea81ae4f3fa1aaf5c88942942d66655733b6179a01c98f6",
+        "26aa5745c67d44d10c851ac399c6f0e586b9e92f4391b2e7363512519c3dd104",
+        "93250ca1b0430942ff7c02181de8afb9ad55a9a998cb87d30b8362404c8aa8a5",
+    ),
+    "Artistic-1.0-Perl": ("281ae4ca460d538174c2047388b262118102df14fdce109ae5b296758df45e5a",),
+    "BSD-3-Clause": ("2d9a50bd8fcf45fd8108d71f7a0a38dc7157a1d67cc4b8a03a597c414a224542",),
+    "CC0-1.0": ("982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a",),
+    "GFDL-1.2": ("cbe586914ae4e6bdebd86ff1066a3acd34daeafe0ddcba1a9ab813de0139f650",),
+    "GFDL-1.3": ("9792d7d25d3d498281c67f960cf30402b16b44048b93c4a68b1de639bc60f4ab",),
+    "GPL-1.0": (
+        "92d090dbbdd09c26a81dfadef791cbab1bf322b2eab101afb96ec5aea20b2189",
+        "45f82fdaaf4ed0a52ada5dd0d91a70d1f4bb2971a305117c6bfba42d6cece8bd",
+    ),
+    "GPL-2.0": (
+        "96a3a67ea816be29abb69fa8b1c9a6ec9830904de6386c5cafa743eeaf7c082a",
+        "494a57d8a236049f1b300a44301c8451a1bff7c75ea89b950694ed4d59e213a3",
+    ),
+    "GPL-3.0": (
+        "3bbf604bf7961b43afef5bc00c5433f82cf9bf43a2b2858801a17ca186c1fb7f",
+        "6b8df51eb6ce515cf3de7d2bfa3e7e32450eb2ab08605283760ad23a7fa399b9",
+    ),
+    "LGPL-2.0": (
+        "386dd3c66b1ba7192aa2ce060451cf9a0dca05b88ca424af49ea246d650966c0",
+        "b99ba550eb289d2a56370cf12274dd78319e7210f4ea5111c6d8bbcf8126f382",
+    ),
+    "LGPL-2.1": (
+        "2ee756e4983513d86836c8e1cc458645bfb7fe912b615ba9b45cd0cef5962fa2",
+        "a0d5952c8bff67050cbee62b351f964a55d84e08795e70feb1d733aabf9f94e4",
+    ),
+    "LGPL-3.0": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "MPL-1.1": ("e88c5283dcadd5f66dea827f6f653ed17d34fb9499da74aced5342f916a476c1",),
+    "MPL-2.0": ("1158de9e265204c8ccb9b1bce4d00757334c9efdfa9fe9ab2458f06b1a587ef8",),
+}
+
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The catalogue as rows of ``license``, ``category`` and ``text``, for a user to add to."""
-    rows = [(NO_LICENSE, "proprietary", RESERVED)]
+    """Rows of ``license``, ``category`` and a ``text`` or its ``digest``, for a user to add to."""
+    rows = [(NO_LICENSE, "proprietary", RESERVED, None)]
     for license_id, category, names in LICENSES:
         wordings = product(NOTICE_SUBJECTS, NOTICE_VERBS, ["under"], NOTICE_ARTICLES, names)
         texts = [f"SPDX-License-Identifier: {license_id}", *map(" ".join, wordings)]
         texts += [TEXTS[license_id]] if license_id in TEXTS else []
-        rows += [(license_id, category, text) for text in texts]
+        rows += [(license_id, category, text, None) for text in texts]
+        rows += [(license_id, category, None, digest) for digest in DIGESTS.get(license_id, ())]
     columns = list(map(list, zip(*rows, strict=True)))
-    return spark.createDataFrame(pa.table(columns, ["license", "category", "text"]))
+    return spark.createDataFrame(pa.table(columns, ["license", "category", "text", "digest"]))

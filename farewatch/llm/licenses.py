@@ -1,9 +1,9 @@
 """Recognising licences by the digest of their canonical text.
 
-Case, punctuation, white space, list numbers, copyright lines and equivalent spellings carry no
-legal meaning, so they are normalised away, much as in the SPDX matching guidelines. What is left is
-hashed and joined to the digests of known licences. A single changed word is therefore no match,
-and no document is ever compared with a licence's text. All of this is Spark expressions.
+Case, punctuation, white space, list numbers, copyright lines, equivalent spellings and the holder's
+name do not change the terms, so they are normalised away, much as in the SPDX matching guidelines.
+What is left is hashed and joined to the digests of known licences. Any other changed word is no
+match, and no document is ever compared with a licence's text. All of this is Spark expressions.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.llm.known_licenses import CATEGORIES, NO_LICENSE, known_licenses
+from farewatch.operators.frames import with_parsed
 from farewatch.session import materialize
 
 # What is compared with the known texts, from the widest stretch of a document to the narrowest.
@@ -33,6 +34,21 @@ SPELLINGS = {
     "whilst": "while",
     "wilful": "willful",
 }
+# The canonical words between which a licence names its holder or its publisher's address.
+NAME_SLOTS = (
+    ("neitherthenameof", "maybeusedtoendorse"),
+    ("softwareisprovidedby", "asisandany"),
+    ("innoeventshall", "beliable"),
+    ("june1991", "everyoneispermitted"),
+    ("february1999", "everyoneispermitted"),
+    ("ifnot", "alsoaddinformation"),
+)
+# Canonical words with which a text gives permissions.
+GRANTS = ("herebygrant", "permissiontouse", "ispermitted", "arepermitted", "licensedunder")
+UNKNOWN = "unknown"
+
+_LONGEST_NAME = 120
+_LINE_END = r"\r\n?|[\x85\u2028\u2029]"
 _ROW = ["id_hash", "text_hash"]
 _COPYRIGHT = r"(?:copyright\b *(?:\(c\)|©|[\d\[<:]|.*\b(?:19|20)\d\d\b)|©|\(c\) *\d)"
 _LIST_NUMBER = r"(?:\d{1,2}|[a-z])[.)] "
@@ -48,12 +64,17 @@ _PARAGRAPH_BREAK = r"\n(?:\n+|(?<=allrightsreserved\n))"
 
 def canonical_lines(text: Column) -> Column:
     """Only the letters, digits and line breaks that matter in a text, lower-cased."""
-    text = F.regexp_replace(F.lower(text), _LINE_START, "")
+    text = F.regexp_replace(F.regexp_replace(F.lower(text), _LINE_END, "\n"), _LINE_START, "")
     for variant, spelling in SPELLINGS.items():
         text = F.replace(text, F.lit(variant), F.lit(spelling))
     return F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", "")
 
 
+def license_digest(text: Column) -> Column:
+    """The digest of an entire text, in hex, under which a catalogue can list it."""
+    return F.lower(F.hex(_digest(_without_heading(canonical_lines(text)))))
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``licenses``, ``category`` and ``scope`` for every row.
 
@@ -61,50 +82,56 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     usually a small part of a document. One of several paragraphs is found where all of them follow
     each other. ``licenses`` are the sorted matches, ``category`` is the strictest among them and
     ``scope`` the widest. A match of the entire text stands alone, and "all rights reserved" counts
-    only where no licence is granted. A text without a match, a null or empty one for instance, has
-    no licences and a null category and scope.
+    only where no licence is granted; beside a grant that is not recognised, the category is
+    ``unknown``. A text without a match, a null or empty one for instance, has no licences and a null
+    category and scope. No rows give none.
 
     ``catalogue`` is like :func:`~farewatch.llm.known_licenses.known_licenses`, the default, and
-    may be of any size. Its rows without a licence or a text are ignored, and an unknown category
-    counts as the strictest. Only digests and ids are shuffled.
+    may be of any size. Its rows without a licence, or with neither text nor digest, are ignored, and
+    an unknown category counts as the strictest. Only digests and ids are shuffled.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     known = materialize(_known_digests(catalogue), "license-digests")
 
     identity = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
-    canonical = docs.select(*identity, canonical_lines(F.col("text")).alias("lines"))
+    canonical = with_parsed(docs.select(*identity, "text"), lines=canonical_lines(F.col("text")))
+    grants = F.replace("lines", F.lit("\n"), F.lit("")).rlike("|".join(GRANTS))
+    canonical = canonical.withColumn("grants", F.col("lines").contains("allrightsreserved") & grants)
     stretches = F.array(
         F.array(_without_heading(F.col("lines"))),
         F.split("lines", _PARAGRAPH_BREAK),
         F.split("lines", "\n"),
     )
-    digests = (
-        canonical.select(*_ROW, F.posexplode(stretches).alias("width", "units"))
-        .select(*_ROW, "width", F.posexplode("units").alias("place", "unit"))
-        .select(*_ROW, "width", "place", _digest(F.coalesce("unit", F.lit(""))).alias("digest"))
+    units = (
+        canonical.select(*_ROW, "grants", F.posexplode(stretches).alias("width", "units"))
+        .select(*_ROW, "grants", "width", F.posexplode("units").alias("place", "unit"))
+        .where("unit != ''")
     )
+    digests = with_parsed(units, digest=_digest(F.col("unit"))).drop("unit")
     # The parts of one occurrence agree on the place where it starts.
     start = F.col("place") - F.col("part")
     matches = (
         digests.join(known, "digest")
-        .groupBy(*_ROW, "width", "license", "strictness", "form", "parts", start)
+        .groupBy(*_ROW, "grants", "width", "license", "strictness", "form", "parts", start)
         .agg(F.size(F.collect_set("part")).alias("parts_found"))
         .where("parts_found = parts")
     )
     standing = F.when(F.col("width") == 0, 0).when(F.col("license") != NO_LICENSE, 1).otherwise(2)
+    is_certain = ~(F.col("grants") & (F.col("license") == NO_LICENSE))
+    category = F.get(F.lit(list(CATEGORIES)), F.max(F.when(is_certain, F.col("strictness"))) - 1)
     by_standing = matches.groupBy(*_ROW, standing.alias("standing")).agg(
         F.min("width").alias("width"),
-        F.sort_array(F.collect_set("license")).alias("licenses"),
-        F.max("strictness").alias("strictness"),
+        F.sort_array(F.collect_set(F.when(is_certain, F.col("license")))).alias("licenses"),
+        F.coalesce(category, F.lit(UNKNOWN)).alias("category"),
     )
     deciding = by_standing.groupBy(*_ROW).agg(
-        F.min(F.struct("standing", "width", "licenses", "strictness")).alias("found")
+        F.min(F.struct("standing", "width", "licenses", "category")).alias("found")
     )
     rows = docs.select("doc_id", *identity)
     return rows.join(materialize(deciding, "licenses"), _ROW, "left").select(
         "doc_id",
         F.coalesce("found.licenses", F.array()).alias("licenses"),
-        F.get(F.lit(list(CATEGORIES)), F.col("found.strictness") - 1).alias("category"),
+        "found.category",
         F.get(F.lit(list(SCOPES)), F.col("found.width")).alias("scope"),
     )
 
@@ -112,8 +139,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
 def _known_digests(catalogue: DataFrame) -> DataFrame:
     """The ``digest`` of each ``part`` of a known text, in the ``form`` whole or paragraphs."""
     position = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
+    listed = F.unhex("digest") if "digest" in catalogue.columns else F.lit(None).cast("binary")
     texts = catalogue.where(F.isnotnull("license")).select(
         "license",
+        listed.alias("digest"),
         F.when(position > 0, position).otherwise(len(CATEGORIES)).cast("int").alias("strictness"),
         F.btrim(_without_heading(canonical_lines(F.col("text"))), F.lit("\n")).alias("lines"),
     )
@@ -126,7 +155,10 @@ def _known_digests(catalogue: DataFrame) -> DataFrame:
         F.size("units").alias("parts"),
         F.posexplode("units").alias("part", "unit"),
     )
-    return parts.withColumn("digest", _digest(F.col("unit"))).drop("unit").distinct()
+    whole = texts.dropna(subset="digest").selectExpr(
+        "license", "strictness", "xxhash64(digest) AS form", "1 AS parts", "0 AS part", "digest"
+    )
+    return parts.withColumn("digest", _digest(F.col("unit"))).drop("unit").union(whole).distinct()
 
 
 def _without_heading(lines: Column) -> Column:
@@ -134,5 +166,13 @@ def _without_heading(lines: Column) -> Column:
 
 
 def _digest(lines: Column) -> Column:
-    """The SHA-256 of canonical text however it is wrapped."""
-    return F.unhex(F.sha2(F.replace(lines, F.lit("\n"), F.lit("")), 256))
+    """The SHA-256 of canonical text however it is wrapped and whoever holds the rights."""
+
+    def without_name(text: Column, slot: Column) -> Column:
+        name = F.concat(slot[0], F.lit(f".{{0,{_LONGEST_NAME}}}?"), slot[1])
+        blanked = F.regexp_replace(text, name, F.concat(slot[0], slot[1]))
+        return F.when(text.contains(slot[1]), blanked).otherwise(text)
+
+    slots = F.array(*[F.lit(list(slot)) for slot in NAME_SLOTS])
+    unwrapped = F.replace(lines, F.lit("\n"), F.lit(""))
+    return F.unhex(F.sha2(F.aggregate(slots, unwrapped, without_name), 256))

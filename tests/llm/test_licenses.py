@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import importlib.metadata
 import textwrap
+import time
+from pathlib import Path
+
+import pytest
 
 from farewatch.llm.known_licenses import TEXTS
 from farewatch.llm.licenses import scan_licenses
@@ -10,6 +15,14 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
 
 NOTHING = ([], None, None)
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+# The files in which Debian keeps the published texts, and the licence that each holds.
+SYSTEM_FILES = {
+    "Artistic": "Artistic-1.0-Perl",
+    "BSD": "BSD-3-Clause",
+    **{name: f"{name}.0" for name in ["GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3"]},
+    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+}
 
 
 def commented(text):
@@ -36,6 +49,39 @@ def test_entire_texts_match_whatever_their_layout_spelling_and_copyright_line(sp
     assert found == [([name], "document") for name in cases.values()]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the system's licence texts")
+def test_published_texts_match_whole_also_as_comments(spark):
+    texts = [(SYSTEM_LICENSES / name).read_text() for name in SYSTEM_FILES]
+    texts += ["# " + text.upper().replace("\n", "\r# ") for text in texts]
+    found = [(names, scope) for names, _, scope in scanned(spark, texts)]
+    assert found == [([name], "document") for name in SYSTEM_FILES.values()] * 2
+
+
+def test_the_licence_files_of_installed_packages_are_recognised_and_never_proprietary(spark):
+    files = {
+        (package, file.name): file.read_text()
+        for package in ("duckdb", "hypothesis", "numpy", "pandas", "py4j", "pytest", "xxhash")
+        for file in importlib.metadata.files(package)
+        if file.name.startswith("LICENSE") and len(file.parts) <= 3
+    }
+    found = {package: row for (package, _), row in zip(files, scanned(spark, files.values()))}
+    assert found["pytest"] == (["MIT"], "permissive", "document")
+    assert found["xxhash"] == (["BSD-2-Clause"], "permissive", "document")
+    assert "proprietary" not in {category for _, category, _ in found.values()}
+
+
+def test_reserved_rights_beside_an_unrecognised_grant_are_unknown(spark):
+    changed = TEXTS["BSD-2-Clause"].replace("must retain", "may drop")
+    text = f"Copyright 2020 Example\nAll rights reserved.\n\n{changed}"
+    assert scanned(spark, [text])[0][:2] == ([], "unknown")
+
+
+def test_a_million_carriage_returns_take_linear_time(spark):
+    start = time.monotonic()
+    assert scanned(spark, ["\r" * 1_000_000 + TEXTS["MIT"]]) == [(["MIT"], "permissive", "document")]
+    assert time.monotonic() - start < 120
+
+
 def test_notices_are_found_inside_documents_and_the_strictest_kind_is_reported(spark):
     body = prose(1, 30)
     texts = [
