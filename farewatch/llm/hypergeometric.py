@@ -7,10 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farewatch.session import materialize
+
 # Outcomes further from the mean than this many deviations, plus a margin for small counts, have
 # less probability together than a double can resolve.
 _DEVIATIONS, _MARGIN = 9, 30
 _NODES_PER_TASK = 64
+_BUNDLE_QUOTAS = 128
 
 
 def unit_interval(hashed: Column) -> Column:
@@ -51,34 +54,64 @@ def hypergeometric(
     )
 
 
-def split_quotas(root: DataFrame, shards: int, seed: int) -> DataFrame:
-    """Divide the array ``quotas`` of the one row of ``root`` into one row per ``shard``.
+def split_quotas(
+    quotas: DataFrame, shards: int, seed: int, bundle_quotas: int = _BUNDLE_QUOTAS
+) -> DataFrame:
+    """Divide each ``quota``, under a ``number`` that counts from 0, into ``shares``, one per shard.
 
-    A node of the tree stands for a run of shards. Its left half draws its share of the node's
-    items without replacement, and its right half keeps the rest. So every quota is met exactly,
-    shard totals differ by at most one, and the split is that of a uniform shuffle of all items.
+    Every quota is met exactly, shard totals differ by at most one, and the split is that of a
+    uniform shuffle of all items. Quotas are taken in bundles, so that no row holds them all. The
+    bundles' totals are split first, in the same way, and give each bundle its room in every shard.
+    """
+    bundle = F.floor(F.col("number") / bundle_quotas).alias("bundle")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "quota")))["quota"]
+    bundles = quotas.groupBy(bundle).agg(in_order.alias("quotas"), F.sum("quota").alias("total"))
+    bundles = materialize(bundles, "quota-bundles")
+    if (count := bundles.count()) > 1:
+        totals = bundles.selectExpr("bundle AS number", "total AS quota")
+        rooms = split_quotas(totals, shards, seed + 1, bundle_quotas).toDF("bundle", "room")
+        roots = bundles.join(rooms, "bundle")
+    else:
+        numbers = F.sequence(F.col("total"), F.col("total") + shards - 1)
+        even = F.transform(numbers, lambda number: F.call_function("div", number, F.lit(shards)))
+        roots = bundles.withColumn("room", even)
+
+    leaves = _halve_shards(roots, count, shards, seed)
+    shares = leaves.select("bundle", "shard", F.posexplode("quotas").alias("place", "share"))
+    number = (F.col("bundle") * bundle_quotas + F.col("place")).alias("number")
+    by_shard = F.sort_array(F.collect_list(F.struct("shard", "share")))["share"]
+    return shares.groupBy(number).agg(by_shard.alias("shares"))
+
+
+def _halve_shards(roots: DataFrame, count: int, shards: int, seed: int) -> DataFrame:
+    """The tree of each of ``count`` bundles, down to one row of ``quotas`` per ``shard``.
+
+    A node stands for a run of shards. Its left half draws as many of the node's items as it has
+    ``room`` for, without replacement, and its right half keeps the rest.
     """
-    nodes = root.select(F.lit(0).alias("shard"), F.lit(shards).alias("width"), "quotas")
-    half = F.shiftright("width", 1)
+    nodes, width = roots.withColumn("shard", F.lit(0)), F.size("room")
+    half = F.shiftright(width, 1)
+    left_room, right_room = F.slice("room", 1, half), F.slice("room", half + 1, width)
     for level in range((shards - 1).bit_length()):
-        if 2**level > _NODES_PER_TASK:
-            nodes = nodes.repartition(2**level // _NODES_PER_TASK)
-        total = F.aggregate("quotas", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
-        sized = nodes.withColumn("total", total)
-        draws = F.call_function("div", F.col("total") * half, F.col("width"))
-        node_seed = F.xxhash64(F.lit(seed), "shard", "width")
-        split = sized.withColumn("left", _draw(F.col("quotas"), F.col("total"), draws, node_seed))
-        rest = F.zip_with("quotas", "left", lambda quota, drawn: quota - drawn)
+        if (tasks := count * 2**level // _NODES_PER_TASK) > 1:
+            nodes = nodes.repartition(tasks)
+        node_seed = F.xxhash64(F.lit(seed), "bundle", "shard", width)
+        drawn = _draw(F.col("quotas"), _total(F.col("room")), _total(left_room), node_seed)
+        rest = F.zip_with("quotas", "left", lambda quota, taken: quota - taken)
         children = F.array(
-            _node(F.col("shard"), half, F.col("left")),
-            _node(F.col("shard") + half, F.col("width") - half, rest),
+            _node(F.col("shard"), left_room, F.col("left")),
+            _node(F.col("shard") + half, right_room, rest),
         )
-        nodes = split.select(F.inline(children)).where("width > 0")
-    return nodes.select("shard", "quotas")
+        nodes = nodes.withColumn("left", drawn).select("bundle", F.inline(children)).where(width > 0)
+    return nodes
+
+
+def _node(shard: Column, room: Column, quotas: Column) -> Column:
+    return F.struct(shard.alias("shard"), room.alias("room"), quotas.alias("quotas"))
 
 
-def _node(shard: Column, width: Column, quotas: Column) -> Column:
-    return F.struct(shard.alias("shard"), width.alias("width"), quotas.alias("quotas"))
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + count)
 
 
 def _draw(quotas: Column, total: Column, draws: Column, seed: Column) -> Column:

@@ -7,9 +7,8 @@ the source's permuted blocks, so no block is drawn twice, and shuffles what it g
 
 Planning reads only sizes. A document then finds its shards from its source's one row of the plan,
 which Spark broadcasts while its stored size allows, so texts are shuffled once. With a larger plan
-they are first joined by source, and a large source is split like any skewed key. The plan's rows
-pass through one task: sources are meant to be the thousands of parts that a mixture names, each of
-any size.
+they are first joined by source, and a large source is split like any skewed key. To find the
+targets, one task sorts one row per source; the tree itself is spread over many.
 """
 
 from __future__ import annotations
@@ -78,9 +77,16 @@ class Mixer:
         return materialize(quotas.join(self._shard_starts(quotas), "source_no"), "mix-plan")
 
     def draw(self, docs: DataFrame, plan: DataFrame) -> DataFrame:
+        """:meth:`take`, with every partition holding stretches of shards in their shuffled order."""
+        drawn = self.take(docs, plan)
+        spread = drawn.repartition("shard", hash_slice(drawn, F.col("position")))
+        return spread.sortWithinPartitions("shard", "position")
+
+    def take(self, docs: DataFrame, plan: DataFrame) -> DataFrame:
         """Each row of ``docs`` as often as the plan takes it, with ``shard`` and ``position``.
 
-        Sorting a shard by ``position`` gives its shuffled order, and every partition is sorted so.
+        Sorting a shard by ``position`` gives its shuffled order. The rows are not moved there, which
+        suits a caller that moves them anyway. No rows give none.
         """
         rows = docs.select(packed(docs, "shard", "position"), _source_key(), self._lot())
         passes = F.col("epochs") + F.when(F.col("lot") <= F.col("last_lot"), 1).otherwise(0)
@@ -92,13 +98,11 @@ class Mixer:
         block = F.col("epoch") * F.col("blocks") + _block(F.col("lot"))
         turned = block.cast("decimal(19,0)") * _STRIDE + F.xxhash64(F.lit(self.seed), "source_key")
         tickets = copies.withColumn("ticket", F.pmod(turned, F.col("quota")).cast("bigint"))
-        drawn = tickets.select(
+        return tickets.select(
             "row.*",
             self._shard_of(F.col("ticket")).alias("shard"),
             F.xxhash64("lot", "epoch").alias("position"),
         )
-        spread = drawn.repartition("shard", hash_slice(drawn, F.col("position")))
-        return spread.sortWithinPartitions("shard", "position")
 
     def _lot(self) -> Column:
         return F.xxhash64(F.lit(self.seed), "doc_id").alias("lot")
@@ -116,9 +120,9 @@ class Mixer:
         ).withColumn("weight", F.greatest(weight.cast("double"), F.lit(0.0)))
 
         everything = Window.partitionBy()
-        by_room = Window.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), key)
-        capped = F.sum("cap").over(by_room) - F.col("cap")
-        open_weight = F.sum("weight").over(by_room.rowsBetween(0, Window.unboundedFollowing))
+        room = F.try_divide("cap", "weight")
+        capped = F.sum("cap").over(Window.orderBy(room.asc_nulls_last(), key)) - F.col("cap")
+        open_weight = F.sum("weight").over(Window.orderBy(room.desc_nulls_first(), key.desc()))
         level = F.try_divide(F.sum(size).over(everything) * self.share - capped, open_weight)
         levelled = numbered.withColumn("level", level)
         wanted = F.coalesce(F.max("level").over(everything) * F.col("weight"), F.lit(0.0))
@@ -134,9 +138,10 @@ class Mixer:
 
     def _shard_starts(self, quotas: DataFrame) -> DataFrame:
         """Per source, the first of its permuted blocks that each shard takes."""
-        in_order = F.array_sort(F.collect_list(F.struct("source_no", "quota")))
-        leaves = split_quotas(quotas.agg(in_order["quota"].alias("quotas")), self.shards, self.seed)
-        shares = leaves.select("shard", F.posexplode("quotas").alias("source_no", "blocks"))
+        numbered = quotas.selectExpr("source_no AS number", "quota")
+        shares = split_quotas(numbered, self.shards, self.seed).select(
+            F.col("number").alias("source_no"), F.posexplode("shares").alias("shard", "blocks")
+        )
         start = F.sum("blocks").over(Window.partitionBy("source_no").orderBy("shard"))
         starts = shares.select("source_no", (start - F.col("blocks")).alias("start"))
         by_shard = F.sort_array(F.collect_list("start"))

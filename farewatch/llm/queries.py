@@ -119,7 +119,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that a mixture of 150% of the corpus takes from every document."""
+    """The words that a mixture of 150% takes from every document, and for which shards."""
     sized = read_corpus_table(spark, data_dir, "documents").select(
         F.monotonically_increasing_id().alias("row_no"),
         "doc_id",
@@ -128,13 +128,15 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sized, mixer = materialize(sized, "sizes"), Mixer(shards=SHARDS)
     plan = mixer.plan(sized, repeating_weights(*SOURCE_WEIGHTS), F.col("size"))
-    taken = mixer.draw(sized, plan).groupBy("row_no").agg(F.sum("size").alias("taken"))
+    shards = F.array_join(F.sort_array(F.collect_list("shard")).cast("array<string>"), ",")
+    per_row = mixer.take(sized, plan).groupBy("row_no")
+    taken = per_row.agg(F.sum("size").alias("taken"), shards.alias("shards"))
     targets = plan.select(F.col("source").alias("planned"), "source_size", "target")
     return (
         sized.join(targets, F.col("source").eqNullSafe(F.col("planned")))
         .join(taken, "row_no", "left")
-        .select("doc_id", "size", "source_size", "target", "taken")
-        .fillna(0, "taken")
+        .select("doc_id", "size", "source_size", "target", "taken", "shards")
+        .fillna({"taken": 0, "shards": ""})
     )
 
 

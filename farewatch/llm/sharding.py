@@ -10,6 +10,7 @@ S take at most sqrt(2 S) distinct values, which bounds the one task that runs th
 from __future__ import annotations
 
 import heapq
+import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -20,6 +21,9 @@ from pyspark.sql import functions as F
 from farewatch.llm.rows import packed, with_total_before
 from farewatch.session import materialize
 
+# No other fraction of a circle keeps successive steps as far from each other.
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
+
 
 def stored_size(text: Column) -> Column:
     """The UTF-8 bytes of a text and one separator. A null text has only the separator."""
@@ -27,14 +31,19 @@ def stored_size(text: Column) -> Column:
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, size: Column | None = None, group: Column | None = None
+    docs: DataFrame,
+    shards: int,
+    size: Column | None = None,
+    group: Column | None = None,
+    scatter: bool = False,
 ) -> DataFrame:
     """Add to every row its ``shard``, from 0, and its ``slot`` in that shard, gapless from 0.
 
     ``size`` is a whole number, by default the :func:`stored_size`; null or negative counts as 0.
     Rows with an equal ``group``, by default the text, share a shard, and null is a group too. No
     two shards differ by more than the largest group. Equal loads favour the lower shard. Slots
-    follow a hash of ``doc_id``, and repeated rows take one slot each.
+    follow a hash of ``doc_id``, and repeated rows take one slot each: next to each other, or with
+    ``scatter`` far apart. No rows give none.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -50,10 +59,12 @@ def assign_shards(
     repeats = materialize(repeats, "shard-rows")
     groups = repeats.groupBy("group").agg(F.sum("size").alias("size"))
     placed = repeats.drop("size").join(schedule_groups(groups, shards), "group")
-    slots = with_total_before(materialize(placed, "placed-rows"), "shard", identity, "rows")
+    placed = materialize(placed, "placed-rows")
+    slots = with_total_before(placed, "shard", identity, "rows")
 
     repeat_number = F.row_number().over(Window.partitionBy(*identity).orderBy(*identity))
     slot = F.col("before") + repeat_number - 1
+    slot = _scattered(slot, placed, shards) if scatter else slot
     return rows.join(slots, identity).select("row.*", "shard", slot.alias("slot"))
 
 
@@ -109,3 +120,16 @@ def write_shards(assigned: DataFrame, path: str, rows_per_file: int = 100_000) -
     runs = assigned.repartition("shard", F.floor(F.col("slot") / rows_per_file))
     writer = runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
     writer.option("maxRecordsPerFile", rows_per_file).parquet(path)
+
+
+def _scattered(slot: Column, placed: DataFrame, shards: int) -> Column:
+    """Permute each shard's slots by a stride that shares no divisor with their number."""
+
+    def stride(slots: int) -> int:
+        longer = range(round(slots * _GOLDEN_SECTION), slots + 1)
+        return next(step for step in longer if math.gcd(step, slots) == 1)
+
+    filled = dict(placed.groupBy("shard").sum("rows").collect())
+    sizes = [filled.get(shard, 1) for shard in range(shards)]
+    turned = slot.cast("decimal(19, 0)") * F.lit(list(map(stride, sizes)))[F.col("shard")]
+    return (turned % F.lit(sizes)[F.col("shard")]).cast("bigint")

@@ -43,12 +43,23 @@ def test_draws_follow_the_hypergeometric_law(spark):
     assert (large.mean(), large.var()) == (pytest.approx(1500, abs=2), pytest.approx(750, rel=0.1))
 
 
-@pytest.mark.parametrize("shards", [1, 5, 300])
-def test_the_tree_meets_every_quota_and_evens_out_the_shards(spark, shards):
+def split(spark, quotas, shards, **options):
+    numbered = spark.createDataFrame(list(enumerate(quotas)), "number int, quota bigint")
+    shares = dict(split_quotas(numbered, shards, seed=1, **options).collect())
+    return np.array([shares[number] for number in range(len(quotas))]).T
+
+
+def test_thousands_of_quotas_are_split_like_one_uniform_shuffle(spark):
+    table = split(spark, [8] * 20_000, 2)
+    assert (table.sum(axis=0) == 8).all() and table.sum(axis=1).tolist() == [80_000] * 2
+    assert table[0].var() == pytest.approx(8 / 4, rel=0.05)
+    assert table[0].reshape(-1, 100).sum(axis=1).var() == pytest.approx(800 / 4, rel=0.3)
+
+
+@pytest.mark.parametrize(("shards", "bundle"), [(1, 128), (5, 2), (300, 128)])
+def test_the_tree_meets_every_quota_and_evens_out_the_shards(spark, shards, bundle):
     quotas = [0, 1, 17, 4000, 3]
-    root = spark.createDataFrame([(quotas,)], "quotas array<bigint>")
-    leaves = dict(split_quotas(root, shards, seed=1).collect())
-    table = np.array([leaves[shard] for shard in range(shards)])
+    table = split(spark, quotas, shards, bundle_quotas=bundle)
     assert table.sum(axis=0).tolist() == quotas and table.min() >= 0
     assert np.ptp(table.sum(axis=1)) <= 1
 
@@ -56,7 +67,7 @@ def test_the_tree_meets_every_quota_and_evens_out_the_shards(spark, shards):
 def test_sources_get_their_targets_to_within_half_a_document(spark, tmp_path):
     rows = [(n, prose(n, n % 23), None, SOURCES[int(math.sqrt(n)) % 9]) for n in range(600)]
     rows += [(1000 + n, text, None, "odd") for n, text in enumerate(ODD_TEXTS[:9])]
-    rows += [(2000, None, None, "void")]
+    rows += [(2000, None, None, "void"), (2001, ODD_TEXTS[10], None, "odd")]
     words = {row[0]: len(re.findall(r"[^\x20\x09-\x0D]+", row[1] or "")) for row in rows}
     source_of, sizes = {row[0]: row[3] for row in rows}, Counter()
     for doc_id, size in words.items():
@@ -72,6 +83,7 @@ def test_sources_get_their_targets_to_within_half_a_document(spark, tmp_path):
         assert (row.size, row.source_size) == (words[row.doc_id], sizes[source])
         assert row.target == pytest.approx(targets[source])
         assert row.taken in (0, row.size, 2 * row.size)
+        assert row.taken == row.size * len(re.findall("[0-7]", row.shards))
         taken[source] += row.taken
     assert len(found) == len(rows)
     assert all(abs(taken[source] - targets[source]) <= 11 for source in sizes)
@@ -101,3 +113,9 @@ def test_repeated_rows_and_null_ids_go_as_one(spark):
     assert tuples(mixer.draw(docs, mixer.plan(docs, F.lit(1))), "text") == tuples(
         docs.union(docs), "text"
     )
+
+
+def test_a_very_long_text_is_counted_and_taken_whole(spark, tmp_path):
+    rows = [(n, ODD_TEXTS[9], None, "long") for n in range(2)]
+    found = queries.source_mixture(spark, write_corpus(tmp_path, rows, {}, []))
+    assert tuples(found, "size", "taken") == [(70_000, 140_000), (70_000, 70_000)]
