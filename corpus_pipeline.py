@@ -30,23 +30,30 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten words in a row of a benchmark item, or all of a short one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a short one.
+
+    Null and empty texts have no words, on either side, so such documents stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw 150% of the words by source weight, in shuffled order. Null is a source too.
+    """Draw 150% of the words by source weight. Null is a source too.
 
-    A document comes out not at all, once or twice, always whole and under its own id.
+    A document comes out not at all, once or twice, always whole and under its own id. The texts
+    stay where they are, to be shuffled just once, into their shards.
     """
     mixer = Mixer(shards=SHARDS)
     plan = mixer.plan(docs, repeating_weights(*SOURCE_WEIGHTS))
-    return mixer.draw(docs.select("doc_id", "source", packed(docs)), plan).select("row.*")
+    return mixer.take(docs.select("doc_id", "source", packed(docs)), plan).select("row.*")
 
 
 def balance_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``: eight shards of near-equal bytes, with equal texts together."""
-    return assign_shards(docs, SHARDS)
+    """Add ``shard`` and ``slot``: eight shards of near-equal bytes, with equal texts together.
+
+    The copies of a document lie far apart in their shard. Null texts are one group, of a byte each.
+    """
+    return assign_shards(docs, SHARDS, scatter=True)
 
 
 STAGES = [
