@@ -10,6 +10,7 @@ import corpus_pipeline
 from farewatch.llm import queries
 from farewatch.session import materialize
 from tests.llm.corpus import ODD_TEXTS, insulting, prose, with_clashing_columns, write_corpus
+from tests.support import tuples
 
 QUESTION = prose("question", 25)
 LONG = prose("long", 4000)
@@ -39,6 +40,11 @@ def test_each_stage_removes_just_what_was_planted_for_it(spark, tmp_path):
     assert ids["sharding"] == ids["mixing"]
     assert docs.select("shard", "slot").distinct().count() == ids["mixing"].total()
     assert docs.select("doc_id", "shard").distinct().count() == len(ids["mixing"])
+    places = tuples(docs, "shard", "slot", "doc_id")
+    slots = Counter(shard for shard, _, _ in places)
+    assert all(slot < slots[shard] for shard, slot, _ in places)
+    next_door = [(shard, slot + 1, doc_id) for shard, slot, doc_id in places if slots[shard] > 6]
+    assert next_door and set(places).isdisjoint(next_door)
     assert all(row.text == CLEAN[row.doc_id] for row in docs.collect())
 
 
