@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 from itertools import chain, count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -22,9 +22,11 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from farewatch.functions.documents import is_json_object
 from farewatch.operators.frames import with_parsed
-from farewatch.schemas import BIGINT, BOOLEAN, TEXT
-from farewatch.session import setting
+from farewatch.operators.snapshots import readable_snapshots
+from farewatch.schemas import BIGINT, BOOLEAN, TEXT, record
+from farewatch.session import materialize, setting
 
 _JSON_NAME = "json_name"
 _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|OBJECT<")
@@ -65,11 +67,37 @@ def typed_documents(
     return with_parsed(snapshots, document=document).select(*own, "document.*")
 
 
+def typed_itineraries(objects: DataFrame) -> DataFrame:
+    """The itineraries of all readable snapshots, with a typed column for every value they hold.
+
+    The fields of inner objects become columns such as ``price_formatted``, and a list gives its
+    length. Whatever the service adds to an itinerary thus appears without a change of code.
+    """
+    as_text = record(data=record(itineraries=ArrayType(TEXT)))
+    entry = F.posexplode("data.itineraries").alias("itinerary_pos", "body")
+    entries = readable_snapshots(objects, as_text).select("object_key", "fetch_date", entry)
+    body = F.when(is_json_object("body"), F.col("body"))
+    itineraries = materialize(entries.withColumn("body", body), "itineraries")
+    typed = typed_documents(itineraries, infer_document_type(itineraries))
+
+    names, values = zip(*_flat_values(F.col("row"), typed.schema, []), strict=True)
+    distinct = _with_distinct_names(StructType([StructField(name, TEXT) for name in names]))
+    return typed.select(F.struct("*").alias("row")).select(*values).toDF(*distinct.names)
+
+
 def json_name(field: StructField) -> str:
     """What the documents call a field of :func:`typed_documents`."""
     return field.metadata.get(_JSON_NAME, field.name)
 
 
+def _flat_values(value: Column, kind: DataType, path: list[str]) -> Iterator[tuple[str, Column]]:
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _flat_values(value[field.name], field.dataType, [*path, field.name])
+    else:
+        yield "_".join(path), F.array_size(value) if isinstance(kind, ArrayType) else value
+
+
 def _storable(kind: DataType) -> DataType | None:
     if isinstance(kind, StructType):
         inner = ((field.name, _storable(field.dataType)) for field in kind)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewatch.functions.documents import compact_json, entry_count
-from farewatch.operators import connections, flatten, offers, searches, snapshots
+from farewatch.operators import connections, flatten, inference, offers, searches, snapshots
 from farewatch.operators.frames import preview, union_by_name
 from farewatch.operators.offers import OFFER_KEY, SUMMARY_SEGMENT_FIELDS
 from farewatch.operators.ordering import surrogate_ids
@@ -130,3 +130,8 @@ def connection_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time on the ground at every connection."""
     fields = ("departure", "arrival", "origin", "destination")
     return connections.connection_layovers(read_snapshot_history(spark, data_dir, *fields))
+
+
+def typed_itineraries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed itinerary, with a typed column for each field that any of them has."""
+    return inference.typed_itineraries(read_landed_files(spark, data_dir))

@@ -208,14 +208,14 @@ def load_prices_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     Load 1 appends the fetch dates that the table lacks, and is repeated to no effect. Load 2 replaces
     the others. Each row has the ``load_number`` that wrote it, or 0 and its ``old_id``.
     """
-    folder, name = new_folder(spark, "catalog"), f"{DEFAULT_TABLE}_{uuid.uuid4().hex}"
-    table = CatalogTable(spark, name, f"{folder}/prices")
+    folder = new_folder(spark, "catalog")
+    table = _catalog_table(spark, folder)
     table.ensure_table()
     table.append(read_prices(spark, data_dir))
     earlier_dates = table.fetch_dates
 
     staged = read_table(spark, data_dir, "staged_offers")
-    run = partial(load_to_catalog, staged, f"{folder}/rejected_offers", name)
+    run = partial(load_to_catalog, staged, f"{folder}/rejected_offers", table.name)
     first, _, second = run("new-dates"), run("new-dates"), run("reload", only=earlier_dates)
     row_id = F.col("id")
     number = F.when(row_id > second.after_id, 2).when(row_id > first.after_id, 1).otherwise(0)
@@ -252,16 +252,18 @@ def publish_prices_to_database(
 def run_daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new price table, filled by running all searches through the four jobs."""
     folder = new_folder(spark, "daily")
-    daily.DailyRun(
-        read_table(spark, data_dir, "fare_searches"),
-        _recorded_service(spark, data_dir),
-        landing_root=f"{folder}/landing",
-        target=f"{folder}/prices",
-        run_folder=f"{folder}/run",
-    ).run()
+    _run_daily(spark, data_dir, folder, f"{folder}/prices")
     return PriceTable(spark, f"{folder}/prices").read()
 
 
+def run_daily_etl_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new catalog table as plain SQL reads it, after running all searches through the jobs."""
+    folder = new_folder(spark, "daily")
+    table = _catalog_table(spark, folder)
+    _run_daily(spark, data_dir, folder, table)
+    return table.read()
+
+
 def rebuild_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price table built from nothing but the landed files."""
     folder = new_folder(spark, "rebuild")
@@ -281,6 +283,16 @@ def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(read_table(spark, data_dir, "api_replies"))
 
 
+def _run_daily(spark: SparkSession, data_dir: str, folder: str, target: str | CatalogTable) -> None:
+    searches = read_table(spark, data_dir, "fare_searches")
+    service = _recorded_service(spark, data_dir)
+    daily.DailyRun(searches, service, f"{folder}/landing", target, f"{folder}/run").run()
+
+
+def _catalog_table(spark: SparkSession, folder: str) -> CatalogTable:
+    return CatalogTable(spark, f"{DEFAULT_TABLE}_{uuid.uuid4().hex}", f"{folder}/prices")
+
+
 def _price_table(spark: SparkSession, data_dir: str) -> tuple[PriceTable, str]:
     """A new copy of the price history, and a path beside it for rejected offers."""
     folder = new_folder(spark, "load")

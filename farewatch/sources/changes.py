@@ -7,8 +7,6 @@ dates, and reads those dates from the table itself. No row is copied.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,22 +25,18 @@ def stream_changed_dates(table: Table, folder: str) -> DataFrame:
     Only dates whose files changed are read, and one that was rewritten as it was is left out.
     """
     notices = Journal(table.spark, folder)
-    files_before, before = (notices.entry.get(name, {}) for name in ("files", "checksums"))
-    files = {date: _digest(parts) for date, parts in table.parts_by_date().items()}
-    if files != files_before or not notices.number:
-        rewritten = {date for date in files if files[date] != files_before.get(date)}
-        now = {date: before.get(date) for date in files.keys() - rewritten}
+    known, before = (notices.entry.get(name, {}) for name in ("versions", "checksums"))
+    versions = table.date_versions()
+    if versions != known or not notices.number:
+        rewritten = {date for date, _ in versions.items() - known.items()}
+        now = {date: before.get(date) for date in versions.keys() - rewritten}
         now |= _checksums(table.read(rewritten))
         changed = sorted(date for date in before | now if before.get(date) != now.get(date))
-        notices.write({"changed": changed, "files": files, "checksums": now})
+        notices.write({"changed": changed, "versions": versions, "checksums": now})
     stream = table.spark.readStream.schema("changed array<string>").options(**ANY_FILE_AGE)
     return stream.json(folder).select(F.explode("changed").alias("fetch_date"))
 
 
-def _digest(parts: list[str]) -> str:
-    return hashlib.sha256(" ".join(sorted(parts)).encode()).hexdigest()[:16]
-
-
 def _checksums(rows: DataFrame) -> dict[str, str]:
     per_date = rows.groupBy(F.col("fetch_date").cast("string"))
     return dict(per_date.agg(checksum(rows).cast("string")).collect())

@@ -49,11 +49,9 @@ class PriceTable(NumberedTable):
         """The fetch dates that have rows, known without reading any."""
         return {*self.folders, *self._source_dates}
 
-    def parts_by_date(self) -> dict[str, list[str]]:
-        parts = super().parts_by_date()
-        for date in self._source_dates:
-            parts.setdefault(date, []).append(self.notes["source"])
-        return parts
+    def date_versions(self) -> dict[str, str]:
+        own = super().date_versions()
+        return own | {date: f"source {own.get(date, '')}" for date in self._source_dates}
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given fetch dates."""

@@ -8,7 +8,9 @@ job leaves the table as it was, and a reader keeps the version that it opened.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
 from typing import Any, Literal
 
@@ -76,12 +78,12 @@ class Table:
         """The folders that make up each period, which is named by its first day."""
         return self._journal.entry.get("folders", {})
 
-    def parts_by_date(self) -> dict[str, list[str]]:
-        """Where a table by day keeps each date. A date's rows change only together with this."""
-        parts = {}
-        for period, folders in self.folders.items():
-            parts.setdefault(period[: len("yyyy-MM-dd")], []).extend(folders)
-        return parts
+    def date_versions(self) -> dict[str, str]:
+        """For each date of a table by day, a mark that changes whenever that date is written to."""
+        marks = defaultdict(hashlib.sha256)
+        for period, folders in sorted(self.folders.items()):
+            marks[period[: len("yyyy-MM-dd")]].update(" ".join(folders).encode())
+        return {date: mark.hexdigest()[:16] for date, mark in marks.items()}
 
     def create(self, **notes: Any) -> None:
         """Create the table, empty, unless it exists."""

@@ -262,7 +262,7 @@ def test_a_stopped_extract_keeps_its_finished_chunks(spark, run):
         run.run(only="extract")
     assert LandingArea(spark, run.landing_root).objects().count() == len(asked[0]) // 2 > 0
     run.run(only="extract")
-    assert sorted([*asked[0], *asked[2], *asked[3]]) == list(range(12))
+    assert sorted(number for chunk in [asked[0], *asked[2:]] for number in chunk) == list(range(12))
     landed = tuples(LandingArea(spark, run.landing_root).objects(), "search_id")
     assert sorted(landed) == [(n,) for n in range(6, 12)]
 

@@ -10,6 +10,7 @@ import pytest
 
 from farewatch import cli
 from farewatch.definitions import sql_definition
+from farewatch.operators.queries import typed_itineraries, union_drifted_snapshots
 from farewatch.plans.queries import evolve_typed_history
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.typed_history import TypedHistory
@@ -95,6 +96,32 @@ def test_a_new_field_becomes_a_typed_column_despite_a_day_of_empty_lists(spark,
     assert tuples(spark.read.parquet(f"{tmp_path}/skipped"), "fault") == [("malformed",)]
 
 
+def test_itineraries_get_a_typed_column_for_a_field_that_nothing_declares(spark, tmp_path):
+    greener = {**itinerary(price="1"), "eco": {"co2": 81.5}, "price_formatted": True}
+    objects = [landed("2024-03-01/a.json", document())]
+    objects += [landed("2024-03-02/a.json", document(greener, None, 7))]
+    found = typed_itineraries(spark, write_tables(tmp_path, landed_files=objects))
+    assert found.dtypes[3:] == [
+        ("eco_co2", "double"),
+        ("legs", "int"),
+        ("price_formatted", "string"),
+        ("price_formatted_2", "boolean"),
+    ]
+    assert [row[2:] for row in tuples(found)] == [
+        (0, 81.5, 1, "1", True),
+        (1, None, None, None, None),
+        (2, None, None, None, None),
+    ]
+
+
+def test_inferred_itineraries_hold_what_the_declared_ones_do(spark, sample_dir):
+    key = ["object_key", "itinerary_pos"]
+    inferred = [*key, "price_formatted", "price_bagsIncluded", "seatsLeft"]
+    declared = [*key, "formatted_price", "bags_included", "seats_left"]
+    expected = tuples(union_drifted_snapshots(spark, sample_dir), *declared)
+    assert tuples(typed_itineraries(spark, sample_dir), *inferred) == expected
+
+
 def test_no_other_table_is_overwritten(spark, tmp_path):
     PriceTable(spark, str(tmp_path)).create()
     with pytest.raises(FileExistsError):
