@@ -1,9 +1,9 @@
 """Restoring words disguised by leetspeak, spacing or repeated letters, as a noisy channel.
 
 A word, or a run of spaced-out letters, is a lattice: each character may stand for itself, for a
-letter that it looks like, or for nothing. Viterbi decoding finds the reading that is likeliest under
-the costs of those disguises and a character language model of the corpus. Only words whose lattice
-has a single path are passed over.
+letter that it looks like, or for nothing. Viterbi decoding finds the reading that is likeliest
+under the costs of those disguises and a character language model of the corpus. Only words whose
+lattice has a single path are passed over.
 """
 
 from __future__ import annotations

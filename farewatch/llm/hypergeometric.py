@@ -102,7 +102,8 @@ def _halve_shards(roots: DataFrame, count: int, shards: int, seed: int) -> DataF
             _node(F.col("shard"), left_room, F.col("left")),
             _node(F.col("shard") + half, right_room, rest),
         )
-        nodes = nodes.withColumn("left", drawn).select("bundle", F.inline(children)).where(width > 0)
+        nodes = nodes.withColumn("left", drawn).select("bundle", F.inline(children))
+        nodes = nodes.where(width > 0)
     return nodes
 
 

@@ -83,12 +83,12 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     each other. ``licenses`` are the sorted matches, ``category`` is the strictest among them and
     ``scope`` the widest. A match of the entire text stands alone, and "all rights reserved" counts
     only where no licence is granted; beside a grant that is not recognised, the category is
-    ``unknown``. A text without a match, a null or empty one for instance, has no licences and a null
-    category and scope. No rows give none.
+    ``unknown``. A text without a match, a null or empty one for instance, has no licences and a
+    null category and scope. No rows give none.
 
-    ``catalogue`` is like :func:`~farewatch.llm.known_licenses.known_licenses`, the default, and
-    may be of any size. Its rows without a licence, or with neither text nor digest, are ignored, and
-    an unknown category counts as the strictest. Only digests and ids are shuffled.
+    ``catalogue`` is like :func:`~farewatch.llm.known_licenses.known_licenses`, the default, and may
+    be of any size. Its rows without a licence, or with neither text nor digest, are ignored, and an
+    unknown category counts as the strictest. Only digests and ids are shuffled.
     """
     catalogue = known_licenses(docs.sparkSession) if catalogue is None else catalogue
     known = materialize(_known_digests(catalogue), "license-digests")
@@ -96,7 +96,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     identity = [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("text").alias("text_hash")]
     canonical = with_parsed(docs.select(*identity, "text"), lines=canonical_lines(F.col("text")))
     grants = F.replace("lines", F.lit("\n"), F.lit("")).rlike("|".join(GRANTS))
-    canonical = canonical.withColumn("grants", F.col("lines").contains("allrightsreserved") & grants)
+    reserves = F.col("lines").contains("allrightsreserved")
+    canonical = canonical.withColumn("grants", reserves & grants)
     stretches = F.array(
         F.array(_without_heading(F.col("lines"))),
         F.split("lines", _PARAGRAPH_BREAK),

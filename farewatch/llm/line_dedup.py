@@ -31,7 +31,7 @@ def drop_repeated_lines(
     min_length: int = MIN_LENGTH,
     keep_one: bool = True,
 ) -> DataFrame:
-    """Every row with its repeated lines cut from ``text``, its ``n_lines`` before and ``n_dropped``.
+    """Every row with repeated lines cut from its ``text``, ``n_lines`` before, and ``n_dropped``.
 
     Lines end at a line feed. They are compared without the ASCII white space at their ends and with
     A to Z in lower case. One that then has ``min_length`` code points or more, and is in at least

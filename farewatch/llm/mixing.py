@@ -77,7 +77,7 @@ class Mixer:
         return materialize(quotas.join(self._shard_starts(quotas), "source_no"), "mix-plan")
 
     def draw(self, docs: DataFrame, plan: DataFrame) -> DataFrame:
-        """:meth:`take`, with every partition holding stretches of shards in their shuffled order."""
+        """:meth:`take`, with every partition holding stretches of shards in shuffled order."""
         drawn = self.take(docs, plan)
         spread = drawn.repartition("shard", hash_slice(drawn, F.col("position")))
         return spread.sortWithinPartitions("shard", "position")
@@ -85,8 +85,8 @@ class Mixer:
     def take(self, docs: DataFrame, plan: DataFrame) -> DataFrame:
         """Each row of ``docs`` as often as the plan takes it, with ``shard`` and ``position``.
 
-        Sorting a shard by ``position`` gives its shuffled order. The rows are not moved there, which
-        suits a caller that moves them anyway. No rows give none.
+        Sorting a shard by ``position`` gives its shuffled order. The rows are not moved there,
+        which suits a caller that moves them anyway. No rows give none.
         """
         rows = docs.select(packed(docs, "shard", "position"), _source_key(), self._lot())
         passes = F.col("epochs") + F.when(F.col("lot") <= F.col("last_lot"), 1).otherwise(0)

@@ -101,7 +101,7 @@ class NeighborSearch:
             "floor", F.coalesce("score", F.lit(_NO_SCORE))
         )
         others = F.array_remove(regions_in_reach("vector", "floor"), F.col("region"))
-        visits = bounded.select("id", "vector", "length", "floor", F.explode(others).alias("region"))
+        visits = bounded.withColumn("region", F.explode(others)).drop("score")
         abroad = self._search(index, materialize(visits, "visits"), space)
         return self._ranked(at_home.drop("rank").unionByName(abroad))
 
@@ -124,7 +124,8 @@ class NeighborSearch:
         def open_block(rows: pa.Table) -> Callable:
             return _Block(rows, space, self.k).search
 
-        return visit_blocks(index, visits, ["length", "region"], self.block_rows, open_block, _FOUND)
+        keys = ["length", "region"]
+        return visit_blocks(index, visits, keys, self.block_rows, open_block, _FOUND)
 
     def _ranked(self, found: DataFrame) -> DataFrame:
         best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

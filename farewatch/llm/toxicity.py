@@ -2,8 +2,8 @@
 
 The classifier first learns *markers*: words, and stems that several words share, which occur in
 toxic texts far more often than chance allows. A logistic regression then learns from the same
-labels how much the strongest markers of a text and their density say about it, so that one
-innocent word with an unlucky stem does not condemn a long text. None of its weights is negative, so a
+labels how much the strongest markers of a text and their density say about it, so that one innocent
+word with an unlucky stem does not condemn a long text. None of its weights is negative, so a
 further marker never clears a text.
 """
 

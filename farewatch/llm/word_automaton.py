@@ -84,7 +84,8 @@ class WordAutomaton:
         """The numbers of the texts that have any of these patterns."""
         distinct = np.unique(keys)
         first, end = (np.searchsorted(self.patterns, distinct, side) for side in ("left", "right"))
-        return np.unique(np.concatenate([self.owners[a:b] for a, b in zip(first, end, strict=True)]))
+        owners = [self.owners[start:stop] for start, stop in zip(first, end, strict=True)]
+        return np.unique(np.concatenate(owners))
 
     def _states(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The path and depth after each word."""

@@ -74,9 +74,8 @@ def test_the_automaton_finds_what_comparing_every_window_does(letters, width):
 
 
 def test_a_large_benchmark_takes_one_scan_and_too_large_a_one_is_refused(spark):
-    items = spark.range(3000).selectExpr(
-        "id AS item_id", "array_join(transform(sequence(1, 100), n -> hex(hash(id, n))), ' ') AS text"
-    )
+    words = "transform(sequence(1, 100), n -> hex(hash(id, n)))"
+    items = spark.range(3000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
     docs = items.where("item_id % 100 = 0").selectExpr("item_id AS doc_id", "text")
     found = find_benchmark_passages(docs, items)
     plan = found._jdf.queryExecution().optimizedPlan().toString()

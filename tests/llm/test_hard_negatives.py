@@ -22,9 +22,10 @@ def brute_force(rows, miner, every):
     for anchor in [n for n in whole if n % every == 0]:
         score = {n: sum(a * b for a, b in zip(whole[anchor], whole[n])) for n in whole}
         others = sorted(set(whole) - {anchor}, key=lambda n: (-score[n], n))
+        negatives = [n for n in others if labels[n] != labels[anchor]]
         for positive in [n for n in others if labels[n] == labels[anchor]][: miner.positives]:
             low, high = (p * score[positive] for p in (miner.lowest_percent, miner.highest_percent))
-            inside = [n for n in others if labels[n] != labels[anchor] and low <= 100 * score[n] <= high]
+            inside = [n for n in negatives if low <= 100 * score[n] <= high]
             for rank, negative in enumerate(inside[: miner.negatives], 1):
                 found.append((anchor, positive, rank, negative, score[positive], score[negative]))
     return sorted(found, key=repr)

@@ -21,7 +21,8 @@ SYSTEM_FILES = {
     "Artistic": "Artistic-1.0-Perl",
     "BSD": "BSD-3-Clause",
     **{name: f"{name}.0" for name in ["GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3"]},
-    **{name: name for name in "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 LGPL-2.1 MPL-1.1 MPL-2.0".split()},
+    **{name: name for name in ["Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1"]},
+    **{name: name for name in ["MPL-1.1", "MPL-2.0"]},
 }
 
 
@@ -78,7 +79,8 @@ def test_reserved_rights_beside_an_unrecognised_grant_are_unknown(spark):
 
 def test_a_million_carriage_returns_take_linear_time(spark):
     start = time.monotonic()
-    assert scanned(spark, ["\r" * 1_000_000 + TEXTS["MIT"]]) == [(["MIT"], "permissive", "document")]
+    found = scanned(spark, ["\r" * 1_000_000 + TEXTS["MIT"]])
+    assert found == [(["MIT"], "permissive", "document")]
     assert time.monotonic() - start < 120
 
 

@@ -91,7 +91,8 @@ def test_other_columns_pass_through_and_no_rows_give_none(spark):
     docs = docs.selectExpr("*", "'mine' AS lines", "'mine' AS dropped", "'old' AS n_lines")
     found = drop_repeated_lines(docs)
     assert found.columns == [*docs.columns, "n_dropped"]
-    assert tuples(found.drop("text", "n_lines", "n_dropped")) == tuples(docs.drop("text", "n_lines"))
+    results = ["text", "n_lines", "n_dropped"]
+    assert tuples(found.drop(*results)) == tuples(docs.drop(*results))
     assert drop_repeated_lines(docs.where("false")).collect() == []
 
 
