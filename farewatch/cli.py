@@ -282,7 +282,7 @@ def _parser() -> argparse.ArgumentParser:
     command("build-history", _build_history, landing=any_landing, history="new table")
     paths = {"landing": any_landing, "history": "folder of the nested history", "skipped": "report"}
     command("refresh-history", _refresh_history, **paths)
-    command("evolve-history", _evolve_history, **{**paths, "history": "folder of the typed history"})
+    command("evolve-history", _evolve_history, **paths | {"history": "folder of the typed history"})
     command("manifest", _manifest, landing="a folder of files", output="new table")
     command("check-landing", _check_landing, landing=any_landing, report="table of bad snapshots")
 

@@ -1,7 +1,8 @@
 """Typing search documents by what they hold, with no field declared in advance.
 
-All documents are looked at in one aggregation, whose tasks each hand on a single type. In it, a null
-or an empty list has no type yet, so a day that has nothing else fits whatever the other days have.
+All documents are looked at in one aggregation, whose tasks each hand on a single type. In it, a
+null or an empty list has no type yet, so a day that has nothing else fits whatever the other days
+have.
 """
 
 from __future__ import annotations
@@ -35,9 +36,9 @@ _QUOTED_NAME_OR_OBJECT = re.compile(r"(`[^`]*`)|OBJECT<")
 def infer_document_type(snapshots: DataFrame) -> StructType:
     """The one type that fits the ``body``, a JSON object, of every snapshot.
 
-    A field nests further if its values are all objects or all lists. Otherwise it is boolean, bigint
-    or double if all its values are; and else text, as is one that is always null. Names are told
-    apart by case. An object that never has a field is left out, since Parquet cannot store it.
+    A field nests further if its values are all objects or all lists. Otherwise it is boolean,
+    bigint or double if all its values are; and else text, as is one that is always null. Names are
+    told apart by case. An object that never has a field is left out, since Parquet cannot store it.
     """
     spark = snapshots.sparkSession
     with (

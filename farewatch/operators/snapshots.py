@@ -33,8 +33,8 @@ def tag_snapshots(objects: DataFrame) -> DataFrame:
 def inspect_objects(objects: DataFrame, fields: StructType | None = None) -> DataFrame:
     """Add ``fetch_date``, a ``fault`` unless the object is a readable snapshot, and its ``fields``.
 
-    The fault is the first of ``not_json_name``, ``bad_folder``, ``empty`` and ``malformed``. Objects
-    that were read from files may bring a ``read_fault``, which comes before all these.
+    The fault is the first of ``not_json_name``, ``bad_folder``, ``empty`` and ``malformed``.
+    Objects that were read from files may bring a ``read_fault``, which comes before all these.
     """
     is_named_well = has_snapshot_name("object_key")
     is_dated = F.col("fetch_date").isNotNull()

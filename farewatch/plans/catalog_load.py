@@ -30,12 +30,12 @@ def load_to_catalog(
     only: Collection[str] | None = None,
     location: str | None = None,
 ) -> Load:
-    """Write the valid offers to the table ``name``, created if missing, under ids above all its own.
+    """Write the valid offers to the table ``name``, created if missing, under new, higher ids.
 
     ``append`` adds every valid offer. ``new-dates`` skips the fetch dates that have rows, so that
-    repeating it adds nothing. ``reload`` replaces each fetch date that has a valid offer, and leaves
-    the files of all others alone. With ``only``, no other fetch dates than these are written.
-    Invalid offers are added to ``rejects_path`` with their faults.
+    repeating it adds nothing. ``reload`` replaces each fetch date that has a valid offer, and
+    leaves the files of all others alone. With ``only``, no other fetch dates than these are
+    written. Invalid offers are added to ``rejects_path`` with their faults.
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}.")

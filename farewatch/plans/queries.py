@@ -131,7 +131,8 @@ def evolve_typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each column holds per fetch date, in a history whose schema follows the landed files."""
     folder = new_folder(spark, "typed-history")
     objects, history = read_landed_files(spark, data_dir), TypedHistory(spark, f"{folder}/history")
-    return profile_columns(merge.evolve_typed_history(objects, history, f"{folder}/skipped_objects"))
+    stored = merge.evolve_typed_history(objects, history, f"{folder}/skipped_objects")
+    return profile_columns(stored)
 
 
 def summarize_offers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,16 +198,16 @@ def archive_departed_flights(
     archive = PriceArchive(spark, new_folder(spark, "archive"))
     for cutoff in cutoffs:
         archive_departed(table, archive, cutoff)
-    places = {"live": table, "archive": archive}
-    rows = union_by_name(t.read().withColumn("stored_in", F.lit(name)) for name, t in places.items())
-    return rows.select("id", "stored_in", "cutoff", *PRICE_VALUES)
+    live = table.read().withColumn("stored_in", F.lit("live"))
+    archived = archive.read().withColumn("stored_in", F.lit("archive"))
+    return union_by_name([live, archived]).select("id", "stored_in", "cutoff", *PRICE_VALUES)
 
 
 def load_prices_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """A catalog table of the price history, once staged dates are appended or replaced.
 
-    Load 1 appends the fetch dates that the table lacks, and is repeated to no effect. Load 2 replaces
-    the others. Each row has the ``load_number`` that wrote it, or 0 and its ``old_id``.
+    Load 1 appends the fetch dates that the table lacks, and is repeated to no effect. Load 2
+    replaces the others. Each row has the ``load_number`` that wrote it, or 0 and its ``old_id``.
     """
     folder = new_folder(spark, "catalog")
     table = _catalog_table(spark, folder)

@@ -27,8 +27,8 @@ class CatalogTable:
     there is to the table, so it needs no metastore: a later session that creates it again finds
     its rows. One job may write at a time.
 
-    Spark commits a write once all its tasks are done, so a lost executor leaves no trace. The commit
-    itself moves files one by one; if the job is killed just then, load those dates in its place.
+    Spark commits a write once all its tasks are done, so a lost executor leaves no trace. The
+    commit itself moves files one by one; if the job is killed just then, reload its fetch dates.
     """
 
     def __init__(self, spark: SparkSession, name: str = DEFAULT_TABLE, location: str | None = None):
@@ -39,7 +39,7 @@ class CatalogTable:
         self._location = location
 
     def ensure_table(self) -> None:
-        """Create the table unless it exists. Refuse one of another shape, which a load would spoil."""
+        """Create the table unless it exists. Refuse one of another shape: a load would spoil it."""
         if not self.spark.catalog.tableExists(self.name):
             folder = Folder(self.spark, self._location or self._default_location())
             location = re.sub(r"['\\]", r"\\\g<0>", folder.uri())
@@ -49,7 +49,8 @@ class CatalogTable:
             )
             if folder.names():
                 self.spark.catalog.recoverPartitions(self.name)
-        found = {(c.name, c.dataType, c.isPartition) for c in self.spark.catalog.listColumns(self.name)}
+        columns = self.spark.catalog.listColumns(self.name)
+        found = {(column.name, column.dataType, column.isPartition) for column in columns}
         wanted = {(f.name, f.dataType.simpleString(), f.name == "fetch_date") for f in PRICES}
         if found != wanted:
             raise ValueError(f"{self.name} is not a price table partitioned by fetch_date.")

@@ -2,8 +2,8 @@
 
 Such a folder is alive: files vanish between the listing and the read, or cannot be opened. Spark's
 file sources then either fail the job or skip the file in silence. They also keep all file names in
-the driver, and pass over files of zero bytes. Here tasks list and open the files themselves, through
-Arrow's file systems, and a failure becomes a row like any other.
+the driver, and pass over files of zero bytes. Here tasks list and open the files themselves,
+through Arrow's file systems, and a failure becomes a row like any other.
 """
 
 from __future__ import annotations
@@ -71,8 +71,9 @@ class LandingFolder:
         """A stored row per file: ``object_key``, ``size_bytes`` and ``modified_at`` in UTC.
 
         The folders of one depth are listed side by side, and only their number reaches the driver.
-        No file is opened. A folder that cannot be listed has a row of its own, with a ``read_fault``
-        and its ``error``; if it is the root, there is nothing to go on with, and the call fails.
+        No file is opened. A folder that cannot be listed has a row of its own, with a
+        ``read_fault`` and its ``error``; if it is the root, there is nothing to go on with, and the
+        call fails.
         """
         folders, count, levels = self._spark.sql("SELECT '' AS object_key"), 1, []
         while count:
@@ -92,8 +93,8 @@ class LandingFolder:
         """The rows of a manifest, by default a new one, with each file's ``body``.
 
         A file that is gone has the ``read_fault`` ``vanished``, and one that cannot be opened or
-        read to its end has ``read_error``. Both have an ``error`` and no body. The result is stored,
-        so every use of it sees the same files.
+        read to its end has ``read_error``. Both have an ``error`` and no body. The result is
+        stored, so every use of it sees the same files.
         """
         manifest = (self.manifest() if manifest is None else manifest).select(*MANIFEST.names)
         files, size = manifest.agg(F.count("*"), F.sum("size_bytes")).first()

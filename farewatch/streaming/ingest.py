@@ -34,7 +34,7 @@ class SnapshotMerge(FollowingJob):
         store.history.compact_if_crowded()
 
     def restate(self, rows: DataFrame, fetch_dates: Collection[str], batch_id: int) -> None:
-        """A landing area never loses a key, so its new and replaced objects are the whole change."""
+        """A landing area never loses a key, so its new and replaced objects are all that count."""
         self.absorb(SnapshotStore(self.spark, self.root).unseen(rows, fetch_dates), batch_id)
 
     def result(self) -> DataFrame:

@@ -20,7 +20,7 @@ def name():
 
 @pytest.fixture
 def load(spark, tmp_path, name):
-    """A function that loads offers given as day and price, and returns the table's id, day, price."""
+    """A function that loads offers given as day and price, and returns each id, day and price."""
 
     def run(mode, *offers, **options):
         rows = [

@@ -80,7 +80,8 @@ def test_a_replaced_answer_leaves_no_trace_and_nothing_else_removes_one(spark, t
 
     job.absorb(frame(spark, "landed_files", [answer("1", 10), answer("n/a", 1, "2024-03-01")]), 1)
     assert five_tables(job)[2:] == ([(day(1), 2000)], [(2000, None, 2000)], [])
-    assert tuples(spark.read.parquet(f"{job.root}/rejected_offers"), "formatted_price") == [("n/a",)]
+    rejected = spark.read.parquet(f"{job.root}/rejected_offers")
+    assert tuples(rejected, "formatted_price") == [("n/a",)]
 
 
 def test_a_batch_that_stops_after_each_table_ends_the_same(spark, job, monkeypatch):

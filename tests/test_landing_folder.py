@@ -53,7 +53,8 @@ def watched(spark, root, *failing):
             allow(path)
             return system.open_input_stream(path, compression)
 
-        return SimpleNamespace(get_file_info=get_file_info, open_input_stream=open_input_stream), base
+        guarded = SimpleNamespace(get_file_info=get_file_info, open_input_stream=open_input_stream)
+        return guarded, base
 
     return LandingFolder(spark, str(root), open_system), lambda: sorted(log.read_text().split())
 

@@ -18,9 +18,10 @@ from tests.builders import document, itinerary, landed
 from tests.support import differences, run_sql, tuples, write_tables
 
 ODD_DOCUMENTS = [
-    '{"n": 1, "x": 1, "big": 1, "mixed": 1, "shape": {"a": [1]}, "nothing": null, "none": [], "e": {}}',
-    '{"n": -9223372036854775808, "x": 1.0, "big": 9223372036854775808, "mixed": true, "shape": [2]}',
-    '{"Case": {"a": 1}, "case": {"a": true, "A": "é"}, "grid": [[1, null], null, []], "gap": [null]}',
+    '{"n": 1, "x": 1, "big": 1, "mixed": 1, "shape": {"a": [1]}, "nothing": null}',
+    '{"none": [], "e": {}, "shape": [2], "gap": [null]}',
+    '{"n": -9223372036854775808, "x": 1.0, "big": 9223372036854775808, "mixed": true}',
+    '{"Case": {"a": 1}, "case": {"a": true, "A": "é"}, "grid": [[1, null], null, []]}',
     '{"Case": {"A": 2}, "object_key": 1, "FETCH_DATE": "x", "period": 2, "body": 3, "document": 4}',
     '{"a.b `c` OBJECT<": 1e3, "": "no name", "7": false, "_corrupt_record": 5, "n": "x", "n": 2}',
     '{"select": [{}, {"struct": [{}], "é": "😀"}, {"é": "￿"}], "grid": []}',
