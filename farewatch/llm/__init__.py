@@ -3,7 +3,8 @@
 The operators take a table of documents with ``doc_id`` and ``text``. Other columns, whatever their
 names, pass through or are ignored; only one named like a result column is replaced. Steps that are
 used twice are stored in the session's shared folder, so a lost executor costs only its tasks.
-Nothing else in the library depends on this package.
+A table without rows gives a result without rows. Nothing else in the library depends on this
+package.
 """
 
 import sys
