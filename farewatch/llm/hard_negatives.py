@@ -79,9 +79,10 @@ class HardNegativeMiner:
 
     def _positives(self, rows: DataFrame, anchors: DataFrame) -> DataFrame:
         """Each positive with its window, from ``lower`` to ``upper``, and the ``slot`` it tops."""
+        scale, count = self.scale, self.positives
 
         def open_block(block: pa.Table) -> partial:
-            return partial(_Block(block, self.scale).best_positives, self.positives)
+            return partial(_Block(block, scale).best_positives, count)
 
         found = visit_blocks(rows, anchors, ["label"], self.block_rows, open_block, _FOUND)
         score = F.col("score").cast("decimal(19, 0)")
@@ -96,9 +97,10 @@ class HardNegativeMiner:
 
     def _slots(self, rows: DataFrame, anchors: DataFrame) -> DataFrame:
         """The ``best`` negatives of every slot that has any, in order."""
+        scale, count = self.scale, self.negatives
 
         def open_block(block: pa.Table) -> partial:
-            return partial(_Block(block, self.scale).best_negatives, self.negatives)
+            return partial(_Block(block, scale).best_negatives, count)
 
         found = visit_blocks(rows, anchors, [], self.block_rows, open_block, _FOUND)
         in_order = F.sort_array(F.collect_list(F.struct("place", "id", "score")))

@@ -120,9 +120,10 @@ class NeighborSearch:
 
     def _search(self, index: DataFrame, visits: DataFrame, space: _Space) -> DataFrame:
         """The best rows of each block for every query that visits the block's region."""
+        k = self.k
 
         def open_block(rows: pa.Table) -> Callable:
-            return _Block(rows, space, self.k).search
+            return _Block(rows, space, k).search
 
         keys = ["length", "region"]
         return visit_blocks(index, visits, keys, self.block_rows, open_block, _FOUND)
