@@ -51,7 +51,7 @@ class LatestFares(DailyFoldingJob):
             .groupBy(*FLIGHT, "travel_date", "fetch_date")
             .agg(F.min("price").alias("price"))
             .groupBy(*FLIGHT, "travel_date")
-            .agg(latest_first.alias("days"))
+            .agg(latest_first.alias("days"), *self.fetch_span())
         )
 
     def result(self) -> DataFrame:
@@ -104,6 +104,7 @@ class PriceDropAlerts(DailyFoldingJob):
             .agg(
                 F.collect_list(F.struct("fetch_date", "price")).alias("lows"),
                 F.collect_list(alert).alias("alerts"),
+                *self.fetch_span(),
             )
         )
 

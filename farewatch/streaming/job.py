@@ -5,7 +5,8 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -122,15 +123,26 @@ class DailyFoldingJob(FoldingJob, FollowingJob):
     A key that is left without any contribution gets a row of nulls, which results leave out.
     """
 
+    @staticmethod
+    def fetch_span() -> list[Column]:
+        """Aggregates that ``combine`` must add to a key's row: its first and last fetch date."""
+        return [F.min("fetch_date").alias("first_fetch"), F.max("fetch_date").alias("last_fetch")]
+
     def restate(self, rows: DataFrame, fetch_dates: Collection[str], batch_id: int) -> None:
-        """Scan the state for the keys that these dates touched, and recompute only those."""
+        """Find the keys that these dates touched, and recompute only those.
+
+        Parquet's statistics of the spans rule out the state of flights that were not watched at the
+        time. For a day that is newer than all others, that is the whole state.
+        """
         table = self.table()
         if table.has_batch(batch_id) or not table.folders:
             self.absorb(rows, batch_id)
             return
         keys = list(dict.fromkeys([*self.keys, self.date_column]))
         is_withdrawn = on_dates("fetch_date", fetch_dates)
-        withdrawn = self.reopen(table.read()).where(is_withdrawn)
+        first, last = (F.lit(end(fetch_dates, default=None)).cast("date") for end in (min, max))
+        was_watched = (F.col("last_fetch") >= first) & (F.col("first_fetch") <= last)
+        withdrawn = self.reopen(table.read().where(was_watched)).where(is_withdrawn)
         with (
             cached(self.contributions(rows)) as new,
             cached(new.select(*keys).union(withdrawn.select(*keys)).distinct()) as touched,

@@ -177,8 +177,8 @@ def test_a_bad_offer_is_kept_with_its_fault(spark, root, inbox):
     assert rejected.faults == [("duration", "unparsable", "NaN")]
 
 
-def shuffled_rows(spark, work):
-    """How many rows the stages that ``work`` runs write to shuffles."""
+def stage_total(spark, figure, work):
+    """The sum of a ``figure``, such as the rows read, over the stages that ``work`` runs."""
     context = spark.sparkContext
     group = uuid.uuid4().hex
     context.setJobGroup(group, "measured")
@@ -188,7 +188,7 @@ def shuffled_rows(spark, work):
     tracker, statuses = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(statuses.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return sum(getattr(statuses.lastStageAttempt(stage), figure)() for stage in stages)
 
 
 @pytest.mark.parametrize("kind", [FailureBursts, HourlyLowestFares, LatestFares, PriceDropAlerts])
@@ -204,12 +204,31 @@ def test_a_batch_shuffles_no_more_as_the_state_grows(spark, root, kind):
             status, start = 502 if kind is FailureBursts else 200, datetime(2024, 3, 1)
             replies = [reply(n, n, "{}", status, start + timedelta(seconds=n)) for n in ids]
             batch = frame(spark, "api_replies", replies)
-        costs.append(shuffled_rows(spark, partial(job.absorb, job.prepare(batch), number)))
+        absorb = partial(job.absorb, job.prepare(batch), number)
+        costs.append(stage_total(spark, "shuffleWriteRecords", absorb))
     assert 0 < max(costs[2:]) <= 1.1 * costs[1]
     if kind is FailureBursts:
         assert tuples(job.result(), "failures", "searches") == [(3000, 3000)]
 
 
+@pytest.mark.parametrize("kind", [LatestFares, PriceDropAlerts])
+def test_restating_a_day_reads_no_state_of_flights_that_were_not_watched_then(spark, root, kind):
+    def fares(prices, trips, **columns):
+        rows = [
+            loaded(0, destination=f"T{trip}", fetch_date=day(n), price=price, **columns)
+            for trip in range(trips)
+            for n, price in prices.items()
+        ]
+        return frame(spark, "price_history", rows), [str(day(n)) for n in prices]
+
+    job, july = kind(spark, root), datetime(2024, 7, 1)
+    job.restate(*fares({0: 900, 1: 500}, 2000), 0)
+    for number, prices in enumerate([{60: 900, 61: 700}, {61: 600}], 1):
+        restate = partial(job.restate, *fares(prices, 1, departure_time=july), number)
+        assert stage_total(spark, "inputRecords", restate) < 200
+    assert tuples(job.result().groupBy("price").count()) == [(500, 2000), (600, 1)]
+
+
 def test_a_burst_is_counted_once_if_the_job_stops_between_its_two_tables(spark, root, monkeypatch):
     def absorb(number, *replies):
         job = FailureBursts(spark, root)
