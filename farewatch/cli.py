@@ -164,6 +164,13 @@ def _dedupe(spark: SparkSession, args: argparse.Namespace) -> None:
     load.remove_copies(PriceTable(spark, args.table))
 
 
+def _dedupe_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the copies that repeated loads left in a table of Spark's catalog."""
+    table = CatalogTable(spark, args.name, args.location)
+    done = catalog_load.remove_catalog_copies(table, args.only)
+    print("Fetch dates rewritten:", len(done.fetch_dates))
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the fetch dates that many small loads have split over many files."""
     print("Fetch dates rewritten:", len(PriceTable(spark, args.table).compact(args.most_loads)))
@@ -300,6 +307,10 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("archive", _archive, table=table, archive="folder of the archive")
     sub.add_argument("--cutoff", type=date.fromisoformat, required=True, help="first day to keep")
     command("dedupe", _dedupe, table=table)
+    sub = command("dedupe-catalog", _dedupe_catalog)
+    sub.add_argument("--name", default=DEFAULT_TABLE, help="the table's name")
+    sub.add_argument("--location", help="the table's folder, if not that of its database")
+    sub.add_argument("--only", nargs="+", metavar="DATE", help="read no other fetch dates")
     sub = command("compact", _compact, table=table)
     sub.add_argument("--most-loads", type=int, default=1, help="loads that a date may consist of")
     command("unused", _unused, table=table)

@@ -1,4 +1,4 @@
-"""Loading offers into the price table of Spark's catalog."""
+"""Loading offers into the price table of Spark's catalog, and correcting what it holds."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farewatch.plans.load import screen_offers
+from farewatch.operators.fares import without_copies
+from farewatch.plans.load import merged_dates, missing_offers, screen_offers, with_fetch_dates
+from farewatch.session import materialize
 from farewatch.sources.catalog import CatalogTable
 from farewatch.sources.database import DEFAULT_TABLE
 from farewatch.sources.table import distinct_dates, on_dates
 
-MODES = ("append", "new-dates", "reload")
+MODES = ("append", "missing", "new-dates", "reload", "upsert")
 
 
 class Load(NamedTuple):
@@ -32,10 +35,21 @@ def load_to_catalog(
 ) -> Load:
     """Write the valid offers to the table ``name``, created if missing, under new, higher ids.
 
-    ``append`` adds every valid offer. ``new-dates`` skips the fetch dates that have rows, so that
-    repeating it adds nothing. ``reload`` replaces each fetch date that has a valid offer, and
-    leaves the files of all others alone. With ``only``, no other fetch dates than these are
-    written. Invalid offers are added to ``rejects_path`` with their faults.
+    ``append``
+        Adds every valid offer.
+    ``missing``
+        Adds, once, each offer that no row equals. This completes a load that was stopped, even one
+        that had moved only some of a fetch date's files into place.
+    ``new-dates``
+        Skips the fetch dates that have rows.
+    ``reload``
+        Replaces each fetch date that has a valid offer.
+    ``upsert``
+        Corrects the rows of each flight and fetch date, which keep their ids, and inserts the
+        flights without any. The highest ``row_id`` wins. A date without a change is not rewritten.
+
+    With ``only``, no other fetch dates than these are written. Invalid offers are added to
+    ``rejects_path`` with their faults.
     """
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}.")
@@ -45,8 +59,32 @@ def load_to_catalog(
     dates = {date for date in offers.fetch_dates if only is None or date in only}
     if mode == "new-dates":
         dates -= set(distinct_dates(table.read(dates), "fetch_date"))
+    offers, after_id = offers.of_dates(dates), table.last_id
+
+    # Rows that depend on the table are stored before it changes.
+    if mode == "upsert":
+        merged, written = merged_dates(offers, table, after_id)
+        rows = materialize(merged, "rewritten-dates")
+    elif mode == "missing":
+        missing = offers.with_ids(missing_offers(offers, table), after_id)
+        rows, written = with_fetch_dates(missing, "missing-offers", F.col("fetch_date"))
+    else:
+        rows, written = offers.with_ids(offers.rows, after_id), offers.fetch_dates
+    if written:
+        (table.replace if mode in ("reload", "upsert") else table.append)(rows)
+    return Load(written, after_id)
+
+
+def remove_catalog_copies(table: CatalogTable, only: Collection[str] | None = None) -> Load:
+    """Keep the lowest id of all rows that are otherwise equal, on all fetch dates or ``only`` some.
+
+    Just the dates that have copies are rewritten. The catalog remembers the highest id, so later
+    loads do not give out those of the removed rows.
+    """
+    table.ensure_table()
     after_id = table.last_id
+    has_copies = F.when(F.col("copies") > 1, F.col("fetch_date"))
+    rows, dates = with_fetch_dates(without_copies(table.read(only)), "rewritten-dates", has_copies)
     if dates:
-        rows = offers.with_ids(offers.rows.where(on_dates("fetch_date", dates)), after_id)
-        (table.replace if mode == "reload" else table.append)(rows)
-    return Load(sorted(dates), after_id)
+        table.replace(rows.where(on_dates("fetch_date", dates)))
+    return Load(dates, after_id)

@@ -39,6 +39,11 @@ class ValidOffers:
     rows: DataFrame
     fetch_dates: list[str]
 
+    def of_dates(self, dates: Collection[str]) -> ValidOffers:
+        """Those of the given fetch dates."""
+        kept = [date for date in self.fetch_dates if date in dates]
+        return ValidOffers(self.rows.where(on_dates("fetch_date", kept)), kept)
+
     def with_ids(self, rows: DataFrame, after: int) -> DataFrame:
         """Give some of these offers ids above ``after`` that rise with ``row_id``.
 
@@ -68,7 +73,7 @@ def screen_offers(staged: DataFrame, rejects_path: str) -> ValidOffers:
     ]
     verdicts = check_offers(staged).select("row_id", *as_it_came, "typed", is_valid)
     valid_date = F.when(is_valid, F.col("typed.fetch_date"))
-    checked, fetch_dates = _with_fetch_dates(verdicts, "checked", valid_date)
+    checked, fetch_dates = with_fetch_dates(verdicts, "checked", valid_date)
     add_report(rejected_offers(checked), rejects_path)
     return ValidOffers(typed_offers(checked), fetch_dates)
 
@@ -92,9 +97,14 @@ def append_missing_offers(staged: DataFrame, table: PriceTable, rejects_path: st
     ``row_id``. Return the new rows with ``row_id``.
     """
     offers = screen_offers(staged, rejects_path)
+    return _commit(table, offers, missing_offers(offers, table))
+
+
+def missing_offers(offers: ValidOffers, table: PriceTable | CatalogTable) -> DataFrame:
+    """The distinct offers that no row of the table equals, each with its lowest ``row_id``."""
     rows = offers.rows.groupBy(*PRICE_VALUES).agg(F.min("row_id").alias("row_id"))
     loaded = table.read(offers.fetch_dates).select(*PRICE_VALUES).distinct()
-    return _commit(table, offers, join_on(rows, loaded, PRICE_VALUES, "anti"))
+    return join_on(rows, loaded, PRICE_VALUES, "anti")
 
 
 def append_new_fetch_dates(staged: DataFrame, table: PriceTable, rejects_path: str) -> DataFrame:
@@ -173,9 +183,18 @@ def upsert_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> Da
     row's ``change_kind``: inserted, updated or unchanged.
     """
     offers = screen_offers(staged, rejects_path)
-    changes = _changed_flights(offers.rows, table.read(offers.fetch_dates))
-    changes, fetch_dates = _with_fetch_dates(changes, "changes", F.col("fetch_date"))
+    merged, fetch_dates = merged_dates(offers, table, table.last_id)
     untouched = table.read(table.fetch_dates - set(fetch_dates))
+    table.replace(merged, fetch_dates)
+    return table.read_last_write().unionByName(_marked(untouched, "unchanged"))
+
+
+def merged_dates(
+    offers: ValidOffers, table: PriceTable | CatalogTable, after_id: int
+) -> tuple[DataFrame, list[str]]:
+    """All rows of the fetch dates that an upsert changes, with ``change_kind``, and these dates."""
+    changes = _changed_flights(offers.rows, table.read(offers.fetch_dates))
+    changes, fetch_dates = with_fetch_dates(changes, "changes", F.col("fetch_date"))
 
     old = F.struct(*CORRECTABLE)
     change = F.when(F.col("new") != old, "updated").otherwise("unchanged")
@@ -184,11 +203,9 @@ def upsert_offers(staged: DataFrame, table: PriceTable, rejects_path: str) -> Da
         .withColumns({"values": F.coalesce("new", old), "change_kind": change})
         .select(*_with_change_kind("values"))
     )
-    inserted = offers.with_ids(changes.where("is_new"), table.last_id)
+    inserted = offers.with_ids(changes.where("is_new"), after_id)
     inserted = _marked(inserted, "inserted").select(*_with_change_kind("new"))
-
-    table.replace(corrected.unionByName(inserted), fetch_dates)
-    return table.read_last_write().unionByName(_marked(untouched, "unchanged"))
+    return corrected.unionByName(inserted), fetch_dates
 
 
 def remove_copies(table: PriceTable) -> DataFrame:
@@ -212,7 +229,7 @@ def publish_offers(
     database.insert(rows.where(~on_dates("fetch_date", loaded)))
 
 
-def _with_fetch_dates(rows: DataFrame, purpose: str, date: Column) -> tuple[DataFrame, list[str]]:
+def with_fetch_dates(rows: DataFrame, purpose: str, date: Column) -> tuple[DataFrame, list[str]]:
     """``rows`` as stored, and the values of ``date`` that were seen while storing them."""
     dates = F.concat_ws(" ", F.collect_set(date.cast("string")))
     stored, seen = materialize_measured(rows, purpose, dates=dates)

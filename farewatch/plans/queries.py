@@ -20,7 +20,7 @@ from farewatch.operators.offers import SUMMARY_SEGMENT_FIELDS
 from farewatch.operators.validation import check_offers, rejected_offers
 from farewatch.plans import daily, extract, load, merge
 from farewatch.plans.archive import PriceArchive, archive_departed
-from farewatch.plans.catalog_load import load_to_catalog
+from farewatch.plans.catalog_load import load_to_catalog, remove_catalog_copies
 from farewatch.plans.summarize import export_offers
 from farewatch.schemas import ANY_JSON, PRICE_VALUES, record, search_result
 from farewatch.session import materialize, new_folder, store
@@ -209,14 +209,11 @@ def load_prices_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     Load 1 appends the fetch dates that the table lacks, and is repeated to no effect. Load 2
     replaces the others. Each row has the ``load_number`` that wrote it, or 0 and its ``old_id``.
     """
-    folder = new_folder(spark, "catalog")
-    table = _catalog_table(spark, folder)
-    table.ensure_table()
-    table.append(read_prices(spark, data_dir))
+    table, rejects = _catalog_prices(spark, data_dir)
     earlier_dates = table.fetch_dates
 
     staged = read_table(spark, data_dir, "staged_offers")
-    run = partial(load_to_catalog, staged, f"{folder}/rejected_offers", table.name)
+    run = partial(load_to_catalog, staged, rejects, table.name)
     first, _, second = run("new-dates"), run("new-dates"), run("reload", only=earlier_dates)
     row_id = F.col("id")
     number = F.when(row_id > second.after_id, 2).when(row_id > first.after_id, 1).otherwise(0)
@@ -224,6 +221,29 @@ def load_prices_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("id", old_id, number.alias("load_number"), *PRICE_VALUES)
 
 
+def resume_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog table of the price history, with the staged offers that it lacked appended.
+
+    ``old_id`` is null for these.
+    """
+    return _after_catalog_load(spark, data_dir, "missing")
+
+
+def upsert_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog table of the price history, merged with the staged offers by flight and date.
+
+    ``old_id`` is null for the inserted rows.
+    """
+    return _after_catalog_load(spark, data_dir, "upsert")
+
+
+def dedupe_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog table of the price history, without the copies that repeated loads left."""
+    table, _ = _catalog_prices(spark, data_dir)
+    remove_catalog_copies(table)
+    return table.read()
+
+
 def publish_prices_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
@@ -294,6 +314,22 @@ def _catalog_table(spark: SparkSession, folder: str) -> CatalogTable:
     return CatalogTable(spark, f"{DEFAULT_TABLE}_{uuid.uuid4().hex}", f"{folder}/prices")
 
 
+def _catalog_prices(spark: SparkSession, data_dir: str) -> tuple[CatalogTable, str]:
+    """A new catalog table with the price history, and a path beside it for rejected offers."""
+    folder = new_folder(spark, "catalog")
+    table = _catalog_table(spark, folder)
+    table.ensure_table()
+    table.append(read_prices(spark, data_dir))
+    return table, f"{folder}/rejected_offers"
+
+
+def _after_catalog_load(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
+    table, rejects = _catalog_prices(spark, data_dir)
+    done = load_to_catalog(read_table(spark, data_dir, "staged_offers"), rejects, table.name, mode)
+    old_id = F.when(F.col("id") <= done.after_id, F.col("id")).alias("old_id")
+    return table.read().select("id", old_id, *PRICE_VALUES)
+
+
 def _price_table(spark: SparkSession, data_dir: str) -> tuple[PriceTable, str]:
     """A new copy of the price history, and a path beside it for rejected offers."""
     folder = new_folder(spark, "load")

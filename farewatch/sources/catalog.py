@@ -28,7 +28,8 @@ class CatalogTable:
     its rows. One job may write at a time.
 
     Spark commits a write once all its tasks are done, so a lost executor leaves no trace. The
-    commit itself moves files one by one; if the job is killed just then, reload its fetch dates.
+    commit itself moves files one by one. If the job is killed just then, load the missing offers
+    after an append, and reload the fetch dates after a replacement.
     """
 
     def __init__(self, spark: SparkSession, name: str = DEFAULT_TABLE, location: str | None = None):

@@ -46,6 +46,38 @@ def test_loads_append_skip_and_replace_under_rising_ids(spark, tmp_path, name, l
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
+def files_of(spark, name, fetched=None):
+    folder = "" if fetched is None else f"={day(fetched)}/"
+    return {file for file in spark.table(name).inputFiles() if folder in file}
+
+
+def test_a_half_written_date_is_completed_once(spark, name, load):
+    load("append", (0, 10), (1, 11))
+    offers = [(1, 12), (1, 12), (1, 11), (0, 10)]
+    assert load("missing", *offers) == [(1, 0, 10), (2, 1, 11), (3, 1, 12)]
+    files = files_of(spark, name)
+    load("missing", *offers)
+    assert files_of(spark, name) == files
+
+
+def test_an_upsert_keeps_ids_and_other_flights_and_rewrites_only_changed_dates(spark, name, load):
+    load("append", (0, 10), (1, 11), (1, 12), (2, 13))
+    spark.sql(f"INSERT INTO {name} (id, fetch_date, price) VALUES (5, DATE '{day(1)}', 14)")
+    unchanged = files_of(spark, name, 0) | files_of(spark, name, 2)
+    offers = [(3, 30), (0, 10), (1, 98), (1, 21), (2, 99)]
+    after = load("upsert", *offers, only=[str(day(n)) for n in (0, 1, 3)])
+    assert after == [(1, 0, 10), (2, 1, 21), (3, 1, 21), (4, 2, 13), (5, 1, 14), (6, 3, 30)]
+    assert len(unchanged) == 2 and unchanged < files_of(spark, name)
+
+
+def test_copies_go_and_their_ids_are_not_given_again(spark, name, load):
+    load("append", (0, 10), (1, 11), (1, 12), (1, 11))
+    [clean] = files_of(spark, name, 0)
+    cli.main(["dedupe-catalog", "--name", name])
+    assert load("append", (2, 13)) == [(1, 0, 10), (2, 1, 11), (3, 1, 12), (5, 2, 13)]
+    assert clean in files_of(spark, name)
+
+
 def test_the_rows_outlive_the_catalog_and_ids_pass_those_of_other_writers(
     spark, tmp_path, name, load
 ):
