@@ -73,7 +73,7 @@ class LandingFolder:
         The folders of one depth are listed side by side, and only their number reaches the driver.
         No file is opened. A folder that cannot be listed has a row of its own, with a
         ``read_fault`` and its ``error``; if it is the root, there is nothing to go on with, and the
-        call fails.
+        call fails. A name that is not UTF-8 has such a row too, with its stray bytes escaped.
         """
         folders, count, levels = self._spark.sql("SELECT '' AS object_key"), 1, []
         while count:
@@ -81,10 +81,10 @@ class LandingFolder:
                 self._map(folders, count, 0, _list_folder, _LISTED),
                 "listing",
                 folders=F.count_if("is_folder"),
-                error=F.max("error"),
+                root_error=F.max(F.when(F.col("object_key") == "", F.col("error"))),
             )
-            if seen.get("error") and not levels:
-                raise OSError(f"Cannot list {self._uri}: {seen['error']}")
+            if seen.get("root_error"):
+                raise OSError(f"Cannot list {self._uri}: {seen['root_error']}")
             levels.append(level.where("NOT is_folder").drop("is_folder"))
             folders, count = level.where("is_folder"), seen.get("folders")
         return union_by_name(levels)
@@ -126,12 +126,17 @@ def _list_folder(system: fs.FileSystem, root: str, folder: dict) -> Iterator[dic
         yield {**folder, **_fault(error), "is_folder": False}
         return
     for entry in entries:
-        if not entry.base_name.startswith(("_", ".")):
+        try:
+            name, fault = entry.base_name, {}
+        except UnicodeDecodeError as error:
+            name, fault = error.object.decode(errors="backslashreplace"), _fault(error)
+        if not name.startswith(("_", ".")):
             yield {
-                "object_key": prefix + entry.base_name,
+                **fault,
+                "object_key": prefix + name,
                 "size_bytes": entry.size,
                 "modified_at": _EPOCH + timedelta(microseconds=(entry.mtime_ns or 0) // 1000),
-                "is_folder": entry.type == fs.FileType.Directory,
+                "is_folder": entry.type == fs.FileType.Directory and not fault,
             }
 
 
@@ -145,7 +150,7 @@ def _open_file(system: fs.FileSystem, root: str, file: dict) -> Iterator[dict]:
     yield file
 
 
-def _fault(error: OSError) -> dict[str, str]:
+def _fault(error: Exception) -> dict[str, str]:
     fault = "vanished" if isinstance(error, FileNotFoundError) else "read_error"
     return {"read_fault": fault, "error": f"{type(error).__name__}: {error}"}
 

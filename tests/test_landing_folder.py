@@ -122,3 +122,11 @@ def test_a_replaced_file_that_cannot_be_read_keeps_its_earlier_document(spark, t
     assert by_name(store().history.read(), "body")["denied"] == "{}"
     cli.main(command)
     assert by_name(store().history.read(), "body")["denied"] == '{"new": 1}'
+
+
+def test_a_name_that_is_not_utf8_is_reported_and_stops_no_other_file(spark, root):
+    (root / "AAA-ZZZ/2024-03-01" / os.fsdecode(b"caf\xe9.json")).write_text("{}")
+    (root / os.fsdecode(b"Z\xfcrich")).mkdir()
+    faults = by_name(LandingFolder(spark, str(root)).read(), "read_fault")
+    misnamed = dict.fromkeys([r"caf\xe9", r"Z\xfcrich"], "read_error")
+    assert faults == dict.fromkeys([*BODIES, "b"]) | misnamed
