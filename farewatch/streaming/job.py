@@ -125,7 +125,7 @@ class DailyFoldingJob(FoldingJob, FollowingJob):
 
     @staticmethod
     def fetch_span() -> list[Column]:
-        """Aggregates that ``combine`` must add to a key's row: its first and last fetch date."""
+        """The first and last fetch date, which ``combine`` must add if a key spans several."""
         return [F.min("fetch_date").alias("first_fetch"), F.max("fetch_date").alias("last_fetch")]
 
     def restate(self, rows: DataFrame, fetch_dates: Collection[str], batch_id: int) -> None:
@@ -140,9 +140,7 @@ class DailyFoldingJob(FoldingJob, FollowingJob):
             return
         keys = list(dict.fromkeys([*self.keys, self.date_column]))
         is_withdrawn = on_dates("fetch_date", fetch_dates)
-        first, last = (F.lit(end(fetch_dates, default=None)).cast("date") for end in (min, max))
-        was_watched = (F.col("last_fetch") >= first) & (F.col("first_fetch") <= last)
-        withdrawn = self.reopen(table.read().where(was_watched)).where(is_withdrawn)
+        withdrawn = self.reopen(self._watched_on(table, fetch_dates)).where(is_withdrawn)
         with (
             cached(self.contributions(rows)) as new,
             cached(new.select(*keys).union(withdrawn.select(*keys)).distinct()) as touched,
@@ -150,3 +148,10 @@ class DailyFoldingJob(FoldingJob, FollowingJob):
             kept = self.reopen(table.current_of(touched)).where(~is_withdrawn)
             standing = self.combine(new.unionByName(kept))
             table.revise(join_on(touched, standing, keys, "left"), batch_id)
+
+    def _watched_on(self, table: Table, fetch_dates: Collection[str]) -> DataFrame:
+        """The stored rows to which these dates can have contributed."""
+        if "fetch_date" in table.schema.names:
+            return table.read().where(on_dates("fetch_date", fetch_dates))
+        first, last = (F.lit(end(fetch_dates, default=None)).cast("date") for end in (min, max))
+        return table.read().where((F.col("last_fetch") >= first) & (F.col("first_fetch") <= last))
