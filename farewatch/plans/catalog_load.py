@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from farewatch.operators.fares import without_copies
 from farewatch.plans.load import merged_dates, missing_offers, screen_offers, with_fetch_dates
-from farewatch.session import materialize
 from farewatch.sources.catalog import CatalogTable
 from farewatch.sources.database import DEFAULT_TABLE
-from farewatch.sources.table import distinct_dates, on_dates
+from farewatch.sources.table import distinct_dates
 
 MODES = ("append", "missing", "new-dates", "reload", "upsert")
+SMALL_FILE_BYTES = 4 << 20
 
 
 class Load(NamedTuple):
@@ -54,37 +54,50 @@ def load_to_catalog(
     if mode not in MODES:
         raise ValueError(f"The mode must be one of {', '.join(MODES)}.")
     table = CatalogTable(staged.sparkSession, name, location)
-    table.ensure_table()
+    table.open_for_writing()
     offers = screen_offers(staged, rejects_path)
     dates = {date for date in offers.fetch_dates if only is None or date in only}
     if mode == "new-dates":
         dates -= set(distinct_dates(table.read(dates), "fetch_date"))
     offers, after_id = offers.of_dates(dates), table.last_id
 
-    # Rows that depend on the table are stored before it changes.
     if mode == "upsert":
-        merged, written = merged_dates(offers, table, after_id)
-        rows = materialize(merged, "rewritten-dates")
-    elif mode == "missing":
+        rows, written = merged_dates(offers, table, after_id)
+        table.rewrite(rows, written)
+        return Load(written, after_id)
+    if mode == "missing":
         missing = offers.with_ids(missing_offers(offers, table), after_id)
         rows, written = with_fetch_dates(missing, "missing-offers", F.col("fetch_date"))
     else:
         rows, written = offers.with_ids(offers.rows, after_id), offers.fetch_dates
     if written:
-        (table.replace if mode in ("reload", "upsert") else table.append)(rows)
+        (table.replace if mode == "reload" else table.append)(rows)
     return Load(written, after_id)
 
 
 def remove_catalog_copies(table: CatalogTable, only: Collection[str] | None = None) -> Load:
     """Keep the lowest id of all rows that are otherwise equal, on all fetch dates or ``only`` some.
 
-    Just the dates that have copies are rewritten. The catalog remembers the highest id, so later
+    Just the dates that have copies are rewritten. The table remembers the highest id, so later
     loads do not give out those of the removed rows.
     """
-    table.ensure_table()
+    table.open_for_writing()
     after_id = table.last_id
-    has_copies = F.when(F.col("copies") > 1, F.col("fetch_date"))
-    rows, dates = with_fetch_dates(without_copies(table.read(only)), "rewritten-dates", has_copies)
-    if dates:
-        table.replace(rows.where(on_dates("fetch_date", dates)))
+    dates = distinct_dates(without_copies(table.read(only)).where("copies > 1"), "fetch_date")
+    table.rewrite(without_copies(table.read(dates)), dates)
     return Load(dates, after_id)
+
+
+def compact_catalog(
+    table: CatalogTable, most_files: int = 1, small_bytes: int = SMALL_FILE_BYTES
+) -> list[str]:
+    """Rewrite each fetch date that has more than ``most_files`` small files, and return these.
+
+    Every append adds a file to each of its dates. Crowded dates are found from the files' sizes
+    alone. Rows and ids stay as they are, so the table's followers have nothing to take anew.
+    """
+    table.open_for_writing()
+    small = table.files().where(F.col("size_bytes") < small_bytes).groupBy("fetch_date").count()
+    dates = distinct_dates(small.where(F.col("count") > most_files), "fetch_date")
+    table.rewrite(table.read(dates), dates)
+    return dates

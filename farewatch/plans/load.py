@@ -153,7 +153,7 @@ def sync_fetch_dates(
     spark = staged.sparkSession
     offers = screen_offers(staged, rejects_path)
     if isinstance(target, CatalogTable):
-        target.ensure_table()
+        target.open_for_writing()
     in_database = isinstance(target, Database)
     loaded = target.fetch_dates(spark) if in_database else target.fetch_dates
     loaded &= {*offers.fetch_dates, *fetch_dates}

@@ -1,4 +1,4 @@
-"""The price table as an ordinary table of Spark's catalog, which plain SQL reads by its name."""
+"""Ordinary tables of Spark's catalog, which plain SQL reads by name: the prices, and reports."""
 
 from __future__ import annotations
 
@@ -8,53 +8,68 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from farewatch.schemas import PRICES
-from farewatch.session import setting
+from farewatch.operators.frames import checksum
+from farewatch.schemas import BIGINT, PRICES, TEXT, record
+from farewatch.session import new_folder, no_rows, setting, store
 from farewatch.sources.database import DEFAULT_TABLE
 from farewatch.sources.files import Folder
+from farewatch.sources.journal import Journal
 from farewatch.sources.table import distinct_dates, on_dates
 
 _TABLE_NAME = re.compile(r"\w+(\.\w+){0,2}", re.ASCII)
-_LAST_ID = "farewatch.last_id"
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_DATE_OF_FILE = r"/fetch_date=(\d{4}-\d\d-\d\d)/[^/]+\z"
+_FILES = record(fetch_date=TEXT, path=TEXT, size_bytes=BIGINT, modified_micros=BIGINT)
 
 
-class CatalogTable:
-    """The twelve columns as Parquet, partitioned by fetch date, under ``name``.
+class DatedTable:
+    """The columns of ``schema`` as Parquet, partitioned by fetch date, under ``name``.
 
     The files lie at ``location``, by default in the folder of the name's database. They are all
     there is to the table, so it needs no metastore: a later session that creates it again finds
     its rows. One job may write at a time.
 
     Spark commits a write once all its tasks are done, so a lost executor leaves no trace. The
-    commit itself moves files one by one. If the job is killed just then, load the missing offers
-    after an append, and reload the fetch dates after a replacement.
+    commit itself moves files one by one, so a job that is killed just then must be run again.
     """
 
-    def __init__(self, spark: SparkSession, name: str = DEFAULT_TABLE, location: str | None = None):
+    def __init__(
+        self, spark: SparkSession, name: str, schema: StructType, location: str | None = None
+    ):
         if not _TABLE_NAME.fullmatch(name):
             raise ValueError(f"Not a plain table name: {name!r}")
         self.spark = spark
         self.name = name
+        self.schema = schema.toNullable()
         self._location = location
 
     def ensure_table(self) -> None:
-        """Create the table unless it exists. Refuse one of another shape: a load would spoil it."""
+        """Create the table unless it exists. Refuse one of another shape, or in another place."""
         if not self.spark.catalog.tableExists(self.name):
             folder = Folder(self.spark, self._location or self._default_location())
             location = re.sub(r"['\\]", r"\\\g<0>", folder.uri())
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name} ({PRICES.toDDL()}) USING parquet"
+                f"CREATE TABLE IF NOT EXISTS {self.name} ({self.schema.toDDL()}) USING parquet"
                 f" PARTITIONED BY (fetch_date) LOCATION '{location}'"
             )
             if folder.names():
                 self.spark.catalog.recoverPartitions(self.name)
+        elif self._location and Folder(self.spark, self._location).uri() != self.location:
+            raise ValueError(f"{self.name} lies at {self.location}, not at {self._location}.")
         columns = self.spark.catalog.listColumns(self.name)
         found = {(column.name, column.dataType, column.isPartition) for column in columns}
-        wanted = {(f.name, f.dataType.simpleString(), f.name == "fetch_date") for f in PRICES}
+        wanted = {(f.name, f.dataType.simpleString(), f.name == "fetch_date") for f in self.schema}
         if found != wanted:
-            raise ValueError(f"{self.name} is not a price table partitioned by fetch_date.")
+            raise ValueError(f"{self.name} has other columns, or is not partitioned by fetch_date.")
+
+    @property
+    def location(self) -> str:
+        """The folder that the catalog has for the table."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        [path] = [row.data_type for row in described if row.col_name == "Location"]
+        return Folder(self.spark, path).uri()
 
     @property
     def fetch_dates(self) -> set[str]:
@@ -62,27 +77,36 @@ class CatalogTable:
         partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
         return {row.partition.removeprefix("fetch_date=") for row in partitions}
 
-    @property
-    def last_id(self) -> int:
-        """The highest id, also among rows that others inserted; 0 before the first.
+    def files(self) -> DataFrame:
+        """The ``fetch_date``, ``path``, size and time of each data file. None is opened."""
+        location = self.location
+        if not Folder(self.spark, location).last_name("fetch_date=*"):
+            return no_rows(self.spark, _FILES)
+        listed = self.spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+        fetch_date = F.regexp_extract("path", _DATE_OF_FILE, 1)
+        files = listed.select(fetch_date, "path", "length", F.unix_micros("modificationTime"))
+        return files.toDF(*_FILES.names).where(F.col("fetch_date") != "")
 
-        The table's properties remember the last answer, so that Parquet's statistics spare the next
-        call all older files, and the ids of an emptied date are not given again.
+    def date_versions(self) -> dict[str, str]:
+        """For each fetch date, a mark that changes with its files, whoever has written them.
+
+        Afterwards this session also reads what other sessions have written so far.
         """
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-        noted = int(properties.get(_LAST_ID, 0))
-        [higher] = self.read().where(F.col("id") > noted).agg(F.max("id")).first()
-        if higher is not None:
-            self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ('{_LAST_ID}' = '{higher}')")
-        return higher or noted
+        self.ensure_table()
+        files = self.files()
+        marks = dict(files.groupBy("fetch_date").agg(checksum(files).cast("string")).collect())
+        if marks.keys() - self.fetch_dates:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.spark.catalog.refreshTable(self.name)
+        return marks
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given fetch dates, for which no other partition is opened."""
-        rows = self.spark.sql(f"SELECT {', '.join(PRICES.names)} FROM {self.name}")
+        rows = self.spark.sql(f"SELECT {', '.join(self.schema.names)} FROM {self.name}")
         return rows if dates is None else rows.where(on_dates("fetch_date", dates))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, which have their ids."""
+        """Add ``rows``."""
         self._insert(rows, overwrite=False)
 
     def replace(self, rows: DataFrame, dates: Collection[str] = ()) -> None:
@@ -90,7 +114,7 @@ class CatalogTable:
         emptied = set(dates) - set(distinct_dates(rows, "fetch_date")) if dates else ()
         with setting(self.spark, _OVERWRITE_MODE, "dynamic"):
             self._insert(rows, overwrite=True)
-        nulls = ", ".join(["NULL"] * (len(PRICES) - 1))
+        nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
         for day in map(date.fromisoformat, emptied):
             partition = f"{self.name} PARTITION (fetch_date = DATE '{day}')"
             self.spark.sql(f"INSERT OVERWRITE {partition} SELECT {nulls} WHERE false")
@@ -105,3 +129,55 @@ class CatalogTable:
         catalog = self.spark.catalog
         uri = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
         return f"{uri.rstrip('/')}/{table.lower()}"
+
+
+class CatalogTable(DatedTable):
+    """The twelve-column price table.
+
+    What a load must know beyond the rows is noted in the table's folder, under a name that Spark's
+    readers pass over. Without a metastore, table properties would end with the session.
+    """
+
+    def __init__(self, spark: SparkSession, name: str = DEFAULT_TABLE, location: str | None = None):
+        super().__init__(spark, name, PRICES, location)
+
+    def open_for_writing(self) -> None:
+        """Create the table unless it exists, and finish a :meth:`rewrite` that was stopped."""
+        self.ensure_table()
+        self._finish_rewrite(self._notes())
+
+    @property
+    def last_id(self) -> int:
+        """The highest id, also among rows that others inserted; 0 before the first.
+
+        The answer is noted, so that Parquet's statistics spare the next call all older files, and
+        the ids of removed rows are not given again, in this session or a later one.
+        """
+        notes = self._notes()
+        noted = notes.entry.get("last_id", 0)
+        [higher] = self.read().where(F.col("id") > noted).agg(F.max("id")).first()
+        if higher is not None:
+            notes.write({**notes.entry, "last_id": higher})
+        return higher or noted
+
+    def rewrite(self, rows: DataFrame, dates: Collection[str]) -> None:
+        """Make ``rows``, which were computed from the table itself, all there is on these dates.
+
+        Spark removes a date's old files before it moves the new ones in, and a job that is killed
+        in between could not compute the rows again. So they are first stored in the shared folder,
+        from where the next writer finishes the job.
+        """
+        if not dates:
+            return
+        path, notes = new_folder(self.spark, "rewritten-dates"), self._notes()
+        store(rows.select(*PRICES.names), path)
+        notes.write({**notes.entry, "rewrite": {"rows": path, "dates": sorted(dates)}})
+        self._finish_rewrite(notes)
+
+    def _finish_rewrite(self, notes: Journal) -> None:
+        if begun := notes.entry.get("rewrite"):
+            self.replace(self.spark.read.schema(PRICES).parquet(begun["rows"]), begun["dates"])
+            notes.write({**notes.entry, "rewrite": None})
+
+    def _notes(self) -> Journal:
+        return Journal(self.spark, f"{self.location}/_notes")

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewatch.operators.frames import checksum
+from farewatch.sources.catalog import DatedTable
 from farewatch.sources.journal import Journal
 from farewatch.sources.table import Table
 
 # By default Spark would skip a file that is a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+FollowedTable = Table | DatedTable
 
-def stream_changed_dates(table: Table, folder: str) -> DataFrame:
+
+def stream_changed_dates(table: FollowedTable, folder: str) -> DataFrame:
     """Add a notice of what changed since the last one in ``folder``, and stream all notices.
 
     The stream has a ``fetch_date`` for every date that is new, has other rows or has lost them all.

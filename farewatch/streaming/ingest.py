@@ -15,10 +15,13 @@ from farewatch.operators.offers import (
     group_offers,
     project_summary,
 )
+from farewatch.plans.catalog_load import compact_catalog, load_to_catalog
 from farewatch.plans.load import append_missing_offers
 from farewatch.schemas import snapshot_history
+from farewatch.sources.catalog import CatalogTable
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.snapshot_store import SnapshotStore
+from farewatch.sources.table import MOST_STREAM_WRITES
 from farewatch.streaming.job import DailyFoldingJob, FollowingJob, StreamJob
 
 
@@ -90,3 +93,33 @@ class PriceLoad(StreamJob):
 
     def result(self) -> DataFrame:
         return PriceTable(self.spark, self.table_root).read()
+
+
+class CatalogLoad(StreamJob):
+    """:class:`PriceLoad` for a catalog table, which plain SQL reads while the stream runs.
+
+    A batch appends only what the table lacks, so its replay also completes a commit that had moved
+    just some of its files. Every ``compact_every`` batches, dates with many small files are merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        table: CatalogTable,
+        compact_every: int = MOST_STREAM_WRITES,
+    ):
+        super().__init__(spark, root)
+        self.table = table
+        self._compact_every = compact_every
+        table.ensure_table()
+
+    def absorb(self, batch: DataFrame, batch_id: int) -> None:
+        load_to_catalog(batch, f"{self.root}/rejected_offers", self.table.name, "missing")
+        # A batch has a session of its own, whose writes leave this one's list of files as it was.
+        self.spark.catalog.refreshTable(self.table.name)
+        if (batch_id + 1) % self._compact_every == 0:
+            compact_catalog(self.table, most_files=max(1, self._compact_every // 2))
+
+    def result(self) -> DataFrame:
+        return self.table.read()

@@ -12,12 +12,12 @@ from pyspark.sql.types import StructType
 
 from farewatch.operators.frames import join_on
 from farewatch.session import cached, no_rows
-from farewatch.sources.changes import stream_changed_dates
+from farewatch.sources.changes import FollowedTable, stream_changed_dates
 from farewatch.sources.revised_table import RevisedTable
 from farewatch.sources.table import Table, distinct_dates, on_dates
 
 
-class StreamJob(ABC):
+class ResumableJob(ABC):
     """A stream whose progress and tables live together in the folder ``root``.
 
     Started again on the same folder, it goes on where it stopped. Spark then repeats the batch
@@ -28,6 +28,23 @@ class StreamJob(ABC):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The stored result as of the last finished batch."""
+
+    def _start(self, stream: DataFrame, take: Callable, every: str | None = None) -> StreamingQuery:
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            stream.writeStream.foreachBatch(take)
+            .option("checkpointLocation", f"{self.root}/progress")
+            .trigger(**trigger)
+            .start()
+        )
+
+
+class StreamJob(ResumableJob):
+    """A job that takes rows as they arrive."""
+
     def start(self, *sources: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` so often, such as ``"1 minute"``, or else until caught up."""
         return self._start(self.prepare(*sources), self.absorb, every)
@@ -45,24 +62,11 @@ class StreamJob(ABC):
     def absorb(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""
 
-    @abstractmethod
-    def result(self) -> DataFrame:
-        """The stored result as of the last finished batch."""
-
-    def _start(self, stream: DataFrame, take: Callable, every: str | None = None) -> StreamingQuery:
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.foreachBatch(take)
-            .option("checkpointLocation", f"{self.root}/progress")
-            .trigger(**trigger)
-            .start()
-        )
 
+class Follower(ResumableJob):
+    """A job that follows a table whose fetch dates other jobs add to and correct."""
 
-class FollowingJob(StreamJob):
-    """A stream that can also follow a table whose fetch dates other jobs add to and correct."""
-
-    def follow(self, table: Table) -> DataFrame:
+    def follow(self, table: FollowedTable) -> DataFrame:
         """Take the fetch dates that changed since the last call, and return the result."""
 
         def take(notices: DataFrame, batch_id: int) -> None:
@@ -77,6 +81,10 @@ class FollowingJob(StreamJob):
         """Take ``rows`` as all there is on these fetch dates, in place of what came before."""
 
 
+class FollowingJob(StreamJob, Follower):
+    """A job that can either take arriving rows or follow a table."""
+
+
 class FoldingJob(StreamJob):
     """A stream that keeps one row per key, from which that key's next row can be computed.
 
