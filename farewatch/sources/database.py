@@ -57,27 +57,12 @@ class Database:
         Executors commit separately, so they fill a staging table, and one transaction then moves
         its rows inside the database. It also drops what a retried task has written twice.
         """
-        spark = offers.sparkSession
-        self.ensure_table(spark)
-        staging = f"{self.table}_load_{uuid.uuid4().hex[:12]}"
-        definitions = f"row_id BIGINT, {self._column_definitions()}"
-        self._execute(spark, f"CREATE TABLE {staging} ({definitions})")
-        try:
-            # Spark cannot send a null to Derby's VARCHAR. Valid offers have no empty text, so
-            # that stands in for null on the way.
-            offers.select("row_id", *PRICE_VALUES).fillna("").write.options(
-                numPartitions=self.connections, batchsize=_BATCH_ROWS
-            ).jdbc(self.url, staging, "append", dict(self.properties))
-            columns = ", ".join(PRICE_VALUES)
-            values = ", ".join(_restored(rule) for rule in RULES)
-            self._execute(
-                spark,
-                *[f"DELETE FROM {self.table} WHERE {_on_dates(replacing)}"] if replacing else [],
-                f"INSERT INTO {self.table} ({columns}) SELECT {values}"
-                f" FROM (SELECT DISTINCT row_id, {columns} FROM {staging}) staged",
-            )
-        finally:
-            self._execute(spark, f"DROP TABLE {staging}")
+        self._move_in(offers, _on_dates(replacing) if replacing else None)
+
+    def exchange(self, withdrawn: DataFrame, offers: DataFrame) -> None:
+        """Delete the rows with an ``id`` of ``withdrawn`` and insert ``offers``, all at once."""
+        with self._staged(withdrawn.select("id"), "id BIGINT") as ids:
+            self._move_in(offers, f"id IN (SELECT id FROM {ids})")
 
     def read(self, spark: SparkSession, dates: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of the given fetch dates, read in parallel by ranges of ids."""
@@ -99,6 +84,35 @@ class Database:
         by_position = rows.toDF(*[name.lower() for name in rows.columns])
         return by_position.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in PRICES])
 
+    def _move_in(self, offers: DataFrame, deleted: str | None) -> None:
+        """Insert ``offers`` in place of the rows that meet the condition ``deleted``, if any."""
+        spark = offers.sparkSession
+        self.ensure_table(spark)
+        # Spark cannot send a null to Derby's VARCHAR. Valid offers have no empty text, so that
+        # stands in for null on the way.
+        rows = offers.select("row_id", *PRICE_VALUES).fillna("")
+        with self._staged(rows, f"row_id BIGINT, {self._column_definitions()}") as staging:
+            columns = ", ".join(PRICE_VALUES)
+            values = ", ".join(_restored(rule) for rule in RULES)
+            self._execute(
+                spark,
+                *[f"DELETE FROM {self.table} WHERE {deleted}"] if deleted else [],
+                f"INSERT INTO {self.table} ({columns}) SELECT {values}"
+                f" FROM (SELECT DISTINCT row_id, {columns} FROM {staging}) staged",
+            )
+
+    @contextmanager
+    def _staged(self, rows: DataFrame, definitions: str) -> Iterator[str]:
+        """The name of a new table that executors have filled with ``rows``, dropped afterwards."""
+        spark, staging = rows.sparkSession, f"{self.table}_load_{uuid.uuid4().hex[:12]}"
+        self._execute(spark, f"CREATE TABLE {staging} ({definitions})")
+        try:
+            writer = rows.write.options(numPartitions=self.connections, batchsize=_BATCH_ROWS)
+            writer.jdbc(self.url, staging, "append", dict(self.properties))
+            yield staging
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+
     def _column_definitions(self) -> str:
         # Limits count characters. Derby counts UTF-16 units, of which a character may take two.
         units = 2 if self.url.startswith("jdbc:derby:") else 1
