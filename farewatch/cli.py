@@ -33,6 +33,8 @@ from farewatch.sources.price_table import PriceTable
 from farewatch.sources.service import LiveService, RecordedService, SearchService
 from farewatch.sources.snapshot_store import SnapshotStore
 from farewatch.sources.typed_history import TypedHistory
+from farewatch.streaming.fares import LatestFares, PriceDropAlerts
+from farewatch.streaming.reports import DAILY_REPORTS, DailyReport
 
 QUERY_PACKAGES = "plans sources operators audits reports network models streaming".split()
 SHOWN_ROWS = 20
@@ -43,6 +45,7 @@ LOAD_MODES = {
     "reload": load.reload_fetch_dates,
     "upsert": load.upsert_offers,
 }
+FARE_VIEWS = {"latest_fares": LatestFares, "price_drop_alerts": PriceDropAlerts}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -176,16 +179,37 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print("Fetch dates rewritten:", len(PriceTable(spark, args.table).compact(args.most_loads)))
 
 
+def _compact_catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that many appends have left in a table of Spark's catalog."""
+    table = CatalogTable(spark, args.name, args.location)
+    print("Fetch dates rewritten:", len(catalog_load.compact_catalog(table, args.most_files)))
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a view of the prices up to date with the fetch dates loaded or corrected since."""
+    if args.catalog:
+        prices = CatalogTable(spark, args.catalog, args.location)
+    else:
+        prices = PriceTable(spark, args.table)
+    if args.view in FARE_VIEWS:
+        view = FARE_VIEWS[args.view](spark, args.root)
+    else:
+        view = DailyReport(spark, args.root, DAILY_REPORTS[args.view], args.name or args.view)
+    _show(view.follow(prices), args.rows)
+
+
 def _daily(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract, merge, summarize and load, or continue a run that stopped."""
     searches = spark.read.schema(FARE_SEARCHES).parquet(args.searches)
     if args.catalog:
-        target = CatalogTable(spark, args.catalog)
+        target = CatalogTable(spark, args.catalog, args.location)
     else:
         target = args.table or Database(args.database, dict(args.property))
     chunk = args.chunk if args.url else None
     service = _service(spark, args)
-    run = daily.DailyRun(searches, service, args.landing, target, args.run_folder, chunk)
+    run = daily.DailyRun(
+        searches, service, args.landing, target, args.run_folder, chunk, args.keep_others
+    )
     print("Stages run:", ", ".join(run.run(args.only)) or "none")
 
 
@@ -279,6 +303,7 @@ def _parser() -> argparse.ArgumentParser:
     any_landing = "a landing area, a .parquet table of objects, or a folder of files"
     offers = "a CSV export, or a .parquet table of staged offers"
     rejects = "table that collects the rejected offers"
+    location = "the catalog table's folder, if not that of its database"
 
     sub = command("extract", _extract, searches=searches, landing=own_landing, failures="report")
     service_options(sub).add_argument("--resume", action="store_true", help="keep usable answers")
@@ -309,12 +334,25 @@ def _parser() -> argparse.ArgumentParser:
     command("dedupe", _dedupe, table=table)
     sub = command("dedupe-catalog", _dedupe_catalog)
     sub.add_argument("--name", default=DEFAULT_TABLE, help="the table's name")
-    sub.add_argument("--location", help="the table's folder, if not that of its database")
+    sub.add_argument("--location", help=location)
     sub.add_argument("--only", nargs="+", metavar="DATE", help="read no other fetch dates")
     sub = command("compact", _compact, table=table)
     sub.add_argument("--most-loads", type=int, default=1, help="loads that a date may consist of")
+    sub = command("compact-catalog", _compact_catalog)
+    sub.add_argument("--name", default=DEFAULT_TABLE, help="the table's name")
+    sub.add_argument("--location", help=location)
+    sub.add_argument("--most-files", type=int, default=1, help="small files that a date may have")
     command("unused", _unused, table=table)
 
+    sub = command("follow", _follow, root="the view's own folder")
+    sub.add_argument("view", choices=[*FARE_VIEWS, *DAILY_REPORTS])
+    source = sub.add_mutually_exclusive_group(required=True)
+    source.add_argument("--table", help=table)
+    source.add_argument("--catalog", metavar="NAME", help="a catalog table to follow instead")
+    sub.add_argument("--location", help=location)
+    sub.add_argument("--name", help="a daily report's name in the catalog, if not its own")
+    sub.add_argument("--rows", type=int, default=SHOWN_ROWS, help="rows to show")
+
     sub = command("publish", _publish, offers=offers, url="JDBC URL", rejects=rejects)
     sub.add_argument("--table", default=DEFAULT_TABLE)
     sub.add_argument("--property", help="a connection property from the environment", **secrets)
@@ -327,6 +365,8 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--table", help=table)
     target.add_argument("--catalog", metavar="NAME", help="a catalog table to load instead")
     target.add_argument("--database", help="JDBC URL of a database to load instead")
+    sub.add_argument("--location", help=location)
+    sub.add_argument("--keep-others", action="store_true", help="leave the rows of other loads")
     sub.add_argument("--property", help="a connection property from the environment", **secrets)
     service_options(sub).add_argument("--only", choices=daily.STAGES, help="run just this stage")
     command("rebuild", _rebuild, landing=any_landing, table=table, reports="folder for reports")

@@ -22,6 +22,7 @@ from farewatch.plans import daily, extract, load, merge
 from farewatch.plans.archive import PriceArchive, archive_departed
 from farewatch.plans.catalog_load import load_to_catalog, remove_catalog_copies
 from farewatch.plans.summarize import export_offers
+from farewatch.reports.trends import daily_lowest_fares
 from farewatch.schemas import ANY_JSON, PRICE_VALUES, record, search_result
 from farewatch.session import materialize, new_folder, store
 from farewatch.sources.catalog import CatalogTable
@@ -41,6 +42,9 @@ from farewatch.sources.nested_history import NestedHistory
 from farewatch.sources.price_table import PriceTable
 from farewatch.sources.service import RecordedService, ReplayedService, SearchService
 from farewatch.sources.typed_history import TypedHistory
+from farewatch.streaming.fares import LatestFares
+from farewatch.streaming.job import Follower
+from farewatch.streaming.reports import DailyReport
 
 ARCHIVE_CUTOFFS = (date(2024, 2, 1), date(2024, 3, 1), date(2024, 3, 1))
 
@@ -244,6 +248,17 @@ def dedupe_catalog_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def correct_current_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each flight's current fare, following a catalog table while its staged dates are replaced."""
+    return _follow_reload(LatestFares(spark, new_folder(spark, "latest-fares")), data_dir)
+
+
+def correct_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily price series, following a catalog table while staged dates are replaced."""
+    root, name = new_folder(spark, "daily-report"), f"daily_lowest_fares_{uuid.uuid4().hex}"
+    return _follow_reload(DailyReport(spark, root, daily_lowest_fares, name), data_dir)
+
+
 def publish_prices_to_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
@@ -285,6 +300,17 @@ def run_daily_etl_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def run_daily_etl_to_shared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The price history after a daily run that adds its new offers and leaves all other rows.
+
+    ``old_id`` is null for the added rows.
+    """
+    table, _ = _price_table(spark, data_dir)
+    old_id = F.when(F.col("id") <= table.last_id, F.col("id")).alias("old_id")
+    _run_daily(spark, data_dir, new_folder(spark, "daily"), table.root, keep_others=True)
+    return PriceTable(spark, table.root).read().select("id", old_id, *PRICE_VALUES)
+
+
 def rebuild_price_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A price table built from nothing but the landed files."""
     folder = new_folder(spark, "rebuild")
@@ -304,10 +330,12 @@ def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedService:
     return RecordedService(read_table(spark, data_dir, "api_replies"))
 
 
-def _run_daily(spark: SparkSession, data_dir: str, folder: str, target: str | CatalogTable) -> None:
+def _run_daily(
+    spark: SparkSession, data_dir: str, folder: str, target: str | CatalogTable, **options: bool
+) -> None:
     searches = read_table(spark, data_dir, "fare_searches")
     service = _recorded_service(spark, data_dir)
-    daily.DailyRun(searches, service, f"{folder}/landing", target, f"{folder}/run").run()
+    daily.DailyRun(searches, service, f"{folder}/landing", target, f"{folder}/run", **options).run()
 
 
 def _catalog_table(spark: SparkSession, folder: str) -> CatalogTable:
@@ -330,6 +358,15 @@ def _after_catalog_load(spark: SparkSession, data_dir: str, mode: str) -> DataFr
     return table.read().select("id", old_id, *PRICE_VALUES)
 
 
+def _follow_reload(follower: Follower, data_dir: str) -> DataFrame:
+    """Let ``follower`` take the price history, and then the dates that staged offers replace."""
+    table, rejects = _catalog_prices(follower.spark, data_dir)
+    follower.follow(table)
+    staged = read_table(follower.spark, data_dir, "staged_offers")
+    load_to_catalog(staged, rejects, table.name, "reload")
+    return follower.follow(table)
+
+
 def _price_table(spark: SparkSession, data_dir: str) -> tuple[PriceTable, str]:
     """A new copy of the price history, and a path beside it for rejected offers."""
     folder = new_folder(spark, "load")

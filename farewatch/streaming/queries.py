@@ -6,13 +6,17 @@ only what has arrived or changed since. Without one, it starts afresh below the
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farewatch.session import new_folder
+from farewatch.sources.catalog import CatalogTable
+from farewatch.sources.database import DEFAULT_TABLE
 from farewatch.sources.datasets import kept_table, read_snapshot_history, read_table, stream_table
 from farewatch.streaming.corrections import SnapshotCorrections
 from farewatch.streaming.fares import HourlyLowestFares, LatestFares, PriceDropAlerts
-from farewatch.streaming.ingest import OfferSummary, PriceLoad, SnapshotMerge
+from farewatch.streaming.ingest import CatalogLoad, OfferSummary, PriceLoad, SnapshotMerge
 from farewatch.streaming.job import FollowingJob
 from farewatch.streaming.service_health import FailureBursts, UnansweredSearches
 
@@ -35,6 +39,14 @@ def stream_load_prices(spark: SparkSession, data_dir: str, root: str = "") -> Da
     return job.catch_up(stream_table(spark, data_dir, "staged_offers"))
 
 
+def stream_load_catalog(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
+    """A catalog table at ``root/prices`` with each distinct valid staged offer."""
+    root = root or new_folder(spark, "catalog-load")
+    name = f"{DEFAULT_TABLE}_{hashlib.sha256(root.encode()).hexdigest()[:16]}"
+    job = CatalogLoad(spark, root, CatalogTable(spark, name, f"{root}/prices"))
+    return job.catch_up(stream_table(spark, data_dir, "staged_offers"))
+
+
 def stream_latest_fares(spark: SparkSession, data_dir: str, root: str = "") -> DataFrame:
     """Each flight's current, previous and lowest price."""
     job = LatestFares(spark, root or new_folder(spark, "latest-fares"))

@@ -7,10 +7,12 @@ import uuid
 import pytest
 
 from farewatch import cli
-from farewatch.plans.catalog_load import load_to_catalog
+from farewatch.plans.catalog_load import compact_catalog, load_to_catalog
 from farewatch.sources.catalog import CatalogTable
+from farewatch.streaming.ingest import CatalogLoad
 from tests.builders import day, staged
 from tests.support import frame, tuples, write_tables
+from tests.test_streaming import Inbox
 
 
 @pytest.fixture
@@ -70,14 +72,54 @@ def test_an_upsert_keeps_ids_and_other_flights_and_rewrites_only_changed_dates(s
     assert len(unchanged) == 2 and unchanged < files_of(spark, name)
 
 
-def test_copies_go_and_their_ids_are_not_given_again(spark, name, load):
+def test_copies_go_and_no_later_session_gives_their_ids_again(spark, name, load):
     load("append", (0, 10), (1, 11), (1, 12), (1, 11))
     [clean] = files_of(spark, name, 0)
     cli.main(["dedupe-catalog", "--name", name])
+    spark.sql(f"DROP TABLE {name}")
     assert load("append", (2, 13)) == [(1, 0, 10), (2, 1, 11), (3, 1, 12), (5, 2, 13)]
     assert clean in files_of(spark, name)
 
 
+def test_the_next_writer_finishes_an_upsert_that_was_killed_in_its_commit(
+    spark, name, load, monkeypatch
+):
+    load("append", (0, 10), (1, 11))
+    spark.sql(f"INSERT INTO {name} (id, fetch_date, price) VALUES (3, DATE '{day(1)}', 14)")
+    replace = CatalogTable.replace
+
+    def remove_old_files_and_stop(table, rows, dates):
+        replace(table, rows.limit(0), dates)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CatalogTable, "replace", remove_old_files_and_stop)
+        load("upsert", (1, 21))
+    table = CatalogTable(spark, name)
+    table.ensure_table()
+    assert tuples(table.read(), "price") == [(10,)]
+    assert load("append", (1, 22)) == [(1, 0, 10), (2, 1, 21), (3, 1, 14), (4, 1, 22)]
+
+    rows, untouched = tuples(table.read()), files_of(spark, name, 0)
+    cli.main(["compact-catalog", "--name", name])
+    assert tuples(table.read()) == rows and files_of(spark, name, 0) == untouched
+    assert len(files_of(spark, name, 1)) == 1 and compact_catalog(table) == []
+
+
+def test_a_stream_loads_each_offer_once_and_merges_its_small_files(spark, tmp_path, name):
+    inbox = Inbox(spark, tmp_path / "inbox")
+
+    def feed(*prices):
+        job = CatalogLoad(spark, str(tmp_path / "job"), CatalogTable(spark, name), compact_every=2)
+        offers = [staged(number, formatted_price=price) for number, price in enumerate(prices)]
+        inbox.feed(job, staged_offers=offers)
+        return tuples(spark.sql(f"SELECT id, price FROM {name}"))
+
+    assert feed("10", "10", "n/a") == [(1, 10)]
+    assert feed("11", "10") == [(1, 10), (2, 11)]
+    assert len(files_of(spark, name)) == 1
+
+
 def test_the_rows_outlive_the_catalog_and_ids_pass_those_of_other_writers(
     spark, tmp_path, name, load
 ):
@@ -89,6 +131,10 @@ def test_the_rows_outlive_the_catalog_and_ids_pass_those_of_other_writers(
     after = load("new-dates", (1, 11), (0, 99), location=location)
     assert after == [(1, 0, 10), (70, 5, None), (71, 1, 11)]
     assert spark.read.parquet(location).count() == 3
+    table = CatalogTable(spark, name, location)
+    assert sorted(table.date_versions()) == [str(day(n)) for n in (0, 1, 5)]
+    with pytest.raises(ValueError, match="lies at"):
+        CatalogTable(spark, name, str(tmp_path / "elsewhere")).ensure_table()
 
 
 def test_another_table_of_that_name_and_an_unsafe_name_are_refused(spark, name, load):
