@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import contextlib
 import json
+import math
 from datetime import datetime
+from types import SimpleNamespace
 
 import pytest
 
 from farewatch.operators.searches import search_requests
+from farewatch.plans import extract as extract_job
 from farewatch.plans.extract import Chunks, extract_snapshots, resume_extract
 from farewatch.plans.queries import fetch_live_searches
 from farewatch.sources.client import SearchClient
 from farewatch.sources.datasets import read_table
 from farewatch.sources.http import Response
 from farewatch.sources.landing import LandingArea
-from farewatch.sources.service import LiveService, RecordedService
+from farewatch.sources.service import LiveService, RecordedService, rate_limit
 from tests.builders import document, itinerary, reply, search
 from tests.support import frame, read_rows, tuples
 
@@ -133,6 +136,60 @@ def test_a_chunked_rerun_writes_each_object_once_and_reads_the_log_once(spark, t
     assert rows_read.value == 90
 
 
+def test_quickly_answered_chunks_are_landed_together_and_a_stop_keeps_them(spark, tmp_path):
+    searches, recorded = answered(spark, range(120), "new")
+    root, asked = str(tmp_path / "landing"), []
+
+    def service(requests):
+        asked.append([row.search_id for row in requests.collect()])
+        if len(asked) == 3:
+            raise InterruptedError
+        return recorded(requests)
+
+    def run():
+        landing, chunks = LandingArea(spark, root), Chunks(8, str(tmp_path / "outcomes"))
+        return extract_snapshots(searches, service, landing, str(tmp_path / "x"), chunks=chunks)
+
+    with pytest.raises(InterruptedError):
+        run()
+    assert LandingArea(spark, root).objects().count() == len(asked[0] + asked[1]) > 30
+    assert sorted(tuples(run(), "search_id", "outcome")) == [(n, "landed") for n in range(120)]
+    del asked[2]
+    assert sorted(sum(asked, [])) == list(range(120))
+    assert len(asked) <= 6 and written_objects(spark, root) == 120
+
+
+@pytest.mark.parametrize(
+    ("chunks", "chunk_seconds", "rate", "sizes"),
+    [
+        (Chunks(), 0.5, math.inf, [1, 8, 64, 120, 7]),
+        (Chunks(), 300, math.inf, [1] * 200),
+        (Chunks(), 0, rate_limit(LiveService(SearchClient(URL))), [1] * 200),
+        (Chunks(seconds=0), 0.5, math.inf, [1] * 200),
+    ],
+)
+def test_a_pass_is_one_chunk_or_those_that_fit_its_time(
+    monkeypatch, chunks, chunk_seconds, rate, sizes
+):
+    taken = []
+    clock = SimpleNamespace(monotonic=lambda: chunk_seconds * sum(map(len, taken)))
+    monkeypatch.setattr(extract_job, "time", clock)
+    for numbers in chunks.passes(range(3, 203), rate):
+        taken.append(list(numbers))
+    assert list(map(len, taken)) == sizes and sum(taken, []) == list(range(3, 203))
+
+
+def test_a_closed_service_is_tried_again_for_each_chunk_of_a_pass(spark):
+    def closed_for_a_day(url, parameters, headers, timeout):
+        return Response(429, "{}", retry_after=86_400)
+
+    client = SearchClient(URL, transport=closed_for_a_day, sleep=lambda seconds: None)
+    columns = "id AS search_id", "map('adults', '1') AS parameters", "int(id % 2) AS chunk"
+    replies = LiveService(client, connections=1)(spark.range(10).selectExpr(*columns))
+    sent = replies.where("reply_id IS NOT NULL").groupBy(replies.search_id % 2).count()
+    assert replies.count() == 10 and tuples(sent) == [(0, 3), (1, 3)]
+
+
 def test_a_day_gains_buckets_as_it_grows_and_a_replaced_object_rewrites_one(spark, tmp_path):
     landing = LandingArea(spark, str(tmp_path), bucket_objects=20)
 
