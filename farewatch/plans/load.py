@@ -231,7 +231,7 @@ def publish_offers(
 
 def with_fetch_dates(rows: DataFrame, purpose: str, date: Column) -> tuple[DataFrame, list[str]]:
     """``rows`` as stored, and the values of ``date`` that were seen while storing them."""
-    dates = F.concat_ws(" ", F.collect_set(date.cast("string")))
+    dates = F.concat_ws(" ", F.collect_set(date).cast("array<string>"))
     stored, seen = materialize_measured(rows, purpose, dates=dates)
     return stored, sorted(seen.get("dates", "").split())
 

@@ -7,10 +7,10 @@ dates, and reads those dates from the table itself. No row is copied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from farewatch.operators.frames import checksum
 from farewatch.sources.catalog import DatedTable
 from farewatch.sources.journal import Journal
 from farewatch.sources.table import Table
@@ -41,5 +41,14 @@ def stream_changed_dates(table: FollowedTable, folder: str) -> DataFrame:
 
 
 def _checksums(rows: DataFrame) -> dict[str, str]:
-    per_date = rows.groupBy(F.col("fetch_date").cast("string"))
-    return dict(per_date.agg(checksum(rows).cast("string")).collect())
+    """For each fetch date, a number that depends on all its values, but not on the rows' order."""
+    row_hash = F.xxhash64(*[part for field in rows.schema for part in _hashed_parts(field)])
+    sums = rows.groupBy("fetch_date").agg(F.sum(row_hash.cast("decimal(28, 0)")).alias("sum"))
+    return dict(sums.select([F.col(name).cast("string") for name in sums.columns]).collect())
+
+
+def _hashed_parts(field: StructField) -> list[Column]:
+    """Spark's hashes skip nulls, so these are marked. Only nested values need to become text."""
+    value = F.col(field.name)
+    is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+    return [value.isNull(), F.to_json(value) if is_nested else value]

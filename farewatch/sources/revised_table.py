@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from farewatch.operators.frames import join_on
+from farewatch.operators.frames import aggregate_sorted, join_on
 from farewatch.schemas import BIGINT
 from farewatch.sources.table import Table, distinct_dates
 
@@ -64,4 +64,4 @@ class RevisedTable(Table):
     def _newest(self, revisions: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self._keys]
         newest = F.max_by(F.struct(*values), "batch").alias("newest")
-        return revisions.groupBy(*self._keys).agg(newest).select(*self._keys, "newest.*")
+        return aggregate_sorted(revisions, self._keys, newest).select(*self._keys, "newest.*")

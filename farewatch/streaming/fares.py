@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,7 @@ from farewatch.operators.fares import (
     daily_prices,
     with_travel_date,
 )
-from farewatch.operators.frames import with_parsed
+from farewatch.operators.frames import aggregate_sorted, with_parsed
 from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, INT, PRICES, TEXT, record
 from farewatch.streaming.job import DailyFoldingJob, FoldingJob
 from farewatch.streaming.reply_log import ReplyLog
@@ -46,14 +46,20 @@ class LatestFares(DailyFoldingJob):
 
     def combine(self, contributions: DataFrame) -> DataFrame:
         latest_first = F.sort_array(F.collect_list(F.struct("fetch_date", "price")), asc=False)
-        return (
-            contributions.repartition(*FLIGHT)
-            .groupBy(*FLIGHT, "travel_date", "fetch_date")
-            .agg(F.min("price").alias("price"))
-            .groupBy(*FLIGHT, "travel_date")
-            .agg(latest_first.alias("days"), *self.fetch_span())
+        flights = aggregate_sorted(
+            contributions.repartition(*FLIGHT),
+            [*FLIGHT, "travel_date"],
+            latest_first.alias("days"),
+            *self.fetch_span(),
         )
 
+        # A date is listed twice if both the state and the batch have it, its lower price last.
+        def is_lowest(day: Column, place: Column) -> Column:
+            following = F.get("days", place + 1)
+            return following.isNull() | ~following["fetch_date"].eqNullSafe(day["fetch_date"])
+
+        return flights.withColumn("days", F.filter("days", is_lowest))
+
     def result(self) -> DataFrame:
         latest, previous = F.get("days", 0), F.get("days", 1)
         flights = self.table().current().where(F.isnotnull("days"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,6 +13,8 @@ from farewatch.plans.catalog_load import compact_catalog
 from farewatch.reports.shopping import stop_savings
 from farewatch.schemas import PRICES
 from farewatch.sources.catalog import CatalogTable, DatedTable
+from farewatch.sources.changes import stream_changed_dates
+from farewatch.sources.journal import Journal
 from farewatch.sources.table import distinct_dates, on_dates
 from farewatch.streaming.fares import LatestFares
 from farewatch.streaming.reports import DAILY_REPORTS, DailyReport
@@ -55,6 +58,18 @@ def test_current_fares_follow_plain_sql_and_the_files_of_other_sessions(spark, t
     assert fares() == [(90, 70, 60)]
 
 
+def test_a_rewritten_date_is_passed_on_only_if_a_value_differs(spark, tmp_path, prices):
+    def changed_by(*values):
+        made = [loaded(n, fetch_date=day(n), **row) for n, row in enumerate(values)]
+        prices.replace(frame(spark, "price_history", made))
+        stream_changed_dates(prices, str(tmp_path / "notices"))
+        return Journal(spark, str(tmp_path / "notices")).entry["changed"]
+
+    early, late = ({"departure_time": datetime(2024, 4, 1, microsecond=n)} for n in (1, 2))
+    changed_by({"price": 7, "duration": None}, early, early)
+    assert changed_by({"price": None, "duration": 7}, early, late) == [str(day(0)), str(day(2))]
+
+
 def test_a_report_rewrites_only_changed_dates_despite_a_stop(spark, tmp_path, prices, monkeypatch):
     prices.append(rows(spark, (4, 0, 110)))
     report = daily_report(spark, tmp_path)

@@ -15,10 +15,13 @@ from farewatch.operators import ordering
 from farewatch.operators.frames import join_on
 from farewatch.operators.medians import overall_median
 from farewatch.operators.offers import SUMMARY_SEGMENT_FIELDS, summarize_offers
-from farewatch.sources.datasets import read_snapshot_history
+from farewatch.sources.datasets import read_prices, read_snapshot_history
+from farewatch.streaming.fares import LatestFares
 from tests.support import assert_defined_by, tuples
 
 QUERIES = data_folder_queries()
+# What plans call a computed grouping key.
+HASH_KEY = "_groupingexpression"
 READ_ONLY = [
     name
     for name, query in QUERIES.items()
@@ -91,6 +94,21 @@ def test_a_timetable_is_only_ever_sorted_by_day(spark, awkward_dir, configured,
     assert windows and all("day#" in window for window in windows)
 
 
+def sorted_aggregates(rows):
+    """The first key of each aggregation that Spark may have to sort for."""
+    return re.findall(r"(?:Sort|ObjectHash)Aggregate\(keys?=\[(\w+)", plan_of(rows))
+
+
+def test_a_flight_is_aggregated_once_after_its_shuffle_and_by_hash(spark, tmp_path, awkward_dir):
+    job, prices = LatestFares(spark, str(tmp_path)), read_prices(spark, awkward_dir)
+    flights = job.combine(job.contributions(prices))
+    assert len(re.findall(r"\bHashAggregate", plan_of(flights))) == 2
+    for batch_id in range(2):
+        job.absorb(prices, batch_id)
+    assert sorted_aggregates(flights) + sorted_aggregates(job.result()) == [HASH_KEY] * 4
+    assert tuples(job.table().current()) == tuples(flights)
+
+
 def test_the_summary_scans_once_and_stays_in_the_jvm(spark, awkward_dir):
     summary = summarize_offers(read_snapshot_history(spark, awkward_dir, *SUMMARY_SEGMENT_FIELDS))
     assert plan_of(summary).count("FileScan") == 1 and "Python" not in plan_of(summary)
