@@ -256,13 +256,21 @@ def _changed_flights(offers: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _differing_dates(offers: DataFrame, stored: DataFrame) -> list[str]:
-    """The fetch dates on which some offer is not stored exactly as often as it occurs."""
-    signed = [
+    """The fetch dates on which some offer is not stored exactly as often as it occurs.
+
+    A date whose number of rows differs is one of them, so only the others are compared by value.
+    """
+    signed = union_by_name(
         rows.select(*PRICE_VALUES, F.lit(sign).alias("sign"))
         for rows, sign in ((offers, 1), (stored, -1))
-    ]
-    balance = union_by_name(signed).groupBy(*PRICE_VALUES).agg(F.sum("sign").alias("surplus"))
-    return distinct_dates(balance.where("surplus != 0"), "fetch_date")
+    )
+    surplus = F.sum("sign").alias("surplus")
+    per_date = signed.groupBy("fetch_date").agg(surplus)
+    gains = dict(per_date.select(F.col("fetch_date").cast("string"), "surplus").collect())
+    resized = {date for date, gain in gains.items() if gain}
+    others = signed.where(on_dates("fetch_date", gains.keys() - resized))
+    balance = others.groupBy(*PRICE_VALUES).agg(surplus)
+    return sorted([*resized, *distinct_dates(balance.where("surplus != 0"), "fetch_date")])
 
 
 def _commit(

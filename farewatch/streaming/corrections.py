@@ -111,25 +111,31 @@ class SnapshotCorrections(FollowingJob):
                 }
             )
         )
-        parsed = materialize(parsed, "corrections")
+        numbered = parsed.withColumn("answer", F.monotonically_increasing_id())
+        parsed = materialize(numbered, "corrections")
         refused = parsed.where(F.isnotnull("fault"))
         kept_columns = ["object_key", "modified_at", "fault", "body"]
         add_report(refused.select(*kept_columns), f"{self.root}/set_aside")
         return parsed.where(F.isnull("fault"))
 
     def _replace_documents(self, history: NumberedTable, answers: DataFrame, step: int) -> None:
-        """Which answers win is decided on keys alone; documents move only to be written."""
+        """Which answers win is decided on keys alone; documents move only to be written.
+
+        Of several copies of an answer, its number picks one.
+        """
         stored = history.read(distinct_dates(answers, "fetch_date"))
         held = stored.groupBy(*_SEARCHED).agg(F.max("version").alias("held"))
         winners = (
             answers.groupBy(*_SEARCHED)
-            .agg(F.max("version").alias("version"))
+            .agg(F.max(F.struct("version", "answer")).alias("latest"))
+            .select(*_SEARCHED, "latest.*")
             .join(held, _SEARCHED, "left")
             .where("held IS NULL OR held < version")
         )
-        winners = surrogate_ids(winners.drop("held"), _SEARCHED, history.last_id + 1)
+        winners = surrogate_ids(winners.drop("held", "version"), _SEARCHED, history.last_id + 1)
+        winners = materialize(winners, "winning-answers")
         changed = distinct_dates(winners, "fetch_date")
-        new = answers.join(winners, [*_SEARCHED, "version"]).dropDuplicates(["id"])
+        new = answers.join(winners.select("answer", "id"), "answer")
         new = new.withColumnRenamed("id", "snapshot_id").select(*history.schema.names)
         kept = history.read(changed).join(winners, _SEARCHED, "anti")
         history.replace(new.unionByName(kept), changed, step=step, changed=changed)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from farewatch.operators.validation import check_offers, rejected_offers, typed_offers
 from farewatch.plans import load
@@ -220,3 +221,24 @@ def test_connection_settings_are_checked_and_never_shown():
     assert "secret" not in repr(Database("jdbc:x://host?password=secret", {"password": "secret"}))
     with pytest.raises(ValueError, match="table name"):
         Database("jdbc:x://host", table="prices; DROP TABLE prices")
+
+
+def test_a_sync_compares_values_only_on_dates_with_as_many_rows(spark, tmp_path):
+    class FirstDayUnreadable(PriceTable):
+        def read(self, dates=None):
+            unreadable = F.when(F.col("fetch_date") == day(0), F.raise_error("compared"))
+            return super().read(dates).withColumn("price", unreadable.otherwise(F.col("price")))
+
+    def sync(kind, *offers):
+        rows = [
+            staged(number, fetch_date=str(day(n)), formatted_price=str(price))
+            for number, (n, price) in enumerate(offers)
+        ]
+        table = kind(spark, str(tmp_path / "prices"))
+        load.sync_fetch_dates(frame(spark, "staged_offers", rows), table, str(tmp_path / "x"))
+        return tuples(PriceTable(spark, table.root).read(), "fetch_date", "price", "id")
+
+    before = sync(PriceTable, (0, 1), (1, 2), (2, 3))
+    after = sync(FirstDayUnreadable, (0, 1), (0, 1), (1, 9), (2, 3))
+    assert [row[:2] for row in after] == [(day(0), 1), (day(0), 1), (day(1), 9), (day(2), 3)]
+    assert set(before) & set(after) == {before[2]}
