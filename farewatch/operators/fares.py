Shuffle the offers once in daily_lowest_fares

Symptom: daily_lowest_fares wrote and read 446 MB of shuffle for 45 MB of prices.
Evidence: Removing copies, counting per price and taking the median each moved about 2.6 million wide rows (180, 136 and 130 MB); a search has so few offers that almost nothing combines before a shuffle.
Fix: Shuffle once by search and let one sort serve all three steps. A narrow scan first finds searches too large for one task, and these stay spread over all tasks as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 931 -> 675 s, shuffle 4.84 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.69 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 4274 -> 2747 s, shuffle 29.63 -> 10.47 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 4.14 GB, longest task 42 -> 23 s, peak JVM execution memory of a task 885 -> 235 MB; with hot keys, at 1 GB of input CPU 982 -> 677 s, shuffle 4.90 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.69 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 604 -> 235 MB.

@@ -11,16 +11,21 @@ pair of dates. Windows over these series are bounded by the calendar, not by the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.times import date_of
+from farewatch.operators.ordering import split_large_groups
 from farewatch.schemas import PRICE_VALUES
 
 ROUTE = ["origin", "destination"]
 TRIP = [*ROUTE, "travel_date"]
 SEARCH = [*TRIP, "fetch_date"]
 FLIGHT = [*ROUTE, "departure_time", "flight_number"]
+# A sort is quick only where its first key tells two rows apart, as an airport seldom does.
+HASHED_SEARCH = ["search_hash", *SEARCH]
 
 
 def with_travel_date(rows: DataFrame) -> DataFrame:
@@ -33,18 +38,53 @@ def priced(prices: DataFrame) -> DataFrame:
     return with_travel_date(prices.where(F.col("price") > 0))
 
 
-def without_copies(prices: DataFrame) -> DataFrame:
-    """One row per set of rows equal in all but ``id``, with its lowest id and its ``copies``."""
-    return (
-        prices.groupBy(*PRICE_VALUES)
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-        .select("id", *PRICE_VALUES, "copies")
+def without_copies(prices: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """One row per set of rows equal in all but ``id``, with its lowest id and its ``copies``.
+
+    Given an ``order`` of columns on which copies agree, they are found by a sort that starts with
+    these. Rows that are partitioned by some of them stay where they are, and come out sorted.
+    """
+    if not order:
+        return (
+            prices.groupBy(*PRICE_VALUES)
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+            .select("id", *PRICE_VALUES, "copies")
+        )
+    values = list(dict.fromkeys([*order, *PRICE_VALUES]))
+    copies = Window.partitionBy(*values).orderBy(F.lit(0))
+    numbered = prices.select(
+        F.min("id").over(copies).alias("id"),
+        *values,
+        F.count("*").over(copies).alias("copies"),
+        F.row_number().over(copies).alias("copy"),
     )
+    return numbered.where(F.col("copy") == 1).drop("copy")
+
+
+def distinct_offers(prices: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """The fares with repeated loads removed, so that counts and medians are not inflated.
+
+    ``order`` is that of :func:`without_copies`, and may name the ``travel_date``.
+    """
+    offers = without_copies(priced(prices), order) if order else priced(without_copies(prices))
+    return offers.drop("copies")
+
 
+def gathered_offers(
+    prices: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The distinct offers of the ordinary groups of ``keys``, and those of the very large ones.
 
-def distinct_offers(prices: DataFrame) -> DataFrame:
-    """The fares with repeated loads removed, so that counts and medians are not inflated."""
-    return priced(without_copies(prices)).drop("copies")
+    ``keys`` are some or all of a search's. The ordinary offers are shuffled once, by these, and
+    sorted by ``HASHED_SEARCH`` and ``order``; windows and aggregations over those columns need no
+    further shuffle. The others stay spread over all tasks, so aggregate them before any window.
+    """
+    ordinary, large = split_large_groups(priced(prices), keys)
+    # The travel date is derived again after the shuffle, which is cheaper than sending it along.
+    group = [date_of("departure_time") if key == "travel_date" else key for key in keys]
+    gathered = with_travel_date(ordinary.repartition(*group))
+    gathered = gathered.withColumn("search_hash", F.xxhash64(*SEARCH))
+    return distinct_offers(gathered, [*HASHED_SEARCH, *order]), distinct_offers(large)
 
 
 def daily_lows(prices: DataFrame) -> DataFrame:

@@ -44,6 +44,24 @@ def surrogate_ids(rows: DataFrame, order: Sequence[str], start: int = 1) -> Data
     return numbered.select((F.col("position") + (start - 1)).alias("id"), *rows.columns)
 
 
+def split_large_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the groups that one task can take whole, and those of all other groups.
+
+    A group is too large if it is over the size limit and would fill half a shuffle partition.
+    Without such a group the optimizer knows the second part to be empty, and drops all work on it.
+    """
+    limit = int(rows.sparkSession.conf.get(LARGE_GROUP_SETTING, str(DEFAULT_LARGE_GROUP_ROWS)))
+    share = min(1.0, _SAMPLED_ROWS_PER_LARGE_GROUP / limit)
+    group, most = F.xxhash64(*keys), 2 * _slice_count(rows)
+    sample = rows.select(group.alias("group")).sample(fraction=share, seed=0)
+    over_limit = sample.rollup("group").count().where(F.col("count") >= limit * share)
+    sizes = dict(over_limit.orderBy(F.desc("count")).take(most + 1))
+    total = sizes.pop(None, 0)
+    large = [key for key, size in sizes.items() if size >= total / most]
+    is_large = group.isin(large) if large else F.lit(False)
+    return rows.where(~is_large), rows.where(is_large)
+
+
 def _slice_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

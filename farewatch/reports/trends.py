@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from farewatch.functions.times import day_number
 from farewatch.operators.fares import (
     FLIGHT,
+    HASHED_SEARCH,
     SEARCH,
     TRIP,
     daily_lows,
     daily_prices,
-    distinct_offers,
+    gathered_offers,
     with_previous_price,
     with_travel_date,
 )
@@ -28,11 +29,17 @@ def daily_lowest_fares(prices: DataFrame) -> DataFrame:
 
     Among equally cheap offers the earliest departure is shown, then the first loaded.
     """
+    ordinary, large = gathered_offers(prices, SEARCH, ["price"])
+    searches = _summarize_searches(ordinary, HASHED_SEARCH).drop("search_hash")
+    return searches.unionByName(_summarize_searches(large, SEARCH))
+
+
+def _summarize_searches(offers: DataFrame, search: list[str]) -> DataFrame:
     offer = F.struct("departure_time", "id", "flight_number", "marketing_carrier", "num_stops")
-    per_price = histogram(distinct_offers(prices), SEARCH, "price", F.min(offer).alias("offer"))
+    per_price = histogram(offers, search, "price", F.min(offer).alias("offer"))
     searches = (
-        with_middle(per_price, SEARCH, "price")
-        .groupBy(*SEARCH)
+        with_middle(per_price, search, "price")
+        .groupBy(*search)
         .agg(
             F.sum("frequency").alias("offers"),
             F.min("price").alias("lowest_price"),

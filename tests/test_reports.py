@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
+import pytest
+
+from farewatch.operators.ordering import LARGE_GROUP_SETTING
 from tests.builders import day, itinerary, leg, loaded, search, segment, snapshot
 
 DEPARTURE = datetime(2024, 4, 1, 4)
@@ -44,6 +47,30 @@ def test_daily_lowest_fares(worked):
     worked("daily_lowest_fares", columns, expected, price_history=prices)
 
 
+@pytest.fixture(params=["100000", "4"], ids=["ordinary", "with_a_large_group"])
+def odd_prices(request, configured):
+    """Fares with null keys, null and repeated ids, and copies whose lowest id comes last."""
+    configured({LARGE_GROUP_SETTING: request.param})
+    unknown = dict.fromkeys(["origin", "departure_time", "fetch_date", "marketing_carrier"])
+    return [
+        loaded(9, **fare(100, flight="reloaded")),
+        loaded(5, **fare(100, flight="tied", marketing_carrier="")),
+        loaded(None, **fare(100, flight="reloaded")),
+        loaded(2, **fare(100, flight="reloaded")),
+        loaded(5, **fare(300, layover="")),
+        loaded(5, **fare(300, layover=None)),
+        *[loaded(7, **fare(50) | unknown)] * 2,
+        loaded(None, **fare(70) | unknown),
+        loaded(8, **fare(0, route="BBB ZZZ")),
+    ]
+
+
+def test_daily_lowest_fares_of_null_keys_and_repeated_ids(worked, odd_prices):
+    columns = "origin fetch_date offers lowest_price median_price highest_price flight_number"
+    expected = [("AAA", day(0), 4, 100, 200.0, 300, "reloaded"), (None, None, 2, 50, 60.0, 70, "1")]
+    worked("daily_lowest_fares", columns, expected, price_history=odd_prices)
+
+
 def test_fare_calendar_looks_three_days_each_way(worked):
     prices = table(*series({0: 50, 1: 50, 2: 300}), fare(200, days_later=3), fare(99, days_later=4))
     columns = "travel_date current_price record_price record_date best_nearby_date"

@@ -69,6 +69,11 @@ def test_series_read_only_fares_and_few_columns(spark, awkward_dir, configured,
     assert shuffles(result) == 2
 
 
+def test_daily_lowest_fares_shuffle_and_sort_once(spark, awkward_dir):
+    result = QUERIES["daily_lowest_fares"](spark, awkward_dir)
+    assert shuffles(result) == 1 and plan_of(result).count("- Sort ") == 1
+
+
 @pytest.fixture
 def stored_plans(monkeypatch):
     """The plans of the intermediate tables that jobs store during the test."""
@@ -146,6 +151,23 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark, configured
     assert sizes.agg(F.max("count")).first()[0] < 2_500
 
 
+@pytest.mark.parametrize("limit, large_keys", [(10, [None]), (100_000, [])])
+def test_only_a_group_that_would_crowd_a_task_is_split_off(spark, configured, limit, large_keys):
+    configured({ordering.LARGE_GROUP_SETTING: str(limit)})
+    rows = spark.range(5_000).selectExpr("if(id % 5 = 0, NULL, id % 100) AS key")
+    ordinary, large = ordering.split_large_groups(rows, ["key"])
+    assert [row.key for row in large.collect()] == large_keys * 1_000
+    assert tuples(ordinary.union(large)) == tuples(rows)
+
+
+@pytest.mark.parametrize("name", ["daily_lowest_fares"])
+def test_splitting_off_large_groups_does_not_change_a_result(spark, awkward_dir, configured, name):
+    configured({ordering.LARGE_GROUP_SETTING: "2", "spark.sql.shuffle.partitions": "200"})
+    result = QUERIES[name](spark, awkward_dir)
+    assert "Union" in plan_of(result)
+    assert_defined_by(result, f"reports/{name}", awkward_dir)
+
+
 def test_spark_can_split_a_hot_key_in_a_lookup(spark, configured):
     configured(
         {
