Count offers and contests in one pass in carrier_route_shares

Symptom: carrier_route_shares wrote and read 351 MB of shuffle, in nine exchanges, for 45 MB of prices.
Evidence: Removing copies (168 MB) scattered each seller's equal prices, so 2.35 million of 2.66 million rows moved again to be counted (61 MB); contests took a second scan and three shuffles of their own, the first of 41 MB.
Fix: Shuffle once by trip, remove copies and mark contests and wins in one sort, and sum the marks together with the median. A narrow scan first finds trips too large for one task, and these keep the step-by-step aggregations.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 466 s, shuffle 3.66 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.63 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 352 MB; at 6 GB of input CPU 2734 -> 2748 s, shuffle 22.53 -> 12.21 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 7.73 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 839 -> 419 MB; with hot keys, at 1 GB of input CPU 656 -> 640 s, shuffle 3.84 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.63 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 570 -> 403 MB.

@@ -30,12 +30,19 @@ def with_middle(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     return counts.withColumn("middle", F.when(is_middle, F.col(value)))
 
 
-def median_of_repeating(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, the median of a non-null value that repeats, and the group's ``row_count``."""
+def median_of_repeating(
+    rows: DataFrame, keys: Sequence[str], value: str, name: str, flags: Sequence[str] = ()
+) -> DataFrame:
+    """Per group, the median of a non-null value that repeats, and the group's ``row_count``.
+
+    Each boolean column in ``flags`` becomes the number of the group's rows on which it is true.
+    """
+    counts = [F.count_if(flag).alias(flag) for flag in flags]
+    totals = [F.sum(flag).alias(flag) for flag in flags]
     return (
-        with_middle(histogram(rows, keys, value), keys, value)
+        with_middle(histogram(rows, keys, value, *counts), keys, value)
         .groupBy(*keys)
-        .agg(F.avg("middle").alias(name), F.sum("frequency").alias("row_count"))
+        .agg(F.avg("middle").alias(name), F.sum("frequency").alias("row_count"), *totals)
     )
 
 

@@ -8,8 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewatch.operators.fares import FLIGHT, ROUTE, SEARCH, distinct_offers, priced
-from farewatch.operators.frames import join_on
+from farewatch.operators.fares import FLIGHT, HASHED_SEARCH, ROUTE, SEARCH, TRIP, gathered_offers
+from farewatch.operators.frames import join_on, union_by_name
 from farewatch.operators.medians import median_of_repeating
 
 SELLER, OPERATOR = "marketing_carrier", "operating_carrier"
@@ -53,23 +53,41 @@ def carrier_route_shares(prices: DataFrame) -> DataFrame:
     Every search in which it has an offer is one of its ``contests``; tied sellers all win.
     """
     keys = [*ROUTE, SELLER]
-    offers = median_of_repeating(distinct_offers(prices), keys, "price", "median_price")
+    # By trip, not by search: a price that stands for days is then counted before it moves again.
+    ordinary, large = gathered_offers(prices, TRIP, [SELLER, "price"])
+    offers = union_by_name([_mark_contests(ordinary), large])
+    sellers = median_of_repeating(offers, keys, "price", "median_price", ["entered", "won"])
     share = F.col("row_count") / F.sum("row_count").over(Window.partitionBy(*ROUTE))
-    shares = offers.select(
-        *keys, F.col("row_count").alias("offers"), share.alias("offer_share"), "median_price"
+    shares = sellers.withColumn("offer_share", share)
+    return join_on(shares, _count_contests(large), keys, "left").select(
+        *keys,
+        F.col("row_count").alias("offers"),
+        "offer_share",
+        "median_price",
+        (F.col("entered") + F.zeroifnull("contests")).alias("contests"),
+        (F.col("won") + F.zeroifnull("wins")).alias("wins"),
     )
-    contests = (
-        priced(prices)
-        .groupBy(*SEARCH, SELLER)
+
+
+def _mark_contests(offers: DataFrame) -> DataFrame:
+    """Mark each seller's cheapest offer in a search as ``entered``, and as ``won`` if unbeaten."""
+    entered = F.row_number().over(Window.partitionBy(*HASHED_SEARCH, SELLER).orderBy("price")) == 1
+    is_lowest = F.col("price") == F.min("price").over(Window.partitionBy(*HASHED_SEARCH))
+    return offers.withColumn("entered", entered).withColumn("won", F.col("entered") & is_lowest)
+
+
+def _count_contests(offers: DataFrame) -> DataFrame:
+    """``contests`` and ``wins`` per route and seller, for trips too large to mark in one task."""
+    return (
+        offers.groupBy(*SEARCH, SELLER)
         .agg(F.min("price").alias("price"))
         .withColumn("lowest_price", F.min("price").over(Window.partitionBy(*SEARCH)))
-        .groupBy(*keys)
+        .groupBy(*ROUTE, SELLER)
         .agg(
             F.count("*").alias("contests"),
             F.count_if(F.col("price") == F.col("lowest_price")).alias("wins"),
         )
     )
-    return join_on(shares, contests, keys)
 
 
 def codeshare_pairs(prices: DataFrame) -> DataFrame:

@@ -153,6 +153,17 @@ def test_tied_carriers_both_win_and_null_is_a_carrier(worked):
     worked("carrier_route_shares", columns, expected, price_history=prices)
 
 
+def test_carrier_route_shares_of_null_keys_and_repeated_ids(worked, odd_prices):
+    other_trip = table(*[fare(200, flight=flight, days_later=1) for flight in "ab"])
+    expected = [
+        ("AAA", "Aurora", 5, 5 / 6, 200.0, 2, 2),
+        ("AAA", "", 1, 1 / 6, 100.0, 1, 1),
+        (None, None, 2, 1.0, 60.0, 1, 1),
+    ]
+    columns = "origin marketing_carrier offers offer_share median_price contests wins"
+    worked("carrier_route_shares", columns, expected, price_history=odd_prices + other_trip)
+
+
 def test_stop_savings_need_a_direct_fare_to_compare_with(worked):
     prices = table(
         *series({0: 200, 1: 200}, duration=100),

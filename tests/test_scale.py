@@ -74,6 +74,11 @@ def test_daily_lowest_fares_shuffle_and_sort_once(spark, awkward_dir):
     assert shuffles(result) == 1 and plan_of(result).count("- Sort ") == 1
 
 
+def test_carrier_route_shares_count_offers_and_contests_in_one_pass(spark, awkward_dir):
+    result = QUERIES["carrier_route_shares"](spark, awkward_dir)
+    assert shuffles(result) == 4 and plan_of(result).count("FileScan") == 1
+
+
 @pytest.fixture
 def stored_plans(monkeypatch):
     """The plans of the intermediate tables that jobs store during the test."""
@@ -160,7 +165,7 @@ def test_only_a_group_that_would_crowd_a_task_is_split_off(spark, configured, li
     assert tuples(ordinary.union(large)) == tuples(rows)
 
 
-@pytest.mark.parametrize("name", ["daily_lowest_fares"])
+@pytest.mark.parametrize("name", ["daily_lowest_fares", "carrier_route_shares"])
 def test_splitting_off_large_groups_does_not_change_a_result(spark, awkward_dir, configured, name):
     configured({ordering.LARGE_GROUP_SETTING: "2", "spark.sql.shuffle.partitions": "200"})
     result = QUERIES[name](spark, awkward_dir)
