@@ -81,12 +81,15 @@ class LandingFolder:
                 self._map(folders, count, 0, _list_folder, _LISTED),
                 "listing",
                 folders=F.count_if("is_folder"),
+                files=F.count_if(~F.col("is_folder")),
                 root_error=F.max(F.when(F.col("object_key") == "", F.col("error"))),
             )
             if seen.get("root_error"):
                 raise OSError(f"Cannot list {self._uri}: {seen['root_error']}")
-            levels.append(level.where("NOT is_folder").drop("is_folder"))
             folders, count = level.where("is_folder"), seen.get("folders")
+            # A depth of nothing but folders would cost every use of the manifest a scan.
+            if seen.get("files") or not count:
+                levels.append(level.where("NOT is_folder").drop("is_folder"))
         return union_by_name(levels)
 
     def read(self, manifest: DataFrame | None = None) -> DataFrame:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farewatch.functions.keys import key_fetch_date
 from farewatch.functions.times import date_of
 from farewatch.operators.snapshots import inspect_objects
 from farewatch.schemas import BIGINT, CLOCK_TIME, DATE, TEXT, record
-from farewatch.session import cached, materialize_measured
+from farewatch.session import cached, materialize, materialize_measured
 from farewatch.sources.table import Table, distinct_dates
 
 MERGED = record(object_key=TEXT, modified_at=CLOCK_TIME, fetch_date=DATE, body=TEXT, run=BIGINT)
@@ -19,6 +19,7 @@ QUARANTINED = record(
     object_key=TEXT, modified_at=CLOCK_TIME, landed_on=DATE, reason=TEXT, body=TEXT
 )
 _VERSION = ["object_key", "modified_at"]
+_SEEN_VERSION = ["seen_key", "seen_at"]
 
 
 class SnapshotStore:
@@ -41,11 +42,14 @@ class SnapshotStore:
     def unseen(self, objects: DataFrame, fetch_dates: Collection[str] | None = None) -> DataFrame:
         """The objects that are newer than all the store has seen of their keys.
 
-        They need no body. If their ``fetch_dates`` are known, no others of the history are read.
+        If their ``fetch_dates`` are known, no others of the history are read. They need no body:
+        of a mere listing the new rows are stored whole, with the versions that they replace.
         """
         if not self.last_run:
             return objects
-        seen = self._seen(fetch_dates).toDF("seen_key", "seen_at")
+        seen = self._seen(fetch_dates).toDF(*_SEEN_VERSION)
+        if "body" not in objects.columns:
+            return materialize(_newer_than_seen(objects, seen), "new-files")
         is_outdone = F.expr("object_key = seen_key AND modified_at <= seen_at")
         new, found = materialize_measured(
             objects.select(*_VERSION).join(seen, is_outdone, "anti"),
@@ -56,25 +60,27 @@ class SnapshotStore:
         earliest = F.lit(found.get("earliest")).cast("timestamp_ntz")
         return objects.where(F.col("modified_at") >= earliest).join(new, _VERSION, "semi")
 
-    def add(self, objects: DataFrame, run: int) -> None:
+    def add(self, objects: DataFrame, run: int, listing: DataFrame | None = None) -> None:
         """Merge the readable snapshots into the history, and append all else to the quarantine.
 
         Each table takes a run's rows once, so an interrupted run can be repeated under its number.
+        If the objects were read from a ``listing`` that :meth:`unseen` has just returned, pass it,
+        and their keys are not looked up in both tables again.
         """
         with cached(inspect_objects(objects)) as inspected:
             if self.history.notes.get("run", 0) < run:
-                self._merge(inspected.where(F.isnotnull("body")), run)
+                self._merge(inspected.where(F.isnotnull("body")), run, listing)
             if self.quarantine.notes.get("run", 0) < run:
                 refused = inspected.where(F.isnotnull("fault")).withColumns(
                     {"landed_on": date_of("modified_at"), "reason": F.col("fault")}
                 )
                 self.quarantine.append(refused.select(*QUARANTINED.names), run=run)
 
-    def _merge(self, inspected: DataFrame, run: int) -> None:
+    def _merge(self, inspected: DataFrame, run: int, listing: DataFrame | None) -> None:
         """Only the fetch dates on which a key has come more than once are rewritten."""
         readable = inspected.where(F.isnull("fault"))
         rows = readable.withColumn("run", F.lit(run).cast("bigint")).select(*MERGED.names)
-        with cached(self._contested(inspected)) as newest:
+        with cached(self._contested(inspected, listing)) as newest:
             dates = distinct_dates(newest, key_fetch_date("object_key"))
             if dates:
                 rows = rows.unionByName(self.history.read(dates))
@@ -87,11 +93,14 @@ class SnapshotStore:
                 rows = rows.join(newest, "object_key", "anti").unionByName(winners)
             self.history.replace(rows, dates, run=run)
 
-    def _contested(self, inspected: DataFrame) -> DataFrame:
+    def _contested(self, inspected: DataFrame, listing: DataFrame | None) -> DataFrame:
         """The newest version of each arriving key that has several, here or from earlier runs."""
         versions = inspected.select(*_VERSION)
         if self.last_run:
-            seen = self._seen(distinct_dates(inspected, "fetch_date"))
+            if listing is None:
+                seen = self._seen(distinct_dates(inspected, "fetch_date"))
+            else:
+                seen = listing.select(*_SEEN_VERSION).toDF(*_VERSION)
             versions = versions.unionByName(seen.join(versions, "object_key", "semi"))
         return (
             versions.groupBy("object_key")
@@ -103,3 +112,12 @@ class SnapshotStore:
     def _seen(self, fetch_dates: Collection[str] | None = None) -> DataFrame:
         refused = self.quarantine.read().where(F.isnotnull("body"))
         return self.history.read(fetch_dates).select(*_VERSION).union(refused.select(*_VERSION))
+
+
+def _newer_than_seen(listing: DataFrame, seen: DataFrame) -> DataFrame:
+    """The rows that are newer than the last seen version of their key, with that version if any."""
+    # Unlike an aggregation, this window shares its sort with the join.
+    is_last = F.lead("seen_key").over(Window.partitionBy("seen_key").orderBy("seen_at")).isNull()
+    last_seen = seen.withColumn("is_last", is_last).where("is_last").drop("is_last")
+    is_newer = F.expr("modified_at IS NOT NULL AND (seen_at IS NULL OR modified_at > seen_at)")
+    return listing.join(last_seen, F.expr("object_key = seen_key"), "left").where(is_newer)

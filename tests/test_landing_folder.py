@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 from datetime import datetime
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from farewatch import cli
 from farewatch.audits.landing import report_empty_snapshots
 from farewatch.plans.merge import merge_landing_folder, merge_snapshots
-from farewatch.sources.landing_folder import LandingFolder, open_file_system
+from farewatch.sources.landing_folder import MANIFEST, LandingFolder, open_file_system
 from farewatch.sources.snapshot_store import SnapshotStore
 from tests.support import tuples
 
@@ -97,6 +99,48 @@ def test_failed_files_are_reported_and_the_next_run_opens_only_those(spark, tmp_
     assert tuples(store.history.read(), "run") == [(1,), (2,), (2,), (2,)]
 
 
+def test_a_later_run_compares_keys_once_and_rereads_no_files(spark, tmp_path, root, monkeypatch):
+    store, errors = SnapshotStore(spark, str(tmp_path / "store")), str(tmp_path / "errors")
+    folder = LandingFolder(spark, str(root))
+    merge_landing_folder(folder, store, errors)
+    (root / "AAA-ZZZ/2024-03-01/a.json").write_text("{")
+    (root / "AAA-ZZZ/2024-03-01/cut.json").write_text('{"new": 1}')
+    monkeypatch.setattr(store.quarantine, "read", Mock(wraps=store.quarantine.read))
+    statuses = merge_landing_folder(folder, store, errors)
+    assert store.quarantine.read.call_count == 1
+    scanned = {path.split("/")[-2] for path in statuses.inputFiles() if "/store/" not in path}
+    assert [name.rpartition("-")[0] for name in scanned] == ["listing"]
+    assert by_name(statuses, "status").items() >= {("a", "malformed"), ("cut", "merged")}
+
+
+def test_a_manifest_may_repeat_keys_lack_times_or_be_empty(spark, tmp_path, root):
+    store, errors = SnapshotStore(spark, str(tmp_path / "store")), str(tmp_path / "errors")
+
+    def statuses(*versions):
+        rows = [
+            (f"AAA-ZZZ/2024-03-01/{name}.json", 2, day and datetime(2024, 3, day), None, None)
+            for name, day in versions
+        ]
+        manifest = spark.createDataFrame(rows, MANIFEST)
+        merged = merge_landing_folder(LandingFolder(spark, str(root)), store, errors, manifest)
+        return [status for (status,) in tuples(merged, "status")]
+
+    both = ["malformed"] * 2 + ["merged"] * 2
+    assert statuses(("cut", 1), ("cut", 3), ("a", None), ("gone", 2)) == both
+    assert statuses(("cut", 2), ("denied", None), ("a", 2), ("a", 2)) == both
+    assert statuses() == []
+    assert tuples(store.history.read(), "run") == [(1,), (2,)]
+    assert store.quarantine.read().count() == 2
+
+
+def test_details_are_those_of_the_stored_documents(spark, tmp_path, root):
+    store, errors = SnapshotStore(spark, str(tmp_path / "store")), str(tmp_path / "errors")
+    details = [F.length("body").alias("length")]
+    found = merge_landing_folder(LandingFolder(spark, str(root)), store, errors, details=details)
+    expected = {("merged", 2), ("malformed", None), ("zero_byte", None)}
+    assert set(tuples(found, "status", "length")) == expected
+
+
 def test_a_vanished_file_is_not_taken_for_an_empty_one(spark, tmp_path, root):
     folder = LandingFolder(spark, str(root))
     manifest = folder.manifest()
